@@ -1,0 +1,18 @@
+"""Plain SQL definitions of the queries, for checking their results on a second engine.
+
+A definition is a DuckDB statement in the ``sql`` folder beside the query's module. It may use
+the feed tables and the cleaned feeds of ``plans/sql/cleaned_feeds.sql``.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def definition_of(query: Callable, name: str | None = None) -> str | None:
+    """The whole statement for ``query``, or for ``name`` beside it; None if there is none."""
+    package = query.__module__.rpartition(".")[0]
+    body = files(package) / "sql" / f"{name or query.__name__}.sql"
+    if not body.is_file():
+        return None
+    cleaned_feeds = files("creaseline.plans") / "sql" / "cleaned_feeds.sql"
+    return f"{cleaned_feeds.read_text('utf-8')}SELECT * FROM (\n{body.read_text('utf-8')})"
