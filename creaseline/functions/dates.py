@@ -29,3 +29,8 @@ def periods(day: str, cuts: Sequence[date]) -> list[Column]:
     starts = ["true", *(f"{day} >= DATE '{cut}'" for cut in cuts)]
     ends = [*(f"{day} < DATE '{cut}'" for cut in cuts), "true"]
     return [F.expr(f"{start} AND {end}") for start, end in zip(starts, ends)]
+
+
+def period_number(day: str, cuts: Sequence[date]) -> Column:
+    """Which of those periods a day falls in, counting from 1."""
+    return F.expr(" + ".join(["1L", *(f"INT({day} >= DATE '{cut}')" for cut in cuts)]))
