@@ -47,12 +47,14 @@ def keep_known(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, since: str) -> DataFrame:
-    """Add to each row the attributes of its key's latest version on or before ``day``.
-
-    ``versions`` has at most one row per ``key`` and ``since`` date. Versions and the distinct
-    days asked about are merged on one timeline, so a key's window holds at most two rows per
-    calendar day and rows are never paired with every version. ``rows`` is read twice.
+def versions_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, since: str
+) -> DataFrame:
+    """For each ``key`` and ``day`` in ``rows``, the attributes of the version then in force.
+
+    Looking rows up in the result makes an as-of join. ``versions`` has at most one row per key
+    and ``since`` date. Versions and the days asked about are merged on one timeline, so a key's
+    window holds at most two rows per calendar day and no row is paired with every version.
     """
     attributes = [name for name in versions.columns if name not in (key, since)]
     changes = versions.select(key, F.col(since).alias(day), F.struct(*attributes).alias("_change"))
@@ -62,9 +64,8 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, since
         .orderBy(day, F.isnull("_change"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
+    return (
         timeline.withColumn("_version", F.last("_change", ignorenulls=True).over(so_far))
         .where("_change IS NULL")
         .select(key, day, "_version.*")
     )
-    return lookup(rows, answers, [key, day])

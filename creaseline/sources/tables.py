@@ -76,14 +76,17 @@ class StoredTable:
         rows = reader.schema(schema).load([self.folder_of(number) for number in numbers])
         return rows.to(schema)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows. A second append under the same ``label`` is skipped, so retries are safe."""
-        if not label or all(commit.label != label for commit in self._history()):
-            self._write(rows, "append", label)
+    def append(self, rows: DataFrame, label: str = "") -> int:
+        """Add rows, and return the number of the commit that holds them.
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+        A second append under the same ``label`` is skipped, so a retry doubles nothing.
+        """
+        done = [commit for commit in self._history() if label and commit.label == label]
+        return done[0].number if done else self._write(rows, "append", label)
+
+    def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._write(rows, "replace", label)
+        return self._write(rows, "replace", label)
 
     def folder_of(self, number: int) -> str:
         return f"{self.path}/commit={number}"
@@ -92,7 +95,7 @@ class StoredTable:
         markers = (name.split("-", 2) for name in self._markers.names())
         return sorted(Commit(int(number), mode, label) for number, mode, label in markers)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, label: str) -> int:
         # The folder of a write that never finished keeps its number and is passed over.
         names = Folder(self.spark, self.path).names()
         taken = [int(name.partition("=")[2]) for name in names if name.startswith("commit=")]
@@ -104,3 +107,4 @@ class StoredTable:
             **WRITE_OPTIONS[self._file_format],
         )
         self._markers.mark(f"{number}-{mode}-{label}")
+        return number
