@@ -21,13 +21,17 @@ def match_scores(balls: DataFrame) -> DataFrame:
     )
 
 
-def over_progression(balls: DataFrame) -> DataFrame:
-    """The score after each over and, in a chase, the runs and the rate still needed."""
+def over_progression(balls: DataFrame, **more: str) -> DataFrame:
+    """The score after each over and, in a chase, the runs and the rate still needed.
+
+    ``more`` names further aggregates of an over's balls.
+    """
     overs = balls.groupBy("match_id", "inning", "over_num").agg(
         *named(
             over_runs="sum(total_runs)",
             over_wickets="count_if(is_wicket)",
             over_balls="count_if(is_legal)",
+            **more,
         )
     )
     so_far = Window.partitionBy("match_id", "inning").orderBy("over_num")

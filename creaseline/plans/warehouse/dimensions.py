@@ -99,14 +99,18 @@ def reject_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
 
 
 def load_dimensions(
-    warehouse: Warehouse, raw_matches: DataFrame, raw_deliveries: DataFrame, as_of: date
+    warehouse: Warehouse, raw_matches: DataFrame, raw_deliveries: DataFrame | None, as_of: date
 ) -> None:
-    """Load the four independent dimensions side by side, then the matches that point to them."""
-    concurrently(
-        warehouse.spark,
-        lambda: load_players(warehouse, raw_deliveries, as_of),
+    """Load the independent dimensions side by side, then the matches that point to them.
+
+    Without ``raw_deliveries``, the players are left for the ball stream to bring.
+    """
+    loads = [
         lambda: load_dates(warehouse, raw_matches),
         lambda: load_venues(warehouse, raw_matches),
         lambda: load_teams(warehouse, raw_matches, as_of),
-    )
+    ]
+    if raw_deliveries is not None:
+        loads.append(lambda: load_players(warehouse, raw_deliveries, as_of))
+    concurrently(warehouse.spark, *loads)
     load_matches(warehouse, raw_matches)

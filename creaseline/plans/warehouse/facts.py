@@ -17,6 +17,7 @@ from creaseline.plans.innings import (
 )
 from creaseline.plans.warehouse.star import Warehouse, resolved
 from creaseline.session import written
+from creaseline.sources.feeds import as_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -85,10 +86,10 @@ def load_deliveries(warehouse: Warehouse, raw_deliveries: DataFrame) -> None:
     Earlier rejects are tried again, so balls that came before their match load when it arrives.
     The rejects are replaced after the facts are stored: stopping in between loses nothing.
     """
-    entries = raw_deliveries
+    entries = as_deliveries(raw_deliveries)
     if warehouse.rejected_deliveries.commits():
         waiting = warehouse.rejected_deliveries.read().drop("reason")
-        entries = absent_from(waiting, entries, ENTRY).unionByName(entries.to(waiting.schema))
+        entries = absent_from(waiting, entries, ENTRY).unionByName(entries)
     warehouse.fact_deliveries.append(fact_rows(warehouse, _not_yet_stored(warehouse, entries)))
     warehouse.rejected_deliveries.replace(refused_deliveries(entries, warehouse.dim_match.read()))
 

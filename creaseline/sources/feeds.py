@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MATCHES = """
     row_no BIGINT, match_id BIGINT, season STRING, match_date DATE, venue STRING, city STRING,
@@ -32,6 +33,11 @@ VENUE_UPDATES = """
 """
 
 
+def as_deliveries(entries: DataFrame) -> DataFrame:
+    """Entries in the ball feed's full layout, with null in the columns that they lack."""
+    return entries.to(StructType.fromDDL(DELIVERIES))
+
+
 @dataclass(frozen=True)
 class Feeds:
     """A folder that holds each feed as ``<name>.parquet``."""

@@ -1,0 +1,54 @@
+"""Stored tables that a micro-batch changes by appending, once per batch id.
+
+A batch thus writes in proportion to its own size. Readers fold the appended parts together, and
+after many batches the folded rows replace them.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creaseline.functions.columns import sums
+from creaseline.operators.joins import found_in
+from creaseline.operators.ranking import first_rows
+from creaseline.sources.tables import StoredTable
+
+
+class FoldedTable(ABC):
+    """A table with one row per key."""
+
+    def __init__(self, table: StoredTable, keys: Sequence[str], compact_after: int = 32):
+        self._table = table
+        self._keys = keys
+        self._compact_after = compact_after
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, at most one per key, and return them as stored."""
+        if len(self._table.commits()) >= self._compact_after:
+            self._table.replace(self.read())
+        return self._table.read(only=[self._table.append(rows, label=f"batch{batch_id}")])
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, those that agree with a row of it on its columns."""
+        parts = self._table.read_with_commit()
+        return self._fold(parts if matching is None else found_in(parts, matching, matching.columns))
+
+    @abstractmethod
+    def _fold(self, parts: DataFrame) -> DataFrame: ...
+
+
+class LatestRows(FoldedTable):
+    """A batch's row replaces the earlier one of its key."""
+
+    def _fold(self, parts: DataFrame) -> DataFrame:
+        return first_rows(parts, self._keys, [F.desc("commit")]).drop("commit")
+
+
+class SummedRows(FoldedTable):
+    """A batch's row adds to the earlier one of its key."""
+
+    def _fold(self, parts: DataFrame) -> DataFrame:
+        measures = [name for name in self._table.schema.names if name not in self._keys]
+        return parts.groupBy(*self._keys).agg(*sums(*measures))
