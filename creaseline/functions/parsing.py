@@ -9,12 +9,10 @@ def season_year(text: str) -> Column:
     return F.expr(f"try_cast(trim(substring_index({text}, '/', 1)) AS BIGINT)")
 
 
-def whole_number(text: str) -> Column:
+def whole_number(text: Column) -> Column:
     """A whole number, which spreadsheets may write as ``4.0``. Large ids stay exact."""
-    return F.expr(
-        f"CASE WHEN {text} RLIKE '^[+-]?[0-9]+([.]0+)?$' "
-        f"THEN try_cast(substring_index({text}, '.', 1) AS BIGINT) END"
-    )
+    digits = F.substring_index(text, ".", 1)
+    return F.when(text.rlike("^[+-]?[0-9]+([.]0+)?$"), digits.try_cast("bigint"))
 
 
 def iso_date(text: str) -> Column:

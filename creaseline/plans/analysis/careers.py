@@ -64,7 +64,7 @@ def rolling_player_form(book: Scorebook, last_n: int = RECENT_MATCHES) -> DataFr
         }
 
     form = with_trailing(careers, ["player_name"], "match_no", last_n, recent).select(
-        *("player_name", "match_id", "match_date", "match_no", "match_runs", "previous_runs"),
+        "player_name", "match_id", "match_date", "match_no", "match_runs", "previous_runs",
         *named(
             avg_last_5=ratio("recent_runs", f"least(match_no, {last_n:d})"),
             career_avg=ratio("career_runs", "match_no"),
@@ -88,8 +88,8 @@ def career_milestones(matches: DataFrame, balls: DataFrame, every: int = 500) ->
         dated, ["player_name"], CAREER_ORDER, runs_after="runs", balls_after="balls"
     )
     within_reach = careers.selectExpr(
-        *("player_name", *CAREER_ORDER),
-        *("runs_after - runs AS runs_before", "balls_after - balls AS balls_before"),
+        "player_name", *CAREER_ORDER,
+        "runs_after - runs AS runs_before", "balls_after - balls AS balls_before",
         f"greatest(runs_before, 0) DIV {every:d} + 1 AS first_step",
         f"(runs_before + gained) DIV {every:d} AS last_step",
     ).where("first_step <= last_step")
@@ -105,8 +105,8 @@ def career_milestones(matches: DataFrame, balls: DataFrame, every: int = 500) ->
         )
         .withColumn("step", F.expr("explode(sequence(first_step, last_step))"))
         .selectExpr(
-            *("player_name", f"step * {every:d} AS milestone", "match_id", "match_date"),
-            *("inning", "over_num", "ball_num", "career_runs", "career_balls"),
+            "player_name", f"step * {every:d} AS milestone", "match_id", "match_date",
+            "inning", "over_num", "ball_num", "career_runs", "career_balls",
         )
         .where("career_runs >= milestone")
     )
@@ -117,7 +117,7 @@ def fielding_leaderboard(book: Scorebook) -> DataFrame:
     """Catches, run-outs and stumpings per fielder and season, substitutes included."""
     kind = "lower(dismissal_kind)"
     credits = book.match_totals(
-        *("dismissal_kind", "fielder", "bowler"),
+        "dismissal_kind", "fielder", "bowler",
         where=f"{kind} IN ('caught', 'caught and bowled', 'run out', 'stumped')",
         credits="count(*)",
     ).withColumn("player_name", F.expr(f"if({kind} = 'caught and bowled', bowler, fielder)"))

@@ -31,7 +31,7 @@ def batter_bowler_matchups(book: Scorebook) -> DataFrame:
 def style_matchups_as_of(book: Scorebook, player_updates: DataFrame) -> DataFrame:
     """Scoring by batting hand, bowling style and phase, by the profiles of the match day."""
     duels = book.match_totals(
-        *("batter", "bowler", "phase"),
+        "batter", "bowler", "phase",
         balls="count(*)",
         runs="sum(batsman_runs)",
         wickets="count_if(is_wicket)",

@@ -63,8 +63,8 @@ def team_result_streaks(contested: DataFrame) -> DataFrame:
     numbered = running_totals(streaks, ["team_name"], ["played"], streak_no="1")
     lengths = results.groupBy("team_name").agg(*named(all_played="count(*)"))
     return lookup(numbered, lengths, ["team_name"]).selectExpr(
-        *("team_name", "streak_no", "if(won, 'won', 'lost') AS outcome", "matches"),
-        *("first_date", "last_date", "played = all_played AS is_ongoing"),
+        "team_name", "streak_no", "if(won, 'won', 'lost') AS outcome", "matches",
+        "first_date", "last_date", "played = all_played AS is_ongoing",
     )
 
 

@@ -12,32 +12,41 @@ from creaseline.functions.cricket import BALLS_PER_OVER, credited_to_bowler
 
 INNINGS = ("match_id", "inning")
 HAT_TRICK = 3
+BATTING_TALLIES = {
+    "runs": "sum(batsman_runs)",
+    "balls_faced": "count_if(NOT is_wide)",
+    "fours": "count_if(is_boundary_four)",
+    "sixes": "count_if(is_boundary_six)",
+}
 
 
 def batting_scorecards(balls: DataFrame) -> DataFrame:
     """A line for everyone who came to the crease: their place in the order, runs and dismissal."""
-    # Within a ball the roles sort as the batting order needs: the batter before the non-striker.
-    roles = balls.selectExpr(
+    in_play_order = Window.partitionBy(*INNINGS).orderBy("over_num", "ball_num")
+    numbered = balls.withColumn("ball_no", F.row_number().over(in_play_order))
+    # The balls of one pair at the crease are summed first. Each dismissal keeps a row of its own.
+    fall = "CASE WHEN player_dismissed IS NOT NULL THEN (ball_no, dismissal_kind, bowler, fielder) END"
+    pairs = numbered.groupBy(
+        *INNINGS, "batter", "non_striker", "player_dismissed", *named(fall=fall)
+    ).agg(*named(first_ball="min(ball_no)", **BATTING_TALLIES))
+
+    roles = pairs.selectExpr(
         "*",
-        "stack(3, batter, 'batter', non_striker, 'non_striker', player_dismissed, 'out') "
-        "AS (player_name, role)",
-    ).where("player_name IS NOT NULL")
-    lines = roles.groupBy(*INNINGS, "player_name").agg(
-        *named(
-            came_in="min(struct(over_num, ball_num, role)) FILTER (WHERE role != 'out')",
-            runs="sum(CASE WHEN role = 'batter' THEN batsman_runs ELSE 0 END)",
-            balls_faced="count_if(role = 'batter' AND NOT is_wide)",
-            fours="count_if(role = 'batter' AND is_boundary_four)",
-            sixes="count_if(role = 'batter' AND is_boundary_six)",
-            out="min(struct(over_num, ball_num, dismissal_kind, bowler, fielder)) "
-            "FILTER (WHERE role = 'out')",
-        )
+        "stack(3, batter, 2L * first_ball, true, NULL, "
+        "non_striker, 2L * first_ball + 1, false, NULL, "
+        "player_dismissed, NULL, false, fall) AS (player_name, seen_at, on_strike, own_fall)",
+    )
+    tallies = {name: f"sum(if(on_strike, {name}, 0))" for name in BATTING_TALLIES}
+    lines = (
+        roles.where("player_name IS NOT NULL")
+        .groupBy(*INNINGS, "player_name")
+        .agg(*named(came_in="min(seen_at)", out="min(own_fall)", **tallies))
+        .where("came_in IS NOT NULL")
     )
     position = F.row_number().over(Window.partitionBy(*INNINGS).orderBy("came_in"))
-    card = lines.where("came_in IS NOT NULL").withColumn("batting_position", position)
-    return plain_numbers(card).selectExpr(
-        *(*INNINGS, "player_name", "batting_position", "runs", "balls_faced", "fours", "sixes"),
-        *("out IS NOT NULL AS dismissed", "out.dismissal_kind", "out.bowler", "out.fielder"),
+    return plain_numbers(lines.withColumn("batting_position", position)).selectExpr(
+        *INNINGS, "player_name", "batting_position", *BATTING_TALLIES,
+        "out IS NOT NULL AS dismissed", "out.dismissal_kind", "out.bowler", "out.fielder",
     )
 
 
@@ -99,8 +108,8 @@ def partnerships(balls: DataFrame) -> DataFrame:
         )
     )
     return stands.selectExpr(
-        *(*INNINGS, "partnership_no"),
-        *("opening.batter AS first_batter", "opening.non_striker AS first_non_striker"),
-        *("runs", "balls", "ended_by_wicket", "end_over"),
+        *INNINGS, "partnership_no",
+        "opening.batter AS first_batter", "opening.non_striker AS first_non_striker",
+        "runs", "balls", "ended_by_wicket", "end_over",
         "sum(runs) OVER (PARTITION BY match_id, inning ORDER BY partnership_no) AS score_at_end",
     )

@@ -56,9 +56,9 @@ def database_round_trip(
     database = database or embedded_database(spark)
     innings = read_scorebook(spark, data_dir).match_totals("inning", **INNINGS_MEASURES)
     totals = innings.select(
-        *("match_id", "inning", "match_date"),
+        "match_id", "inning", "match_date",
         *named(venue="venue_name"),
-        *("balls", "total_runs", "total_wickets", "death_runs"),
+        "balls", "total_runs", "total_wickets", "death_runs",
         *named(run_rate=run_rate("total_runs", "balls")),
     )
     database.replace_table(table, checkpointed(plain_numbers(totals)))

@@ -88,7 +88,7 @@ def innings_score_forecast(matches: DataFrame, balls: DataFrame, cutoff: date) -
         model = LinearRegression(labelCol="final_runs", regParam=RIDGE).fit(training)
         forecast = model.transform(scored)
     return forecast.selectExpr(
-        *("match_id", "runs_at_10", "wickets_at_10", "final_runs"),
+        "match_id", "runs_at_10", "wickets_at_10", "final_runs",
         "greatest(prediction, runs_at_10) AS predicted_runs",
     )
 
@@ -107,7 +107,7 @@ def match_winner_model(contested: DataFrame, cutoff: date) -> DataFrame:
     )
     for team in ("team1", "team2"):
         of_team = standing.selectExpr(
-            *(f"team_name AS {team}", "venue_name", "match_date"),
+            f"team_name AS {team}", "venue_name", "match_date",
             f"(wins - played / 2) / (played + {PRIOR_MATCHES}) AS {team}_record",
             f"nvl2(venue_name, visits, 0) / (played + {PRIOR_MATCHES}) AS {team}_at_home",
         )

@@ -72,8 +72,8 @@ def resolve_identities(
     """
     people = lookup(lookup(seen, spells, ["person_name", "team_name"]), kinds, ["person_name"])
     return people.selectExpr(
-        *("match_id", "match_date", "team_name", "player_name", f"{person_id} AS person_id"),
-        *("person_name", "coalesce(name_kind, 'sole') AS name_kind"),
+        "match_id", "match_date", "team_name", "player_name", f"{person_id} AS person_id",
+        "person_name", "coalesce(name_kind, 'sole') AS name_kind",
     )
 
 

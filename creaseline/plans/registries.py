@@ -53,7 +53,7 @@ def player_versions(player_updates: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("valid_from").over(timeline))
         .where("NOT retired")
         .selectExpr(
-            *("player_name", "valid_from", "valid_to", "valid_to IS NULL AS is_current"),
+            "player_name", "valid_from", "valid_to", "valid_to IS NULL AS is_current",
             *PLAYER_ATTRIBUTES,
         )
     )

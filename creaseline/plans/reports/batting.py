@@ -73,8 +73,8 @@ def batting_career_progression(book: Scorebook, top: int = 10) -> DataFrame:
     """Each season's leading run scorers, with career runs that include their leaner seasons."""
     careers = with_career_runs(batting_seasons(book))
     leaders = top_ranked(careers, ["season"], "runs", top, "season_rank").selectExpr(
-        *("player_name", "season", "innings", "runs", "high_score", "fours", "sixes"),
-        *("strike_rate", "average AS avg_runs", "season_rank", "career_runs_to_date"),
+        "player_name", "season", "innings", "runs", "high_score", "fours", "sixes",
+        "strike_rate", "average AS avg_runs", "season_rank", "career_runs_to_date",
     )
     return plain_numbers(leaders).orderBy(*leaderboard_order())
 
@@ -86,7 +86,7 @@ def player_batting_card(book: Scorebook, pattern: str, season: int | None = None
         "season",
         "innings",
         *named(total_runs="runs", high_score="high_score", avg_per_ball=ratio("runs", "balls")),
-        *("fours", "sixes", "strike_rate"),
+        "fours", "sixes", "strike_rate",
     )
     return plain_numbers(card).orderBy(F.asc_nulls_last("season"))
 

@@ -68,8 +68,8 @@ def bowling_phase_economy(book: Scorebook, min_balls: int = 120, limit: int = 20
     """The most economical seasons of any bowler, with their powerplay and death economy."""
     regulars = bowling_seasons(book).where(f"balls >= {min_balls:d}")
     report = regulars.selectExpr(
-        *("player_name", "season", "matches", "wickets", "economy AS overall_economy"),
-        *("pp_economy", "death_economy", "balls_per_wicket AS bowling_sr"),
+        "player_name", "season", "matches", "wickets", "economy AS overall_economy",
+        "pp_economy", "death_economy", "balls_per_wicket AS bowling_sr",
     )
     order = ["overall_economy", "player_name", F.asc_nulls_last("season")]
     return plain_numbers(report).orderBy(*order).limit(limit)
@@ -79,7 +79,7 @@ def player_bowling_card(book: Scorebook, pattern: str, season: int | None = None
     """The bowling, by season, of the player that ``find_player`` finds for ``pattern``."""
     seasons = in_season(bowling_seasons(book, is_player(book, "bowler", pattern)), season)
     card = seasons.selectExpr(
-        *("season", "matches", "balls AS balls_bowled", "runs AS runs_given", "wickets"),
-        *("economy", "balls_per_wicket AS strike_rate"),
+        "season", "matches", "balls AS balls_bowled", "runs AS runs_given", "wickets",
+        "economy", "balls_per_wicket AS strike_rate",
     )
     return plain_numbers(card).orderBy(F.asc_nulls_last("season"))

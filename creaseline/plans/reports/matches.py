@@ -19,9 +19,9 @@ def match_header(book: Scorebook, match_id: int | None = None) -> DataFrame:
         matches = matches.where(f"match_id = {match_id:d}")
     essentials = ["match_date", "venue_name", "team1", "team2", "toss_winner", "winner"]
     return matches.dropna(subset=essentials).selectExpr(
-        *("match_id", "match_date AS full_date", "season", "venue_name", "city"),
-        *("team1 AS team_1", "team2 AS team_2", "toss_winner", "toss_decision", "winner"),
-        *("win_by_runs", "win_by_wickets", "player_of_match"),
+        "match_id", "match_date AS full_date", "season", "venue_name", "city",
+        "team1 AS team_1", "team2 AS team_2", "toss_winner", "toss_decision", "winner",
+        "win_by_runs", "win_by_wickets", "player_of_match",
     )
 
 
@@ -29,8 +29,8 @@ def match_innings_summary(book: Scorebook, match_id: int | None) -> DataFrame:
     """The innings of one match, leaving out any whose batting team is not known."""
     innings = book.innings().where(F.col("match_id") == match_id).where("batting_team IS NOT NULL")
     lines = innings.select(
-        *("match_id", "inning", "batting_team", "total_runs", "total_wickets", "total_overs"),
-        *("run_rate", "powerplay_runs", "middle_runs", "death_runs"),
+        "match_id", "inning", "batting_team", "total_runs", "total_wickets", "total_overs",
+        "run_rate", "powerplay_runs", "middle_runs", "death_runs",
     )
     return plain_numbers(lines).orderBy("inning", "batting_team")
 

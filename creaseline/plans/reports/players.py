@@ -18,8 +18,10 @@ def find_player(book: Scorebook, pattern: str) -> DataFrame:
 
     Case is ignored; ``%`` stands for any text and ``_`` for one character.
     """
-    matching = book.players().where("is_current").where(F.col("player_name").ilike(pattern))
-    return matching.select("player_name").orderBy("player_name").limit(1)
+    # As a plain filter, the pattern would be pushed down and tried on every ball, not every name.
+    current = book.players().where("is_current")
+    names = current.withColumn("fits", F.col("player_name").ilike(pattern))
+    return names.orderBy(F.desc("fits"), "player_name").limit(1).where("fits").select("player_name")
 
 
 def is_player(book: Scorebook, role: str, pattern: str) -> Column:

@@ -49,9 +49,9 @@ def venue_pitch_report(book: Scorebook, min_matches: int = 5) -> DataFrame:
         avg_run_rate=mean("run_rate"),
     )
     report = grounds.select(
-        *("venue_name", "city", "total_matches", "avg_1st_innings", "avg_2nd_innings"),
+        "venue_name", "city", "total_matches", "avg_1st_innings", "avg_2nd_innings",
         *named(scoring_diff="avg_1st_innings - avg_2nd_innings"),
-        *("avg_pp_runs", "avg_death_runs", "avg_run_rate"),
+        "avg_pp_runs", "avg_death_runs", "avg_run_rate",
         *named(pitch_type_label=band("avg_1st_innings", *PITCH_BOUNDS, PITCH_LABELS)),
     )
     return plain_numbers(report).orderBy(F.desc_nulls_first("avg_1st_innings"), "venue_name")
@@ -133,7 +133,7 @@ def toss_impact_by_venue(book: Scorebook, min_matches: int = 10) -> DataFrame:
         outcomes.join(book.venues(), "venue_name")
         .orderBy(*toss_order())
         .selectExpr(
-            *("venue_name", "city", "toss_decision", "total AS total_matches", "toss_wins"),
-            *("win_pct AS win_pct_after_toss", "avg_win_by_runs", "avg_win_by_wickets"),
+            "venue_name", "city", "toss_decision", "total AS total_matches", "toss_wins",
+            "win_pct AS win_pct_after_toss", "avg_win_by_runs", "avg_win_by_wickets",
         )
     )

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import named
 from creaseline.functions.cricket import phase
 from creaseline.functions.parsing import season_year
+from creaseline.operators.partitioning import colocated
 from creaseline.operators.ranking import first_rows
 from creaseline.operators.reshape import distinct_values
 
 POSITION = ("match_id", "inning", "over_num", "ball_num")
+PLAYER_ROLES = ("batter", "bowler", "non_striker")
 HAS_POSITION = " AND ".join(f"{column} IS NOT NULL" for column in POSITION)
 IS_COMPLETE = f"{HAS_POSITION} AND batter != '' AND bowler != ''"
 
@@ -39,7 +41,7 @@ def stage_matches(raw_matches: DataFrame) -> DataFrame:
         "match_id",
         "match_date",
         *named(season=season_year("season"), venue_name="venue"),
-        *("city", "team1", "team2", "toss_winner", "toss_decision", "winner"),
+        "city", "team1", "team2", "toss_winner", "toss_decision", "winner",
         *named(
             win_by_runs="coalesce(win_by_runs, 0)", win_by_wickets="coalesce(win_by_wickets, 0)"
         ),
@@ -57,7 +59,7 @@ def stage_deliveries(raw_deliveries: DataFrame) -> DataFrame:
     return blanks_to_null(raw_deliveries).select(
         "entry_no",
         *POSITION,
-        *("batting_team", "bowling_team", "batter", "non_striker", "bowler"),
+        "batting_team", "bowling_team", "batter", "non_striker", "bowler",
         *named(
             batsman_runs="coalesce(batsman_runs, 0)",
             extra_runs="coalesce(extra_runs, 0)",
@@ -73,7 +75,7 @@ def stage_deliveries(raw_deliveries: DataFrame) -> DataFrame:
             is_wicket="coalesce(is_wicket, 0) != 0 OR player_dismissed IS NOT NULL",
             phase=phase("over_num"),
         ),
-        *("dismissal_kind", "player_dismissed", "fielder", "bowled_at", "load_date"),
+        "dismissal_kind", "player_dismissed", "fielder", "bowled_at", "load_date",
     )
 
 
@@ -94,22 +96,19 @@ def per_team(matches: DataFrame) -> DataFrame:
     return matches.withColumn("team_name", teams).where("team_name IS NOT NULL")
 
 
+def by_match(entries: DataFrame) -> DataFrame:
+    """The entries, partitioned by match if no id is crowded, so that later steps share a shuffle."""
+    return colocated(entries, "match_id", CROWDED_MATCH_ROWS)
+
+
 def latest_entries(raw_deliveries: DataFrame) -> DataFrame:
     """The newest entry of each ball position, once and unchanged."""
-    return first_rows(raw_deliveries.where(HAS_POSITION), POSITION, [F.desc("entry_no")])
+    return first_rows(by_match(raw_deliveries).where(HAS_POSITION), POSITION, [F.desc("entry_no")])
 
 
-def latest_balls(raw_deliveries: DataFrame, crowded_rows: int = CROWDED_MATCH_ROWS) -> DataFrame:
-    """The staged newest entry of each ball position, partitioned by match.
-
-    Removing older entries, and any window or grouping within a match after it, then share one
-    shuffle. That is safe while no id is crowded, which a scan of the id column checks. Otherwise
-    the entries are first thinned out under a shuffle on the whole position.
-    """
-    crowded = raw_deliveries.where("match_id IS NOT NULL").groupBy("match_id").count()
-    if crowded.where(f"count > {crowded_rows:d}").isEmpty():
-        return stage_deliveries(latest_entries(raw_deliveries.repartition("match_id")))
-    return stage_deliveries(latest_entries(raw_deliveries).repartition("match_id"))
+def latest_balls(raw_deliveries: DataFrame) -> DataFrame:
+    """The staged newest entry of each ball position."""
+    return stage_deliveries(latest_entries(raw_deliveries))
 
 
 def team_names(raw_matches: DataFrame) -> DataFrame:
@@ -119,8 +118,7 @@ def team_names(raw_matches: DataFrame) -> DataFrame:
 
 def player_names(raw_deliveries: DataFrame) -> DataFrame:
     """The known players: those that any entry names as batter, bowler or non-striker."""
-    roles = ["batter", "bowler", "non_striker"]
-    return distinct_values(raw_deliveries, roles, "player_name").where("player_name != ''")
+    return distinct_values(raw_deliveries, PLAYER_ROLES, "player_name").where("player_name != ''")
 
 
 def venue_pairs(raw_matches: DataFrame) -> DataFrame:

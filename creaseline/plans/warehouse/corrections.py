@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.columns import named
-from creaseline.operators.joins import absent_from, found_in
-from creaseline.plans.staging import HAS_POSITION, POSITION
+from creaseline.operators.joins import found_in
+from creaseline.operators.ranking import first_rows
+from creaseline.plans.staging import HAS_POSITION, POSITION, by_match
+from creaseline.session import concurrently
+from creaseline.sources.keyed_tables import UpsertTable
 from creaseline.sources.tables import StoredTable
 
 ENTRIES = """
     match_id BIGINT, inning BIGINT, over_num BIGINT, ball_num BIGINT, entry_no BIGINT,
     batter STRING, bowler STRING, batsman_runs BIGINT, total_runs BIGINT
 """
+CURRENT_BALLS = f"{ENTRIES}, versions BIGINT, run_change BIGINT"
 
 
 class CorrectedBalls:
     """The newest entry of each ball position, beside a log of all entries.
 
-    A merge works out the matches that it touches afresh from the log. That makes it indifferent
-    to the order of batches and to a batch coming twice.
+    A merge works out the matches that it touches afresh from the log, and writes only those.
+    That makes it indifferent to the order of batches and to a batch coming twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._log = StoredTable(spark, f"{root}/ball_entries", ENTRIES)
-        self._current = StoredTable(
-            spark, f"{root}/current_balls", f"{ENTRIES}, versions BIGINT, run_change BIGINT"
-        )
+        self._current = UpsertTable(spark, f"{root}/current_balls", CURRENT_BALLS, ["match_id"])
 
     def read(self) -> DataFrame:
         """Each position's newest entry, its number of ``versions``, and the ``run_change``."""
@@ -32,25 +34,26 @@ class CorrectedBalls:
 
     def merge(self, raw_deliveries: DataFrame) -> None:
         """Insert new positions and replace those for which a higher ``entry_no`` has come."""
-        entries = raw_deliveries.where(HAS_POSITION).fillna(0, ["batsman_runs", "total_runs"])
-        self._log.append(entries)
-        if not self._current.commits():
-            self._current.replace(_newest(self._log.read()))
-            return
-        changed = _newest(found_in(self._log.read(), entries, ["match_id"]))
-        self._current.replace(absent_from(self.read(), entries, ["match_id"]).unionByName(changed))
+        entries = raw_deliveries.where(HAS_POSITION).select(self._log.schema.names)
+        entries = entries.fillna(0, ["batsman_runs", "total_runs"])
+        history = entries.union(found_in(self._log.read(), entries, ["match_id"]))
+        concurrently(
+            entries.sparkSession,
+            lambda: self._log.append(entries),
+            lambda: self._current.update(_newest(history)),
+        )
 
 
 def _newest(entries: DataFrame) -> DataFrame:
-    values = ("entry_no", "batter", "bowler", "batsman_runs", "total_runs")
-    return (
-        entries.distinct()
-        .groupBy(*POSITION)
-        .agg(
-            *named(
-                **{name: f"max_by({name}, entry_no)" for name in values},
-                versions="count(*)",
-                run_change="max_by(total_runs, entry_no) - min_by(total_runs, entry_no)",
-            )
+    """Drop the copies, then sum up each position. Both steps work on rows sorted just once."""
+    versions = first_rows(by_match(entries), [*POSITION, "entry_no"], ["entry_no"])
+    positions = versions.groupBy(*POSITION).agg(
+        *named(
+            newest="max_by(struct(entry_no, batter, bowler, batsman_runs, total_runs), entry_no)",
+            versions="count(*)",
+            first_runs="min_by(total_runs, entry_no)",
         )
     )
+    return positions.selectExpr(
+        *POSITION, "newest.*", "versions", "newest.total_runs - first_runs AS run_change"
+    )

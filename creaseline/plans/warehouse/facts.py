@@ -1,6 +1,4 @@
-"""Loading the ball facts and keeping the innings table in step with them."""
-
-import logging
+"""Loading the ball facts, and setting aside the entries that cannot be loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +7,17 @@ from creaseline.functions.columns import named
 from creaseline.functions.keys import surrogate_key
 from creaseline.operators.joins import absent_from, flag_known, found_in, lookup
 from creaseline.plans import staging
-from creaseline.plans.innings import (
-    INNINGS_KEY,
-    INNINGS_MEASURES,
-    MATCH_ATTRIBUTES,
-    combine_innings,
-)
-from creaseline.plans.warehouse.star import Warehouse, resolved
+from creaseline.plans.innings import MATCH_ATTRIBUTES
+from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import written
 from creaseline.sources.feeds import as_deliveries
 
-log = logging.getLogger(__name__)
-
 # All copies of an entry arrive together and are stored together, so this tells what is loaded.
 ENTRY = ("match_id", "entry_no")
 
+# What a ball takes over from its match.
+FROM_MATCH = (*MATCH_ATTRIBUTES, "match_key", "date_key", "venue_key", "team1", "team2")
+
 # The names on a ball that may be unknown, each with the columns that are always known.
 VOUCHED_FOR_BY = {
     "batting_team": "team1, team2",
@@ -32,11 +26,15 @@ VOUCHED_FOR_BY = {
     "fielder": "bowler",
 }
 
-REFUSAL = f"""
+MATCH_FAULT = """
     CASE
         WHEN match_id IS NULL THEN 'no_match_id'
-        WHEN match_is_dated IS NULL THEN 'unknown_match'
-        WHEN NOT match_is_dated THEN 'undated_match'
+        WHEN is_dated IS NULL THEN 'unknown_match'
+        WHEN NOT is_dated THEN 'undated_match'
+    END
+"""
+ENTRY_FAULT = f"""
+    CASE
         WHEN NOT ({staging.HAS_POSITION}) THEN 'no_position'
         WHEN coalesce(batter, '') = '' THEN 'no_batter'
         WHEN coalesce(bowler, '') = '' THEN 'no_bowler'
@@ -44,29 +42,73 @@ REFUSAL = f"""
 """
 
 
+def pending_entries(warehouse: Warehouse, raw_deliveries: DataFrame) -> DataFrame:
+    """A batch together with the earlier rejects, which load once their match has arrived.
+
+    Rejects that the batch sends again are taken from the batch only.
+    """
+    entries = as_deliveries(raw_deliveries)
+    if not warehouse.rejected_deliveries.commits():
+        return entries
+    rejects = warehouse.rejected_deliveries.read().drop("reason")
+    resent = found_in(entries, rejects, ENTRY)
+    return entries.union(written(absent_from(rejects, resent, ENTRY)))
+
+
+def load_deliveries(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Append the loadable entries that are not stored yet."""
+    matches = warehouse.dim_match.read()
+    if warehouse.fact_deliveries.commits():
+        matches = matches_of(warehouse, entries.where(staging.IS_COMPLETE))
+        entries = lookup(entries, _stored_entries(warehouse, matches), ENTRY, "anti")
+    warehouse.fact_deliveries.append(fact_rows(warehouse, entries, matches))
+
+
+def reject_deliveries(warehouse: Warehouse, pending: DataFrame) -> None:
+    """Make the rejects table hold those of the ``pending_entries`` that cannot be loaded.
+
+    Run it after ``load_deliveries``, so that stopping in between loses nothing.
+    """
+    warehouse.rejected_deliveries.replace(refused_deliveries(pending, warehouse.dim_match.read()))
+
+
+def matches_of(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """The stored matches that a batch names.
+
+    They are written out, so the planner sees their true size. A day's matches then fit in a
+    broadcast however large the warehouse has grown, and the day's balls are not shuffled.
+    """
+    return written(found_in(warehouse.dim_match.read().select(*FROM_MATCH), entries, ["match_id"]))
+
+
 def refused_deliveries(raw_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The entries that cannot become facts, whole, each with the first ``reason`` that applies."""
-    dated = matches.selectExpr("match_id", "match_date IS NOT NULL AS match_is_dated")
-    judged = lookup(raw_deliveries, dated, ["match_id"]).withColumn("reason", F.expr(REFUSAL))
-    return judged.where("reason IS NOT NULL").drop("match_is_dated")
+    """The entries that cannot become facts, whole, each with the first ``reason`` that applies.
+
+    The wide rows meet only the few ids that have no dated match, not the whole match table.
+    """
+    ids = raw_deliveries.select("match_id").distinct()
+    dated = matches.selectExpr("match_id", "match_date IS NOT NULL AS is_dated")
+    faults = ids.join(dated, "match_id", "left").select("match_id", *named(fault=MATCH_FAULT))
+    judged = lookup(raw_deliveries, written(faults.where("fault IS NOT NULL")), ["match_id"])
+    reason = F.coalesce("fault", F.expr(ENTRY_FAULT))
+    return judged.withColumn("reason", reason).where("reason IS NOT NULL").drop("fault")
 
 
-def fact_rows(warehouse: Warehouse, raw_deliveries: DataFrame) -> DataFrame:
+def fact_rows(warehouse: Warehouse, raw_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The entries that are not refused, as rows of the ball fact table.
 
     Four lookups would each shuffle every ball once the dimensions outgrow a broadcast. But on
     nearly all balls the teams are the match's own and no one else is named, so only the few
     others, chiefly catches, go through the lookups.
     """
-    matches = warehouse.dim_match.read().where("match_date IS NOT NULL")
-    matches = matches.select(*MATCH_ATTRIBUTES, "match_key", "date_key", "venue_key", "team1", "team2")
+    dated = matches.where("match_date IS NOT NULL").select(*FROM_MATCH)
     balls = staging.stage_deliveries(raw_deliveries.where(staging.IS_COMPLETE))
+    balls = lookup(balls, dated, ["match_id"], "inner")
     # A count, unlike a conjunction, is not pushed below the join, so both parts share its shuffle.
     open_names = " + ".join(
         f"CASE WHEN {name} IS NULL OR {name} IN ({known}) THEN 0 ELSE 1 END"
         for name, known in VOUCHED_FOR_BY.items()
     )
-    balls = lookup(balls, matches, ["match_id"], "inner")
 
     settled = balls.where(f"{open_names} = 0").selectExpr(
         "*", *(f"true AS {name}_known" for name in VOUCHED_FOR_BY)
@@ -75,73 +117,14 @@ def fact_rows(warehouse: Warehouse, raw_deliveries: DataFrame) -> DataFrame:
     checked = flag_known(balls.where(f"{open_names} > 0"), teams, "batting_team", "bowling_team")
     checked = flag_known(checked, warehouse.players(), "player_dismissed", "fielder")
 
-    keys = {f"{name}_key": surrogate_key(name) for name in ("batter", "bowler", "non_striker")}
+    keys = {f"{name}_key": surrogate_key(name) for name in staging.PLAYER_ROLES}
     keys |= {f"{name}_key": surrogate_key(name, known=f"{name}_known") for name in VOUCHED_FOR_BY}
     return settled.unionByName(checked).withColumns(keys)
 
 
-def load_deliveries(warehouse: Warehouse, raw_deliveries: DataFrame) -> None:
-    """Append the entries that are not stored yet, and set aside those that cannot be.
-
-    Earlier rejects are tried again, so balls that came before their match load when it arrives.
-    The rejects are replaced after the facts are stored: stopping in between loses nothing.
-    """
-    entries = as_deliveries(raw_deliveries)
-    if warehouse.rejected_deliveries.commits():
-        waiting = warehouse.rejected_deliveries.read().drop("reason")
-        entries = absent_from(waiting, entries, ENTRY).unionByName(entries)
-    warehouse.fact_deliveries.append(fact_rows(warehouse, _not_yet_stored(warehouse, entries)))
-    warehouse.rejected_deliveries.replace(refused_deliveries(entries, warehouse.dim_match.read()))
-
-
-def _not_yet_stored(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Compare with the stored balls of the same matches only, reading only their seasons."""
-    if not warehouse.fact_deliveries.commits():
-        return entries
-    matches = warehouse.dim_match.read().select("match_id", "season")
-    touched = written(found_in(matches, entries, ["match_id"]))
-    seasons = [row.season for row in touched.select("season").dropna().distinct().collect()]
-    facts = warehouse.fact_deliveries.read().where(F.col("season").isin(seasons) | F.isnull("season"))
-    return absent_from(entries, lookup(facts, touched.drop("season"), ["match_id"], "semi"), ENTRY)
-
-
-def rebuild_innings(warehouse: Warehouse) -> int:
-    """Replace the innings table by a rollup of all balls, and return its row count."""
-    _store_innings(warehouse, _innings_parts(warehouse.fact_deliveries.read()))
-    rows = warehouse.innings().count()
-    log.info("Rebuilt the innings table: %d rows", rows)
-    return rows
-
-
-def update_innings(warehouse: Warehouse) -> None:
-    """Add to the innings table the balls stored since it was written, without reading the rest."""
-    fact_commits = [commit.number for commit in warehouse.fact_deliveries.commits()]
-    innings_commits = warehouse.fact_match_innings.commits()
-    covered = int(innings_commits[-1].label or 0) if innings_commits else 0
-    fresh = [number for number in fact_commits if number > covered]
-    if not fresh:
-        return
-    parts = _innings_parts(warehouse.fact_deliveries.read(only=fresh))
-    if covered in fact_commits:
-        parts = parts.union(warehouse.innings().select(*parts.columns))
-    _store_innings(warehouse, parts)
-
-
-def _innings_parts(facts: DataFrame) -> DataFrame:
-    balls = resolved(facts, "batting_team", "bowling_team")
-    return balls.groupBy(*MATCH_ATTRIBUTES, *INNINGS_KEY).agg(*named(**INNINGS_MEASURES))
-
-
-def _store_innings(warehouse: Warehouse, parts: DataFrame) -> None:
-    """The write is labelled with the last fact commit that it covers."""
-    innings = combine_innings(parts).select(
-        "*",
-        *named(
-            match_key=surrogate_key("match_id"),
-            date_key=surrogate_key("match_date"),
-            batting_team_key=surrogate_key("batting_team"),
-            bowling_team_key=surrogate_key("bowling_team"),
-        ),
-    )
-    covered = max((commit.number for commit in warehouse.fact_deliveries.commits()), default=0)
-    warehouse.fact_match_innings.replace(innings, label=str(covered))
+def _stored_entries(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
+    """Which entries of some matches are stored, from the partitions of their seasons only."""
+    first, last = matches.selectExpr("min(season)", "max(season)").first()
+    in_their_seasons = F.col("season").between(first, last) | F.isnull("season")
+    facts = warehouse.fact_deliveries.read().where(in_their_seasons).select(*ENTRY)
+    return written(lookup(facts, matches.select("match_id"), ["match_id"], "semi").distinct())

@@ -11,7 +11,7 @@ from creaseline.functions.dates import period_number, periods
 from creaseline.operators.joins import lookup
 from creaseline.plans.registries import PLAYER_ATTRIBUTES, TEAM_ATTRIBUTES, VENUE_ATTRIBUTES
 from creaseline.plans.staging import POSITION, first_match_rows
-from creaseline.plans.warehouse import audit, dimensions, facts, merges
+from creaseline.plans.warehouse import audit, dimensions, facts, merges, rollup
 from creaseline.plans.warehouse.corrections import CorrectedBalls
 from creaseline.plans.warehouse.load import load_batch, load_csv, load_feeds
 from creaseline.plans.warehouse.star import Warehouse, resolved
@@ -80,9 +80,9 @@ def load_dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
         key, *values = member.columns
         matches = lookup(matches.drop(*values), member, [key])
     return matches.select(
-        *("match_key", "match_id", "full_date", "season", "match_type", "venue_name", "city"),
-        *("team_1", "team_2", "toss_winner", "toss_decision", "winner"),
-        *("win_by_runs", "win_by_wickets", "player_of_match", "dl_applied"),
+        "match_key", "match_id", "full_date", "season", "match_type", "venue_name", "city",
+        "team_1", "team_2", "toss_winner", "toss_decision", "winner",
+        "win_by_runs", "win_by_wickets", "player_of_match", "dl_applied",
     )
 
 
@@ -97,22 +97,22 @@ def load_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the balls as facts, and show them with a null for each name that got no key."""
     balls = _warehouse_with_facts(spark, data_dir).fact_deliveries.read()
     return resolved(balls, *facts.VOUCHED_FOR_BY).selectExpr(
-        *("match_id", "match_date AS full_date", "season", "venue_name"),
-        *("inning", "over_num", "ball_num", "batter", "bowler", "non_striker"),
-        *("batting_team", "bowling_team", "batsman_runs", "extra_runs", "total_runs"),
-        *("is_wide", "is_no_ball", "is_bye", "is_leg_bye", "is_boundary_four", "is_boundary_six"),
-        *("is_wicket", "dismissal_kind", "player_dismissed", "fielder", "phase"),
+        "match_id", "match_date AS full_date", "season", "venue_name",
+        "inning", "over_num", "ball_num", "batter", "bowler", "non_striker",
+        "batting_team", "bowling_team", "batsman_runs", "extra_runs", "total_runs",
+        "is_wide", "is_no_ball", "is_bye", "is_leg_bye", "is_boundary_four", "is_boundary_six",
+        "is_wicket", "dismissal_kind", "player_dismissed", "fielder", "phase",
     )
 
 
 def refresh_match_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the balls, then rebuild the innings table from them."""
     warehouse = _warehouse_with_facts(spark, data_dir)
-    facts.rebuild_innings(warehouse)
+    rollup.rebuild_innings(warehouse)
     return plain_numbers(warehouse.innings()).selectExpr(
-        *("match_id", "match_date AS full_date", "inning", "batting_team", "bowling_team"),
-        *("total_runs", "total_wickets", "total_overs"),
-        *("powerplay_runs", "middle_runs", "death_runs", "extras", "run_rate"),
+        "match_id", "match_date AS full_date", "inning", "batting_team", "bowling_team",
+        "total_runs", "total_wickets", "total_overs",
+        "powerplay_runs", "middle_runs", "death_runs", "extras", "run_rate",
     )
 
 
@@ -147,9 +147,9 @@ def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     audit.log_counts(load_csv(spark, matches_path, deliveries_path, f"{folder}/warehouse", AS_OF))
     return plain_numbers(Warehouse(spark, f"{folder}/warehouse").innings()).selectExpr(
-        *("match_id", "inning", "batting_team", "bowling_team", "match_date", "season"),
-        *("venue_name AS venue", "total_runs", "extras", "total_wickets"),
-        *("total_overs", "run_rate"),
+        "match_id", "inning", "batting_team", "bowling_team", "match_date", "season",
+        "venue_name AS venue", "total_runs", "extras", "total_wickets",
+        "total_overs", "run_rate",
     )
 
 

@@ -13,6 +13,7 @@ from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.scorebook import Scorebook
 from creaseline.plans.staging import one_city_each
 from creaseline.sources import feeds
+from creaseline.sources.keyed_tables import UpsertTable
 from creaseline.sources.tables import StoredTable
 
 DIM_DATE = """
@@ -61,6 +62,8 @@ FACT_MATCH_INNINGS = """
     powerplay_runs BIGINT, middle_runs BIGINT, death_runs BIGINT,
     total_overs DECIMAL(18, 1), run_rate DECIMAL(18, 2)
 """
+REJECTED_MATCHES = f"{feeds.MATCHES}, reason STRING"
+REJECTED_DELIVERIES = f"{feeds.DELIVERIES}, reason STRING"
 REJECTED_LINES = "file_name STRING, line STRING, reason STRING"
 
 
@@ -78,10 +81,12 @@ class Warehouse(Scorebook):
         self.dim_player = table("dim_player", DIM_PLAYER)
         self.dim_match = table("dim_match", DIM_MATCH)
         self.fact_deliveries = table("fact_deliveries", FACT_DELIVERIES, "season")
-        self.fact_match_innings = table("fact_match_innings", FACT_MATCH_INNINGS)
+        self.fact_match_innings = UpsertTable(
+            spark, f"{root}/fact_match_innings", FACT_MATCH_INNINGS, ["match_id"]
+        )
         self.dim_player_history = table("dim_player_history", DIM_PLAYER)
-        self.rejected_matches = table("rejected_matches", f"{feeds.MATCHES}, reason STRING")
-        self.rejected_deliveries = table("rejected_deliveries", f"{feeds.DELIVERIES}, reason STRING")
+        self.rejected_matches = table("rejected_matches", REJECTED_MATCHES)
+        self.rejected_deliveries = table("rejected_deliveries", REJECTED_DELIVERIES)
         self.rejected_lines = table("rejected_lines", REJECTED_LINES)
 
     def star(self) -> dict[str, StoredTable]:

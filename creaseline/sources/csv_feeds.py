@@ -1,126 +1,92 @@
 """The match and ball-by-ball CSV layouts, and reading them into typed, validated rows."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
-from creaseline.functions.parsing import iso_date, season_year, whole_number
-from creaseline.sources.csv_files import CsvFiles
+from creaseline.functions.parsing import iso_date, season_year
+from creaseline.sources.csv_files import ORIGIN, CsvFiles, Number, Text
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Field:
-    """An expected column. A file that has it under neither name gets ``default`` in every line."""
-
-    name: str
-    alias: str | None = None
-    needed: bool = False
-    default: str = ""
-
-    @property
-    def spellings(self) -> list[str]:
-        return [self.name, self.alias] if self.alias else [self.name]
-
-    @property
-    def text(self) -> str:
-        """SQL for the cell under the name, else the alias, else the default; null if missing."""
-        cells = ", ".join(f"`{spelling}`" for spelling in self.spellings)
-        return f"nullif(coalesce({cells}, '{self.default}'), '')"
-
-
 MATCH_LAYOUT = (
-    Field("id", "match_id", needed=True),
-    Field("season"),
-    Field("date", needed=True),
-    Field("venue", needed=True),
-    Field("city", needed=True),
-    Field("team1", needed=True),
-    Field("team2", needed=True),
-    Field("toss_winner"),
-    Field("toss_decision"),
-    Field("winner"),
-    Field("win_by_runs", default="0"),
-    Field("win_by_wickets", default="0"),
-    Field("player_of_match"),
+    Number("id", "match_id", needed=True),
+    Text("season"),
+    Text("date", needed=True),
+    Text("venue", needed=True),
+    Text("city", needed=True),
+    Text("team1", needed=True),
+    Text("team2", needed=True),
+    Text("toss_winner"),
+    Text("toss_decision"),
+    Text("winner"),
+    Number("win_by_runs"),
+    Number("win_by_wickets"),
+    Text("player_of_match"),
 )
 
-FLAG_FIELDS = {
-    "is_wide": Field("wides", "wide_runs"),
-    "is_no_ball": Field("noballs", "noball_runs"),
-    "is_bye": Field("byes", "bye_runs"),
-    "is_leg_bye": Field("legbyes", "legbye_runs"),
-    "is_wicket": Field("is_wicket"),
-}
-BALL_FIELDS = (
-    Field("match_id", "id", needed=True),
-    Field("inning", default="1"),
-    Field("over", default="0"),
-    Field("ball", default="1"),
-    Field("batting_team"),
-    Field("bowling_team"),
-    Field("batter", "batsman", needed=True),
-    Field("non_striker", needed=True),
-    Field("bowler", needed=True),
-    Field("batsman_runs", "batter_runs"),
-    Field("extra_runs", "extras"),
-    Field("total_runs"),
-    Field("dismissal_kind"),
-    Field("player_dismissed"),
-    Field("fielder"),
+BALL_COLUMNS = (
+    Number("match_id", "id", needed=True),
+    Number("inning", if_absent=1),
+    Number("over", if_absent=0),
+    Number("ball", if_absent=1),
+    Text("batting_team"),
+    Text("bowling_team"),
+    Text("batter", "batsman", needed=True),
+    Text("non_striker", needed=True),
+    Text("bowler", needed=True),
+    Number("batsman_runs", "batter_runs", if_absent=0, if_missing=0),
+    Number("extra_runs", "extras", if_absent=0, if_missing=0),
+    Number("total_runs", if_absent=0, if_missing=0),
+    Number("is_wicket"),
+    Text("dismissal_kind"),
+    Text("player_dismissed"),
+    Text("fielder"),
 )
-DELIVERY_LAYOUT = (*BALL_FIELDS, *FLAG_FIELDS.values())
+# An extra counts under either name, so here the alias is read as well, not instead.
+EXTRAS = {
+    "is_wide": Number("wides", "wide_runs"),
+    "is_no_ball": Number("noballs", "noball_runs"),
+    "is_bye": Number("byes", "bye_runs"),
+    "is_leg_bye": Number("legbyes", "legbye_runs"),
+}
+DELIVERY_LAYOUT = (*BALL_COLUMNS, *EXTRAS.values())
 
-# Where a row came from. Files whose names start with a number are taken in that order.
-ORIGIN = ("file_path", "line_no", "line")
+# Files whose names start with a number are taken to have arrived in that order.
 FILE_NO = "try_cast(regexp_substr(substring_index(file_path, '/', -1), '^-?[0-9]+') AS BIGINT)"
 
-
-def header_findings(headers: DataFrame, layout: Sequence[Field]) -> DataFrame:
-    """Replace each ``header`` array by its findings: a ``column_name`` and a ``finding``.
-
-    An expected column that is absent is ``missing`` if needed, else ``defaulted``. A name that
-    is not expected is ``ignored``.
-    """
-    absent = ", ".join(
-        f"CASE WHEN NOT arrays_overlap(header, {_text_array(field.spellings)}) "
-        f"THEN named_struct('column_name', '{field.name}', "
-        f"'finding', '{'missing' if field.needed else 'defaulted'}') END"
-        for field in layout
-    )
-    ignored = (
-        f"transform(array_except(header, {_text_array(_spellings(layout))}), "
-        "name -> named_struct('column_name', name, 'finding', 'ignored'))"
-    )
-    return headers.selectExpr(
-        "* EXCEPT (header)", f"inline(array_compact(array({absent})) || {ignored})"
-    )
+REJECT_REASON = """
+    CASE
+        WHEN match_id IS NULL OR inning IS NULL OR over_num IS NULL OR ball_num IS NULL
+            THEN 'position'
+        WHEN batter IS NULL OR bowler IS NULL THEN 'player'
+        WHEN batsman_runs IS NULL OR extra_runs IS NULL OR total_runs IS NULL THEN 'runs'
+    END
+"""
 
 
 def read_matches(files: CsvFiles) -> DataFrame:
     """One typed row per data line, with its origin. A row without a readable id is ``rejected``."""
-    text = _cells(files, MATCH_LAYOUT).select(*ORIGIN, *_texts(MATCH_LAYOUT))
-    typed = text.select(
+    _warn_of_absent_columns(files, MATCH_LAYOUT)
+    return files.read(MATCH_LAYOUT).select(
         *named(
             file_no=FILE_NO,
-            match_id=whole_number("id"),
+            match_id="id",
             season=season_year("season"),
             match_date=iso_date("date"),
         ),
-        *("venue", "city", "team1", "team2", "toss_winner", "toss_decision", "winner"),
+        "venue", "city", "team1", "team2", "toss_winner", "toss_decision", "winner",
         *named(
-            win_by_runs=F.zeroifnull(whole_number("win_by_runs")),
-            win_by_wickets=F.zeroifnull(whole_number("win_by_wickets")),
+            win_by_runs="coalesce(win_by_runs, 0)",
+            win_by_wickets="coalesce(win_by_wickets, 0)",
+            player_of_match="player_of_match",
+            rejected="id IS NULL",
         ),
-        "player_of_match",
         *ORIGIN,
     )
-    return typed.withColumn("rejected", F.isnull("match_id"))
 
 
 def read_deliveries(files: CsvFiles) -> DataFrame:
@@ -128,59 +94,55 @@ def read_deliveries(files: CsvFiles) -> DataFrame:
 
     Missing runs are 0, but unreadable ones reject the ball: a guess would falsify the score.
     """
-    flags = {flag: _is_set(field) for flag, field in FLAG_FIELDS.items()}
-    text = _cells(files, DELIVERY_LAYOUT).select(*ORIGIN, *_texts(BALL_FIELDS), *named(**flags))
-    typed = text.select(
-        *named(
-            file_no=FILE_NO,
-            match_id=whole_number("match_id"),
-            inning=whole_number("inning"),
-            over_num=whole_number("`over`"),
-            ball_num=whole_number("ball"),
-        ),
-        *("batting_team", "bowling_team", "batter", "non_striker", "bowler"),
-        *named(
-            batsman_runs=whole_number("coalesce(batsman_runs, '0')"),
-            extra_runs=whole_number("coalesce(extra_runs, '0')"),
-            total_runs=whole_number("coalesce(total_runs, '0')"),
-        ),
-        *("is_wide", "is_no_ball", "is_bye", "is_leg_bye"),
-        *named(is_wicket="is_wicket OR player_dismissed IS NOT NULL"),
-        *("dismissal_kind", "player_dismissed", "fielder"),
+    _warn_of_absent_columns(files, DELIVERY_LAYOUT)
+    extras = [Number(name) for name in _spellings(EXTRAS.values())]
+    flags = {
+        flag: f"({extra.name} != 0 OR {extra.alias} != 0) IS TRUE" for flag, extra in EXTRAS.items()
+    }
+    balls = files.read([*BALL_COLUMNS, *extras]).select(
+        *named(file_no=FILE_NO),
+        "match_id", "inning",
+        *named(over_num="`over`", ball_num="ball"),
+        "batting_team", "bowling_team", "batter", "non_striker", "bowler",
+        "batsman_runs", "extra_runs", "total_runs",
+        *named(**flags, is_wicket="(is_wicket != 0 OR player_dismissed IS NOT NULL) IS TRUE"),
+        "dismissal_kind", "player_dismissed", "fielder",
         *ORIGIN,
     )
-    reject_reason = """
-        CASE
-            WHEN match_id IS NULL OR inning IS NULL OR over_num IS NULL OR ball_num IS NULL
-                THEN 'position'
-            WHEN batter IS NULL OR bowler IS NULL THEN 'player'
-            WHEN batsman_runs IS NULL OR extra_runs IS NULL OR total_runs IS NULL THEN 'runs'
-        END
+    return balls.withColumn("reject_reason", F.expr(REJECT_REASON))
+
+
+def header_findings(headers: DataFrame, layout: Sequence[Text]) -> DataFrame:
+    """Replace each ``header`` array by its findings: a ``column_name`` and a ``finding``.
+
+    An expected column that is absent is ``missing`` if needed, else ``defaulted``. A name that
+    is not expected is ``ignored``.
     """
-    return typed.withColumn("reject_reason", F.expr(reject_reason))
+    absent = ", ".join(
+        f"CASE WHEN NOT arrays_overlap(header, {_text_array(column.spellings)}) "
+        f"THEN named_struct('column_name', '{column.name}', "
+        f"'finding', '{'missing' if column.needed else 'defaulted'}') END"
+        for column in layout
+    )
+    ignored = (
+        f"transform(array_except(header, {_text_array(_spellings(layout))}), "
+        "name -> named_struct('column_name', name, 'finding', 'ignored'))"
+    )
+    return headers.selectExpr(
+        "* EXCEPT (header)", f"inline(array_compact(array({absent})) || {ignored})"
+    )
 
 
-def _cells(files: CsvFiles, layout: Sequence[Field]) -> DataFrame:
-    """The layout's cells, after one warning for each column that some file lacks."""
+def _warn_of_absent_columns(files: CsvFiles, layout: Sequence[Text]) -> None:
+    """Log one warning for each expected column that some file lacks."""
     absent = header_findings(files.headers(), layout).where("finding != 'ignored'")
     summary = absent.groupBy("column_name", "finding").agg(F.count("*"), F.min("file_path"))
     for column, finding, count, example in sorted(summary.collect()):
         log.warning("Column %s is %s in %d file(s), such as %s", column, finding, count, example)
-    return files.cells(_spellings(layout))
-
-
-def _is_set(field: Field) -> Column:
-    """Whether the column or its alias holds a number other than zero."""
-    numbers = [F.nullifzero(whole_number(spelling)) for spelling in field.spellings]
-    return F.coalesce(*numbers).isNotNull()
-
-
-def _texts(fields: Sequence[Field]) -> list[Column]:
-    return named(**{field.name: field.text for field in fields})
 
 
-def _spellings(layout: Sequence[Field]) -> list[str]:
-    return [spelling for field in layout for spelling in field.spellings]
+def _spellings(columns: Iterable[Text]) -> list[str]:
+    return [spelling for column in columns for spelling in column.spellings]
 
 
 def _text_array(values: Sequence[str]) -> str:

@@ -6,27 +6,57 @@ No cell may hold a line break.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
+from creaseline.functions.parsing import whole_number
 from creaseline.operators.joins import lookup
 from creaseline.session import checkpointed
 from creaseline.sources.folders import Folder
 
-# What spreadsheets and data frame libraries write for a missing value, besides an empty cell.
+# What spreadsheets and data frame libraries write for a missing value.
 MISSING_VALUES = (
-    "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
+    "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 # A quoted or a plain cell, with the comma after it. Possessive, so long cells need no stack.
 CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# Where a row came from: its file, a value that orders the file's lines, and the line as written.
+ORIGIN = ("file_path", "line_no", "line")
+
+
+@dataclass(frozen=True)
+class Text:
+    """An expected column, found under its ``name`` or else its ``alias``."""
+
+    name: str
+    alias: str | None = None
+    needed: bool = False
+
+    @property
+    def spellings(self) -> tuple[str, ...]:
+        return (self.name, self.alias) if self.alias else (self.name,)
+
+
+@dataclass(frozen=True)
+class Number(Text):
+    """An expected column of whole numbers, in which an unreadable cell is null.
+
+    A file without the column gives ``if_absent``, and a line without a value ``if_missing``.
+    """
+
+    if_absent: int | None = None
+    if_missing: int | None = None
+
 
 def split_cells(line: str) -> Column:
     """The cells of a line, without their quoting."""
@@ -41,11 +71,6 @@ def split_cells(line: str) -> Column:
     )
 
 
-def line_number(block: str, place: str) -> str:
-    """Orders a file's lines by the block in which they were read, then by their place in it."""
-    return f"named_struct('block', BIGINT({block}), 'place', BIGINT({place})) AS line_no"
-
-
 class CsvFiles:
     """A CSV file, or a folder of them.
 
@@ -62,55 +87,54 @@ class CsvFiles:
 
     def headers(self) -> DataFrame:
         """One row per file: its ``file_path`` and the array of names in its ``header``."""
-        return self._small_files.drop("value").unionByName(self._large_headers.drop("header_no"))
-
-    def cells(self, names: Sequence[str]) -> DataFrame:
-        """One row per non-empty data line, with a text column for each of ``names``.
-
-        A cell is null if the header lacks its name, and empty if its value is missing. Rows also
-        have their ``file_path``, their ``line`` as written, and a ``line_no`` that orders them.
-        """
-        wanted = F.lit(list(names))
-        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-        small = (
-            self._small_files.withColumn("places", places)
-            .selectExpr("file_path", "places", r"posexplode(split(value, '\n')) AS (pos, value)")
-            .where("pos > 0")
-            .selectExpr("file_path", "places", "value", line_number("0", "pos"))
-        )
-        headers = self._large_headers.withColumn("places", places)
-        large = lookup(self._large_lines, headers, ["file_path"]).where("line_no > header_no")
+        headers = self._small_files.select("file_path", "header")
+        if self._has_large_files:
+            return headers.union(self._large_headers.select("file_path", "header"))
+        return headers
+
+    def read(self, columns: Sequence[Text]) -> DataFrame:
+        """One row per non-empty data line, with its ``ORIGIN`` and a value for each column."""
+        numbers = [column for column in columns if isinstance(column, Number)]
+        texts = [column for column in columns if not isinstance(column, Number)]
+        lines = self._lines(text_places=_places(texts), number_places=_places(numbers))
+        lines = lines.withColumn("cells", split_cells("line"))
+
+        values = {column.name: f"numbers[{index}]" for index, column in enumerate(numbers)}
+        for index, column in enumerate(texts):
+            cell = f"get(cells, text_places[{index}])"
+            values[column.name] = f"CASE WHEN {cell} NOT IN {MISSING_VALUES} THEN {cell} END"
+        return lines.withColumn("numbers", _numbers(numbers)).select(*ORIGIN, *named(**values))
+
+    def _lines(self, **of_header: Column) -> DataFrame:
+        """The data lines, each with columns that are worked out once from its file's header."""
         lines = (
-            small.union(large.select(*small.columns))
-            .withColumn("line", F.expr(r"trim(TRAILING '\r' FROM value)"))
-            .where("line != ''")
-            .withColumn("cells", split_cells("line"))
+            self._small_files.withColumns(of_header)
+            .selectExpr("file_path", *of_header, r"posexplode(split(value, '\n')) AS (pos, value)")
+            .where("pos > 0")
+            .select("file_path", *of_header, "value", _line_number("0", "pos"))
         )
-
-        def cell(index: int) -> str:
-            text = f"get(cells, places[{index}])"
-            return (
-                f"CASE WHEN places[{index}] < 0 THEN NULL "
-                f"WHEN {text} NOT IN {MISSING_VALUES} THEN {text} ELSE '' END"
-            )
-
-        cells = named(**{name: cell(index) for index, name in enumerate(names)})
-        return lines.select("file_path", "line_no", "line", *cells)
+        if self._has_large_files:
+            headers = self._large_headers.withColumns(of_header).drop("header")
+            large = lookup(self._large_lines, headers, ["file_path"]).where("line_no > header_no")
+            lines = lines.union(large.select(*lines.columns))
+        line = F.expr(r"trim(TRAILING '\r' FROM value)")
+        return lines.where(r"value NOT IN ('', '\r')").withColumn("line", line)
 
     @cached_property
     def _small_files(self) -> DataFrame:
         files = self._spark.read.text(self._path, wholetext=True).where(self._is_small)
-        first_line = r"trim(BOTH '\uFEFF\r' FROM substring_index(value, '\n', 1))"
+        first_line = rf"trim(BOTH '{BYTE_ORDER_MARK}\r' FROM substring_index(value, '\n', 1))"
         return files.select("_metadata.file_path", "value", split_cells(first_line).alias("header"))
 
     @cached_property
     def _large_lines(self) -> DataFrame:
         lines = self._spark.read.text(self._path).where(f"NOT {self._is_small}")
-        return lines.selectExpr(
-            "_metadata.file_path",
-            "value",
-            line_number("_metadata.file_block_start", "monotonically_increasing_id()"),
-        )
+        line_no = _line_number("_metadata.file_block_start", "monotonically_increasing_id()")
+        return lines.select("_metadata.file_path", "value", line_no)
+
+    @cached_property
+    def _has_large_files(self) -> bool:
+        return not self._large_lines.isEmpty()
 
     @cached_property
     def _large_headers(self) -> DataFrame:
@@ -120,3 +144,36 @@ class CsvFiles:
         return checkpointed(
             first.select("file_path", "header_no", split_cells("value").alias("header"))
         )
+
+
+def _line_number(block: str, place: str) -> Column:
+    """Orders a file's lines by the block in which they were read, then by their place in it."""
+    return F.expr(f"named_struct('block', BIGINT({block}), 'place', BIGINT({place})) AS line_no")
+
+
+def _places(columns: Sequence[Text]) -> Column:
+    """Where the ``header`` has each column, counting from 0; null where it has none."""
+
+    def place(column: Text) -> str:
+        found = (f"nullif(array_position(header, '{name}'), 0)" for name in column.spellings)
+        return f"INT(coalesce({', '.join(found)}) - 1)"
+
+    return F.expr(f"array({', '.join(map(place, columns))})")
+
+
+def _numbers(columns: Sequence[Number]) -> Column:
+    """A line's numbers, as one array.
+
+    An expression per column would generate a method too long for the JVM to compile, and run
+    several times slower than this loop.
+    """
+    if_absent = F.lit([column.if_absent for column in columns])
+    if_missing = F.lit([column.if_missing for column in columns])
+
+    def number(place: Column, index: Column) -> Column:
+        cell = F.get("cells", place)
+        is_missing = cell.isNull() | cell.isin(*MISSING_VALUES)
+        default = F.when(place.isNull(), if_absent[index]).when(is_missing, if_missing[index])
+        return F.coalesce(whole_number(cell), default)
+
+    return F.transform("number_places", number)

@@ -22,8 +22,9 @@ class Folder:
         """Whether the path, which may hold wildcards, matches anything."""
         return bool(self._files.globStatus(self._path))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of this name directly inside."""
+        return self._files.exists(self._path.suffix(f"/{name}"))
 
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it is absent."""
@@ -31,6 +32,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def create(self) -> None:
+        """Create the folder and its parents if they are absent."""
+        self._files.mkdirs(self._path)
+
     def mark(self, name: str) -> None:
         """Create an empty file in the folder, failing if it is already there."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
@@ -38,7 +43,7 @@ class Folder:
     def temporary_child(self, name: str) -> Folder:
         """Create a new folder inside this one, to be removed when the application ends."""
         child = Folder(self._spark, f"{self.uri}/{name}")
-        if child.exists():
+        if self.holds(name):
             raise FileExistsError(child.uri)
         child.create()
         self._files.deleteOnExit(child._path)

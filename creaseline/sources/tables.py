@@ -1,8 +1,8 @@
-"""Stored tables whose writes take effect wholly or not at all.
+"""Tables in folders, whose writes take effect wholly or not at all.
 
-Each write goes to a new folder, ``<table>/commit=<n>``, and counts only once a marker for it is
-in ``<table>/_commits``. So a job that dies leaves nothing half visible, a table can be rebuilt
-from its own rows, and readers are not disturbed by a load. Nothing is deleted: folders from
+A plain Parquet append that dies leaves some of its files visible, and an overwrite destroys the
+old rows before the new ones exist. So each write goes to a new folder, ``<table>/commit=<n>``,
+and counts only once a marker for it is in ``<table>/_commits``. Nothing is deleted: folders from
 before the latest replacement are simply no longer read. A table has one writer at a time.
 """
 
@@ -46,12 +46,9 @@ class StoredTable:
 
     @cached_property
     def schema(self) -> StructType:
+        """The table's columns. A write drops others, and fills in null for those it lacks."""
         return StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema
 
-    @cached_property
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_commits")
-
     def create(self) -> None:
         """Create the table if it is absent."""
         self._markers.create()
@@ -62,44 +59,61 @@ class StoredTable:
         start = max((commit.number for commit in history if commit.mode == "replace"), default=0)
         return [commit for commit in history if commit.number >= start]
 
-    def read(self, only: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or ``only`` those of some commits."""
-        return self.read_with_commit(only).drop("commit")
+    def read(self) -> DataFrame:
+        """The table's rows as they are now. Later writes do not change the result."""
+        return self.read_commits([commit.number for commit in self.commits()]).drop("commit")
 
-    def read_with_commit(self, only: Collection[int] | None = None) -> DataFrame:
-        """As ``read``, with the number of the write that brought each row in ``commit``."""
+    def read_commits(self, numbers: Collection[int]) -> DataFrame:
+        """The rows that some writes brought, each with its write's number in ``commit``."""
         schema = StructType([*self.schema, StructField("commit", LongType())])
-        numbers = [commit.number for commit in self.commits()] if only is None else only
         if not numbers:
             return self.spark.range(0).select().to(schema).limit(0)
         reader = self.spark.read.format(self._file_format).option("basePath", self.path)
-        rows = reader.schema(schema).load([self.folder_of(number) for number in numbers])
-        return rows.to(schema)
+        return reader.schema(schema).load([self.folder_of(number) for number in numbers]).to(schema)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows, and return the number of the commit that holds them.
 
         A second append under the same ``label`` is skipped, so a retry doubles nothing.
         """
-        done = [commit for commit in self._history() if label and commit.label == label]
+        done = [commit for commit in self._history() if commit.label == label] if label else []
         return done[0].number if done else self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make ``rows``, which may be computed from this table, its whole content."""
         return self._write(rows, "replace", label)
 
+    def compact(self) -> None:
+        """Rewrite a table of several commits as one, in evenly sized files."""
+        commits = self.commits()
+        if len(commits) > 1:
+            self.replace(self.read().hint("rebalance", *self._partition_by), commits[-1].label)
+
     def folder_of(self, number: int) -> str:
+        """Where the files of a commit are."""
         return f"{self.path}/commit={number}"
 
+    def unread_folders(self) -> list[str]:
+        """The folders of replaced and of abandoned writes, which a retention job may delete."""
+        live = {commit.number for commit in self.commits()}
+        names = Folder(self.spark, self.path).names()
+        numbers = {int(name.partition("=")[2]) for name in names if name.startswith("commit=")}
+        # A folder beyond the latest commit may belong to a write that is still running.
+        return [self.folder_of(n) for n in sorted(numbers - live) if n < max(live, default=0)]
+
+    @cached_property
+    def _markers(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits")
+
     def _history(self) -> list[Commit]:
         markers = (name.split("-", 2) for name in self._markers.names())
         return sorted(Commit(int(number), mode, label) for number, mode, label in markers)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
+        number = max((commit.number for commit in self._history()), default=0) + 1
         # The folder of a write that never finished keeps its number and is passed over.
-        names = Folder(self.spark, self.path).names()
-        taken = [int(name.partition("=")[2]) for name in names if name.startswith("commit=")]
-        number = max(taken, default=0) + 1
+        while Folder(self.spark, self.path).holds(f"commit={number}"):
+            number += 1
         rows.to(self.schema).write.save(
             self.folder_of(number),
             self._file_format,

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live feeds.
 
-Scorers send some balls months late, and those must count. So nothing here puts a watermark on
-the time of play. State is either bounded by the day of arrival, which only moves forward, or is
-kept for good. Every job resumes from its saved progress, and its results survive a repeated batch.
+Scorers send some balls months late, and those must count, so by default no job puts a watermark
+on the time of play. Every job resumes from its saved progress, and a micro-batch that runs twice
+changes nothing.
 """

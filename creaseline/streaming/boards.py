@@ -6,26 +6,30 @@ ordinary aggregate, so a hot key is no burden, and the batch reports' own code d
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from creaseline.functions.columns import named, sums
-from creaseline.operators.joins import absent_from, found_in
+from creaseline.operators.joins import found_in
 from creaseline.operators.ranking import top_ranked
 from creaseline.plans.reports.form import batter_scores, form_of
 from creaseline.plans.reports.players import LEADERS
 from creaseline.plans.scorebook import FeedScorebook
 from creaseline.plans.staging import latest_entries, stage_deliveries
-from creaseline.sources import feeds
+from creaseline.sources.feeds import as_deliveries
+from creaseline.sources.keyed_tables import SummedTable, UpsertTable
 from creaseline.sources.tables import StoredTable
-from creaseline.streaming.job import StreamJob
-from creaseline.streaming.sinks import LatestRows, SummedRows
+from creaseline.streaming.job import TableJob
 
 INNINGS = ("match_id", "inning")
+SCORED_BALLS = """
+    entry_no BIGINT, match_id BIGINT, inning BIGINT, over_num BIGINT, ball_num BIGINT,
+    batter STRING, bowler STRING, total_runs BIGINT, is_wicket BOOLEAN, is_legal BOOLEAN
+"""
 SCOREBOARD = """
     match_id BIGINT, inning BIGINT, score BIGINT, wickets BIGINT, legal_balls BIGINT,
     last_over BIGINT, last_ball BIGINT, batter STRING, bowler STRING, stored_in BIGINT
 """
 SEASON_TOTALS = "player_name STRING, season BIGINT, runs BIGINT, balls BIGINT"
+LEADERBOARD = f"{SEASON_TOTALS}, season_rank BIGINT"
 MATCH_SCORES = "player_name STRING, match_id BIGINT, match_date DATE, runs BIGINT"
 FORM = """
     player_name STRING, matches BIGINT, last_match_date DATE,
@@ -33,7 +37,7 @@ FORM = """
 """
 
 
-class LiveInnings(StreamJob):
+class LiveInnings(TableJob):
     """A scoreboard of every innings, on which a corrected ball replaces its earlier entry.
 
     A batch stores afresh the balls of the innings that it touches, and each scoreboard row notes
@@ -42,90 +46,80 @@ class LiveInnings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._balls = StoredTable(spark, f"{folder}/balls", feeds.DELIVERIES)
-        self._board = LatestRows(StoredTable(spark, f"{folder}/scoreboard", SCOREBOARD), INNINGS)
+        self._balls = StoredTable(spark, f"{folder}/balls", SCORED_BALLS)
+        self._board = UpsertTable(spark, f"{folder}/scoreboard", SCOREBOARD, INNINGS)
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return deliveries.writeStream.foreachBatch(self.process)
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        return stage_deliveries(as_deliveries(deliveries)).select(self._balls.schema.names)
 
-    def process(self, entries: DataFrame, batch_id: int) -> None:
-        touched = entries.select(*INNINGS)
-        commits = self._board.read(touched).select("stored_in").distinct().collect()
-        earlier = found_in(self._balls.read(only=[row[0] for row in commits]), touched, INNINGS)
-        merged = latest_entries(earlier.union(feeds.as_deliveries(entries)))
-        commit = self._balls.append(merged, label=f"batch{batch_id}")
-        innings = _scoreboard(stage_deliveries(self._balls.read(only=[commit])))
-        self._board.write_batch(innings.withColumn("stored_in", F.lit(commit)), batch_id)
+    def publish(self, rows: DataFrame, label: str) -> None:
+        touched = found_in(self._board.read(), rows, INNINGS)
+        commits = [row.stored_in for row in touched.select("stored_in").distinct().collect()]
+        earlier = found_in(self._balls.read_commits(commits).drop("commit"), rows, INNINGS)
+        commit = self._balls.append(latest_entries(earlier.unionByName(rows)), label)
+        innings = _scoreboard(self._balls.read_commits([commit]))
+        self._board.update(innings.withColumn("stored_in", F.lit(commit)), label)
 
     def result(self) -> DataFrame:
         return self._board.read().drop("stored_in")
 
 
-def _scoreboard(balls: DataFrame) -> DataFrame:
-    innings = balls.groupBy(*INNINGS).agg(
-        *named(
-            score="sum(total_runs)",
-            wickets="count_if(is_wicket)",
-            legal_balls="count_if(is_legal)",
-            latest="max(struct(over_num AS last_over, ball_num AS last_ball, batter, bowler))",
-        )
-    )
-    return innings.select("*", "latest.*")
-
-
-class TopBatters(StreamJob):
+class TopBatters(TableJob):
     """A stored leaderboard of each season's run scorers. A batch re-ranks only its own seasons."""
 
     def __init__(self, raw_matches: DataFrame, folder: str, top: int = LEADERS):
         super().__init__(raw_matches.sparkSession, folder)
         self._raw_matches = raw_matches
         self._top = top
-        totals = StoredTable(self.spark, f"{folder}/totals", SEASON_TOTALS)
-        self._totals = SummedRows(totals, ["player_name", "season"])
-        self._leaders = StoredTable(
-            self.spark, f"{folder}/leaders", f"{SEASON_TOTALS}, season_rank BIGINT"
-        )
+        keys = ["player_name", "season"]
+        self._totals = SummedTable(self.spark, f"{folder}/totals", SEASON_TOTALS, keys)
+        self._leaders = UpsertTable(self.spark, f"{folder}/leaders", LEADERBOARD, ["season"])
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return deliveries.writeStream.foreachBatch(self.process)
-
-    def process(self, entries: DataFrame, batch_id: int) -> None:
-        scores = _scores(self._raw_matches, entries)
-        gains = scores.groupBy("player_name", "season").agg(*sums("runs", "balls"))
-        seasons = self._totals.write_batch(gains, batch_id).select("season")
-        leaders = top_ranked(self._totals.read(seasons), ["season"], "runs", self._top, "season_rank")
-        unchanged = absent_from(self._leaders.read(), seasons, ["season"])
-        self._leaders.replace(unchanged.unionByName(leaders))
+    def publish(self, rows: DataFrame, label: str) -> None:
+        scores = _scores(self._raw_matches, rows).groupBy("player_name", "season")
+        gains = self._totals.update(scores.agg(*sums("runs", "balls")), label)
+        totals = found_in(self._totals.read(), gains, ["season"])
+        leaders = top_ranked(totals, ["season"], "runs", self._top, "season_rank")
+        self._leaders.update(leaders, label)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
 
 
-class PlayerForm(StreamJob):
+class PlayerForm(TableJob):
     """Every batter's recent and career mean. A batch republishes only those who batted in it."""
 
     def __init__(self, raw_matches: DataFrame, folder: str):
         super().__init__(raw_matches.sparkSession, folder)
         self._raw_matches = raw_matches
-        scores = StoredTable(self.spark, f"{folder}/scores", MATCH_SCORES)
-        self._scores = SummedRows(scores, ["player_name", "match_id", "match_date"])
-        self._form = LatestRows(StoredTable(self.spark, f"{folder}/form", FORM), ["player_name"])
-
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return deliveries.writeStream.foreachBatch(self.process)
+        keys = ["player_name", "match_id", "match_date"]
+        self._scores = SummedTable(self.spark, f"{folder}/scores", MATCH_SCORES, keys)
+        self._form = UpsertTable(self.spark, f"{folder}/form", FORM, ["player_name"])
 
-    def process(self, entries: DataFrame, batch_id: int) -> None:
-        gains = self._scores.write_batch(_scores(self._raw_matches, entries), batch_id)
+    def publish(self, rows: DataFrame, label: str) -> None:
+        gains = self._scores.update(_scores(self._raw_matches, rows), label)
         form = form_of(
-            self._scores.read(gains.select("player_name")),
+            found_in(self._scores.read(), gains, ["player_name"]),
             matches="count_if(NOT is_recent)",
             last_match_date="max(match_date)",
         )
-        self._form.write_batch(form, batch_id)
+        self._form.update(form, label)
 
     def result(self) -> DataFrame:
         return self._form.read()
 
 
+def _scoreboard(balls: DataFrame) -> DataFrame:
+    innings = balls.groupBy(*INNINGS).agg(
+        *named(
+            score="sum(total_runs)",
+            wickets="count_if(is_wicket)",
+            legal_balls="count_if(is_legal)",
+            latest="max(struct(over_num AS last_over, ball_num AS last_ball, batter, bowler))",
+        )
+    )
+    return innings.select("*", "latest.*")
+
+
 def _scores(raw_matches: DataFrame, entries: DataFrame) -> DataFrame:
-    return batter_scores(FeedScorebook(raw_matches, feeds.as_deliveries(entries)))
+    return batter_scores(FeedScorebook(raw_matches, as_deliveries(entries)))

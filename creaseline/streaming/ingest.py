@@ -1,46 +1,47 @@
 """Jobs that pass the ball feed on into stored tables."""
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from creaseline.functions.columns import named, sums
+from creaseline.functions.columns import sums
+from creaseline.operators.ranking import first_rows
 from creaseline.plans.warehouse.dimensions import load_players
-from creaseline.plans.warehouse.facts import fact_rows, refused_deliveries
+from creaseline.plans.warehouse.facts import fact_rows, matches_of, refused_deliveries
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import concurrently
-from creaseline.streaming.job import StreamJob
+from creaseline.sources import feeds
+from creaseline.sources.tables import StoredTable
+from creaseline.streaming.job import TableJob
 
-# How far out of order the days of arrival may reach the job. The time of play may be any.
-ARRIVAL_SLACK = "7 days"
 
-
-class FactIngest(StreamJob):
+class FactIngest(TableJob):
     """Loads each ball into a warehouse's facts or its rejects, exactly once.
 
-    The matches must be loaded already. ``name`` tells this stream's batches from those of any
-    other that has written to the same warehouse.
+    The matches must be loaded already. The next batch load retries the rejects and brings the
+    innings table up to date.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str, as_of: date, name: str = "balls"):
+    def __init__(self, warehouse: Warehouse, folder: str, as_of: date):
         super().__init__(warehouse.spark, folder)
         self._warehouse = warehouse
         self._as_of = as_of
-        self._name = name
-
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return deliveries.writeStream.foreachBatch(self.process)
 
-    def process(self, entries: DataFrame, batch_id: int) -> None:
-        warehouse, label = self._warehouse, f"{self._name}.{batch_id}"
-        load_players(warehouse, entries, self._as_of)
-        refused = refused_deliveries(entries, warehouse.dim_match.read())
+    def publish(self, rows: DataFrame, label: str) -> None:
+        warehouse = self._warehouse
+        # Every stream counts its batches from 0, so the label must also say which stream this is.
+        label = f"{sha256(self.folder.encode()).hexdigest()[:16]}.{label}"
+        _, matches = concurrently(
+            self.spark,
+            lambda: load_players(warehouse, rows, self._as_of),
+            lambda: matches_of(warehouse, rows),
+        )
         concurrently(
             self.spark,
-            lambda: warehouse.fact_deliveries.append(fact_rows(warehouse, entries), label),
-            lambda: warehouse.rejected_deliveries.append(refused, label),
+            lambda: warehouse.fact_deliveries.append(fact_rows(warehouse, rows, matches), label),
+            lambda: warehouse.rejected_deliveries.append(refused_deliveries(rows, matches), label),
         )
 
     def result(self) -> DataFrame:
@@ -56,61 +57,25 @@ class FactIngest(StreamJob):
         return dates.join(totals, "match_id", "right")
 
 
-class Deduplicate(StreamJob):
-    """Appends each entry once, however often the feed delivers it.
+class Deduplicate(TableJob):
+    """Appends each entry once, however often and however late the feed delivers it.
 
-    Copies share their day of arrival, so an entry is forgotten once that day is well past.
+    Spark's streaming deduplication must either remember every entry or drop late ones. Here the
+    output is its own memory. Copies share their day of arrival, so a batch is compared only with
+    the stored entries of its own days.
     """
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        entries = with_arrival_watermark(deliveries, "arrived")
-        distinct = entries.dropDuplicates(["entry_no", "arrived"]).drop("arrived")
-        return distinct.writeStream.format("parquet").option("path", f"{self.folder}/entries")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/entries")
-
-
-class MatchBallJoin(StreamJob):
-    """Pairs each ball with the rows of its match that arrive within ``wait_days`` either side.
-
-    A stream join cannot split a hot key by itself. So balls are dealt into ``lanes``, and the far
-    fewer match rows are copied to each.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, wait_days: int = 30, lanes: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, schema: str = feeds.DELIVERIES):
         super().__init__(spark, folder)
-        self._wait_days = wait_days
-        self._lanes = lanes
+        self._entries = StoredTable(spark, f"{folder}/entries", schema)
 
-    def writer(self, matches: DataFrame, deliveries: DataFrame) -> DataStreamWriter:
-        matches = with_arrival_watermark(matches, "match_arrived").selectExpr(
-            *("row_no", "match_id", "venue", "match_arrived"),
-            f"explode(sequence(0L, {self._lanes - 1:d})) AS lane",
-        )
-        balls = with_arrival_watermark(deliveries, "ball_arrived").selectExpr(
-            *("entry_no", "match_id AS ball_match_id", "total_runs", "ball_arrived"),
-            f"pmod(xxhash64(entry_no), {self._lanes:d}) AS ball_lane",
-        )
-        wait = f"INTERVAL {self._wait_days:d} DAYS"
-        belong_together = F.expr(
-            f"""match_id = ball_match_id AND lane = ball_lane
-            AND ball_arrived >= match_arrived - {wait} AND ball_arrived <= match_arrived + {wait}"""
-        )
-        pairs = matches.join(balls, belong_together).drop("ball_match_id", "lane", "ball_lane")
-        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+    def publish(self, rows: DataFrame, label: str) -> None:
+        unseen = first_rows(rows, ["entry_no"], ["entry_no"])
+        if self._entries.commits():
+            first, last = rows.selectExpr("min(load_date)", "max(load_date)").first()
+            seen = self._entries.read().where(F.col("load_date").between(first, last))
+            unseen = unseen.join(seen.select("entry_no").hint("merge"), "entry_no", "anti")
+        self._entries.append(unseen, label)
 
     def result(self) -> DataFrame:
-        """For each match row, its balls, how many of them came first, and their runs."""
-        pairs = self.spark.read.parquet(f"{self.folder}/pairs")
-        return pairs.groupBy("row_no", "match_id", "venue").agg(
-            *named(
-                balls="count(*)",
-                early_balls="count_if(ball_arrived < match_arrived)",
-                total_runs="coalesce(sum(total_runs), 0)",
-            )
-        )
-
-
-def with_arrival_watermark(feed: DataFrame, name: str) -> DataFrame:
-    return feed.withColumn(name, F.expr("TIMESTAMP(load_date)")).withWatermark(name, ARRIVAL_SLACK)
+        return self._entries.read()

@@ -10,9 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from creaseline.functions.dates import periods
 
 
+class LateRowsError(RuntimeError):
+    """Rows came after their watermark had passed, so the job's result lacks them."""
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables in one folder on shared storage."""
 
+    # Whether the user has chosen to let a watermark drop rows.
+    may_drop_late_rows = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -32,7 +39,12 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived, then stop, as a scheduled run does."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        query = self.start(*streams, availableNow=True)
+        query.awaitTermination()
+        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+        dropped = sum(state.numRowsDroppedByWatermark for state in operators)
+        if dropped and not self.may_drop_late_rows:
+            raise LateRowsError(f"The job in {self.folder} got rows too far out of order")
 
     def deliver(self, *batches: DataFrame) -> None:
         """Put a batch of each feed into the job's landing folders, and catch up on those."""
@@ -48,3 +60,19 @@ class StreamJob(ABC):
         for arrived in periods("load_date", cuts):
             self.deliver(*(feed.where(arrived) for feed in feeds))
         return self.result()
+
+
+class TableJob(StreamJob):
+    """A job on the ball stream that publishes each micro-batch to stored tables."""
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        """The streaming part of the job, whose output ``publish`` receives."""
+        return deliveries
+
+    @abstractmethod
+    def publish(self, rows: DataFrame, label: str) -> None:
+        """Write one micro-batch. A retry gets the same ``label``, so a table can skip it."""
+
+    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        changes = self.prepare(deliveries).writeStream.outputMode("update")
+        return changes.foreachBatch(lambda rows, number: self.publish(rows, f"batch{number}"))

@@ -2,59 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from creaseline.functions.columns import named, sums
-from creaseline.sources.tables import StoredTable
-from creaseline.streaming.job import StreamJob
-from creaseline.streaming.sinks import LatestRows
+from creaseline.sources.keyed_tables import UpsertTable
+from creaseline.streaming.job import TableJob
 
 WINDOWS = """
     match_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP,
     balls BIGINT, runs BIGINT, wickets BIGINT, boundaries BIGINT
 """
 SLOTS = """
-    match_id BIGINT, slot TIMESTAMP, first_ball_at TIMESTAMP, last_ball_at TIMESTAMP,
+    match_id BIGINT, window_start TIMESTAMP, first_ball_at TIMESTAMP, last_ball_at TIMESTAMP,
     balls BIGINT, runs BIGINT
 """
 TALLIES = {"balls": "count(*)", "runs": "coalesce(sum(total_runs), 0)"}
 
 
-def timed_entries(deliveries: DataFrame, forget_after: str | None) -> DataFrame:
-    """State is kept for good, a few rows per match, unless ``forget_after`` limits lateness."""
-    entries = deliveries.where("match_id IS NOT NULL AND bowled_at IS NOT NULL")
-    return entries.withWatermark("bowled_at", forget_after) if forget_after else entries
+class WindowJob(TableJob):
+    """Aggregates each match in windows of event time, and publishes the windows that change.
 
+    State is kept for good, a few rows per match, unless ``forget_after`` limits lateness.
+    """
 
-class ScoringWindows(StreamJob):
-    """Each match's scoring in half-hour windows that start every quarter of an hour."""
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, forget_after: str | None):
         super().__init__(spark, folder)
+        self.may_drop_late_rows = forget_after is not None
         self._forget_after = forget_after
-        table = StoredTable(spark, f"{folder}/windows", WINDOWS)
-        self._windows = LatestRows(table, ["match_id", "window_start"])
+        keys = ["match_id", "window_start"]
+        self._windows = UpsertTable(spark, f"{folder}/windows", schema, keys)
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        windows = (
-            timed_entries(deliveries, self._forget_after)
-            .groupBy("match_id", F.window("bowled_at", "30 minutes", "15 minutes"))
-            .agg(
-                *named(
-                    **TALLIES,
-                    wickets="count_if(is_wicket != 0 OR player_dismissed != '')",
-                    boundaries="count_if(batsman_runs IN (4, 6))",
-                )
-            )
-            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-        )
-        return windows.writeStream.outputMode("update").foreachBatch(self._windows.write_batch)
+    def publish(self, rows: DataFrame, label: str) -> None:
+        self._windows.update(rows, label)
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
+    def _tally(self, deliveries: DataFrame, length: str, slide: str, **more: str) -> DataFrame:
+        entries = deliveries.where("match_id IS NOT NULL AND bowled_at IS NOT NULL")
+        if self._forget_after:
+            entries = entries.withWatermark("bowled_at", self._forget_after)
+        return (
+            entries.groupBy("match_id", F.window("bowled_at", length, slide))
+            .agg(*named(**TALLIES, **more))
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        )
 
-class PlaySessions(StreamJob):
+
+class ScoringWindows(WindowJob):
+    """Each match's scoring in half-hour windows that start every quarter of an hour."""
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
+        super().__init__(spark, folder, WINDOWS, forget_after)
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        return self._tally(
+            deliveries,
+            length="30 minutes",
+            slide="15 minutes",
+            wickets="count_if(is_wicket != 0 OR player_dismissed != '')",
+            boundaries="count_if(batsman_runs IN (4, 6))",
+        )
+
+
+class PlaySessions(WindowJob):
     """Each match's spells of play, which end when no ball is bowled for over ``gap_minutes``.
 
     Spark's session windows either drop late rows or republish everything in each batch. So the
@@ -69,25 +79,23 @@ class PlaySessions(StreamJob):
         gap_minutes: int = 10,
         forget_after: str | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, SLOTS, forget_after)
         self._gap = f"{gap_minutes:d} minutes"
-        self._forget_after = forget_after
-        self._slots = LatestRows(StoredTable(spark, f"{folder}/slots", SLOTS), ["match_id", "slot"])
-
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        slots = (
-            timed_entries(deliveries, self._forget_after)
-            .groupBy("match_id", F.window("bowled_at", self._gap))
-            .agg(*named(first_ball_at="min(bowled_at)", last_ball_at="max(bowled_at)", **TALLIES))
-            .selectExpr("*", "window.start AS slot")
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        return self._tally(
+            deliveries,
+            length=self._gap,
+            slide=self._gap,
+            first_ball_at="min(bowled_at)",
+            last_ball_at="max(bowled_at)",
         )
-        return slots.writeStream.outputMode("update").foreachBatch(self._slots.write_batch)
 
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("match_id").orderBy("slot")
+        in_order = Window.partitionBy("match_id").orderBy("window_start")
         expected_by = F.lag(F.expr(f"last_ball_at + INTERVAL {self._gap}")).over(in_order)
         return (
-            self._slots.read()
+            self._windows.read()
             .withColumn("resumed", F.col("first_ball_at") > expected_by)
             .withColumn("session", F.count_if("resumed").over(in_order))
             .groupBy("match_id", "session")

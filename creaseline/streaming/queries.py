@@ -12,10 +12,12 @@ from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import scratch_folder
 from creaseline.sources.feeds import Feeds
 from creaseline.streaming.boards import LiveInnings, PlayerForm, TopBatters
-from creaseline.streaming.ingest import Deduplicate, FactIngest, MatchBallJoin
+from creaseline.streaming.ingest import Deduplicate, FactIngest
 from creaseline.streaming.pace import PlaySessions, ScoringWindows
+from creaseline.streaming.pairing import MatchBallJoin
 
 BATTING = (*POSITION, "batter", "bowler", "batsman_runs")
+TIMED = ("match_id", "bowled_at", "total_runs")
 WICKET = ("is_wicket", "player_dismissed")
 
 
@@ -34,7 +36,8 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass every entry on exactly once."""
     entries = _entries(spark, data_dir, "entry_no", *POSITION, "total_runs")
-    return Deduplicate(spark, scratch_folder(spark, "dedup")).replay(BATCH_CUTS, entries)
+    job = Deduplicate(spark, scratch_folder(spark, "dedup"), entries.schema.toDDL())
+    return job.replay(BATCH_CUTS, entries)
 
 
 def stream_match_ball_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +49,13 @@ def stream_match_ball_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, wickets and boundaries of each match in sliding half-hour windows."""
-    entries = _entries(spark, data_dir, "match_id", "bowled_at", "total_runs", "batsman_runs", *WICKET)
+    entries = _entries(spark, data_dir, *TIMED, "batsman_runs", *WICKET)
     return ScoringWindows(spark, scratch_folder(spark, "windows")).replay(BATCH_CUTS, entries)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's spells of unbroken play, between which lie innings breaks and rain."""
-    entries = _entries(spark, data_dir, "match_id", "bowled_at", "total_runs")
+    entries = _entries(spark, data_dir, *TIMED)
     return PlaySessions(spark, scratch_folder(spark, "sessions")).replay(BATCH_CUTS, entries)
 
 

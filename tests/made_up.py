@@ -87,15 +87,15 @@ class AwkwardFeeds:
     VENUES = ["Oval", "Oval", "oval", "Park, East", "V" * 151]
     CITIES = ["Northam", "Aston", "Åre"]
     PLAYERS = [
-        *("Guest Player", "guest player", "QX Tervalokh", "QX. Tervalokh", "QX Tervalok"),
-        *("A René", "A René", "A Rene", "A \U0001f3cfene", "O'Neil \\ Jr", " ", "."),
-        *("Bo", "B", "Cy", "P" * 101),
+        "Guest Player", "guest player", "QX Tervalokh", "QX. Tervalokh", "QX Tervalok",
+        "A René", "A René", "A Rene", "A \U0001f3cfene", "O'Neil \\ Jr", " ", ".",
+        "Bo", "B", "Cy", "P" * 101,
     ]
     KINDS = ["caught", "Bowled", "LBW", "run out", "stumped", "Caught And Bowled", "k" * 41]
     SEASONS = ["2023", "2023/24", " 2024 ", "2024/25", "2024", "2022", "TBC", "20.5", "/24"]
     ARRIVALS = [
-        *(date(2023, 5, 31), date(2023, 6, 1), date(2023, 6, 30), date(2023, 7, 1)),
-        *(date(2023, 7, 30), date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 31)),
+        date(2023, 5, 31), date(2023, 6, 1), date(2023, 6, 30), date(2023, 7, 1),
+        date(2023, 7, 30), date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 31),
     ]
     MATCH_IDS = [0, -7, *(2**53 + n for n in range(1, 110))]
 
