@@ -85,7 +85,8 @@ def nearest_neighbours(
         crowded.selectExpr("name", "neighbour", "0D")
     )
     rank = F.row_number().over(Window.partitionBy("name").orderBy("distance", "neighbour"))
-    return found.withColumn("rank", rank).where(f"rank <= {count:d}").withColumnRenamed("name", name)
+    nearest = found.withColumn("rank", rank).where(f"rank <= {count:d}")
+    return nearest.withColumnRenamed("name", name)
 
 
 def _search(sites: DataFrame, features: list[str], count: int, cell_rows: int) -> DataFrame:

@@ -35,12 +35,13 @@ def over_progression(balls: DataFrame, **more: str) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("match_id", "inning").orderBy("over_num")
+    first_total = F.expr("sum(if(inning = 1, over_runs, NULL)) OVER (PARTITION BY match_id)")
     running = overs.withColumns(
         {
             "score": F.sum("over_runs").over(so_far),
             "wickets_lost": F.sum("over_wickets").over(so_far),
             "legal_balls": F.sum("over_balls").over(so_far),
-            "target": F.expr("1 + sum(if(inning = 1, over_runs, NULL)) OVER (PARTITION BY match_id)"),
+            "target": first_total + 1,
         }
     )
     balls_left = f"({BALLS_PER_INNINGS} - legal_balls)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.plans.analysis import careers, course, matchups, results, scorecards
+from creaseline.plans.analysis import careers, course, matchups, results, scorecards, standings
 from creaseline.plans.scorebook import read_scorebook
 from creaseline.plans.staging import contested_matches, first_match_rows, latest_balls
 from creaseline.sources.feeds import Feeds
@@ -97,3 +97,19 @@ def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's win rate at home and away."""
     feeds = Feeds(spark, data_dir)
     return results.home_advantage(contested_matches(feeds.matches), feeds.team_updates)
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's points and net run rate in every season."""
+    feeds = Feeds(spark, data_dir)
+    return standings.league_table(first_match_rows(feeds.matches), latest_balls(feeds.deliveries))
+
+
+def team_rivalries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record for each pair of teams, home and away together."""
+    return standings.team_rivalries(first_match_rows(Feeds(spark, data_dir).matches))
+
+
+def award_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was player of the match most often in each season."""
+    return standings.award_leaderboard(first_match_rows(Feeds(spark, data_dir).matches))

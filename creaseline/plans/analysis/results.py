@@ -52,7 +52,8 @@ def team_result_streaks(contested: DataFrame) -> DataFrame:
         wins="INT(won)",
     )
     # The wins of one streak have the same number of losses before them, and the other way round.
-    streaks = counted.groupBy("team_name", "won", *named(broken="if(won, played - wins, wins)")).agg(
+    others_before = F.expr("if(won, played - wins, wins) AS others_before")
+    streaks = counted.groupBy("team_name", "won", others_before).agg(
         *named(
             played="max(played)",
             matches="count(*)",

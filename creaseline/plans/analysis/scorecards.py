@@ -25,7 +25,7 @@ def batting_scorecards(balls: DataFrame) -> DataFrame:
     in_play_order = Window.partitionBy(*INNINGS).orderBy("over_num", "ball_num")
     numbered = balls.withColumn("ball_no", F.row_number().over(in_play_order))
     # The balls of one pair at the crease are summed first. Each dismissal keeps a row of its own.
-    fall = "CASE WHEN player_dismissed IS NOT NULL THEN (ball_no, dismissal_kind, bowler, fielder) END"
+    fall = "nvl2(player_dismissed, struct(ball_no, dismissal_kind, bowler, fielder), NULL)"
     pairs = numbered.groupBy(
         *INNINGS, "batter", "non_striker", "player_dismissed", *named(fall=fall)
     ).agg(*named(first_ball="min(ball_no)", **BATTING_TALLIES))

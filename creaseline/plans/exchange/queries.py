@@ -61,6 +61,6 @@ def database_round_trip(
         "balls", "total_runs", "total_wickets", "death_runs",
         *named(run_rate=run_rate("total_runs", "balls")),
     )
-    database.replace_table(table, checkpointed(plain_numbers(totals)))
+    database.replace_table(table, plain_numbers(totals))
     # A snapshot, so that the rows stay the same when the table is published again.
     return checkpointed(database.read_table(table, split_by="match_id"))

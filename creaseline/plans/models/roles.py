@@ -61,4 +61,6 @@ def predict_roles(raw_deliveries: DataFrame, profiles: DataFrame, seed: int = 0)
         forest = RandomForestClassifier(seed=seed).fit(roles.transform(training))
         role = F.get(F.lit(roles.labels), F.expr("INT(prediction)"))
         predicted = forest.transform(players).withColumn("predicted_role", role)
-    return predicted.selectExpr("player_name", "player_role AS known_role", "split", "predicted_role")
+    return predicted.selectExpr(
+        "player_name", "player_role AS known_role", "split", "predicted_role"
+    )

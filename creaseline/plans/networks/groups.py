@@ -13,7 +13,9 @@ from creaseline.session import checkpointed
 
 def franchise_lineage(matches: DataFrame, team_updates: DataFrame) -> DataFrame:
     """Each team name with its franchise: all names joined to it by renames, in any direction."""
-    renames = blanks_to_null(team_updates).selectExpr("team_name AS source", "former_name AS target")
+    renames = blanks_to_null(team_updates).selectExpr(
+        "team_name AS source", "former_name AS target"
+    )
     mentions = renames.union(matches.select("team1", "team2"))
     names = connected_components(distinct_values(mentions, mentions.columns, "node"), renames)
     wins = matches.groupBy(*named(node="winner")).agg(*named(wins="count(*)"))

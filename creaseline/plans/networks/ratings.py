@@ -50,7 +50,9 @@ def team_strength_ratings(contested: DataFrame, iterations: int = 20) -> DataFra
     return iterate(sides.selectExpr("team_name", "1D AS strength").distinct(), step, iterations)
 
 
-def adjusted_player_ratings(book: Scorebook, iterations: int = 10, prior_balls: int = 50) -> DataFrame:
+def adjusted_player_ratings(
+    book: Scorebook, iterations: int = 10, prior_balls: int = 50
+) -> DataFrame:
     """The strike rate and economy that each player would have against average opponents.
 
     The runs off a ball are taken as the overall mean plus an effect of the batter and one of the

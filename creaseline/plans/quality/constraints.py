@@ -51,9 +51,10 @@ def constraint_violations(raw_matches: DataFrame, raw_deliveries: DataFrame) ->
 
 def _row_rules(table: str) -> dict[tuple[str, str], str]:
     """For each column and rule, the condition under which a row breaks it."""
-    return {(name, "not_null"): f"{name} IS NULL" for name in REQUIRED[table]} | {
-        (name, "length"): f"length({name}) > {limit}" for name, limit in LENGTH_LIMITS[table].items()
-    }
+    rules = {(name, "not_null"): f"{name} IS NULL" for name in REQUIRED[table]}
+    for name, limit in LENGTH_LIMITS[table].items():
+        rules[name, "length"] = f"length({name}) > {limit}"
+    return rules
 
 
 def _counts_per_id(table: str, rows: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def _rule_totals(table: str, per_id: DataFrame, id_rule: str, id_violations: str
     totals = {rule: f"sum({'_'.join(rule)})" for rule in _row_rules(table)}
     totals["match_id", id_rule] = id_violations
     cells = ", ".join(f"'{name}', '{rule}', coalesce({name}_{rule}, 0)" for name, rule in totals)
-    return per_id.agg(*named(**{"_".join(rule): total for rule, total in totals.items()})).selectExpr(
+    one_row = per_id.agg(*named(**{"_".join(rule): total for rule, total in totals.items()}))
+    return one_row.selectExpr(
         f"'{table}' AS table_name",
         f"stack({len(totals)}, {cells}) AS (column_name, rule, violations)",
     )

@@ -60,9 +60,8 @@ def resolve_identities(
         )
     )
     stand_ins = _stand_in_names(seasons)
-    spells = _number_people(
-        absent_from(seasons, stand_ins, ["person_name"]), lookup(births, usual, ["player_name"], "inner")
-    )
+    births = lookup(births, usual, ["player_name"], "inner")
+    spells = _number_people(absent_from(seasons, stand_ins, ["person_name"]), births)
     kinds = stand_ins.selectExpr("person_name", "'stand_in' AS name_kind").union(
         spells.where("person_no > 0").selectExpr("person_name", "'namesakes'").distinct()
     )
@@ -112,7 +111,9 @@ def _usual_spellings(seen: DataFrame, births: DataFrame) -> DataFrame:
     )
     common = forms.selectExpr("text AS common", "uses AS common_uses", "person_name AS common_name")
     candidates = written(
-        near.join(forms, "text").join(common, "common").where(f"{COMMON_TO_RARE} * uses <= common_uses")
+        near.join(forms, "text")
+        .join(common, "common")
+        .where(f"{COMMON_TO_RARE} * uses <= common_uses")
     )
 
     def by_form(rows: DataFrame, *columns: str) -> DataFrame:

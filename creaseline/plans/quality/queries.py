@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.plans.quality import constraints, identity, scoring, spellings
+from creaseline.plans.quality import arrivals, constraints, identity, scoring, spellings
 from creaseline.plans.staging import first_match_rows, latest_balls, player_names
 from creaseline.sources.feeds import Feeds
 
@@ -40,3 +40,14 @@ def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A person id for every appearance, joining spellings and splitting shared names."""
     feeds = Feeds(spark, data_dir)
     return identity.resolve_identities(feeds.matches, feeds.deliveries, feeds.player_updates)
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each season's balls took to arrive."""
+    feeds = Feeds(spark, data_dir)
+    return arrivals.arrival_lag(first_match_rows(feeds.matches), feeds.deliveries)
+
+
+def overcounted_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose totals in the reports are swollen by repeats and corrections."""
+    return arrivals.overcounted_matches(Feeds(spark, data_dir).deliveries)

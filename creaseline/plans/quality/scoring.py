@@ -43,5 +43,6 @@ def irregular_overs(balls: DataFrame) -> DataFrame:
     is_last = F.expr("over_num = max(over_num) OVER (PARTITION BY match_id, inning)")
     return overs.withColumn("last_over", is_last).where(
         f"""legal_balls > {BALLS_PER_OVER} OR (legal_balls < {BALLS_PER_OVER} AND NOT last_over)
-        OR missing_balls > 0 OR bowlers != 1 OR over_num NOT BETWEEN 0 AND {OVERS_PER_INNINGS - 1}"""
+        OR missing_balls > 0 OR bowlers != 1
+        OR over_num NOT BETWEEN 0 AND {OVERS_PER_INNINGS - 1}"""
     )

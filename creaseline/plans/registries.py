@@ -35,6 +35,7 @@ def latest_profiles(updates: DataFrame, name: str) -> DataFrame:
 
 
 def latest_player_profiles(player_updates: DataFrame) -> DataFrame:
+    """Each player's present profile."""
     return latest_profiles(player_updates, "player_name")
 
 
@@ -60,7 +61,7 @@ def player_versions(player_updates: DataFrame) -> DataFrame:
 
 
 def given_up_names(team_updates: DataFrame) -> DataFrame:
-    """Each ``team_name`` that a club has given up and not taken back, with the day, ``valid_to``."""
+    """Each ``team_name`` that was given up and not taken back, with the day, ``valid_to``."""
     renames = dated_updates(team_updates, "team_name").where("former_name IS NOT NULL")
     last_used = latest_profiles(team_updates, "team_name").selectExpr(
         "team_name AS former_name", "struct(valid_from, update_no) AS last_used"

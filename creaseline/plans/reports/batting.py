@@ -5,7 +5,7 @@ whoever was out. ``innings`` is the number of matches batted in, and ``high_scor
 runs off one ball.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.arithmetic import ratio
@@ -13,7 +13,7 @@ from creaseline.functions.columns import named, plain_numbers, sums
 from creaseline.functions.cricket import strike_rate
 from creaseline.operators.joins import lookup
 from creaseline.operators.ranking import ranked, top_ranked
-from creaseline.plans.reports.players import LEADERS, is_player, leaderboard_order
+from creaseline.plans.reports.players import LEADERS, card_of, leaderboard_order
 from creaseline.plans.scorebook import Scorebook, in_season
 from creaseline.session import checkpointed
 
@@ -22,11 +22,10 @@ LEADERBOARD = (
 )
 
 
-def batting_seasons(book: Scorebook, where: str | Column = "true") -> DataFrame:
+def batting_seasons(book: Scorebook) -> DataFrame:
     """Totals and rates for each current batter and season."""
     matches = book.match_totals(
         "batter",
-        where=where,
         balls="count(*)",
         runs="sum(batsman_runs)",
         wickets="count_if(is_wicket)",
@@ -79,16 +78,19 @@ def batting_career_progression(book: Scorebook, top: int = 10) -> DataFrame:
     return plain_numbers(leaders).orderBy(*leaderboard_order())
 
 
-def player_batting_card(book: Scorebook, pattern: str, season: int | None = None) -> DataFrame:
-    """The batting, by season, of the player that ``find_player`` finds for ``pattern``."""
-    seasons = in_season(batting_seasons(book, is_player(book, "batter", pattern)), season)
-    card = seasons.select(
-        "season",
-        "innings",
+def batting_cards(book: Scorebook) -> DataFrame:
+    """The lines of every current batter's card, one per season."""
+    cards = batting_seasons(book).select(
+        "player_name", "season", "innings",
         *named(total_runs="runs", high_score="high_score", avg_per_ball=ratio("runs", "balls")),
         "fours", "sixes", "strike_rate",
     )
-    return plain_numbers(card).orderBy(F.asc_nulls_last("season"))
+    return plain_numbers(cards)
+
+
+def player_batting_card(book: Scorebook, pattern: str, season: int | None = None) -> DataFrame:
+    """The batting, by season, of the player that ``find_player`` finds for ``pattern``."""
+    return card_of(book, batting_cards(book), pattern, season)
 
 
 def current_player_leaderboard(book: Scorebook, profiles: DataFrame) -> DataFrame:

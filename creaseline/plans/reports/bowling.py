@@ -5,14 +5,14 @@ wicket. ``bowling_average`` is balls per wicket. For figures by the game's usual
 ``analysis.scorecards.bowling_figures``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.arithmetic import ratio
 from creaseline.functions.columns import named, plain_numbers, sums
 from creaseline.functions.cricket import run_rate
 from creaseline.operators.ranking import ranked, top_ranked
-from creaseline.plans.reports.players import LEADERS, is_player, leaderboard_order
+from creaseline.plans.reports.players import LEADERS, card_of, leaderboard_order
 from creaseline.plans.scorebook import Scorebook, in_season
 from creaseline.session import checkpointed
 
@@ -21,11 +21,11 @@ LEADERBOARD = (
 )
 
 
-def bowling_seasons(book: Scorebook, where: Column | None = None) -> DataFrame:
+def bowling_seasons(book: Scorebook) -> DataFrame:
     """Totals and rates for each current bowler and season."""
     matches = book.match_totals(
         "bowler",
-        where="is_legal" if where is None else where & F.col("is_legal"),
+        where="is_legal",
         balls="count(*)",
         runs="sum(total_runs)",
         wickets="count_if(is_wicket)",
@@ -75,11 +75,15 @@ def bowling_phase_economy(book: Scorebook, min_balls: int = 120, limit: int = 20
     return plain_numbers(report).orderBy(*order).limit(limit)
 
 
+def bowling_cards(book: Scorebook) -> DataFrame:
+    """The lines of every current bowler's card, one per season."""
+    cards = bowling_seasons(book).selectExpr(
+        "player_name", "season", "matches", "balls AS balls_bowled", "runs AS runs_given",
+        "wickets", "economy", "balls_per_wicket AS strike_rate",
+    )
+    return plain_numbers(cards)
+
+
 def player_bowling_card(book: Scorebook, pattern: str, season: int | None = None) -> DataFrame:
     """The bowling, by season, of the player that ``find_player`` finds for ``pattern``."""
-    seasons = in_season(bowling_seasons(book, is_player(book, "bowler", pattern)), season)
-    card = seasons.selectExpr(
-        "season", "matches", "balls AS balls_bowled", "runs AS runs_given", "wickets",
-        "economy", "balls_per_wicket AS strike_rate",
-    )
-    return plain_numbers(card).orderBy(F.asc_nulls_last("season"))
+    return card_of(book, bowling_cards(book), pattern, season)

@@ -35,6 +35,7 @@ class Panel:
 
 
 def under_each_filter(rows: DataFrame) -> DataFrame:
+    """Each row once for all seasons and once for its own, as told by ``season_filter``."""
     filters = f"explode(array_compact(array('{ALL_SEASONS}', CAST(season AS STRING))))"
     return rows.withColumn("season_filter", F.expr(filters))
 
@@ -83,7 +84,9 @@ PANELS = (
         "form_delta",
         form.FORM_ROWS,
     ),
-    Panel("toss_analysis", _toss_rows, venues.toss_order, "venue_name", "win_pct", venues.TOSS_ROWS),
+    Panel(
+        "toss_analysis", _toss_rows, venues.toss_order, "venue_name", "win_pct", venues.TOSS_ROWS
+    ),
 )
 
 
@@ -122,9 +125,9 @@ class DashboardExport:
         self._table(panel.name, listed.schema).replace(in_order)
 
     def _chart_points(self, panel: Panel) -> DataFrame:
-        schema = f"season_filter STRING, position BIGINT, {panel.label} STRING, {panel.value} DOUBLE"
+        charted = f"{panel.label} STRING, {panel.value} DOUBLE"
         return (
-            self._table(panel.name, schema)
+            self._table(panel.name, f"season_filter STRING, position BIGINT, {charted}")
             .read()
             .selectExpr(
                 f"'{panel.name}' AS panel",

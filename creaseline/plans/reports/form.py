@@ -33,6 +33,7 @@ def newest_first() -> list[Column]:
 
 
 def form_order() -> list[Column]:
+    """The most improved batter first."""
     return [F.desc("form_delta"), F.asc("player_name")]
 
 

@@ -25,14 +25,19 @@ def match_header(book: Scorebook, match_id: int | None = None) -> DataFrame:
     )
 
 
-def match_innings_summary(book: Scorebook, match_id: int | None) -> DataFrame:
-    """The innings of one match, leaving out any whose batting team is not known."""
-    innings = book.innings().where(F.col("match_id") == match_id).where("batting_team IS NOT NULL")
-    lines = innings.select(
+def innings_lines(book: Scorebook) -> DataFrame:
+    """The summary line of every innings whose batting team is known."""
+    lines = book.innings().where("batting_team IS NOT NULL").select(
         "match_id", "inning", "batting_team", "total_runs", "total_wickets", "total_overs",
         "run_rate", "powerplay_runs", "middle_runs", "death_runs",
     )
-    return plain_numbers(lines).orderBy("inning", "batting_team")
+    return plain_numbers(lines)
+
+
+def match_innings_summary(book: Scorebook, match_id: int | None) -> DataFrame:
+    """The innings of one match, in order. An unknown id, or None, gives no rows."""
+    lines = innings_lines(book).where(F.col("match_id") == match_id)
+    return lines.orderBy("inning", "batting_team")
 
 
 def highest_match_id(book: Scorebook) -> int | None:

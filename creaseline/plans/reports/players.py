@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.plans.scorebook import Scorebook
+from creaseline.plans.scorebook import Scorebook, in_season
 
 LEADERS = 15
 
@@ -24,10 +24,11 @@ def find_player(book: Scorebook, pattern: str) -> DataFrame:
     return names.orderBy(F.desc("fits"), "player_name").limit(1).where("fits").select("player_name")
 
 
-def is_player(book: Scorebook, role: str, pattern: str) -> Column:
-    """A condition for the balls on which the player found by ``pattern`` has the ``role``.
+def card_of(book: Scorebook, cards: DataFrame, pattern: str, season: int | None) -> DataFrame:
+    """The lines in ``cards`` of the player found by ``pattern``, oldest season first.
 
     The name is fetched first so that it reaches the scan as a literal and can skip row groups.
     """
     found = find_player(book, pattern).first()
-    return F.col(role) == found.player_name if found else F.lit(False)
+    lines = cards.where(F.col("player_name") == (found.player_name if found else None))
+    return in_season(lines, season).drop("player_name").orderBy(F.asc_nulls_last("season"))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.plans.registries import latest_player_profiles
-from creaseline.plans.reports import batting, bowling, form, matches, teams, venues, views
+from creaseline.plans.reports import batting, bowling, form, matches, players, teams, venues, views
 from creaseline.plans.reports.dashboard import DashboardExport
 from creaseline.plans.scorebook import read_scorebook
 from creaseline.session import scratch_folder
 from creaseline.sources.feeds import Feeds
 
+# What the reports with a parameter show unless they are told otherwise.
 DEFAULT_SEASON = 2024
+DEFAULT_BATTER = "guest pl_y%"
+DEFAULT_BOWLER = "qx t_rval%"
 
 
 def batting_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def batting_career_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_batting_card(
-    spark: SparkSession, data_dir: str, pattern: str = "guest pl_y%", season: int | None = None
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_BATTER, season: int | None = None
 ) -> DataFrame:
     """Season-by-season batting of the first player whose name fits a pattern."""
     return batting.player_batting_card(read_scorebook(spark, data_dir), pattern, season)
@@ -56,12 +59,25 @@ def bowling_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_bowling_card(
-    spark: SparkSession, data_dir: str, pattern: str = "qx t_rval%", season: int | None = None
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_BOWLER, season: int | None = None
 ) -> DataFrame:
     """Season-by-season bowling of the first player whose name fits a pattern."""
     return bowling.player_bowling_card(read_scorebook(spark, data_dir), pattern, season)
 
 
+def find_player(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_BOWLER) -> DataFrame:
+    """Whose card a name pattern leads to."""
+    return players.find_player(read_scorebook(spark, data_dir), pattern)
+
+
+def player_scorecard(
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_BOWLER, season: int | None = None
+) -> DataFrame:
+    """Publish the SQL table functions, and call two for a player's batting beside their bowling."""
+    views.publish_functions(read_scorebook(spark, data_dir))
+    return views.player_scorecard(spark, pattern, season)
+
+
 def player_form_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty batters furthest above their career mean in their last five matches."""
     return form.player_form_index(read_scorebook(spark, data_dir))

@@ -15,11 +15,12 @@ def decided_matches(book: Scorebook) -> DataFrame:
 
 
 def standings_order() -> list[Column]:
+    """Newest season first, then the best win rate."""
     return [F.desc_nulls_first("season"), F.desc("win_pct"), F.asc("team_name")]
 
 
 def team_performance(book: Scorebook, season: int | None = None) -> DataFrame:
-    """Each team's wins and losses in one season or in each. A match without a result is unplayed."""
+    """Each team's wins and losses in one season or in each, counting decided matches only."""
     played = per_team(in_season(decided_matches(book), season))
     records = played.groupBy("team_name", "season").agg(
         *named(

@@ -73,6 +73,7 @@ def scoring_by_venue(
 
 
 def scoring_order() -> list[Column]:
+    """The highest mean score first."""
     return [F.desc("avg_score"), F.asc("venue_name")]
 
 
@@ -107,6 +108,7 @@ def toss_outcomes(
 
 
 def toss_order() -> list[Column]:
+    """The most valuable toss first."""
     return [F.desc("win_pct"), F.asc("venue_name"), F.asc_nulls_last("toss_decision")]
 
 

@@ -1,10 +1,11 @@
-"""The main reports as named views, for people and tools that speak SQL."""
+"""The reports as named views and table functions, for people and tools that speak SQL.
+
+All belong to the session, and show the scorebook as it was when they were published.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.plans.reports.batting import batting_leaderboard
-from creaseline.plans.reports.bowling import bowling_leaderboard
-from creaseline.plans.reports.teams import head_to_head, team_performance
+from creaseline.plans.reports import batting, bowling, matches, teams
 from creaseline.plans.scorebook import Scorebook
 
 # The column of each view whose sum serves as its control total.
@@ -15,13 +16,54 @@ CONTROL_COLUMNS = {
     "vw_head_to_head": "total_matches",
 }
 
+PLAYER_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(pattern STRING, in_season BIGINT DEFAULT NULL)
+    RETURNS TABLE RETURN
+    SELECT * EXCEPT (player_name)
+    FROM vw_{name} SEMI JOIN (
+        SELECT min(player_name) AS found FROM vw_current_players WHERE player_name ILIKE pattern
+    ) ON player_name = found
+    WHERE in_season IS NULL OR season = in_season
+"""
+MATCH_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT)
+    RETURNS TABLE RETURN SELECT * FROM vw_{name} WHERE match_id = id
+"""
+
+PLAYER_SCORECARD = """
+    SELECT
+        coalesce(batting.season, bowling.season) AS season,
+        innings, total_runs, batting.strike_rate, balls_bowled, wickets, economy
+    FROM player_batting_card(:pattern, :season) AS batting
+    FULL JOIN player_bowling_card(:pattern, :season) AS bowling ON batting.season <=> bowling.season
+    ORDER BY season NULLS LAST
+"""
+
 
 def publish_views(book: Scorebook) -> None:
-    """Create or replace the four views in the session. They show the scorebook as it is now."""
-    batting_leaderboard(book, lazy=True).createOrReplaceTempView("vw_batting_leaderboard")
-    bowling_leaderboard(book, lazy=True).createOrReplaceTempView("vw_bowling_leaderboard")
-    team_performance(book).createOrReplaceTempView("vw_team_performance")
-    head_to_head(book).createOrReplaceTempView("vw_head_to_head")
+    """Create or replace the four report views."""
+    batting.batting_leaderboard(book, lazy=True).createOrReplaceTempView("vw_batting_leaderboard")
+    bowling.bowling_leaderboard(book, lazy=True).createOrReplaceTempView("vw_bowling_leaderboard")
+    teams.team_performance(book).createOrReplaceTempView("vw_team_performance")
+    teams.head_to_head(book).createOrReplaceTempView("vw_head_to_head")
+
+
+def publish_functions(book: Scorebook) -> None:
+    """Create or replace the reports on one player or match, as in ``FROM match_header(7)``."""
+    book.players().where("is_current").createOrReplaceTempView("vw_current_players")
+    for name, statement, rows in (
+        ("player_batting_card", PLAYER_FUNCTION, batting.batting_cards(book)),
+        ("player_bowling_card", PLAYER_FUNCTION, bowling.bowling_cards(book)),
+        ("match_header", MATCH_FUNCTION, matches.match_header(book)),
+        ("match_innings_summary", MATCH_FUNCTION, matches.innings_lines(book)),
+    ):
+        rows.createOrReplaceTempView(f"vw_{name}")
+        rows.sparkSession.sql(statement.format(name=name))
+
+
+def player_scorecard(spark: SparkSession, pattern: str, season: int | None = None) -> DataFrame:
+    """A player's batting and bowling side by side, from the published table functions."""
+    return spark.sql(PLAYER_SCORECARD, {"pattern": pattern, "season": season})
 
 
 def view_totals(spark: SparkSession) -> DataFrame:

@@ -7,7 +7,7 @@ them from its tables. Every report gives the same rows on either.
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.columns import named
 from creaseline.operators.joins import absent_from, keep_known, lookup
@@ -45,7 +45,7 @@ class Scorebook(ABC):
         """One row per match, inning and pair of teams, with its totals."""
 
     @abstractmethod
-    def match_totals(self, *keys: str, where: str | Column = "true", **measures: str) -> DataFrame:
+    def match_totals(self, *keys: str, where: str = "true", **measures: str) -> DataFrame:
         """Aggregate the loaded balls per match and ``keys``.
 
         Rows also have the ``match_id``, ``match_date``, ``season`` and ``venue_name``. Starting
@@ -74,7 +74,7 @@ class FeedScorebook(Scorebook):
 
     @cached_property
     def _balls(self) -> DataFrame:
-        return staging.stage_deliveries(self._raw_deliveries.where(staging.IS_COMPLETE))
+        return staging.complete_balls(self._raw_deliveries)
 
     def matches(self) -> DataFrame:
         return keep_known(self._first_rows, self._teams, "winner")
@@ -94,7 +94,7 @@ class FeedScorebook(Scorebook):
         parts = self.match_totals(*INNINGS_KEY, **INNINGS_MEASURES)
         return combine_innings(keep_known(parts, self._teams, "batting_team", "bowling_team"))
 
-    def match_totals(self, *keys: str, where: str | Column = "true", **measures: str) -> DataFrame:
+    def match_totals(self, *keys: str, where: str = "true", **measures: str) -> DataFrame:
         # Aggregating before the join means that no ball is ever shuffled.
         totals = self._balls.where(where).groupBy("match_id", *keys).agg(*named(**measures))
         dated = self._first_rows.where("match_date IS NOT NULL").select(*MATCH_ATTRIBUTES)

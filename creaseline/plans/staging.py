@@ -5,6 +5,8 @@ was sent, repeats included. Jobs that follow the course of play take the *latest
 ball, so that a correction replaces what it corrects.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ IS_COMPLETE = f"{HAS_POSITION} AND batter != '' AND bowler != ''"
 CROWDED_MATCH_ROWS = 10_000
 
 
-def blanks_to_null(rows: DataFrame) -> DataFrame:
-    """Make empty text null in every text column."""
+def blanks_to_null(rows: DataFrame, never_blank: Collection[str] = ()) -> DataFrame:
+    """Make empty text null. Columns known to be ``never_blank`` stay open to filter pushdown."""
     return rows.selectExpr(
         *(
-            f"nullif({name}, '') AS {name}" if kind == "string" else name
+            f"nullif({name}, '') AS {name}" if kind == "string" and name not in never_blank else name
             for name, kind in rows.dtypes
         )
     )
@@ -50,13 +52,13 @@ def stage_matches(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def stage_deliveries(raw_deliveries: DataFrame) -> DataFrame:
+def stage_deliveries(raw_deliveries: DataFrame, never_blank: Collection[str] = ()) -> DataFrame:
     """Every entry, with empty text null, missing runs 0, and its flags and phase worked out.
 
     Some scorers never fill ``is_wicket``, so naming a dismissed player also makes a wicket.
     ``total_runs`` is kept as entered, even where it is not the sum of its parts.
     """
-    return blanks_to_null(raw_deliveries).select(
+    return blanks_to_null(raw_deliveries, never_blank).select(
         "entry_no",
         *POSITION,
         "batting_team", "bowling_team", "batter", "non_striker", "bowler",
@@ -79,6 +81,11 @@ def stage_deliveries(raw_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def complete_balls(raw_deliveries: DataFrame) -> DataFrame:
+    """The staged entries that have a position, a batter and a bowler, repeats included."""
+    return stage_deliveries(raw_deliveries.where(IS_COMPLETE), never_blank=("batter", "bowler"))
+
+
 def first_match_rows(raw_matches: DataFrame) -> DataFrame:
     """One staged row per match: the first that was sent with its id. Names stay as written."""
     identified = stage_matches(raw_matches).where("match_id IS NOT NULL")
@@ -97,7 +104,7 @@ def per_team(matches: DataFrame) -> DataFrame:
 
 
 def by_match(entries: DataFrame) -> DataFrame:
-    """The entries, partitioned by match if no id is crowded, so that later steps share a shuffle."""
+    """Partition by match, if no id is crowded, so that later steps share one shuffle."""
     return colocated(entries, "match_id", CROWDED_MATCH_ROWS)
 
 

@@ -19,6 +19,9 @@ from creaseline.sources.tables import StoredTable
 DEFAULT_COUNTRY = "India"
 DEFAULT_MATCH_TYPE = "League"
 
+# What tells one match row from another.
+MATCH_ROW = ("match_id", "row_no")
+
 
 def insert_unseen(table: StoredTable, rows: DataFrame, natural_key: Sequence[str]) -> None:
     """Append the rows whose natural key the table does not hold yet."""
@@ -44,6 +47,7 @@ def venue_members(pairs: DataFrame) -> DataFrame:
 
 
 def load_dates(warehouse: Warehouse, raw_matches: DataFrame) -> None:
+    """Store the unseen days on which a match was played."""
     days = raw_matches.selectExpr("match_date AS full_date").dropna().distinct()
     key = surrogate_key("full_date").alias("date_key")
     members = days.select(key, "full_date", *calendar_parts("full_date"))
@@ -51,16 +55,19 @@ def load_dates(warehouse: Warehouse, raw_matches: DataFrame) -> None:
 
 
 def load_venues(warehouse: Warehouse, raw_matches: DataFrame) -> None:
+    """Store the unseen pairs of venue and city."""
     members = venue_members(staging.venue_pairs(raw_matches))
     insert_unseen(warehouse.dim_venue, members, ["venue_name", "city"])
 
 
 def load_teams(warehouse: Warehouse, raw_matches: DataFrame, as_of: date) -> None:
+    """Store the unseen teams, current from ``as_of``."""
     members = current_members(staging.team_names(raw_matches), "team", as_of)
     insert_unseen(warehouse.dim_team, members, ["team_name"])
 
 
 def load_players(warehouse: Warehouse, raw_deliveries: DataFrame, as_of: date) -> None:
+    """Store the unseen players, current from ``as_of``."""
     members = current_members(staging.player_names(raw_deliveries), "player", as_of)
     insert_unseen(warehouse.dim_player, members, ["player_name"])
 
@@ -90,12 +97,16 @@ def load_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
     insert_unseen(warehouse.dim_match, members, ["match_id"])
 
 
-def reject_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
-    """Set aside, with a reason, the match rows that ``load_matches`` did not store."""
-    identity = ["match_id", "row_no"]
-    unused = absent_from(raw_matches, warehouse.dim_match.read(), identity)
+def refused_matches(raw_matches: DataFrame, matches: DataFrame) -> DataFrame:
+    """The match rows that are not among ``matches``, whole, each with its ``reason``."""
     reason = "CASE WHEN match_id IS NULL THEN 'no_match_id' ELSE 'repeated_match_id' END"
-    insert_unseen(warehouse.rejected_matches, unused.withColumn("reason", F.expr(reason)), identity)
+    return absent_from(raw_matches, matches, MATCH_ROW).withColumn("reason", F.expr(reason))
+
+
+def reject_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
+    """Set aside the match rows that ``load_matches`` did not store."""
+    refused = refused_matches(raw_matches, warehouse.dim_match.read())
+    insert_unseen(warehouse.rejected_matches, refused, MATCH_ROW)
 
 
 def load_dimensions(

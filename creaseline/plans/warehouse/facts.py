@@ -102,8 +102,7 @@ def fact_rows(warehouse: Warehouse, raw_deliveries: DataFrame, matches: DataFram
     others, chiefly catches, go through the lookups.
     """
     dated = matches.where("match_date IS NOT NULL").select(*FROM_MATCH)
-    balls = staging.stage_deliveries(raw_deliveries.where(staging.IS_COMPLETE))
-    balls = lookup(balls, dated, ["match_id"], "inner")
+    balls = lookup(staging.complete_balls(raw_deliveries), dated, ["match_id"], "inner")
     # A count, unlike a conjunction, is not pushed below the join, so both parts share its shuffle.
     open_names = " + ".join(
         f"CASE WHEN {name} IS NULL OR {name} IN ({known}) THEN 0 ELSE 1 END"

@@ -55,7 +55,9 @@ def merge_venue_profiles(warehouse: Warehouse, venue_updates: DataFrame) -> Data
     return merged
 
 
-def merge_player_profiles(warehouse: Warehouse, player_updates: DataFrame, as_of: date) -> DataFrame:
+def merge_player_profiles(
+    warehouse: Warehouse, player_updates: DataFrame, as_of: date
+) -> DataFrame:
     """Give each player their latest profile, and close the retired, who then leave the reports.
 
     Takes the registry's whole feed, and returns the merged dimension with each row's ``action``.
@@ -67,7 +69,7 @@ def merge_player_profiles(warehouse: Warehouse, player_updates: DataFrame, as_of
         profiles,
         ["player_name"],
     )
-    valid_to = "CASE WHEN profile IS NULL THEN valid_to WHEN profile.retired THEN profile.valid_from END"
+    valid_to = "if(profile IS NULL, valid_to, if(profile.retired, profile.valid_from, NULL))"
     merged = players.withColumns(
         _overwritten(registries.PLAYER_ATTRIBUTES)
         | {"valid_to": F.expr(valid_to), "is_current": F.expr(f"{valid_to} IS NULL")}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import named, plain_numbers, sums
 from creaseline.functions.dates import period_number, periods
 from creaseline.operators.joins import lookup
+from creaseline.plans import staging
 from creaseline.plans.registries import PLAYER_ATTRIBUTES, TEAM_ATTRIBUTES, VENUE_ATTRIBUTES
-from creaseline.plans.staging import POSITION, first_match_rows
-from creaseline.plans.warehouse import audit, dimensions, facts, merges, rollup
+from creaseline.plans.warehouse import audit, dimensions, facts, merges, rollup, weekdays
 from creaseline.plans.warehouse.corrections import CorrectedBalls
 from creaseline.plans.warehouse.load import load_batch, load_csv, load_feeds
 from creaseline.plans.warehouse.star import Warehouse, resolved
@@ -29,6 +29,22 @@ def _scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
+    load_batch(warehouse, feeds.matches, feeds.deliveries, AS_OF)
+    return warehouse
+
+
+def stage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match row as the load sees it, with its season parsed and its defaults filled in."""
+    return staging.stage_matches(Feeds(spark, data_dir).matches)
+
+
+def stage_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry as the load sees it, with its extras, boundary and wicket flags and its phase."""
+    return staging.stage_deliveries(Feeds(spark, data_dir).deliveries)
+
+
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the days on which matches were played, with their calendar attributes."""
     warehouse = _scratch_warehouse(spark)
@@ -119,9 +135,19 @@ def refresh_match_innings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the balls that a load would refuse, and say why for each."""
     warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
-    refused = facts.refused_deliveries(feeds.deliveries, first_match_rows(feeds.matches))
+    refused = facts.refused_deliveries(feeds.deliveries, staging.first_match_rows(feeds.matches))
     warehouse.rejected_deliveries.replace(refused)
-    return warehouse.rejected_deliveries.read().select("entry_no", *POSITION, "load_date", "reason")
+    stored = warehouse.rejected_deliveries.read()
+    return stored.select("entry_no", *staging.POSITION, "load_date", "reason")
+
+
+def quarantine_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the match rows that a load would pass over, among them any amended results."""
+    warehouse, matches = _scratch_warehouse(spark), Feeds(spark, data_dir).matches
+    refused = dimensions.refused_matches(matches, staging.first_match_rows(matches))
+    warehouse.rejected_matches.replace(refused)
+    stored = warehouse.rejected_matches.read()
+    return stored.select("row_no", "match_id", "match_date", "winner", "load_date", "reason")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +158,12 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load, and count the stored rows that break each key rule."""
-    warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
-    load_batch(warehouse, feeds.matches, feeds.deliveries, AS_OF)
-    return audit.integrity_violations(warehouse)
+    return audit.integrity_violations(_loaded_warehouse(spark, data_dir))
+
+
+def weekday_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load, and join the stored tables for each city's scoring by weekday."""
+    return weekdays.weekday_scoring(_loaded_warehouse(spark, data_dir))
 
 
 def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +189,7 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         load_batch(warehouse, feeds.matches.where(arrived), feeds.deliveries.where(arrived), AS_OF)
 
     batch = period_number("load_date", BATCH_CUTS)
-    matches = warehouse.dim_match.read().select("match_id", "match_date", batch.alias("match_batch"))
+    matches = warehouse.matches().select("match_id", "match_date", batch.alias("match_batch"))
     arrivals = warehouse.fact_deliveries.read().groupBy("match_id", batch.alias("batch")).count()
     runs = warehouse.innings().groupBy("match_id").agg(*sums("total_runs"))
     return (

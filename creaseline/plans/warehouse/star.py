@@ -5,7 +5,7 @@ that nearly free, a report never has to shuffle the balls to reach a dimension,
 lookup failed, leaving the key null, is not lost.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.columns import named
 from creaseline.operators.joins import lookup
@@ -13,6 +13,7 @@ from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.scorebook import Scorebook
 from creaseline.plans.staging import one_city_each
 from creaseline.sources import feeds
+from creaseline.sources.folders import Folder
 from creaseline.sources.keyed_tables import UpsertTable
 from creaseline.sources.tables import StoredTable
 
@@ -89,6 +90,13 @@ class Warehouse(Scorebook):
         self.rejected_deliveries = table("rejected_deliveries", REJECTED_DELIVERIES)
         self.rejected_lines = table("rejected_lines", REJECTED_LINES)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a warehouse for reading, so that a mistyped path fails and is not just empty."""
+        if not Folder(spark, root).holds("dim_match"):
+            raise FileNotFoundError(f"No warehouse at {root}")
+        return cls(spark, root)
+
     def star(self) -> dict[str, StoredTable]:
         """The seven tables of the star schema, by name."""
         return {
@@ -101,6 +109,15 @@ class Warehouse(Scorebook):
             "fact_match_innings": self.fact_match_innings,
         }
 
+    def tables(self) -> dict[str, StoredTable]:
+        """All tables, by name."""
+        return {name: held for name, held in vars(self).items() if isinstance(held, StoredTable)}
+
+    def publish_tables(self) -> None:
+        """Make every table, as it is now, a view of the session for ad-hoc SQL."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def create(self) -> None:
         """Create whichever of the seven tables are absent."""
         for table in self.star().values():
@@ -122,7 +139,7 @@ class Warehouse(Scorebook):
     def innings(self) -> DataFrame:
         return self.fact_match_innings.read()
 
-    def match_totals(self, *keys: str, where: str | Column = "true", **measures: str) -> DataFrame:
+    def match_totals(self, *keys: str, where: str = "true", **measures: str) -> DataFrame:
         balls = self.fact_deliveries.read().where(where)
         return balls.groupBy(*MATCH_ATTRIBUTES, *keys).agg(*named(**measures))
 

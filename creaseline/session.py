@@ -1,15 +1,16 @@
 """The Spark session, its shared working folder, and ways to cut lineage there."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.sources.folders import Folder
+from creaseline.sources.folders import TemporaryFolder
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,10 +22,15 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load has more generated classes than the default cache holds, so each batch would compile
+    # all of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Any other session gives the same results."""
@@ -32,6 +38,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -41,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="creaseline-")
     if in_use is None:
@@ -50,8 +61,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"{purpose}-{uuid.uuid4().hex}").uri
+    """A new, empty folder on shared storage. It lasts as long as its scope or the application."""
+    return TemporaryFolder(spark, _scope.get() or shared_folder(spark), purpose).uri
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in a block at its end, so that a stream leaves no trail."""
+    folder = TemporaryFolder(spark, shared_folder(spark), "scope")
+    token = _scope.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -75,5 +98,7 @@ def written(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

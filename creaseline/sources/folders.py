@@ -1,6 +1,6 @@
 """Folders on whichever file system Spark is configured for: local, HDFS or an object store."""
 
-from __future__ import annotations
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,11 +40,16 @@ class Folder:
         """Create an empty file in the folder, failing if it is already there."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
-    def temporary_child(self, name: str) -> Folder:
-        """Create a new folder inside this one, to be removed when the application ends."""
-        child = Folder(self._spark, f"{self.uri}/{name}")
-        if self.holds(name):
-            raise FileExistsError(child.uri)
-        child.create()
-        self._files.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name inside ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,5 +1,7 @@
 """Unpacking a table of sent files into a landing folder."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
 from creaseline.sources.folders import Folder
@@ -13,7 +15,7 @@ def unpack(sent_files: DataFrame, path: str) -> str:
     """
     folder = Folder(sent_files.sparkSession, path)
     folder.create()
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    uri = quote(folder.uri.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write_files(batches):
         from pyarrow.fs import FileSystem

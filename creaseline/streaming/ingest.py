@@ -11,7 +11,7 @@ from creaseline.operators.ranking import first_rows
 from creaseline.plans.warehouse.dimensions import load_players
 from creaseline.plans.warehouse.facts import fact_rows, matches_of, refused_deliveries
 from creaseline.plans.warehouse.star import Warehouse
-from creaseline.session import concurrently
+from creaseline.session import concurrently, scratch_scope
 from creaseline.sources import feeds
 from creaseline.sources.tables import StoredTable
 from creaseline.streaming.job import TableJob
@@ -30,9 +30,13 @@ class FactIngest(TableJob):
         self._as_of = as_of
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        warehouse = self._warehouse
         # Every stream counts its batches from 0, so the label must also say which stream this is.
-        label = f"{sha256(self.folder.encode()).hexdigest()[:16]}.{label}"
+        stream = sha256(self.folder.encode()).hexdigest()[:16]
+        with scratch_scope(self.spark):
+            self._load(rows, f"{stream}.{label}")
+
+    def _load(self, rows: DataFrame, label: str) -> None:
+        warehouse = self._warehouse
         _, matches = concurrently(
             self.spark,
             lambda: load_players(warehouse, rows, self._as_of),

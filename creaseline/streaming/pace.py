@@ -32,7 +32,9 @@ class WindowJob(TableJob):
         self._windows = UpsertTable(spark, f"{folder}/windows", schema, keys)
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        self._windows.update(rows, label)
+        # Spark saves the state only if the batch is computed, so a retry must not be skipped.
+        # Upserting the same windows again is harmless.
+        self._windows.update(rows)
 
     def result(self) -> DataFrame:
         return self._windows.read()

@@ -16,6 +16,7 @@ from creaseline.streaming.ingest import Deduplicate, FactIngest
 from creaseline.streaming.pace import PlaySessions, ScoringWindows
 from creaseline.streaming.pairing import MatchBallJoin
 
+ENTRY = ("entry_no", *POSITION, "total_runs")
 BATTING = (*POSITION, "batter", "bowler", "batsman_runs")
 TIMED = ("match_id", "bowled_at", "total_runs")
 WICKET = ("is_wicket", "player_dismissed")
@@ -35,7 +36,7 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass every entry on exactly once."""
-    entries = _entries(spark, data_dir, "entry_no", *POSITION, "total_runs")
+    entries = _entries(spark, data_dir, *ENTRY)
     job = Deduplicate(spark, scratch_folder(spark, "dedup"), entries.schema.toDDL())
     return job.replay(BATCH_CUTS, entries)
 
