@@ -83,13 +83,17 @@ class AwkwardFeeds:
     huge, and some names sort differently by code point than by UTF-16 unit.
     """
 
-    TEAMS = ["Reds", "Blues", "Grüns", "Grüns", "Ｒeds", "\U0001f3cf XI", 'The "A", B']
+    BAT = "\N{CRICKET BAT AND BALL}"
+    TEAMS = [
+        "Reds", "Blues", "Grüns", "Gru\N{COMBINING DIAERESIS}ns",
+        "\N{FULLWIDTH LATIN CAPITAL LETTER R}eds", f"{BAT} XI", 'The "A", B',
+    ]
     VENUES = ["Oval", "Oval", "oval", "Park, East", "V" * 151]
     CITIES = ["Northam", "Aston", "Åre"]
     PLAYERS = [
         "Guest Player", "guest player", "QX Tervalokh", "QX. Tervalokh", "QX Tervalok",
-        "A René", "A René", "A Rene", "A \U0001f3cfene", "O'Neil \\ Jr", " ", ".",
-        "Bo", "B", "Cy", "P" * 101,
+        "A René", "A Rene\N{COMBINING ACUTE ACCENT}", "A Rene", f"A {BAT}ene", "O'Neil \\ Jr",
+        " ", ".", "Bo", "B", "Cy", "P" * 101,
     ]
     KINDS = ["caught", "Bowled", "LBW", "run out", "stumped", "Caught And Bowled", "k" * 41]
     SEASONS = ["2023", "2023/24", " 2024 ", "2024/25", "2024", "2022", "TBC", "20.5", "/24"]
@@ -98,6 +102,13 @@ class AwkwardFeeds:
         date(2023, 7, 30), date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 31),
     ]
     MATCH_IDS = [0, -7, *(2**53 + n for n in range(1, 110))]
+    # More header names, each with the field that fills it. Aliases disagree with the main names.
+    OTHER_HEADERS = {
+        "id": "match_id", "over": "over_num", "ball": "ball_num", "batsman": "bowler",
+        "batter_runs": "total_runs", "extras": "byes", "wide_runs": "noballs",
+        "noball_runs": "wides", "bye_runs": "legbyes", "legbye_runs": "byes", "ID": "inning",
+    }
+    UNREADABLE = ["four", "1.5", "1e2", "2021-02-30", "2021-2-3", "Na", "9" * 20]
 
     def __init__(self, seed: int = 1):
         self.random = random.Random(seed)
@@ -214,11 +225,7 @@ class AwkwardFeeds:
         return self.csv_file(self.match, columns | {"id": "match_id", "date": "match_date"}, 20)
 
     def delivery_file(self) -> dict:
-        columns = {name: name for name in self.ball()} | {
-            **{"id": "match_id", "over": "over_num", "ball": "ball_num", "batsman": "bowler"},
-            **{"batter_runs": "total_runs", "extras": "byes", "wide_runs": "noballs"},
-            **{"noball_runs": "wides", "bye_runs": "legbyes", "legbye_runs": "byes", "ID": "inning"},
-        }
+        columns = {name: name for name in self.ball()} | self.OTHER_HEADERS
         return self.csv_file(self.ball, columns, 40)
 
     def csv_file(self, make, columns: dict[str, str], most_lines: int) -> dict:
@@ -230,7 +237,8 @@ class AwkwardFeeds:
         for _ in range(self.random.choice([0, *[most_lines] * 5])):
             row = make()
             cells = [self.csv_cell(row[columns[name]]) for name in header]
-            writer.writerow(self.random.choice([[], cells[:-3], [*cells, "surplus"], *[cells] * 12]))
+            faulty = [[], cells[:-3], [*cells, "surplus"]]
+            writer.writerow(self.random.choice(faulty + [cells] * 12))
         whole = text.getvalue()
         csv_text = self.random.choice([whole, whole.rstrip("\r\n")])
         return {"file_name": self.random.choice(["a.csv", "../b.csv"]), "csv_text": csv_text}
@@ -239,5 +247,5 @@ class AwkwardFeeds:
         if value is None:
             return self.random.choice(["", "NA", "#N/A N/A", "-1.#IND", "null"])
         if self.random.random() < 0.02:
-            return self.random.choice(["four", "1.5", "1e2", "2021-02-30", "2021-2-3", "Na", "9" * 20])
+            return self.random.choice(self.UNREADABLE)
         return f"{value}.0" if isinstance(value, int) and self.random.random() < 0.2 else str(value)
