@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.catalog import all_queries
 from creaseline.plans.reports import batting, bowling, form, matches, teams, venues, views
-from creaseline.plans.reports.dashboard import DashboardExport
+from creaseline.plans.reports.dashboard import PANELS, DashboardExport
 from creaseline.plans.warehouse import audit, load, merges, rollup
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import build_session
@@ -118,8 +118,11 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def export_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's panels as JSON files, for every season and for all."""
-    DashboardExport(spark, args.folder).write(Warehouse.existing(spark, args.warehouse))
+    """Write the dashboard's panels as JSON files, for every season and all, and say where."""
+    export = DashboardExport(spark, args.folder)
+    export.write(Warehouse.existing(spark, args.warehouse))
+    for panel in PANELS:
+        print(export.folder(panel.name))
 
 
 def export_database(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """Exactly rounded rates and means.
 
 Reports sort, subtract and label rounded figures, so one wrong digit changes which rows appear.
-Doubles get some halves wrong (23/40 would round to 0.57), so all division here is in decimals.
+Doubles get some halves wrong (23/40 would come out as 0.57), so all division here is in decimals.
 """
 
 from pyspark.sql import Column

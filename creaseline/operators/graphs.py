@@ -78,7 +78,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     def step(parts: DataFrame) -> DataFrame:
         restart = f"CASE WHEN target IS NULL THEN (1 - {damping!r}D) * {even_share} ELSE 0 END"
         return (
-            lookup(moves, parts, ["source"], "inner")
+            lookup(moves, parts, ["source"])
             .groupBy("target")
             .agg(*named(part=f"{damping!r}D * sum(share * part) + {restart}"))
             .withColumnRenamed("target", "source")

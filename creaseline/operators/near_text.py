@@ -11,7 +11,8 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     character. So the join meets only true pairs, apart from hash collisions, which are checked.
     ``texts`` is read twice.
     """
-    dropping = _halves(texts, "array(1)").withColumnRenamed("text", "other")
+    # The planner overlooks how much the cuts multiply the rows, and would broadcast them.
+    dropping = _halves(texts, "array(1)").withColumnRenamed("text", "other").hint("merge")
     return (
         dropping.join(_halves(texts, "array(0, 1)"), "halves")
         .where("text != other")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from creaseline.functions.arithmetic import ratio
 from creaseline.functions.columns import named, plain_numbers, sums
 from creaseline.functions.cricket import run_rate, strike_rate
+from creaseline.operators.joins import found_in
 from creaseline.operators.ranking import first_rows, ranked
 from creaseline.operators.running import running_totals, with_trailing
 from creaseline.plans.reports.form import RECENT_MATCHES, batter_scores
 from creaseline.plans.scorebook import Scorebook
-from creaseline.session import checkpointed
+from creaseline.session import checkpointed, written
 
 CAREER_ORDER = ("match_date", "match_id")
 
@@ -92,11 +93,13 @@ def career_milestones(matches: DataFrame, balls: DataFrame, every: int = 500) ->
         "runs_after - runs AS runs_before", "balls_after - balls AS balls_before",
         f"greatest(runs_before, 0) DIV {every:d} + 1 AS first_step",
         f"(runs_before + gained) DIV {every:d} AS last_step",
-    ).where("first_step <= last_step")
+    )
+    within_reach = written(within_reach.where("first_step <= last_step"))
 
     so_far = Window.partitionBy("match_id", "player_name").orderBy("inning", "over_num", "ball_num")
     reached = (
-        faced.join(within_reach, ["match_id", "player_name"])
+        found_in(faced, within_reach, ["match_id"])
+        .join(within_reach, ["match_id", "player_name"])
         .withColumns(
             {
                 "career_runs": F.col("runs_before") + F.sum("batsman_runs").over(so_far),

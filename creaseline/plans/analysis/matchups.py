@@ -8,7 +8,7 @@ from creaseline.operators.joins import lookup, versions_as_of
 from creaseline.operators.ranking import ranked
 from creaseline.plans.registries import daily_profiles
 from creaseline.plans.scorebook import Scorebook
-from creaseline.session import checkpointed
+from creaseline.session import checkpointed, written
 
 
 def batter_bowler_matchups(book: Scorebook) -> DataFrame:
@@ -36,13 +36,16 @@ def style_matchups_as_of(book: Scorebook, player_updates: DataFrame) -> DataFram
         runs="sum(batsman_runs)",
         wickets="count_if(is_wicket)",
     )
-    styled = duels = checkpointed(duels.drop("match_id", "season", "venue_name"))
-    profiles = daily_profiles(player_updates, "player_name")
+    duels = written(duels.drop("match_id", "season", "venue_name"))
+    profiles = daily_profiles(player_updates, "player_name").select(
+        "player_name", "valid_from", "batting_style", "bowling_style"
+    )
+    playing = duels.selectExpr("stack(2, batter, bowler) AS player_name", "match_date")
+    styles = written(versions_as_of(playing, profiles, "player_name", "match_date", "valid_from"))
     for role, style in (("batter", "batting_style"), ("bowler", "bowling_style")):
-        versions = profiles.selectExpr(f"player_name AS {role}", "valid_from", style)
-        on_the_day = versions_as_of(duels, versions, role, "match_date", "valid_from")
-        styled = lookup(styled, on_the_day, [role, "match_date"])
-    return styled.groupBy("batting_style", "bowling_style", "phase").agg(
+        on_the_day = styles.selectExpr(f"player_name AS {role}", "match_date", style)
+        duels = lookup(duels, on_the_day, [role, "match_date"])
+    return duels.groupBy("batting_style", "bowling_style", "phase").agg(
         *sums("balls", "runs", "wickets"), *named(strike_rate="100 * sum(runs) / sum(balls)")
     )
 

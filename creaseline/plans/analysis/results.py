@@ -51,7 +51,7 @@ def team_result_streaks(contested: DataFrame) -> DataFrame:
         played="1",
         wins="INT(won)",
     )
-    # The wins of one streak have the same number of losses before them, and the other way round.
+    # The wins of one streak have the same number of losses before them, and vice versa.
     others_before = F.expr("if(won, played - wins, wins) AS others_before")
     streaks = counted.groupBy("team_name", "won", others_before).agg(
         *named(

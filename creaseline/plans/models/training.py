@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from creaseline.session import checkpointed
 
 RIDGE = 0.001
+# The weight of the prior, in training rows. It keeps a model fitted to a few matches modest.
+PRIOR_ROWS = 4
 TOLERANCE = 1e-4
 
 
@@ -33,5 +35,5 @@ def with_probability(training: DataFrame, scored: DataFrame, outcome: str, name:
     if hits in (0, cases):
         return scored.withColumn(name, F.lit((hits + 1) / (cases + 2)))
     labelled = training.selectExpr("features", f"DOUBLE({outcome}) AS label")
-    model = LogisticRegression(regParam=RIDGE, tol=TOLERANCE).fit(labelled)
+    model = LogisticRegression(regParam=RIDGE + PRIOR_ROWS / cases, tol=TOLERANCE).fit(labelled)
     return model.transform(scored).withColumn(name, vector_to_array("probability")[1])

@@ -41,7 +41,7 @@ def team_strength_ratings(contested: DataFrame, iterations: int = 20) -> DataFra
     def step(teams: DataFrame) -> DataFrame:
         exposure = "2 / (max(strength) + 1) + sum(matches / both_strengths)"
         return (
-            lookup(sides, teams.select("team_name", "strength"), ["team_name"], "inner")
+            lookup(sides, teams.select("team_name", "strength"), ["team_name"])
             .withColumn("both_strengths", F.expr("sum(strength) OVER (PARTITION BY low, high)"))
             .groupBy("team_name")
             .agg(*sums("matches", "wins"), *named(strength=f"(sum(wins) + 1) / ({exposure})"))
@@ -66,7 +66,7 @@ def adjusted_player_ratings(
         opponent = opponents.columns[0]
         unexplained = f"sum(runs - balls * ({mean} + effect))"
         return (
-            lookup(pairs, opponents.select(opponent, "effect"), [opponent], "inner")
+            lookup(pairs, opponents.select(opponent, "effect"), [opponent])
             .groupBy(role)
             .agg(*sums("balls"), *named(effect=f"{unexplained} / (sum(balls) + {prior_balls:d})"))
         )

@@ -1,7 +1,6 @@
 """Telling who is who, when the feeds know players only by name.
 
-1. Spellings are joined. Names that fold to the same form are one name, and a rare form joins a
-   common one that is an edit away if both played for the same team, but never together.
+1. Spellings are joined, by ``spellings.usual_spellings``.
 2. Stand-ins are split. A name that bats with itself, or turns out for many teams in a season,
    stands for anyone, and each of its appearances is a person of its own.
 3. Namesakes are split. Nobody is a regular of two teams in one season, and a second date of birth
@@ -16,24 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named, sums
-from creaseline.functions.names import folded
 from creaseline.operators.joins import absent_from, found_in, lookup
-from creaseline.operators.near_text import one_edit_pairs
-from creaseline.operators.ranking import first_rows
+from creaseline.plans.quality.spellings import usual_spellings
 from creaseline.plans.registries import dated_updates
 from creaseline.plans.staging import first_match_rows, stage_deliveries
-from creaseline.session import checkpointed, written
+from creaseline.session import written
 
 # Sends this module's code along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A misspelling appears at most half as often as the name it stands for.
-COMMON_TO_RARE = 2
 MOST_TEAMS_IN_A_SEASON = 5
+# A name at both ends in one match may be a slip of the pen; in more, it is not one person.
+MOST_MATCHES_WITH_SELF = 1
 REGULAR_MATCHES = 2
 # Players are sometimes registered this many days after their first match.
 REGISTRATION_GRACE_DAYS = 60
 
+PERSON_ID = """
+    CASE WHEN name_kind = 'stand_in' THEN xxhash64(person_name, match_id, team_name, 'stand_in')
+    ELSE xxhash64(person_name, coalesce(person_no, 0L)) END
+"""
+
 
 def resolve_identities(
     raw_matches: DataFrame, raw_deliveries: DataFrame, player_updates: DataFrame
@@ -44,111 +46,69 @@ def resolve_identities(
     property of that person, is shared by ``namesakes``, or is a ``stand_in``.
     """
     matches = first_match_rows(raw_matches).select("match_id", "match_date", "season")
-    seen = written(lookup(_appearances(raw_deliveries), matches, ["match_id"]))
+    appearances = written(lookup(_appearances(raw_deliveries), matches, ["match_id"]))
     births = dated_updates(player_updates, "player_name").where("dob IS NOT NULL")
-    usual = written(_usual_spellings(seen, births))
-    seen = lookup(seen, usual, ["player_name"])
 
-    seasons = checkpointed(
-        seen.groupBy("person_name", "team_name", "season").agg(
-            *named(
-                matches="count(*)",
-                self_stands="count_if(batted_with_self)",
-                first_day="min(unix_date(match_date))",
-                last_day="max(unix_date(match_date))",
-            )
-        )
-    )
-    stand_ins = _stand_in_names(seasons)
+    usual = written(usual_spellings(appearances, births))
+    appearances = lookup(appearances, usual, ["player_name"])
     births = lookup(births, usual, ["player_name"], "inner")
-    spells = _number_people(absent_from(seasons, stand_ins, ["person_name"]), births)
+
+    seasons = written(_team_seasons(appearances))
+    stand_ins = _stand_in_names(seasons)
+    spells = written(_number_people(absent_from(seasons, stand_ins, ["person_name"]), births))
     kinds = stand_ins.selectExpr("person_name", "'stand_in' AS name_kind").union(
         spells.where("person_no > 0").selectExpr("person_name", "'namesakes'").distinct()
     )
-    person_id = """
-        CASE WHEN name_kind = 'stand_in' THEN xxhash64(person_name, match_id, team_name, 'stand_in')
-        ELSE xxhash64(person_name, coalesce(person_no, 0L)) END
-    """
-    people = lookup(lookup(seen, spells, ["person_name", "team_name"]), kinds, ["person_name"])
-    return people.selectExpr(
-        "match_id", "match_date", "team_name", "player_name", f"{person_id} AS person_id",
+
+    people = lookup(appearances, spells, ["person_name", "team_name"])
+    return lookup(people, kinds, ["person_name"]).selectExpr(
+        "match_id", "match_date", "team_name", "player_name", f"{PERSON_ID} AS person_id",
         "person_name", "coalesce(name_kind, 'sole') AS name_kind",
     )
 
 
 def _appearances(raw_deliveries: DataFrame) -> DataFrame:
-    roles = """
-        stack(3,
-            batter, true, batting_team, non_striker, true, batting_team, bowler, false, bowling_team
-        ) AS (player_name, is_batting, team_name)
-    """
-    # An innings' team is taken from whichever of the player's balls name one.
+    """Each name's matches and teams. A ball without a team takes it from the player's others."""
+    line_ups = stage_deliveries(raw_deliveries.where("match_id IS NOT NULL")).selectExpr(
+        "match_id",
+        "inning",
+        """stack(3,
+            batter, true, batting_team, batter = non_striker,
+            non_striker, true, batting_team, false,
+            bowler, false, bowling_team, false
+        ) AS (player_name, is_batting, team_name, with_self)""",
+    )
+    with_self = named(with_self="bool_or(with_self)")
+    part = ["match_id", "inning", "is_batting", "player_name"]
     return (
-        stage_deliveries(raw_deliveries)
-        .selectExpr("match_id", "inning", "batter = non_striker AS same_at_both_ends", roles)
-        .where("player_name IS NOT NULL")
-        .groupBy("match_id", "inning", "is_batting", "player_name", "team_name")
-        .agg(*named(batted_with_self="bool_or(is_batting AND same_at_both_ends)"))
-        .groupBy("match_id", "inning", "is_batting", "player_name")
-        .agg(*named(team_name="min(team_name)", batted_with_self="bool_or(batted_with_self)"))
+        line_ups.where("player_name IS NOT NULL")
+        .groupBy(*part, "team_name")
+        .agg(*with_self)
+        .groupBy(*part)
+        .agg(*named(team_name="min(team_name)"), *with_self)
         .groupBy("match_id", "team_name", "player_name")
-        .agg(*named(batted_with_self="bool_or(batted_with_self)"))
-        .where("match_id IS NOT NULL")
+        .agg(*with_self)
     )
 
 
-def _usual_spellings(seen: DataFrame, births: DataFrame) -> DataFrame:
-    """The ``person_name`` for each ``player_name``: the commonest spelling of the same name."""
-    spellings = seen.groupBy("player_name").agg(*named(uses="count(*)"))
-    spellings = checkpointed(spellings.withColumn("text", folded("player_name")))
-    forms = checkpointed(
-        spellings.groupBy("text").agg(
-            *sums("uses"), *named(person_name="min(struct(-uses, player_name)).player_name")
+def _team_seasons(appearances: DataFrame) -> DataFrame:
+    return appearances.groupBy("person_name", "team_name", "season").agg(
+        *named(
+            matches="count(*)",
+            matches_with_self="count_if(with_self)",
+            first_day="min(unix_date(match_date))",
+            last_day="max(unix_date(match_date))",
         )
     )
-    near = one_edit_pairs(forms.select("text")).selectExpr(
-        "stack(2, low, high, high, low) AS (text, common)"
-    )
-    common = forms.selectExpr("text AS common", "uses AS common_uses", "person_name AS common_name")
-    candidates = written(
-        near.join(forms, "text")
-        .join(common, "common")
-        .where(f"{COMMON_TO_RARE} * uses <= common_uses")
-    )
-
-    def by_form(rows: DataFrame, *columns: str) -> DataFrame:
-        return lookup(rows, spellings, ["player_name"], "inner").select("text", *columns).dropna()
-
-    def sharing(evidence: DataFrame) -> DataFrame:
-        """The candidate pairs whose two forms have a row of ``evidence`` in common."""
-        of_rare = lookup(evidence, candidates.select("text", "common"), ["text"], "inner")
-        of_common = evidence.withColumnRenamed("text", "common")
-        return found_in(of_rare, of_common, of_common.columns)
-
-    pair = ["text", "common"]
-    born = by_form(births, "dob")
-    both_registered = found_in(
-        found_in(candidates, born, ["text"]), born.selectExpr("text AS common"), ["common"]
-    )
-    links = found_in(candidates, sharing(by_form(seen, "team_name")), pair)
-    links = absent_from(links, sharing(by_form(seen, "match_id")), pair)
-    links = absent_from(links, absent_from(both_registered, sharing(born), pair), pair)
-    best = first_rows(links, ["text"], [F.desc("common_uses"), "common"])
-    return (
-        spellings.join(forms, "text")
-        .join(best.select("text", "common_name"), "text", "left")
-        .selectExpr("player_name", "coalesce(common_name, person_name) AS person_name")
-    )
 
 
 def _stand_in_names(seasons: DataFrame) -> DataFrame:
-    per_season = seasons.groupBy("person_name", "season").agg(
-        *named(teams="count(team_name)"), *sums("self_stands")
-    )
     return (
-        per_season.groupBy("person_name")
-        .agg(*named(teams="max(teams)"), *sums("self_stands"))
-        .where(f"teams > {MOST_TEAMS_IN_A_SEASON} OR self_stands >= {REGULAR_MATCHES}")
+        seasons.groupBy("person_name", "season")
+        .agg(*named(teams="count(team_name)"), *sums("matches_with_self"))
+        .groupBy("person_name")
+        .agg(*named(teams="max(teams)"), *sums("matches_with_self"))
+        .where(f"teams > {MOST_TEAMS_IN_A_SEASON} OR matches_with_self > {MOST_MATCHES_WITH_SELF}")
         .select("person_name")
     )
 
@@ -158,11 +118,13 @@ def _number_people(seasons: DataFrame, births: DataFrame) -> DataFrame:
 
     Stand-ins are gone by now, so a name has only a handful of spells per season.
     """
-    registered = births.groupBy("person_name", "dob").agg(*named(day="min(unix_date(valid_from))"))
-    registrations = registered.groupBy("person_name").agg(
-        *named(registered_on="sort_array(collect_set(day))")
-    )
     seasons = seasons.where("team_name IS NOT NULL AND first_day IS NOT NULL")
+    registrations = (
+        births.groupBy("person_name", "dob")
+        .agg(*named(day="min(unix_date(valid_from))"))
+        .groupBy("person_name")
+        .agg(*named(registered_on="collect_set(day)"))
+    )
     is_regular = f"matches >= {REGULAR_MATCHES} AND season IS NOT NULL"
     clashing = seasons.where(is_regular).groupBy("person_name", "season").count().where("count > 1")
     doubtful = clashing.select("person_name").union(
@@ -182,7 +144,7 @@ def _number_people(seasons: DataFrame, births: DataFrame) -> DataFrame:
         .withColumn("registered_on", F.expr("coalesce(registered_on, array())"))
     )
     schema = "person_name STRING, team_name STRING, person_no BIGINT"
-    return checkpointed(spells.groupBy("person_name").applyInPandas(_share_out_spells, schema))
+    return spells.groupBy("person_name").applyInPandas(_share_out_spells, schema)
 
 
 def _share_out_spells(spells: pd.DataFrame) -> pd.DataFrame:
@@ -194,8 +156,9 @@ def _share_out_spells(spells: pd.DataFrame) -> pd.DataFrame:
     for spell in spells.itertuples():
         seasons = set(spell.regular_in)
         registered = (spell.registered_on <= spell.first_day + REGISTRATION_GRACE_DAYS).sum()
+        is_newcomer = bool(seasons) and registered > len(busy_in)
         free = [person for person, busy in enumerate(busy_in) if not busy & seasons]
-        if free and not (seasons and registered > len(busy_in)):
+        if free and not is_newcomer:
             person = min(free, key=lambda person: abs(spell.first_day - last_seen[person]))
         else:
             person = len(busy_in)

@@ -1,10 +1,17 @@
 """Names that are probably spellings of one another."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from creaseline.functions.columns import named, sums
 from creaseline.functions.names import folded
+from creaseline.operators.joins import lookup
 from creaseline.operators.near_text import one_edit_pairs
-from creaseline.session import checkpointed
+from creaseline.operators.ranking import first_rows
+from creaseline.session import checkpointed, written
+
+# A misspelling appears at most half as often as the name it stands for.
+COMMON_TO_RARE = 2
 
 
 def name_variants(names: DataFrame) -> DataFrame:
@@ -20,3 +27,65 @@ def name_variants(names: DataFrame) -> DataFrame:
         .where("distance = 1 OR one < other")
         .selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b", "distance")
     )
+
+
+def usual_spellings(appearances: DataFrame, births: DataFrame) -> DataFrame:
+    """The ``person_name`` for each ``player_name``: the commonest spelling of the same name.
+
+    Names that fold to the same form are one name. A rare form also joins a common one that is an
+    edit away, if their teams, matches and dates of birth bear that out.
+    """
+    spellings = appearances.groupBy("player_name").agg(*named(uses="count(*)"))
+    spellings = written(spellings.withColumn("text", folded("player_name")))
+    forms = spellings.groupBy("text").agg(
+        *sums("uses"), *named(person_name="min(struct(-uses, player_name)).player_name")
+    )
+    traits = appearances.selectExpr(
+        "player_name", "stack(2, 'team', team_name, 'match', STRING(match_id)) AS (trait, value)"
+    ).union(births.selectExpr("player_name", "'birth'", "STRING(dob)"))
+
+    links = _borne_out(_rare_near_common(forms), spellings, traits.dropna())
+    best = first_rows(links, ["rare"], [F.desc("common_uses"), "common_name"])
+    return (
+        lookup(spellings, forms.select("text", "person_name"), ["text"])
+        .join(best.withColumnRenamed("rare", "text"), "text", "left")
+        .selectExpr("player_name", "coalesce(common_name, person_name) AS person_name")
+    )
+
+
+def _rare_near_common(forms: DataFrame) -> DataFrame:
+    """Each ``rare`` form with every much more ``common`` one that is an edit away."""
+    both_ways = "stack(2, low, high, high, low) AS (rare, common)"
+    common = forms.selectExpr("text AS common", "uses AS common_uses", "person_name AS common_name")
+    return (
+        one_edit_pairs(forms.select("text"))
+        .selectExpr(both_ways)
+        .join(forms.selectExpr("text AS rare", "uses AS rare_uses"), "rare")
+        .join(common, "common")
+        .where(f"{COMMON_TO_RARE} * rare_uses <= common_uses")
+    )
+
+
+def _borne_out(pairs: DataFrame, spellings: DataFrame, traits: DataFrame) -> DataFrame:
+    """The pairs that share a team but never a match, and a date of birth if both have one."""
+    pair = ["rare", "common_name", "common_uses"]
+    sides = pairs.selectExpr(*pair, "stack(2, rare, true, common, false) AS (text, is_rare)")
+    names = written(sides.join(spellings, "text").select(*pair, "is_rare", "player_name"))
+    return (
+        traits.join(names, "player_name")
+        .groupBy(*pair, "trait", "value")
+        .agg(*named(of_rare="bool_or(is_rare)", of_common="bool_or(NOT is_rare)"))
+        .groupBy(*pair)
+        .agg(
+            *named(
+                same_team="bool_or(trait = 'team' AND of_rare AND of_common)",
+                same_match="bool_or(trait = 'match' AND of_rare AND of_common)",
+                same_birth="bool_or(trait = 'birth' AND of_rare AND of_common)",
+                rare_is_born="bool_or(trait = 'birth' AND of_rare)",
+                common_is_born="bool_or(trait = 'birth' AND of_common)",
+            )
+        )
+        .where("same_team AND NOT same_match")
+        .where("same_birth OR NOT (rare_is_born AND common_is_born)")
+        .select(*pair)
+    )

@@ -28,11 +28,9 @@ CROWDED_MATCH_ROWS = 10_000
 
 def blanks_to_null(rows: DataFrame, never_blank: Collection[str] = ()) -> DataFrame:
     """Make empty text null. Columns known to be ``never_blank`` stay open to filter pushdown."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}.difference(never_blank)
     return rows.selectExpr(
-        *(
-            f"nullif({name}, '') AS {name}" if kind == "string" and name not in never_blank else name
-            for name, kind in rows.dtypes
-        )
+        *(f"nullif({name}, '') AS {name}" if name in texts else name for name in rows.columns)
     )
 
 

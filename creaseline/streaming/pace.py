@@ -94,16 +94,25 @@ class PlaySessions(WindowJob):
         )
 
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("match_id").orderBy("window_start")
+        # Slots are joined within each day, and then only the spells that come near midnight are
+        # joined across days. So no task holds all the slots of an id that is in use for years.
+        days = self._joined(self._windows.read(), within="DATE(first_ball_at)")
+        gap = f"INTERVAL {self._gap}"
+        is_settled = f"DATE(first_ball_at - {gap}) = DATE(last_ball_at + {gap})"
+        return self._joined(days, within=f"CASE WHEN {is_settled} THEN first_ball_at END")
+
+    def _joined(self, spells: DataFrame, within: str) -> DataFrame:
+        """Merge the spells of a match that agree on ``within`` and follow without a gap."""
+        in_order = Window.partitionBy("match_id", "part").orderBy("first_ball_at")
         expected_by = F.lag(F.expr(f"last_ball_at + INTERVAL {self._gap}")).over(in_order)
         return (
-            self._windows.read()
+            spells.withColumn("part", F.expr(within))
             .withColumn("resumed", F.col("first_ball_at") > expected_by)
             .withColumn("session", F.count_if("resumed").over(in_order))
-            .groupBy("match_id", "session")
+            .groupBy("match_id", "part", "session")
             .agg(
                 *named(first_ball_at="min(first_ball_at)", last_ball_at="max(last_ball_at)"),
                 *sums(*TALLIES),
             )
-            .drop("session")
+            .drop("part", "session")
         )

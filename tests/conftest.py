@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Realistic feeds of about 800,000 balls, enough to judge a model or an estimate."""
+    """Realistic feeds of about 800,000 balls, enough to assess a model or an estimate."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

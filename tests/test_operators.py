@@ -76,7 +76,8 @@ def test_trailing_windows_see_into_the_chunk_before(skewed):
 @pytest.mark.parametrize(("crowded_rows", "together"), [(3000, True), (1000, False)])
 def test_a_crowded_key_is_not_gathered_in_one_task(skewed, crowded_rows, together):
     placed = colocated(skewed.repartition(4), "key", crowded_rows)
-    tasks = {task for key, task in rows_of(placed.select("key", F.spark_partition_id())) if key == 1}
+    rows = rows_of(placed.select("key", F.spark_partition_id()))
+    tasks = {task for key, task in rows if key == 1}
     assert (len(tasks) == 1) == together
 
 
