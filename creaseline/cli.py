@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.catalog import all_queries
+from creaseline.functions.parsing import ISO_DATE
 from creaseline.plans.reports import batting, bowling, form, matches, teams, venues, views
 from creaseline.plans.reports.dashboard import PANELS, DashboardExport
 from creaseline.plans.warehouse import audit, load, merges, rollup
@@ -50,7 +51,9 @@ CREDENTIALS = {"user": "CREASELINE_DB_USER", "password": "CREASELINE_DB_PASSWORD
 
 def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load match and ball-by-ball CSV files, and show the row counts."""
-    return load.load_csv(spark, args.matches, args.deliveries, args.warehouse, args.as_of)
+    return load.load_csv(
+        spark, args.matches, args.deliveries, args.warehouse, args.as_of, args.date_format
+    )
 
 
 def load_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,7 +166,8 @@ def build_parser() -> ArgumentParser:
             added.add_argument(argument)
         return added
 
-    command(load_csv, "warehouse matches deliveries", dated, rows)
+    files = command(load_csv, "warehouse matches deliveries", dated, rows)
+    files.add_argument("--date-format", default=ISO_DATE, help="default: %(default)s")
     command(load_feeds, "warehouse feeds", dated, rows)
     command(ingest, "warehouse landing progress", dated)
     command(merge_registries, "warehouse feeds", dated)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_DATE = "yyyy-MM-dd"
+
 
 def season_year(text: str) -> Column:
     """The year in which a season starts: both ``2019`` and ``2019/20`` give 2019."""
@@ -15,9 +17,6 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike("^[+-]?[0-9]+([.]0+)?$"), digits.try_cast("bigint"))
 
 
-def iso_date(text: str) -> Column:
-    """A date written exactly as ``yyyy-MM-dd``."""
-    return F.expr(
-        f"CASE WHEN {text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
-        f"THEN try_cast({text} AS DATE) END"
-    )
+def calendar_date(text: str, pattern: str = ISO_DATE) -> Column:
+    """A date written exactly as one of Spark's datetime patterns says."""
+    return F.try_to_date(text, pattern)

@@ -76,7 +76,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     moves = written(own_moves.where("share > 0").unionByName(even_moves, allowMissingColumns=True))
 
     def step(parts: DataFrame) -> DataFrame:
-        restart = f"CASE WHEN target IS NULL THEN (1 - {damping!r}D) * {even_share} ELSE 0 END"
+        restart = f"nvl2(target, 0, (1 - {damping!r}D) * {even_share})"
         return (
             lookup(moves, parts, ["source"])
             .groupBy("target")
@@ -84,8 +84,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             .withColumnRenamed("target", "source")
         )
 
-    start = moves.where("source IS NULL AND target IS NULL")
-    parts = iterate(start.selectExpr("source", f"{even_share} AS part"), step, iterations)
+    start = even_moves.selectExpr("target AS source", f"nvl2(target, 0, {even_share}) AS part")
+    parts = iterate(start, step, iterations)
     even = parts.where("source IS NULL").first()
     return nodes.join(parts.withColumnRenamed("source", "node"), "node", "left").selectExpr(
         *nodes.columns, f"coalesce(part, 0) + {even.part if even else 0.0!r}D AS score"

@@ -3,20 +3,24 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creaseline.session import written
+from creaseline.operators.partitioning import fits_broadcast
+from creaseline.session import checkpointed
 
+SHUFFLED_STEPS_PER_PLAN = 5
 
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, cut_every: int = 4
-) -> DataFrame:
-    """Apply ``step``, which should read its input once, a fixed number of times.
 
-    A few steps run as one plan, then the state is written to shared storage. That keeps plans
-    short and bounds the work to redo when an executor is lost.
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply ``step`` a fixed number of times. It should join its input once and add no keys.
+
+    Checkpoints keep plans short and bound the work to redo when an executor is lost. A small state
+    is broadcast and checkpointed at every step, so all steps run the same generated code. A large
+    one runs several steps as one plan, in which they share the shuffle of what they join it to.
     """
+    is_small = fits_broadcast(state)
     for done in range(1, times + 1):
-        state = step(state)
-        if done % cut_every == 0 or done == times:
-            state = written(state)
+        state = step(F.broadcast(state) if is_small else state)
+        if is_small or done % SHUFFLED_STEPS_PER_PLAN == 0 or done == times:
+            state = checkpointed(state)
     return state

@@ -1,7 +1,10 @@
-"""Sharing one shuffle among several steps, where the data allows it."""
+"""Measuring the data to save shuffles where it is safe to."""
 
 from pyspark.sql import DataFrame
 
+# The most that a job asks to be sent whole to every executor.
+BROADCAST_BYTES = 10 * 1024 * 1024
+
 
 def colocated(rows: DataFrame, key: str, crowded_rows: int) -> DataFrame:
     """Bring each non-null key's rows together, unless some key has more than ``crowded_rows``.
@@ -12,3 +15,10 @@ def colocated(rows: DataFrame, key: str, crowded_rows: int) -> DataFrame:
     """
     sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
     return rows.repartition(key) if sizes.where(f"count > {crowded_rows:d}").isEmpty() else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows of numbers and text are small in memory: a word per field, plus the text."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES

@@ -106,14 +106,14 @@ def by_match(entries: DataFrame) -> DataFrame:
     return colocated(entries, "match_id", CROWDED_MATCH_ROWS)
 
 
-def latest_entries(raw_deliveries: DataFrame) -> DataFrame:
+def latest_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each ball position, once and unchanged."""
-    return first_rows(by_match(raw_deliveries).where(HAS_POSITION), POSITION, [F.desc("entry_no")])
+    return first_rows(by_match(entries).where(HAS_POSITION), POSITION, [F.desc("entry_no")])
 
 
 def latest_balls(raw_deliveries: DataFrame) -> DataFrame:
     """The staged newest entry of each ball position."""
-    return stage_deliveries(latest_entries(raw_deliveries))
+    return latest_entries(stage_deliveries(raw_deliveries))
 
 
 def team_names(raw_matches: DataFrame) -> DataFrame:

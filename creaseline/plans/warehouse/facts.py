@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import named
 from creaseline.functions.keys import surrogate_key
 from creaseline.operators.joins import absent_from, flag_known, found_in, lookup
+from creaseline.operators.partitioning import fits_broadcast
 from creaseline.plans import staging
 from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.warehouse.star import Warehouse
@@ -95,30 +96,41 @@ def refused_deliveries(raw_deliveries: DataFrame, matches: DataFrame) -> DataFra
 
 
 def fact_rows(warehouse: Warehouse, raw_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The entries that are not refused, as rows of the ball fact table.
-
-    Four lookups would each shuffle every ball once the dimensions outgrow a broadcast. But on
-    nearly all balls the teams are the match's own and no one else is named, so only the few
-    others, chiefly catches, go through the lookups.
-    """
+    """The entries that are not refused, as rows of the ball fact table."""
     dated = matches.where("match_date IS NOT NULL").select(*FROM_MATCH)
     balls = lookup(staging.complete_balls(raw_deliveries), dated, ["match_id"], "inner")
+    teams = warehouse.dim_team.read().select("team_name")
+    players = warehouse.dim_player.read().select("player_name")
+    if fits_broadcast(teams.union(players)):
+        balls = _look_up_names(balls, F.broadcast(teams), F.broadcast(players))
+    else:
+        balls = _look_up_open_names(balls, teams, players)
+
+    keys = {f"{name}_key": surrogate_key(name) for name in staging.PLAYER_ROLES}
+    keys |= {f"{name}_key": surrogate_key(name, known=f"{name}_known") for name in VOUCHED_FOR_BY}
+    return balls.withColumns(keys)
+
+
+def _look_up_names(balls: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    balls = flag_known(balls, teams, "batting_team", "bowling_team")
+    return flag_known(balls, players, "player_dismissed", "fielder")
+
+
+def _look_up_open_names(balls: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """As ``_look_up_names``, for dimensions so large that each lookup is a shuffle.
+
+    On nearly all balls the teams are the match's own and no one else is named. Only the few
+    others, chiefly catches, go through the four shuffles.
+    """
     # A count, unlike a conjunction, is not pushed below the join, so both parts share its shuffle.
     open_names = " + ".join(
         f"CASE WHEN {name} IS NULL OR {name} IN ({known}) THEN 0 ELSE 1 END"
         for name, known in VOUCHED_FOR_BY.items()
     )
-
     settled = balls.where(f"{open_names} = 0").selectExpr(
         "*", *(f"true AS {name}_known" for name in VOUCHED_FOR_BY)
     )
-    teams = warehouse.dim_team.read().select("team_name")
-    checked = flag_known(balls.where(f"{open_names} > 0"), teams, "batting_team", "bowling_team")
-    checked = flag_known(checked, warehouse.players(), "player_dismissed", "fielder")
-
-    keys = {f"{name}_key": surrogate_key(name) for name in staging.PLAYER_ROLES}
-    keys |= {f"{name}_key": surrogate_key(name, known=f"{name}_known") for name in VOUCHED_FOR_BY}
-    return settled.unionByName(checked).withColumns(keys)
+    return settled.unionByName(_look_up_names(balls.where(f"{open_names} > 0"), teams, players))
 
 
 def _stored_entries(warehouse: Warehouse, matches: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def written(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table.
 
     Unlike a checkpoint, the table is columnar and tells the planner its true size. That suits
-    wide results, and loops, where estimated sizes would compound.
+    wide results, and those that may be small enough to broadcast.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"

@@ -28,6 +28,7 @@ MISSING_VALUES = (
 CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+COMPRESSED = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Where a row came from: its file, a value that orders the file's lines, and the line as written.
@@ -75,7 +76,8 @@ class CsvFiles:
     """A CSV file, or a folder of them.
 
     Files up to ``whole_file_bytes`` are read whole, so their lines meet their header without a
-    join. Larger files are split among tasks, and their lines are joined to their headers.
+    join. Larger or compressed files are read line by line, by several tasks where the format
+    allows, and their lines are joined to their headers.
     """
 
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
@@ -83,7 +85,10 @@ class CsvFiles:
             raise FileNotFoundError(f"No CSV input at {path}")
         self._spark = spark
         self._path = str(path)
-        self._is_small = f"_metadata.file_size <= {whole_file_bytes:d}"
+        self._is_small = F.expr(
+            f"_metadata.file_size <= {whole_file_bytes:d} "
+            f"AND substring_index(_metadata.file_name, '.', -1) NOT IN {COMPRESSED}"
+        )
 
     def headers(self) -> DataFrame:
         """One row per file: its ``file_path`` and the array of names in its ``header``."""
@@ -120,21 +125,26 @@ class CsvFiles:
         line = F.expr(r"trim(TRAILING '\r' FROM value)")
         return lines.where(r"value NOT IN ('', '\r')").withColumn("line", line)
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self._spark.read.format("binaryFile").load(self._path)
+
     @cached_property
     def _small_files(self) -> DataFrame:
-        files = self._spark.read.text(self._path, wholetext=True).where(self._is_small)
+        files = self._files.where(self._is_small)
+        texts = files.selectExpr("_metadata.file_path", "STRING(content) AS value")
         first_line = rf"trim(BOTH '{BYTE_ORDER_MARK}\r' FROM substring_index(value, '\n', 1))"
-        return files.select("_metadata.file_path", "value", split_cells(first_line).alias("header"))
+        return texts.withColumn("header", split_cells(first_line))
 
     @cached_property
     def _large_lines(self) -> DataFrame:
-        lines = self._spark.read.text(self._path).where(f"NOT {self._is_small}")
+        lines = self._spark.read.text(self._path).where(~self._is_small)
         line_no = _line_number("_metadata.file_block_start", "monotonically_increasing_id()")
         return lines.select("_metadata.file_path", "value", line_no)
 
     @cached_property
     def _has_large_files(self) -> bool:
-        return not self._large_lines.isEmpty()
+        return not self._files.where(~self._is_small).isEmpty()
 
     @cached_property
     def _large_headers(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading and loading CSV files, against a line-by-line reading with Python's ``csv``."""
 
 import csv
+import gzip
 import io
 import re
 from datetime import date
@@ -125,6 +126,15 @@ def test_one_file_with_a_byte_order_mark(spark, tmp_path, caplog, whole_file_byt
     assert "Column team1 is missing in 1 file(s)" in caplog.text
 
 
+def test_a_compressed_file_beside_a_plain_and_an_empty_one(spark, tmp_path):
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"venue,id\r\nOval,7\r\n"))
+    (tmp_path / "2.csv").write_text("id,venue\n8,Park")
+    (tmp_path / "3.csv").touch()
+    matches = csv_feeds.read_matches(CsvFiles(spark, str(tmp_path)))
+    found = matches.select("file_no", "match_id", "venue")
+    assert_same_rows(found, [(1, 7, "Oval"), (2, 8, "Park")])
+
+
 def test_loading_the_files_equals_loading_their_rows(spark, awkward_dir, feeds_of):
     matches = [row | {"season": str(row["season"])} for row in plain_matches(awkward_dir)]
     balls = [

@@ -52,7 +52,12 @@ def test_whole_numbers_stay_exact(check):
 
 def test_only_real_iso_dates_are_read(check):
     unreadable = dict.fromkeys(["2021-02-30", "2021-2-3", "2021", "2021-02-03 10:00", None])
-    check(parsing.iso_date("x"), "STRING", {"2020-02-29": date(2020, 2, 29)} | unreadable)
+    check(parsing.calendar_date("x"), "STRING", {"2020-02-29": date(2020, 2, 29)} | unreadable)
+
+
+def test_dates_can_have_another_pattern(check):
+    expected = {"18/4/2008": date(2008, 4, 18), "2008-04-18": None}
+    check(parsing.calendar_date("x", "d/M/yyyy"), "STRING", expected)
 
 
 def test_phases_change_at_overs_6_and_15(check):

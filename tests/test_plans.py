@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from creaseline.catalog import all_queries
 from creaseline.cli import REPORTS
+from creaseline.operators import partitioning
 from creaseline.operators.joins import lookup
 from creaseline.plans import staging
 from creaseline.plans.reports import batting
 from creaseline.plans.warehouse import facts
 from creaseline.plans.warehouse.load import load_batch
 from creaseline.plans.warehouse.star import Warehouse
-from tests.compare import assert_as_defined
+from tests.compare import assert_as_defined, assert_same_rows
 from tests.made_up import DAY
 
 QUERIES = all_queries()
@@ -70,9 +71,11 @@ def test_a_season_report_reads_one_partition(warehouse):
     assert re.search(r"PartitionFilters: [^\]]*season#\d+L = 2023", plan)
 
 
-def test_the_fact_load_shuffles_the_balls_once(warehouse, awkward):
-    rows = facts.fact_rows(warehouse, awkward.deliveries, warehouse.dim_match.read())
-    rows.collect()
+def test_large_dimensions_give_the_same_facts_in_one_shuffle(warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
+    stored = warehouse.fact_deliveries.read()
+    rows = facts.fact_rows(warehouse, awkward.deliveries, warehouse.matches()).to(stored.schema)
+    assert_same_rows(rows.collect(), stored)
     final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
     assert final_plan.count("raw_deliveries") == 1
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from creaseline.operators import partitioning
 from creaseline.plans.networks import queries
 from tests.compare import rows_of, select
 
@@ -15,8 +16,9 @@ def assert_close(result, expected: dict[str, tuple]) -> None:
         assert values == [value and pytest.approx(value, rel=1e-9) for value in expected[name]]
 
 
-@pytest.mark.parametrize("feeds", ["awkward_dir", "sample_dir"])
-def test_dismissal_pagerank(spark, request, feeds):
+@pytest.mark.parametrize(("feeds", "broadcast_bytes"), [("awkward_dir", 0), ("sample_dir", 10**6)])
+def test_dismissal_pagerank(spark, request, monkeypatch, feeds, broadcast_bytes):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", broadcast_bytes)
     data_dir = request.getfixturevalue(feeds)
     dismissals = "SELECT player_dismissed AS out, bowler FROM latest_balls WHERE out <> bowler"
     edges = select(data_dir, dismissals)
