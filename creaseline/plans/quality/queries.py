@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.plans.quality import arrivals, constraints, identity, scoring, spellings
-from creaseline.plans.staging import first_match_rows, latest_balls, player_names
+from creaseline.plans.staging import (
+    first_match_rows,
+    latest_balls,
+    player_names,
+    team_names,
+    venue_pairs,
+)
 from creaseline.sources.feeds import Feeds
 
 
@@ -31,6 +37,19 @@ def irregular_overs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.irregular_overs(latest_balls(Feeds(spark, data_dir).deliveries))
 
 
+def scoring_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balls whose runs, extras or wicket contradict each other, for the scorer to correct."""
+    return scoring.scoring_anomalies(latest_balls(Feeds(spark, data_dir).deliveries))
+
+
+def team_and_venue_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of team names, and of venue names, so alike that they probably split one record."""
+    matches = Feeds(spark, data_dir).matches
+    teams = spellings.name_variants(team_names(matches))
+    venues = spellings.name_variants(venue_pairs(matches).select("venue_name").distinct())
+    return teams.selectExpr("'team' AS kind", "*").union(venues.selectExpr("'venue'", "*"))
+
+
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of player names so alike that they probably split one player's record."""
     return spellings.name_variants(player_names(Feeds(spark, data_dir).deliveries))

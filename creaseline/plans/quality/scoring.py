@@ -1,4 +1,4 @@
-"""Checks on the scoring itself. Both take the latest entry of each ball."""
+"""Checks on the scoring itself. All take the latest entry of each ball."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import named
 from creaseline.functions.cricket import BALLS_PER_OVER, OVERS_PER_INNINGS
 from creaseline.plans.analysis.course import match_scores
+from creaseline.plans.staging import POSITION
 
 STATUS = """
     CASE
@@ -21,6 +22,24 @@ STATUS = """
     END
 """
 
+# The ways in which one ball can contradict itself.
+ANOMALIES = {
+    "total_is_not_the_sum": "total_runs != batsman_runs + extra_runs",
+    "extras_of_no_kind": "extra_runs != 0 AND NOT (is_wide OR is_no_ball OR is_bye OR is_leg_bye)",
+    "bat_runs_off_a_wide": "is_wide AND batsman_runs != 0",
+    "negative_runs": "least(batsman_runs, extra_runs, total_runs) < 0",
+    "nobody_dismissed": "is_wicket AND player_dismissed IS NULL",
+    "dismissed_player_not_batting": "player_dismissed NOT IN (batter, non_striker)",
+}
+
+
+def scoring_anomalies(balls: DataFrame) -> DataFrame:
+    """One row for each ball and ``anomaly`` that no correction has yet put right."""
+    found = ", ".join(f"CASE WHEN {holds} THEN '{name}' END" for name, holds in ANOMALIES.items())
+    faulty = balls.where(f"coalesce({found}) IS NOT NULL")
+    anomalies = faulty.selectExpr(*POSITION, "entry_no", f"explode(array({found})) AS anomaly")
+    return anomalies.where("anomaly IS NOT NULL")
+
 
 def result_reconciliation(matches: DataFrame, balls: DataFrame) -> DataFrame:
     """For every match in either source, whether its declared result agrees with its balls."""

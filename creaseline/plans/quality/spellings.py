@@ -15,15 +15,16 @@ COMMON_TO_RARE = 2
 
 
 def name_variants(names: DataFrame) -> DataFrame:
-    """All pairs of distinct ``player_name`` values whose folded forms are at most an edit apart."""
-    spellings = checkpointed(names.withColumn("text", folded("player_name"))).where("text != ''")
+    """All pairs in a column of distinct names whose folded forms are at most an edit apart."""
+    spellings = checkpointed(names.toDF("name").withColumn("text", folded("name")))
+    spellings = spellings.where("text != ''")
     forms = spellings.select("text").distinct()
     near = forms.selectExpr("text AS low", "text AS high", "0L AS distance").union(
         one_edit_pairs(forms).selectExpr("low", "high", "1L")
     )
     return (
-        near.join(spellings.selectExpr("text AS low", "player_name AS one"), "low")
-        .join(spellings.selectExpr("text AS high", "player_name AS other"), "high")
+        near.join(spellings.selectExpr("text AS low", "name AS one"), "low")
+        .join(spellings.selectExpr("text AS high", "name AS other"), "high")
         .where("distance = 1 OR one < other")
         .selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b", "distance")
     )

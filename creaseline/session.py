@@ -45,6 +45,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions to ``count`` for the length of a block."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(count, int(configured)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -30,7 +30,11 @@ class Folder:
         """The names directly inside the folder; none if it is absent."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Fetched as one text, since a call to the JVM for each of many entries would be slow.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [line.rpartition("/")[2] for line in lines.splitlines()]
 
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
@@ -40,6 +44,9 @@ class Folder:
         """Create an empty file in the folder, failing if it is already there."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
 
 class TemporaryFolder(Folder):
     """A new folder with a unique name inside ``parent``, removed when the application ends."""

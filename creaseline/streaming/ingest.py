@@ -74,12 +74,19 @@ class Deduplicate(TableJob):
         self._entries = StoredTable(spark, f"{folder}/entries", schema)
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        unseen = first_rows(rows, ["entry_no"], ["entry_no"])
-        if self._entries.commits():
-            first, last = rows.selectExpr("min(load_date)", "max(load_date)").first()
-            seen = self._entries.read().where(F.col("load_date").between(first, last))
-            unseen = unseen.join(seen.select("entry_no").hint("merge"), "entry_no", "anti")
-        self._entries.append(unseen, label)
+        first, last = rows.selectExpr("min(load_date)", "max(load_date)").first()
+        if first is None:
+            return
+        # A write's label ends in its last day, so the writes of earlier days are not even opened.
+        recent = [
+            commit.number
+            for commit in self._entries.commits()
+            if date.fromisoformat(commit.label.rpartition(".")[2]) >= first
+        ]
+        seen = self._entries.read_commits(recent).where(F.col("load_date").between(first, last))
+        entries = first_rows(rows, ["entry_no"], ["entry_no"])
+        unseen = entries.join(seen.select("entry_no").hint("merge"), "entry_no", "anti")
+        self._entries.append(unseen, f"{label}.{last}")
 
     def result(self) -> DataFrame:
         return self._entries.read()

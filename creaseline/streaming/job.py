@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.functions.dates import periods
+from creaseline.session import at_most_partitions
+
+ROWS_PER_PARTITION = 2_000_000
 
 
 class LateRowsError(RuntimeError):
@@ -57,8 +60,13 @@ class StreamJob(ABC):
 
     def replay(self, cuts: Sequence[date], *feeds: DataFrame) -> DataFrame:
         """Backfill from stored feeds in order of arrival, with a batch and a restart per period."""
-        for arrived in periods("load_date", cuts):
-            self.deliver(*(feed.where(arrived) for feed in feeds))
+        # Every partition of a stream's state writes files in every batch, and adaptive execution
+        # cannot merge them. So their number follows the size of the feeds.
+        needed = sum(feed.count() for feed in feeds) // ROWS_PER_PARTITION
+        cores = self.spark.sparkContext.defaultParallelism
+        with at_most_partitions(self.spark, max(needed, cores)):
+            for arrived in periods("load_date", cuts):
+                self.deliver(*(feed.where(arrived) for feed in feeds))
         return self.result()
 
 

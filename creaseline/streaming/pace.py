@@ -97,8 +97,9 @@ class PlaySessions(WindowJob):
         # Slots are joined within each day, and then only the spells that come near midnight are
         # joined across days. So no task holds all the slots of an id that is in use for years.
         days = self._joined(self._windows.read(), within="DATE(first_ball_at)")
-        gap = f"INTERVAL {self._gap}"
-        is_settled = f"DATE(first_ball_at - {gap}) = DATE(last_ball_at + {gap})"
+        # A day's last slot can reach a gap into the next day, and the next ball a gap beyond.
+        reach = f"2 * INTERVAL {self._gap}"
+        is_settled = f"DATE(first_ball_at - {reach}) = DATE(last_ball_at + {reach})"
         return self._joined(days, within=f"CASE WHEN {is_settled} THEN first_ball_at END")
 
     def _joined(self, spells: DataFrame, within: str) -> DataFrame:

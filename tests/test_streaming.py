@@ -58,6 +58,14 @@ def test_random_batches_of_which_one_fails_after_its_writes(awkward, tmp_path, m
     assert_as_defined(result, getattr(queries, name), awkward.folder)
 
 
+def test_a_small_backfill_keeps_few_state_partitions(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    pace.ScoringWindows(spark, str(tmp_path)).replay([], awkward.deliveries)
+    partitions = list(tmp_path.glob("progress/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_late_ball_joins_two_sessions(spark, feeds_of, tmp_path):
     def at(*minutes):
         balls = [ball(bowled_at=NOON + timedelta(minutes=minute)) for minute in minutes]
@@ -70,6 +78,14 @@ def test_a_late_ball_joins_two_sessions(spark, feeds_of, tmp_path):
     assert_same_rows(job.result().select("balls"), [(3,), (1,)])
 
 
+def test_sessions_run_on_through_midnight_wherever_the_slots_fall(spark, feeds_of, tmp_path):
+    midnights = [NOON + timedelta(days=day, hours=12) for day in range(7)]
+    times = [night + timedelta(minutes=minute) for night in midnights for minute in (-1, 4, 11, 30)]
+    job = pace.PlaySessions(spark, str(tmp_path), gap_minutes=7)
+    job.deliver(feeds_of(raw_deliveries=[ball(bowled_at=time) for time in times]).deliveries)
+    assert_same_rows(job.result().select("balls"), [(3,), (1,)] * 7)
+
+
 def test_one_joined_stream_may_run_far_ahead_but_not_go_back(spark, feeds_of, tmp_path):
     job = MatchBallJoin(spark, str(tmp_path))
 
