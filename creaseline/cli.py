@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.catalog import all_queries
@@ -45,6 +46,18 @@ REPORTS = {
     )
 }
 
+# The options with which each format keeps every value as it is.
+OUTPUT_FORMATS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": False},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 # The environment variable for each JDBC property that should not appear on a command line.
 CREDENTIALS = {"user": "CREASELINE_DB_USER", "password": "CREASELINE_DB_PASSWORD"}
 
@@ -152,7 +165,7 @@ def build_parser() -> ArgumentParser:
     )
     rows = ArgumentParser(add_help=False)
     rows.add_argument("--output", help="write all rows to this new folder instead of showing some")
-    rows.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    rows.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
     rows.add_argument("--show", type=int, default=50, help="how many rows to show (default: 50)")
 
     parser = ArgumentParser(prog="creaseline", description=__doc__)
@@ -194,11 +207,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("creaseline").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, audit.IntegrityError) as error:
+        if result is not None:
+            _put_out(result, args)
+    except (AnalysisException, FileNotFoundError, audit.IntegrityError) as error:
         raise SystemExit(str(error)) from error
-    if result is None:
-        return
+
+
+def _put_out(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        result.write.options(header=True, ignoreNullFields=False).save(args.output, args.format)
+        rows.write.save(args.output, args.format, **OUTPUT_FORMATS[args.format])
     else:
-        result.show(args.show, truncate=False)
+        rows.show(args.show, truncate=False)

@@ -1,5 +1,6 @@
 """The command line, on a made-up pair of files whose results were worked out by hand."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from creaseline.cli import main
 from creaseline.plans.reports.dashboard import DashboardExport
 from creaseline.sources.database import embedded_database
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import DAY, ball
+from tests.made_up import DAY, ball, match
 
 MATCHES = """\
 id,season,city,date,venue,team1,team2,toss_winner,toss_decision,winner,win_by_runs,player_of_match
@@ -150,6 +151,15 @@ def test_any_job_runs_on_feeds(output, awkward_dir):
     assert output("run", awkward_dir, "season_list") == [(None,), (2024,), (2023,), (2022,)]
 
 
+def test_csv_output_keeps_quotes_and_spaces(feeds_of, tmp_path):
+    teams = ['The "A", B', " Blues "]
+    feeds = feeds_of(raw_matches=[match(team1=teams[0], team2=teams[1])])
+    main(["run", feeds.folder, "head_to_head", "--output", f"{tmp_path}/rows", "--format", "csv"])
+    (file,) = tmp_path.glob("rows/*.csv")
+    (line,) = csv.DictReader(file.read_text().splitlines())
+    assert [line["team_a"], line["team_b"]] == teams
+
+
 def test_a_missing_input_fails_before_anything_is_written(output, files, tmp_path):
     with pytest.raises(SystemExit, match="No CSV input"):
         output("load-csv", tmp_path / "warehouse", files[0], tmp_path / "absent.csv")
@@ -159,6 +169,8 @@ def test_a_missing_input_fails_before_anything_is_written(output, files, tmp_pat
 def test_mistakes_are_explained(output, root, tmp_path):
     with pytest.raises(SystemExit, match="No warehouse"):
         output("report", tmp_path, "top_batters")
+    with pytest.raises(SystemExit, match="nowhere"):
+        output("sql", root, "FROM nowhere")
     with pytest.raises(SystemExit, match="pattern"):
         output("report", root, "player_batting_card")
     with pytest.raises(SystemExit, match="season"):

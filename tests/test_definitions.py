@@ -1,5 +1,8 @@
 """Every query that SQL can state gives what DuckDB gives for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
 import pytest
 
 from creaseline.catalog import all_queries, definition_of
@@ -9,21 +12,34 @@ from tests.compare import assert_as_defined, rows_of
 DEFINED = {name: query for name, query in all_queries().items() if definition_of(query)}
 
 # Loads and streams have no thresholds that only realistic volumes reach, and are slow to start.
-WITH_THRESHOLDS = [
-    name
+AWKWARD_ONLY = ("warehouse", "streaming")
+
+CASES = [(name, "awkward_dir") for name in DEFINED] + [
+    (name, "sample_dir")
     for name, query in DEFINED.items()
-    if query.__module__.split(".")[-2] not in ("warehouse", "streaming")
+    if query.__module__.split(".")[-2] not in AWKWARD_ONLY
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_feeds(spark, awkward_dir, name):
-    assert_as_defined(DEFINED[name](spark, awkward_dir), DEFINED[name], awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases a few at a time, since one small job leaves most cores idle."""
+    turns = {name: Lock() for name in DEFINED}
+
+    def compare(name: str, data_dir: str) -> None:
+        with turns[name]:
+            assert_as_defined(DEFINED[name](spark.newSession(), data_dir), DEFINED[name], data_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["feeds"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_THRESHOLDS)
-def test_realistic_feeds(spark, sample_dir, name):
-    assert_as_defined(DEFINED[name](spark, sample_dir), DEFINED[name], sample_dir)
+@pytest.mark.parametrize(("name", "feeds"), CASES)
+def test_query_equals_its_definition(comparisons, name, feeds):
+    comparisons[name, feeds].result()
 
 
 @pytest.mark.parametrize("kind", ["date", "venue", "team", "player", "match"])
