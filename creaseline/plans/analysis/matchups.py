@@ -41,7 +41,9 @@ def style_matchups_as_of(book: Scorebook, player_updates: DataFrame) -> DataFram
         "player_name", "valid_from", "batting_style", "bowling_style"
     )
     playing = duels.selectExpr("stack(2, batter, bowler) AS player_name", "match_date")
-    styles = written(versions_as_of(playing, profiles, "player_name", "match_date", "valid_from"))
+    styles = checkpointed(
+        versions_as_of(playing, profiles, "player_name", "match_date", "valid_from")
+    )
     for role, style in (("batter", "batting_style"), ("bowler", "bowling_style")):
         on_the_day = styles.selectExpr(f"player_name AS {role}", "match_date", style)
         duels = lookup(duels, on_the_day, [role, "match_date"])

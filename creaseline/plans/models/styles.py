@@ -41,7 +41,9 @@ def similar_batters(profiles: DataFrame, count: int = 5) -> DataFrame:
 def style_clusters(profiles: DataFrame, styles: int = 4, seed: int = 0) -> DataFrame:
     """Add each batter's ``cluster``, found by k-means over the profiles."""
     points = examples(profiles, {name: name for name in OUTCOMES})
-    if points.isEmpty():
+    # Spark's k-means fails unless at least two points differ.
+    varies = " OR ".join(f"min({name}) < max({name})" for name in OUTCOMES)
+    if not points.selectExpr(varies).first()[0]:
         clustered = points.withColumn("cluster", F.lit(0))
     else:
         kmeans = KMeans(k=styles, seed=seed, maxIter=50, tol=5e-4, predictionCol="cluster")

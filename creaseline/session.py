@@ -46,14 +46,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def at_most_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions to ``count`` for the length of a block."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", min(count, int(configured)))
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

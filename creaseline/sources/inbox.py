@@ -1,7 +1,9 @@
 """Unpacking a table of sent files into a landing folder."""
 
 from urllib.parse import quote
+from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from creaseline.sources.folders import Folder
@@ -10,21 +12,22 @@ from creaseline.sources.folders import Folder
 def unpack(sent_files: DataFrame, path: str) -> str:
     """Write each row's ``csv_text`` to ``<path>/<file_no>.csv`` and return the folder.
 
-    The executors write the files. A task that runs again writes the same bytes to the same
-    names. The sender's own file name is neither unique nor safe in a path, so it is not used.
+    The executors write the files, each under a hidden name until it is complete, so a task that
+    is lost or runs twice leaves no half file. The sender's own file name is neither unique nor
+    safe in a path, so it is not used.
     """
     folder = Folder(sent_files.sparkSession, path)
     folder.create()
     uri = quote(folder.uri.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write_files(batches):
-        from pyarrow.fs import FileSystem
-
         files, root = FileSystem.from_uri(uri)
+        draft = f"{root}/.{uuid4().hex}"
         for batch in batches:
             for number, text in zip(batch["file_no"], batch["csv_text"]):
-                with files.open_output_stream(f"{root}/{number}.csv") as file:
+                with files.open_output_stream(draft) as file:
                     file.write(text.as_buffer())
+                files.move(draft, f"{root}/{number}.csv")
             yield batch.select(["file_no"])
 
     unpacked = sent_files.select("file_no", "csv_text").mapInArrow(write_files, "file_no BIGINT")

@@ -74,8 +74,8 @@ class Deduplicate(TableJob):
         self._entries = StoredTable(spark, f"{folder}/entries", schema)
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        first, last = rows.selectExpr("min(load_date)", "max(load_date)").first()
-        if first is None:
+        count, first, last = rows.selectExpr("count(*)", "min(load_date)", "max(load_date)").first()
+        if not count:
             return
         # A write's label ends in its last day, so the writes of earlier days are not even opened.
         recent = [
@@ -85,6 +85,7 @@ class Deduplicate(TableJob):
         ]
         seen = self._entries.read_commits(recent).where(F.col("load_date").between(first, last))
         entries = first_rows(rows, ["entry_no"], ["entry_no"])
+        # The entries are sorted by now, and what was seen can be too much to broadcast.
         unseen = entries.join(seen.select("entry_no").hint("merge"), "entry_no", "anti")
         self._entries.append(unseen, f"{label}.{last}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.functions.dates import periods
-from creaseline.session import at_most_partitions
+from creaseline.session import changed_settings
 
 ROWS_PER_PARTITION = 2_000_000
 
@@ -60,15 +60,22 @@ class StreamJob(ABC):
 
     def replay(self, cuts: Sequence[date], *feeds: DataFrame) -> DataFrame:
         """Backfill from stored feeds in order of arrival, with a batch and a restart per period."""
-        # Every partition of a stream's state writes files in every batch, and adaptive execution
-        # cannot merge them. So their number follows the size of the feeds.
-        needed = sum(feed.count() for feed in feeds) // ROWS_PER_PARTITION
-        cores = self.spark.sparkContext.defaultParallelism
-        with at_most_partitions(self.spark, max(needed, cores)):
+        settings = {
+            "spark.sql.shuffle.partitions": str(self._partitions_for(feeds)),
+            # The next period's batch clears out old state, so no batch need run just for that.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with changed_settings(self.spark, settings):
             for arrived in periods("load_date", cuts):
                 self.deliver(*(feed.where(arrived) for feed in feeds))
         return self.result()
 
+    def _partitions_for(self, feeds: Sequence[DataFrame]) -> int:
+        """No more than the feeds need: each partition of state writes files in every batch."""
+        needed = sum(feed.count() for feed in feeds) // ROWS_PER_PARTITION
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(max(needed, cores), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 class TableJob(StreamJob):
     """A job on the ball stream that publishes each micro-batch to stored tables."""

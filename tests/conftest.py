@@ -1,12 +1,13 @@
 """One Spark session for all tests, and the feeds that they share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from creaseline.plans.scorebook import FeedScorebook
-from creaseline.session import build_session
+from creaseline.session import build_session, changed_settings
 from creaseline.sources.feeds import Feeds
 from tests.made_up import AwkwardFeeds, write_feeds
 
@@ -77,13 +78,5 @@ def book_of(feeds_of):
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from creaseline.catalog import all_queries
-from creaseline.plans.models import forecasts, queries, roles
+from creaseline.plans.models import forecasts, queries, roles, styles
 from creaseline.plans.models.queries import CUTOFF
 from creaseline.plans.registries import latest_player_profiles
 from creaseline.plans.staging import contested_matches, first_match_rows, latest_balls
 from creaseline.sources.feeds import Feeds
 from tests.compare import assert_as_defined, assert_same_rows, rows_of, select
+from tests.made_up import ball, match
 
 # For each model, the definition of its exact columns, and the column that it learns.
 LEARNT = {
@@ -88,6 +89,12 @@ def test_style_clusters_are_tight_and_settled(spark, large_dir):
     assert within <= 0.55 * profiles.var(ddof=0).sum()
 
 
+def test_batters_who_all_score_alike_share_one_style(book_of):
+    book = book_of([match()], [ball(batter=name) for name in ("Ash", "Bo")] * 60)
+    clusters = styles.style_clusters(styles.batter_profiles(book))
+    assert_same_rows(clusters.select("player_name", "cluster"), [("Ash", 0), ("Bo", 0)])
+
+
 def test_similar_batters_are_the_truly_nearest(spark, large_dir):
     profiles = select(
         large_dir,

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from creaseline import session
 from creaseline.sources.database import embedded_database
@@ -111,3 +112,15 @@ def test_a_database_table_is_replaced_and_keeps_odd_values(spark):
     for content in (rows[:1], rows, []):
         database.replace_table("odd_values", spark.createDataFrame(content, schema))
         assert_same_rows(database.read_table("odd_values", split_by="id"), content)
+
+
+def test_a_database_table_with_doubled_rows_is_written_again(spark, frame, monkeypatch):
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        writer.jdbc(url, table, mode, properties)
+        writer.jdbc(url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = embedded_database(spark)
+    database.replace_table("doubled", frame(("Ash", 1)))
+    assert_same_rows(database.read_table("doubled", split_by="runs"), [("Ash", 1)])

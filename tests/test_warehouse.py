@@ -13,6 +13,7 @@ from creaseline.plans.warehouse.corrections import CorrectedBalls
 from creaseline.plans.warehouse.dimensions import load_dimensions
 from creaseline.plans.warehouse.load import load_batch
 from creaseline.plans.warehouse.star import Warehouse
+from creaseline.sources.folders import Folder
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.made_up import DAY, ball, match
 
@@ -93,11 +94,13 @@ def test_a_load_that_dies_can_be_run_again(warehouse, feeds_of, monkeypatch, die
         raw_deliveries=[ball(1, 8, entry_no=4), waiting[0], ball(3, entry_no=5)],
     )
 
-    def die(name):
-        raise ConnectionError("the files are written, but not their marker")
+    def mark_or_die(folder, name, mark=Folder.mark):
+        if f"/{dies_at}/" in folder.uri:
+            raise ConnectionError("the files are written, but not their marker")
+        mark(folder, name)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(warehouse.tables()[dies_at]._markers, "mark", die)
+        patch.setattr(Folder, "mark", mark_or_die)
         load(warehouse, second)
     load(warehouse, second)
 
