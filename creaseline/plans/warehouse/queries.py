@@ -19,6 +19,7 @@ from creaseline.session import concurrently, scratch_folder
 from creaseline.sources.feeds import Feeds
 from creaseline.sources.inbox import unpack
 
+# The day from which new teams and players are valid. It is fixed so that results repeat.
 AS_OF = date(2025, 7, 1)
 
 # The days on which the second and the third batch of arrivals begin.
@@ -59,18 +60,18 @@ def load_dim_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dim_venue.read()
 
 
-def load_dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_team(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store every team that a match row names as one of its sides."""
     warehouse = _scratch_warehouse(spark)
-    dimensions.load_teams(warehouse, Feeds(spark, data_dir).matches, AS_OF)
+    dimensions.load_teams(warehouse, Feeds(spark, data_dir).matches, as_of)
     teams = warehouse.dim_team.read()
     return teams.select("team_key", "team_name", "valid_from", "valid_to", "is_current")
 
 
-def load_dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_player(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store everyone who batted, bowled or stood at the other end."""
     warehouse = _scratch_warehouse(spark)
-    dimensions.load_players(warehouse, Feeds(spark, data_dir).deliveries, AS_OF)
+    dimensions.load_players(warehouse, Feeds(spark, data_dir).deliveries, as_of)
     players = warehouse.dim_player.read()
     return players.select("player_key", "player_name", "valid_from", "valid_to", "is_current")
 
@@ -150,10 +151,10 @@ def quarantine_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_no", "match_id", "match_date", "winner", "load_date", "reason")
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the whole load, and count the rows that went in, were stored and were refused."""
     feeds = Feeds(spark, data_dir)
-    return load_feeds(feeds.matches, feeds.deliveries, scratch_folder(spark, "warehouse"), AS_OF)
+    return load_feeds(feeds.matches, feeds.deliveries, scratch_folder(spark, "warehouse"), as_of)
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ def weekday_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekdays.weekday_scoring(_loaded_warehouse(spark, data_dir))
 
 
-def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_warehouse_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Unpack the sent CSV files, run the whole load on them, and show the stored innings."""
     feeds, folder = Feeds(spark, data_dir), scratch_folder(spark, "csv-load")
     matches_path, deliveries_path = concurrently(
@@ -174,7 +175,7 @@ def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: unpack(feeds.match_files, f"{folder}/matches"),
         lambda: unpack(feeds.delivery_files, f"{folder}/deliveries"),
     )
-    audit.log_counts(load_csv(spark, matches_path, deliveries_path, f"{folder}/warehouse", AS_OF))
+    audit.log_counts(load_csv(spark, matches_path, deliveries_path, f"{folder}/warehouse", as_of))
     return plain_numbers(Warehouse(spark, f"{folder}/warehouse").innings()).selectExpr(
         "match_id", "inning", "batting_team", "bowling_team", "match_date", "season",
         "venue_name AS venue", "total_runs", "extras", "total_wickets",
@@ -246,11 +247,11 @@ def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dim_player_history.read().drop("player_key")
 
 
-def merge_team_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_team_profiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store the teams, then merge the club registry into them."""
     warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
-    dimensions.load_teams(warehouse, feeds.matches, AS_OF)
-    merged = merges.merge_team_profiles(warehouse, feeds.team_updates, AS_OF)
+    dimensions.load_teams(warehouse, feeds.matches, as_of)
+    merged = merges.merge_team_profiles(warehouse, feeds.team_updates, as_of)
     return merged.select("team_name", "action", *TEAM_ATTRIBUTES, "valid_to", "is_current")
 
 
@@ -262,11 +263,11 @@ def merge_venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("venue_name", "city", "action", *VENUE_ATTRIBUTES, "surveys")
 
 
-def merge_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_player_profiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store the players, then merge the player registry into them, closing the retired."""
     warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
-    dimensions.load_players(warehouse, feeds.deliveries, AS_OF)
-    merged = merges.merge_player_profiles(warehouse, feeds.player_updates, AS_OF)
+    dimensions.load_players(warehouse, feeds.deliveries, as_of)
+    merged = merges.merge_player_profiles(warehouse, feeds.player_updates, as_of)
     return merged.select("player_name", "action", *PLAYER_ATTRIBUTES, "valid_to", "is_current")
 
 
