@@ -1,6 +1,7 @@
 """Graph algorithms as joins and aggregates. No node's neighbours are ever gathered in one row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named, sums
 from creaseline.operators.iteration import iterate
@@ -57,36 +58,41 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without
     outgoing edges shares its score among all.
 
-    Part of every score is the same for all nodes. That part is held once, by an extra node named
-    null, whose edges pass it on for everyone. An iteration is then one join and one sum, with no
-    total to fetch in between.
+    A score is a node's own part plus a part common to all nodes. The common part is held once, by
+    an extra node named null. An iteration is then one join and one sum, with no total to fetch in
+    between.
     """
     edges = written(edges)
     ends = edges.selectExpr(
         "stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)"
     )
     nodes = written(ends.groupBy("node").agg(*sums("weight_in", "weight_out")))
-    even_share = f"{1 / max(nodes.count(), 1)!r}D"
-
-    outgoing = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"])
-    own_moves = outgoing.selectExpr("source", "target", "weight / weight_out AS share").union(
-        nodes.selectExpr("node", "NULL", f"CASE WHEN weight_out = 0 THEN {even_share} ELSE 0 END")
-    )
-    even_moves = own_moves.groupBy("target").agg(*sums("share"))
-    moves = written(own_moves.where("share > 0").unionByName(even_moves, allowMissingColumns=True))
+    even_share = 1 / max(nodes.count(), 1)
+    moves = written(_moves(edges, nodes, even_share))
+    restart = F.when(F.isnull("target"), even_share).otherwise(0.0)
+    new_part = (damping * F.expr("sum(share * part)") + (1 - damping) * restart).alias("part")
 
     def step(parts: DataFrame) -> DataFrame:
-        restart = f"nvl2(target, 0, (1 - {damping!r}D) * {even_share})"
-        return (
-            lookup(moves, parts, ["source"])
-            .groupBy("target")
-            .agg(*named(part=f"{damping!r}D * sum(share * part) + {restart}"))
-            .withColumnRenamed("target", "source")
-        )
-
-    start = even_moves.selectExpr("target AS source", f"nvl2(target, 0, {even_share}) AS part")
-    parts = iterate(start, step, iterations)
-    even = parts.where("source IS NULL").first()
-    return nodes.join(parts.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-        *nodes.columns, f"coalesce(part, 0) + {even.part if even else 0.0!r}D AS score"
+        received = lookup(moves, parts, ["source"]).groupBy("target").agg(new_part)
+        return received.withColumnRenamed("target", "source")
+
+    start = moves.where("source IS NULL").select(*named(source="target", part=restart))
+    parts = iterate(start, step, iterations).withColumnRenamed("source", "node")
+    common = parts.where("node IS NULL").agg(F.sum("part")).first()[0]
+    score = (F.zeroifnull("part") + common).alias("score")
+    return nodes.join(parts, "node", "left").select(*nodes.columns, score)
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
+    """The ``share`` of its part that each ``source`` passes to each ``target``.
+
+    A node without outgoing edges passes to the common part. The common part belongs to every
+    node, so it moves along all their edges together.
+    """
+    outgoing = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"])
+    to_common = F.when(F.expr("weight_out = 0"), even_share).otherwise(0.0)
+    own = outgoing.selectExpr("source", "target", "weight / weight_out AS share").union(
+        nodes.select("node", F.lit(None), to_common)
     )
+    common = own.groupBy("target").agg(*sums("share"))
+    return own.where("share > 0").unionByName(common, allowMissingColumns=True)

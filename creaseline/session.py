@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Names compress about tenfold in Parquet. Broadcasts should be judged by their size in memory.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Scorers send thousands of small files; a lower cost per file packs them into fewer tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.functions.dates import periods
 from creaseline.session import changed_settings
+from creaseline.sources.folders import Folder
 
 ROWS_PER_PARTITION = 2_000_000
 
@@ -25,7 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = Folder(spark, folder).uri
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
