@@ -67,7 +67,8 @@ class StoredTable:
         """The rows that some writes brought, each with its write's number in ``commit``."""
         schema = StructType([*self.schema, StructField("commit", LongType())])
         if not numbers:
-            return self.spark.range(0).select().to(schema).limit(0)
+            # The filter tells the planner that this is empty, so it drops any join with it.
+            return self.spark.range(0).select().to(schema).where("false")
         reader = self.spark.read.format(self._file_format).option("basePath", self.path)
         return reader.schema(schema).load([self.folder_of(number) for number in numbers]).to(schema)
 

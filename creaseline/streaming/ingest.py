@@ -1,7 +1,6 @@
 """Jobs that pass the ball feed on into stored tables."""
 
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +30,8 @@ class FactIngest(TableJob):
 
     def publish(self, rows: DataFrame, label: str) -> None:
         # Every stream counts its batches from 0, so the label must also say which stream this is.
-        stream = sha256(self.folder.encode()).hexdigest()[:16]
         with scratch_scope(self.spark):
-            self._load(rows, f"{stream}.{label}")
+            self._load(rows, f"{self.query_id()}.{label}")
 
     def _load(self, rows: DataFrame, label: str) -> None:
         warehouse = self._warehouse

@@ -41,6 +41,11 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def query_id(self) -> str:
+        """The id of the started job. It survives restarts, and changes with fresh progress."""
+        saved = self.spark.read.schema("id STRING").json(f"{self.folder}/progress/metadata")
+        return saved.first().id
+
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived, then stop, as a scheduled run does."""
         query = self.start(*streams, availableNow=True)

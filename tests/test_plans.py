@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from creaseline.catalog import all_queries
 from creaseline.cli import REPORTS
 from creaseline.operators import partitioning
-from creaseline.operators.joins import lookup
+from creaseline.operators.joins import found_in, lookup
 from creaseline.plans import staging
 from creaseline.plans.reports import batting
 from creaseline.plans.warehouse import facts
@@ -66,6 +66,11 @@ def test_a_lookup_reaches_the_scan_of_the_balls(spark, awkward_dir, name, argume
     assert pushed in scan
 
 
+def test_a_join_with_an_unwritten_table_is_planned_away(spark, awkward, tmp_path):
+    unwritten = Warehouse(spark, str(tmp_path)).dim_match.read()
+    assert "raw_deliveries" not in plan_of(found_in(unwritten, awkward.deliveries, ["match_id"]))
+
+
 def test_a_season_report_reads_one_partition(warehouse):
     plan = plan_of(batting.top_batters(warehouse, 2023))
     assert re.search(r"PartitionFilters: [^\]]*season#\d+L = 2023", plan)

@@ -58,6 +58,17 @@ def test_random_batches_of_which_one_fails_after_its_writes(awkward, tmp_path, m
     assert_as_defined(result, getattr(queries, name), awkward.folder)
 
 
+def test_a_new_stream_in_an_old_ones_place_loses_no_batch(spark, feeds_of, tmp_path):
+    feeds = feeds_of(raw_matches=[match()], raw_deliveries=[ball(runs=4), ball(runs=6)])
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "ingest"
+    load_dimensions(warehouse, feeds.matches, None, DAY)
+    job = ingest.FactIngest(warehouse, str(folder), DAY)
+    job.deliver(feeds.deliveries.where("entry_no = 1"))
+    folder.rename(tmp_path / "archived")
+    job.deliver(feeds.deliveries.where("entry_no = 2"))
+    assert_same_rows(job.result(), [(1, DAY, 2, 0, 10)])
+
+
 def test_a_small_backfill_keeps_few_state_partitions(spark, awkward, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "2000"})
     pace.ScoringWindows(spark, str(tmp_path)).replay([], awkward.deliveries)
