@@ -108,6 +108,12 @@ class SparseRows:
         cells = ranges(self.bounds[rows], lengths)
         return SparseRows(bounds_of(lengths), self.columns[cells], self.values[cells])
 
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The matrix with zeros in the columns that are not marked as ``wanted``."""
+        cells = np.flatnonzero(wanted[self.columns])
+        bounds = np.searchsorted(cells, self.bounds)
+        return SparseRows(bounds, self.columns[cells], self.values[cells])
+
     def compacted(self) -> tuple[np.ndarray, "SparseRows"]:
         """The columns in use, and the matrix with only those."""
         in_use = np.bincount(self.columns) > 0
