@@ -18,26 +18,27 @@ BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Replace each row's ``text`` by its ``fingerprint`` and its ``component_id``.
+    """Replace each row's ``text`` by its ``fingerprint``, ``component`` and ``component_id``.
 
-    Fingerprints within ``distance`` bits are linked, and a component is named by the lowest
-    ``doc_id`` in it. Equal fingerprints are merged first, so a crowd of copies counts as one.
+    Fingerprints within ``distance`` bits are linked. The last two columns are the lowest
+    fingerprint and the lowest ``doc_id`` that links lead to. Equal fingerprints are merged first,
+    so a crowd of copies counts as one.
 
     Null and wordless texts have the fingerprint 0, which links like any other. Repeated rows are
     each returned, and rows that share an id are in one component only if their texts link them. A
-    component of nothing but null ids has a null name. Columns with the new names are replaced,
-    and an empty table stays empty.
+    component of nothing but null ids has a null ``component_id``. Columns with the new names are
+    replaced, and an empty table stays empty.
     """
     marked = with_computed(
         docs, "fingerprint BIGINT", lambda texts: [fingerprints(texts, shingle)], utf8()
     )
-    marked = written(marked.drop("text", "component_id"))
+    marked = written(marked.drop("text", "component", "component_id"))
     distinct = marked.groupBy(F.col("fingerprint").alias("node"))
     distinct = written(distinct.agg(F.min("doc_id").alias("lowest")))
     links = hamming_links(distinct.selectExpr("node", "node AS bits"), distance)
     members = connected_components(distinct, links)
     names = members.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = lookup(members, names, ["component"]).selectExpr("node AS fingerprint", "component_id")
+    named = lookup(members.selectExpr("node AS fingerprint", "component"), names, ["component"])
     return lookup(marked, named, ["fingerprint"])
 
 
@@ -52,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     )
     key, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
     first = F.min_by("identity", F.struct(F.isnull("doc_id"), "identity"))
-    keepers = groups.groupBy("component_id").agg(first.alias(key)).select(key)
+    keepers = groups.groupBy("component").agg(first.alias(key)).select(key)
     number = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
     once = docs.withColumn(key, identity).withColumn(copy, number).where(f"{copy} = 1")
     return once.join(keepers, key, "semi").drop(key, copy)
