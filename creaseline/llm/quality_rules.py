@@ -30,8 +30,8 @@ RULES = {
 }
 # The factors by which proposed cutoffs may be loosened.
 LENIENCIES = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
-# A proposed cutoff must reject this many bad rows for each good one.
-COST_OF_GOOD_ROW = 10
+# A proposed cutoff must reject so many bad rows, and so many more for each good one.
+MIN_BAD_ROWS, COST_OF_GOOD_ROW = 2, 10
 GRID = 1000
 SPACE = r"\\x20\\x09-\\x0D"
 
@@ -161,7 +161,7 @@ def _proposals(labelled: DataFrame) -> DataFrame:
             F.sum("gain").over(downwards).alias("total"),
             ((F.col("level") - 1 + F.lead("level").over(downwards)) / (2 * GRID)).alias("cutoff"),
         )
-        .where("total > 0 AND cutoff IS NOT NULL")
+        .where(f"total >= {MIN_BAD_ROWS} AND cutoff IS NOT NULL")
     )
     best = {
         rule: f"max_by(cutoff, struct(total, cutoff)) FILTER (WHERE rule = '{rule}')"
