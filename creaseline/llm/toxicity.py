@@ -5,7 +5,7 @@ the mean over its words, and a linear softmax reads the label from that. A missp
 never seen shares most of its n-grams, and so most of its vector, with the word that it hides.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from creaseline.llm.words import PUNCTUATION, Words
 GRAM_SIZES = (3, 4, 5, 6)
 # The deviance at which an n-gram's tie to the label is as likely real as chance.
 CHANCE_DEVIANCE = 15
+# No word weighs more in a text's mean, or repeating a faint lookalike would pass for abuse.
+MAX_WORD_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -81,10 +83,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def word_bags(texts: list[bytes]) -> tuple[SparseRows, pa.Array]:
-    """The share of each text that each lower-cased word makes up, and those words."""
+    """The weight of each lower-cased word in the mean of each text, and those words."""
     words = Words([text.decode(errors="replace").lower().encode() for text in texts], PUNCTUATION)
     coded = words.spellings().dictionary_encode()
-    return SparseRows.shares(words.text_of, coded.indices.to_numpy(), len(texts)), coded.dictionary
+    bags = SparseRows.shares(words.text_of, coded.indices.to_numpy(), len(texts))
+    return replace(bags, values=bags.values.clip(max=MAX_WORD_SHARE)), coded.dictionary
 
 
 def subwords(vocabulary: pa.Array, buckets: int) -> SparseRows:
