@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.functions.columns import named
 from creaseline.llm.arrays import GOLDEN, mix
-from creaseline.llm.tasks import quoted
+from creaseline.llm.tasks import spare_name
 from creaseline.operators.running import running_totals
-from creaseline.session import checkpointed
+from creaseline.session import written
 
 ROUTES = "arc INT, first_rank BIGINT, keys BIGINT, shard INT, first_slot BIGINT"
 
@@ -30,24 +31,26 @@ def assign_shards(
     Without ``slack``, the shards' row counts are at most one apart. With it, a shard may exceed
     the mean by that share, and fewer keys leave home. ``nodes`` is the virtual nodes per shard.
 
-    Every row is placed once. Rows with an equal or null ``key`` start from the same point, in any
-    order, and overflow like others. Other columns are kept unless they have the new names. An
-    empty table stays empty.
+    Every row is placed once. Rows with an equal or null ``key`` start from the same point, in their
+    order of input, and overflow like others. Other columns are kept, and shuffled once, unless they
+    have the new names. An empty table stays empty.
     """
     points, owners = ring(shards, nodes)
-    kept = F.struct(*map(quoted, rows.drop("shard", "slot").columns))
-    hashed = rows.select(F.xxhash64(key).alias("point"), kept.alias("kept"))
-    on_ring = checkpointed(hashed.withColumn("arc", _arc_of(F.col("point"), points)))
+    place, point = spare_name(rows, "place"), F.xxhash64(key)
+    fields = named(row=F.monotonically_increasing_id(), point=point, arc=_arc_of(point, points))
+    numbered = written(rows.drop("shard", "slot").withColumn(place, F.struct(*fields)))
+    on_ring = numbered.select(f"{place}.*")
     keys = dict(on_ring.groupBy("arc").count().collect())
     limits = _limits(sum(keys.values()), shards, slack)
     # A route empties an arc or fills a shard, so there are at most (nodes + 1) * shards.
     routes = rows.sparkSession.createDataFrame(list(_routes(keys, owners, limits)), ROUTES)
-    return (
-        running_totals(on_ring, ["arc"], ["point"], rank="1")
+    seats = (
+        running_totals(on_ring, ["arc"], ["point", "row"], rank="1")
         .join(F.broadcast(routes), "arc")
         .where("rank >= first_rank AND rank < first_rank + keys")
-        .selectExpr("kept.*", "shard", "first_slot + rank - first_rank AS slot")
+        .selectExpr(f"row AS {place}", "shard", "first_slot + rank - first_rank AS slot")
     )
+    return numbered.withColumn(place, F.col(place)["row"]).join(seats, place).drop(place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

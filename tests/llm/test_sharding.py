@@ -53,7 +53,7 @@ def test_one_more_shard_moves_few_keys_and_the_input_order_none(spark):
 def test_a_hot_key_overflows_and_odd_rows_are_all_placed(docs_of, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = ODD_ROWS + [(8, "hot")] * 500
-    placed = assign_shards(with_clashes(docs_of(rows), "shard", "arc", "kept"), 7).collect()
+    placed = assign_shards(with_clashes(docs_of(rows), "shard", "arc", "place"), 7).collect()
     assert_balanced(placed, 7)
     assert_same_rows([row[:4] for row in placed], [(*row, "mine", "mine") for row in rows])
     assert assign_shards(docs_of([]), 7).collect() == []
