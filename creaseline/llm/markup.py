@@ -42,6 +42,7 @@ NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|\S+)"""
 # Class names such as "has-sidebar" or "tag-cookies" describe the page and not the element.
 DESCRIPTIVE = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)-\S+")
 HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
+WORD = re.compile(r"(?<![&#\w])\w")
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -66,16 +67,22 @@ def text_blocks(page: str) -> list[tuple[str, Role, int]]:
     """The text, role and place of each block with any text, in page order.
 
     Scripts, styles and comments are left out, character references are decoded, and white space
-    becomes single spaces. Missing and stray end tags are tolerated.
+    becomes single spaces. An unmarked block of nothing but links is a menu. Missing and stray end
+    tags are tolerated.
     """
     parts = [*MARKUP.split(page), None, None, None]
     stack, depths = [Element("", Role.UNMARKED, 0)], Counter()
-    blocks, pending = [], []
+    blocks, pending, unlinked, in_link = [], [], [], False
 
     def end_block() -> None:
+        tag, role, place = stack[-1]
+        is_links = len(unlinked) < len(pending) and not WORD.search("".join(unlinked))
+        if is_links and role == Role.UNMARKED and tag != "h1":
+            role = Role.FURNITURE
         if words := _decoded("".join(pending)).split():
-            blocks.append((" ".join(words), stack[-1].role, stack[-1].place))
+            blocks.append((" ".join(words), role, place))
         pending.clear()
+        unlinked.clear()
 
     def close(tag: str) -> None:
         target = depths[tag] - 1
@@ -85,11 +92,15 @@ def text_blocks(page: str) -> list[tuple[str, Role, int]]:
     for text, tag, attributes in zip(parts[::4], parts[2::4], parts[3::4]):
         if text:
             pending.append(text)
+            if not in_link:
+                unlinked.append(text)
         if tag is None:
             continue
         is_end, tag = tag[0] == "/", tag.lstrip("/").lower()
         if tag in INLINE:
+            in_link = "href" in attributes if tag == "a" else in_link
             continue
+        in_link = False
         if pending:
             end_block()
         if is_end:
@@ -123,11 +134,13 @@ def _opened(parent: Element, tag: str, names: str, is_hidden: bool) -> Element:
     # The header of an article holds its title; any other belongs to the site.
     is_site_header = "header" in (tag, *words) and parent.role < Role.MAIN
     is_marked = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    if parent.role == Role.FURNITURE or is_hidden or is_site_header or is_marked:
+    if tag == "main" and not is_hidden:
+        role = Role.MAIN
+    elif parent.role == Role.FURNITURE or is_hidden or is_site_header or is_marked:
         role = Role.FURNITURE
     elif tag == "article":
         role = Role.ARTICLE
     else:
-        role = max(parent.role, Role.MAIN if "main" in (tag, *words) else Role.UNMARKED)
+        role = max(parent.role, Role.MAIN if "main" in words else Role.UNMARKED)
     path = " ".join([tag, *words]).encode()
     return Element(tag, role, parent.place if tag in PROSE else zlib.crc32(path, parent.place))

@@ -84,7 +84,10 @@ def test_markup_settles_a_host_with_one_page(spark):
         <section class="comments"><article>First!</article></section></article></main>
         <aside>More</aside><div>Unmarked small print</div><footer>Legal"""
     text = "Fish & chips\nVery good, café\n1 < 2 <b>\nSalt\nVinegar"
-    assert_extracted(spark, [("https://c.example/", page, text)])
+    wrapped = '<form class="sidebar-left"><main>Story</main>Log in</form>'
+    linked = "<div><a href=/a>One</a> &middot; <a href=/b>Two</a></div><p>See <a href=/c>this</a>"
+    cases = [(page, text), (wrapped, "Story"), (linked, "See this")]
+    assert_extracted(spark, [(f"https://{n}.example/", *case) for n, case in enumerate(cases)])
 
 
 def test_odd_pages(spark):
