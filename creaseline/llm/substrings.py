@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import covered, window_hashes
+from creaseline.llm.arrays import bounds_of, covered, ranges, window_hashes
 from creaseline.llm.tasks import share_package, slices, utf8
 from creaseline.llm.words import Words, byte_strings
 from creaseline.session import checkpointed
@@ -34,13 +34,14 @@ RESULT = """
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, bundle_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 35, bundle_bytes: int = 4 << 20, bucket_bytes: int = 12 << 20
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words found anywhere else as well.
 
     All occurrences go, the first and those within one text included. Returns ``doc_id``, the
     ``text`` that is left with single spaces, ``n_words``, ``n_removed``, and the ``repeats`` as
-    word positions, end exclusive. Larger bundles take more memory and pack the shuffle better.
+    word positions, end exclusive. A task holds ``bundle_bytes`` of text or the fingerprints of
+    ``bucket_bytes``; the larger both are, the more fingerprints share a row of the shuffle.
 
     A null text has no words. Every row is a document of its own, whatever its id, so repeated
     rows remove each other's windows. Other columns are ignored; an empty table stays empty.
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     bundles = texts.mapInArrow(lambda rows: _pack(rows, bundle_bytes), "bytes BIGINT, rows BINARY")
     bundles = checkpointed(bundles.withColumn("bundle", F.monotonically_increasing_id()))
     total = bundles.selectExpr("coalesce(sum(bytes), 0)").first()[0]
-    buckets = max(total // bundle_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(total // bucket_bytes, docs.sparkSession.sparkContext.defaultParallelism)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,12 +84,12 @@ def _answers(questions: DataFrame, topic: str, lane: type, lanes: int) -> DataFr
     """Tell each bundle which of its fingerprints another has too, one of them as an anchor."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        lots = [np.frombuffer(lot, lane).reshape(-1, lanes) for lot in asked["prints"].to_pylist()]
-        sizes = [len(lot) for lot in lots]
-        _, group = _distinct(np.concatenate(lots))
-        anchors = _unpacked(asked["anchors"].to_pylist(), sizes)
+        prints = np.frombuffer(_joined(asked["prints"]), lane).reshape(-1, lanes)
+        sizes = pc.binary_length(asked["prints"]).to_numpy() // (lanes * prints.itemsize)
+        _, group = _distinct(prints)
+        anchors = _unpacked(asked["anchors"], sizes)
         matched = (np.bincount(group) > 1) & (np.bincount(group, anchors) > 0)
-        replies = _packed(matched[group], np.cumsum(sizes)[:-1])
+        replies = _packed(matched[group], sizes)
         return asked.select(["bundle", "bucket"]).append_column("matched", replies)
 
     answers = questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
@@ -151,7 +152,8 @@ class Bundle:
         hits = self._blocks().confirmed(answers, "hits")
         starts = words.window_starts(self._window)
         starts = starts[covered(hits, reach + 1, len(words))[starts + reach]]
-        lanes = [window_hashes(lane, self._window)[starts] for lane in (self._hashes, words.hashes(1))]
+        halves = (self._hashes, words.hashes(seed=1))
+        lanes = [window_hashes(half, self._window)[starts] for half in halves]
         return Fingerprints(starts, np.stack(lanes, 1), np.ones(len(starts), bool), self._buckets)
 
 
@@ -166,22 +168,21 @@ class Fingerprints:
 
     def questions(self, bundle: int, lane: type) -> pa.Table:
         """A row of ``QUESTIONS`` per bucket, with the fingerprints cut to the width of ``lane``."""
-        prints, ends = self._prints.astype(lane), np.cumsum(self._sizes)
-        width = prints.shape[1] * prints.itemsize
-        anchors = np.bincount(self._group, self._anchors) > 0
+        prints = self._prints.astype(lane)
+        bounds = bounds_of(self._sizes * prints.shape[1] * prints.itemsize)
         return pa.table(
             {
-                "bundle": np.full(len(ends), bundle),
+                "bundle": np.full(len(self._buckets), bundle),
                 "bucket": self._buckets,
-                "prints": byte_strings(prints.tobytes(), width * np.r_[0, ends]).cast("binary"),
-                "anchors": _packed(anchors, ends)[:-1],
+                "prints": byte_strings(prints.tobytes(), bounds).cast("binary"),
+                "anchors": _packed(np.bincount(self._group, self._anchors) > 0, self._sizes),
             }
         )
 
     def confirmed(self, answers: pa.Table, topic: str) -> np.ndarray:
         """The starts whose fingerprint was matched, or is repeated within the bundle."""
         answers = answers.filter(pc.equal(answers["topic"], topic)).sort_by("bucket")
-        matched = _unpacked(answers["matched"].to_pylist(), self._sizes)
+        matched = _unpacked(answers["matched"], self._sizes)
         return self._starts[(matched | (np.bincount(self._group) > 1))[self._group]]
 
 
@@ -194,13 +195,18 @@ def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[is_new], group
 
 
-def _packed(flags: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.array([np.packbits(lot).tobytes() for lot in np.split(flags, cuts)], pa.binary())
+def _joined(lots: pa.ChunkedArray) -> bytes:
+    return b"".join(lots.to_numpy())
 
 
-def _unpacked(lots: list[bytes], sizes) -> np.ndarray:
-    flags = [
-        np.unpackbits(np.frombuffer(lot, np.uint8), count=size)
-        for lot, size in zip(lots, sizes, strict=True)
-    ]
-    return np.concatenate([np.empty(0, np.uint8), *flags]).view(bool)
+def _packed(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap for each of consecutive lots of flags."""
+    bounds = bounds_of((sizes + 7) // 8)
+    padded = np.zeros(8 * bounds[-1], bool)
+    padded[ranges(8 * bounds[:-1], sizes)] = flags
+    return byte_strings(np.packbits(padded).tobytes(), bounds).cast("binary")
+
+
+def _unpacked(bitmaps: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    padded = np.unpackbits(np.frombuffer(_joined(bitmaps), np.uint8)).view(bool)
+    return padded[ranges(8 * bounds_of((sizes + 7) // 8)[:-1], sizes)]
