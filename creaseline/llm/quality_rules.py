@@ -36,6 +36,18 @@ GRID = 1000
 SPACE = r"\\x20\\x09-\\x0D"
 
 
+def passing_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows that ``apply_cutoffs`` keeps, with their statistics, under cutoffs certified here.
+
+    Only the labelled texts are measured twice. Nothing wide is stored, and texts are not shuffled
+    while the labelled ids fit in a broadcast.
+    """
+    ids = labels.select("doc_id")
+    labelled = docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", "semi")
+    cutoffs = certified_cutoffs(text_statistics(labelled), labels, stratum)
+    return apply_cutoffs(text_statistics(docs), cutoffs, stratum).where("kept")
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules read, and ``base_failed`` for too short or repetitive a text.
 
@@ -184,7 +196,8 @@ def _repeated_words() -> str:
     starts = f"sequence(0, size(words) - {REPEAT_WINDOW})"
     window = ", ".join(f"words[i + {step}]" for step in range(REPEAT_WINDOW))
     hashes = f"size(array_distinct(transform({starts}, i -> xxhash64({window}))))"
-    in_order = f"sort_array(transform({starts}, i -> struct(concat_ws(' ', {window}) AS phrase, i)))"
+    placed = f"struct(concat_ws(' ', {window}) AS phrase, i)"
+    in_order = f"sort_array(transform({starts}, i -> {placed}))"
     repeated = """sort_array(filter(windows, (this, n) ->
         this.phrase = get(windows, n + 1).phrase OR this.phrase = get(windows, n - 1).phrase).i)"""
     new_words = f"transform(found, (i, n) -> least(i - get(found, n - 1), {REPEAT_WINDOW}))"
