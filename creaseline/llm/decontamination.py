@@ -31,11 +31,12 @@ STRETCH_WORDS = 256
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, index_bytes: int = 8 << 20
 ) -> DataFrame:
-    """Add ``n_words``, the positions ``hit_words`` inside benchmark windows, and their ``item_ids``.
+    """Add ``n_words``, the ``hit_words`` that lie in benchmark windows, and those ``item_ids``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Any ``window`` consecutive words of an item
-    are a pattern, and so is a whole item with fewer. Ids are listed once, as sorted strings. About
-    ``index_bytes`` of it are broadcast at a time; each further part takes one more pass.
+    are a pattern, and so is a whole item with fewer. Words are listed by position, and ids once
+    each, as sorted strings. About ``index_bytes`` of the benchmark are broadcast at a time, and
+    each further part takes one more pass.
 
     A null text has no words on either side, and an item without an id hits words but is not
     listed. Every row is searched by itself, repeated rows and null ids included. Columns with the
@@ -180,6 +181,6 @@ class Patterns:
         return (mix(hashes) % np.uint64(len(self._shifts))).astype(np.int64)
 
     def _bucket(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The hash of the last block, refined by that of the first since many patterns end alike."""
+        """The hash of the last block, refined by that of the first as many patterns end alike."""
         suffix = self._slot(codes, starts + self.length - self._block)
         return suffix << 32 | self._slot(codes, starts)

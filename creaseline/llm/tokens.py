@@ -79,7 +79,8 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        _, offsets, ids = self._recall(words.dictionary.cast("binary")).take(words.indices).buffers()
+        distinct = self._recall(words.dictionary.cast("binary"))
+        _, offsets, ids = distinct.take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int32)[np.searchsorted(cuts, text_bounds)]
         return byte_strings(ids or b"", bounds.astype(np.int64)).to_pylist()
 

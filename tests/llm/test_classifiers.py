@@ -88,7 +88,8 @@ def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark, docs_of):
     labels = spark.createDataFrame(usable + unusable, LABELS)
 
     def drawn(**bounds):
-        return labelled_sample(docs, labels, "quality", SampleBounds(**bounds))["doc_id"].to_pylist()
+        rows = labelled_sample(docs, labels, "quality", SampleBounds(**bounds))
+        return rows["doc_id"].to_pylist()
 
     assert drawn() == list(range(3, 61))
     assert (len(drawn(texts=4)), len(drawn(bytes=120))) == (8, 24)

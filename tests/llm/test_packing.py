@@ -20,6 +20,7 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, prose, with_clashes
 
 FRAGMENTS = [*"ab Z7é.,!'\n\t\x1c\x85  　🏏", "'s", "  ", "<|endoftext|>"]
+MIXED_LENGTHS = random.Random(1).choices(range(1, 70), k=3000)
 
 
 def plain_ids(path: str, texts: list) -> list[list[int]]:
@@ -96,7 +97,7 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs):
 
 @pytest.mark.parametrize(
     "lengths",
-    [[1] * 5000, [40] * 301, [50] * 7 + [51, 49, 100], random.Random(1).choices(range(1, 70), k=3000)],
+    [[1] * 5000, [40] * 301, [50] * 7 + [51, 49, 100], MIXED_LENGTHS],
     ids=["tiny", "equal", "halves", "mixed"],
 )
 def test_packings_are_as_tight_as_sequential_best_fit(spark, configure, lengths):

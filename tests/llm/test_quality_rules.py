@@ -25,7 +25,7 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {n + i for n, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
     return (
         len(words),
         sum(map(len, words)),
