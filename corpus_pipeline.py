@@ -21,13 +21,8 @@ from creaseline.session import written
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, as they do null and empty texts. Repeats are kept."""
-
-    def passing(rows: DataFrame) -> DataFrame:
-        measured = written(quality_rules.text_statistics(rows))
-        cutoffs = quality_rules.certified_cutoffs(measured, Corpus(spark, sf_dir).labels)
-        return quality_rules.apply_cutoffs(measured, cutoffs).where("kept")
-
-    return _filtered(docs, passing)
+    labels = Corpus(spark, sf_dir).labels
+    return _filtered(docs, lambda rows: quality_rules.passing_documents(rows, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
