@@ -1,8 +1,8 @@
 """Telling who is who, when the feeds know players only by name.
 
 1. Spellings are joined, by ``spellings.usual_spellings``.
-2. Stand-ins are split. A name that bats with itself, or turns out for many teams in a season,
-   stands for anyone, and each of its appearances is a person of its own.
+2. Stand-ins are split. A name that has no main team, and either turns out for many in a season or
+   often bats with itself, stands for anyone. Each of its appearances is a person of its own.
 3. Namesakes are split. Nobody is a regular of two teams in one season, and a second date of birth
    in the registry announces a second person. Any other change of team is a move or a rename.
 """
@@ -25,8 +25,10 @@ from creaseline.session import written
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOST_TEAMS_IN_A_SEASON = 5
-# A name at both ends in one match may be a slip of the pen; in more, it is not one person.
-MOST_MATCHES_WITH_SELF = 1
+# One person plays over this share of their matches for the main team of each season.
+MAIN_TEAM_SHARE = 0.6
+# A name at both ends is a slip of the pen in one match, and in up to this share of the others.
+SLIP_SHARE = 0.05
 REGULAR_MATCHES = 2
 # Players are sometimes registered this many days after their first match.
 REGISTRATION_GRACE_DAYS = 60
@@ -103,12 +105,17 @@ def _team_seasons(appearances: DataFrame) -> DataFrame:
 
 
 def _stand_in_names(seasons: DataFrame) -> DataFrame:
+    counts = ("matches", "matches_with_self")
+    has_many_teams = f"teams > {MOST_TEAMS_IN_A_SEASON}"
+    bats_with_itself = f"matches_with_self > 1 + {SLIP_SHARE} * matches"
     return (
-        seasons.groupBy("person_name", "season")
-        .agg(*named(teams="count(team_name)"), *sums("matches_with_self"))
+        seasons.where("team_name IS NOT NULL")
+        .groupBy("person_name", "season")
+        .agg(*named(teams="count(*)", for_main_team="max(matches)"), *sums(*counts))
         .groupBy("person_name")
-        .agg(*named(teams="max(teams)"), *sums("matches_with_self"))
-        .where(f"teams > {MOST_TEAMS_IN_A_SEASON} OR matches_with_self > {MOST_MATCHES_WITH_SELF}")
+        .agg(*named(teams="max(teams)"), *sums("for_main_team", *counts))
+        .where(f"for_main_team <= {MAIN_TEAM_SHARE} * matches")
+        .where(f"{has_many_teams} OR {bats_with_itself}")
         .select("person_name")
     )
 

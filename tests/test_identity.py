@@ -61,6 +61,18 @@ def test_appearances_are_grouped_by_the_true_person(spark, tmp_path):
     assert_same_rows(shared, kinds)
 
 
+def test_slips_in_a_long_career_leave_one_person(spark, tmp_path):
+    matches = [match(number) for number in range(60)]
+    balls = [
+        ball(n, batter=name, non_striker=None if n % 10 else name, batting_team=team, bowler=None)
+        for n in range(60)
+        for name, team in (("F Long", "Reds" + "." * max(n - 53, 0)), ("Anyone", f"Club {n % 4}"))
+    ]
+    folder = write_feeds(tmp_path, raw_matches=matches, raw_deliveries=balls)
+    people = player_identity_resolution(spark, folder).select("person_name", "person_id").distinct()
+    assert_same_rows(people.groupBy("person_name").count(), [("F Long", 1), ("Anyone", 60)])
+
+
 @pytest.mark.parametrize("feeds", ["awkward_dir", "sample_dir"])
 def test_every_appearance_gets_exactly_one_person(spark, request, feeds):
     data_dir = request.getfixturevalue(feeds)
