@@ -2,6 +2,8 @@
 
 Space is cut into cells that hold about equally many points. A point's neighbours within its own
 cell bound how far away the true ones can be, so it is sent only to the cells within that reach.
+Cells that are still large are cut again, each by its own task, so their size does not depend on
+the number of points.
 """
 
 import math
@@ -22,9 +24,10 @@ from creaseline.session import checkpointed
 # Sends this module's code along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The cuts are chosen from a sample of at most SAMPLE_PER_CELL * 2 ** MAX_DEPTH points.
+# A task chooses the cuts of one cell from about SAMPLE_PER_CELL * 2 ** DEPTH_PER_PASS points.
 SAMPLE_PER_CELL = 32
-MAX_DEPTH = 15
+DEPTH_PER_PASS = 14
+POINTS_PER_TASK = 200_000
 DISTANCES_AT_ONCE = 2_000_000
 ROUNDING_SLACK = 1e-9
 
@@ -43,8 +46,7 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
-        dimensions = sample.shape[1]
-        rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
+        rotation, depth = _rotation(sample.shape[1]), min(depth, len(sample).bit_length() - 1)
         axes, cuts = np.zeros(2**depth, int), np.zeros(2**depth)
         inside = {1: sample @ rotation}
         for node in range(1, 2**depth):
@@ -68,6 +70,47 @@ class Cells:
         return index, node
 
 
+@dataclass(frozen=True)
+class Cutting:
+    """One pass of cuts: in ``trees``, the ``axes`` and ``cuts`` of each ``cell`` for each ``lane``.
+
+    Points are dealt into lanes on their way through, so no task holds all those of a large cell.
+    """
+
+    trees: DataFrame
+    depth: int
+    lanes: int
+
+    @classmethod
+    def fit(cls, points: DataFrame, features: list[str], size: float, depth: int) -> "Cutting":
+        """Cut each cell, of about ``size`` points, into ``2 ** depth``."""
+
+        def fit_cell(sample: pd.DataFrame) -> pd.DataFrame:
+            tree = Cells.fit(sample[features].to_numpy(float), depth)
+            return pd.DataFrame({"cell": sample.cell[:1], "axes": [tree.axes], "cuts": [tree.cuts]})
+
+        sample = points.sample(min(1.0, SAMPLE_PER_CELL * 2**depth / size), seed=0).groupBy("cell")
+        trees = sample.applyInPandas(fit_cell, "cell LONG, axes ARRAY<LONG>, cuts ARRAY<DOUBLE>")
+        lanes = math.ceil(size / POINTS_PER_TASK)
+        trees = checkpointed(trees).selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
+        return cls(trees, depth, lanes)
+
+    def send(self, points: DataFrame, features: list[str]) -> DataFrame:
+        """Move each point from its ``cell`` to each of the smaller ones within its ``reach``."""
+        depth = self.depth
+
+        def descend(held: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
+            axes, cuts = (tree[part][0] if len(tree) else np.zeros(1) for part in ("axes", "cuts"))
+            cells = Cells(_rotation(len(features)), axes, cuts)
+            index, leaf = cells.within(held[features].to_numpy(float), held.reach.to_numpy(float))
+            sent = held.iloc[index]
+            return sent.assign(cell=sent.cell * 2**depth + leaf - len(cuts)).drop(columns="lane")
+
+        dealt = points.withColumn("lane", F.pmod(F.xxhash64("name"), F.lit(self.lanes)))
+        together = dealt.groupBy("cell", "lane").cogroup(self.trees.groupBy("cell", "lane"))
+        return together.applyInPandas(descend, points.schema)
+
+
 def nearest_neighbours(
     rows: DataFrame, name: str, features: Sequence[str], count: int, cell_rows: int = 512
 ) -> DataFrame:
@@ -91,20 +134,17 @@ def nearest_neighbours(
 
 def _search(sites: DataFrame, features: list[str], count: int, cell_rows: int) -> DataFrame:
     """Each site's nearest others in every cell that could hold one of its true neighbours."""
-    cells = _fit_cells(sites, features, cell_rows)
-
-    def send(points: pd.DataFrame, reach: np.ndarray) -> pd.DataFrame:
-        index, cell = cells.within(points[features].to_numpy(float), reach)
-        return points.iloc[index].assign(cell=cell)
-
-    def send_home(batches):
-        return (send(points, np.zeros(len(points))) for points in batches)
-
-    def send_within_reach(members: pd.DataFrame) -> pd.DataFrame:
-        if len(members) <= count:
-            return send(members, np.full(len(members), np.inf))
-        vectors = members[features].to_numpy(float)
-        return send(members, _closest(vectors, vectors, count + 1)[1].max(axis=1) + ROUNDING_SLACK)
+    size, cuttings = sites.count(), []
+    members = sites.selectExpr("*", "0L AS cell", "0D AS reach")
+    while size > cell_rows:
+        depth = min(DEPTH_PER_PASS, math.ceil(math.log2(size / cell_rows)))
+        cuttings.append(Cutting.fit(members, features, size, depth))
+        members, size = checkpointed(cuttings[-1].send(members, features)), size / 2**depth
+
+    def set_out(fellows: pd.DataFrame) -> pd.DataFrame:
+        vectors = fellows[features].to_numpy(float)
+        reach = _closest(vectors, vectors, count + 1)[1].max(axis=1) + ROUNDING_SLACK
+        return fellows.assign(cell=0, reach=reach if len(fellows) > count else np.inf)
 
     def meet(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or members.empty:
@@ -120,21 +160,17 @@ def _search(sites: DataFrame, features: list[str], count: int, cell_rows: int) -
             }
         )
 
-    placed = f"{sites.schema.toDDL()}, cell BIGINT"
-    members = sites.mapInPandas(send_home, placed).groupBy("cell")
-    visitors = members.applyInPandas(send_within_reach, placed).groupBy("cell")
-    met = visitors.cogroup(members).applyInPandas(
+    visitors = members.groupBy("cell").applyInPandas(set_out, members.schema)
+    for cutting in cuttings:
+        visitors = cutting.send(visitors, features)
+    met = visitors.groupBy("cell").cogroup(members.groupBy("cell")).applyInPandas(
         meet, "name STRING, neighbour STRING, distance DOUBLE"
     )
     return met.where("name != neighbour")
 
 
-def _fit_cells(sites: DataFrame, features: list[str], cell_rows: int) -> Cells:
-    total = max(sites.count(), 1)
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(total / cell_rows, 1))))
-    share = min(1.0, SAMPLE_PER_CELL * 2**depth / total)
-    sample = sites.select(features).sample(share, seed=0).toArrow().to_pandas().to_numpy(float)
-    return Cells.fit(sample, min(depth, max(len(sample), 1).bit_length() - 1))
+def _rotation(dimensions: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
 
 
 def _closest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

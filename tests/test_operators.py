@@ -11,10 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from creaseline.operators import joins, ranking, running
+from creaseline.operators import joins, neighbours, ranking, running
 from creaseline.operators.graphs import connected_components
 from creaseline.operators.near_text import one_edit_pairs
-from creaseline.operators.neighbours import nearest_neighbours
 from creaseline.operators.partitioning import colocated
 from tests.compare import assert_same_rows, rows_of
 
@@ -119,14 +118,15 @@ def test_one_edit_pairs_are_all_found_once(spark, texts):
 
 
 @pytest.mark.parametrize("size", [1, 3, 400])
-def test_nearest_neighbours_are_exact_when_a_third_share_one_spot(spark, size):
+def test_nearest_neighbours_are_exact_when_a_third_share_one_spot(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbours, "DEPTH_PER_PASS", 3)
     draw = random.Random(size)
     points = {
         f"p{n}": (0.5, 0.5) if n % 3 == 0 else (draw.random(), draw.choice([0.0, draw.random()]))
         for n in range(size)
     }
     rows = spark.createDataFrame([(name, *at) for name, at in points.items()], ["id", "x", "y"])
-    found = rows_of(nearest_neighbours(rows, "id", ["x", "y"], count=5, cell_rows=16))
+    found = rows_of(neighbours.nearest_neighbours(rows, "id", ["x", "y"], count=5, cell_rows=16))
 
     expected = []
     for name, at in points.items():
@@ -136,3 +136,15 @@ def test_nearest_neighbours_are_exact_when_a_third_share_one_spot(spark, size):
     assert len({(name, other) for name, other, *_ in found if name != other}) == len(found)
     for name, other, distance, _ in found:
         assert distance == pytest.approx(math.dist(points[name], points[other]))
+
+
+def test_cells_that_are_cut_again_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "POINTS_PER_TASK", 1000)
+    points = spark.range(8192).selectExpr(
+        "string(id) AS name", "exp(hash(id) / 3e8) AS x", "double(hash(-id)) / 1e9 AS y",
+        "0L AS cell", "0D AS reach",
+    )
+    for size in (8192, 1024):
+        points = neighbours.Cutting.fit(points, ["x", "y"], size, depth=3).send(points, ["x", "y"])
+    sizes = [count for _, count in points.groupBy("cell").count().collect()]
+    assert (len(sizes), sum(sizes)) == (64, 8192) and max(sizes) < 3 * 128
