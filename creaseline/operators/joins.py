@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.session import written
+
+# The most values of a column that are handed to a scan as a filter.
+LISTED_VALUES = 500
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, where a null key equals a null key.
@@ -29,6 +34,51 @@ def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, table.select(*keys).distinct(), keys, "anti")
 
 
+def narrowed(
+    rows: DataFrame, batch: DataFrame, *columns: str, limit: int = LISTED_VALUES
+) -> DataFrame:
+    """Leave out rows whose value in one of ``columns`` is not in ``batch``, where that is cheap.
+
+    A column's values become a filter if there are at most ``limit``. It reaches the scan, which
+    then skips partitions and row groups. Other columns are left to the join that follows.
+    """
+    for column in columns:
+        values = [value for (value,) in batch.select(column).distinct().take(limit + 1)]
+        if len(values) <= limit:
+            rows = rows.where(_is_among(column, values))
+    return rows
+
+
+def _is_among(column: str, values: list) -> Column:
+    listed = [value for value in values if value is not None]
+    # As text, thousands of ids take one call to the JVM and not one each.
+    if listed and isinstance(listed[0], int):
+        is_listed = F.expr(f"`{column}` IN ({', '.join(map(str, listed))})")
+    else:
+        is_listed = F.col(column).isin(listed)
+    return is_listed | F.isnull(column) if None in values else is_listed
+
+
+def rows_for(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """As ``found_in``, for a stored table of which a small batch should read little."""
+    return found_in(narrowed(rows, batch, key), batch, [key])
+
+
+def unseen_copies(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The copies that ``rows`` has more than ``stored``, where rows with equal keys are copies."""
+    held = written(stored.groupBy(*keys).agg(F.count("*").alias("_held")))
+    if held.isEmpty():
+        return rows
+    surplus = (
+        lookup(rows, held, keys, "inner")
+        .groupBy(*rows.columns)
+        .agg((F.count("*") - F.max("_held")).alias("_missing"))
+        .where("_missing > 0")
+        .withColumn("_missing", F.explode(F.sequence(F.lit(1), "_missing")))
+    )
+    return lookup(rows, held, keys, "anti").union(surplus.drop("_missing"))
+
+
 def flag_known(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     """Add ``<column>_known``: true if the value is in ``members``, a column of distinct values."""
     for column in columns:

@@ -1,21 +1,23 @@
-"""Stored tables that a batch updates by appending, so that it writes only what it changes.
-
-Readers fold the appended parts together, and after many batches the folded rows replace them.
-"""
+"""Stored tables that a batch updates by appending, so that it writes only what it changes."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creaseline.functions.columns import named, sums
-from creaseline.operators.joins import lookup
-from creaseline.sources.tables import StoredTable
+from creaseline.functions.columns import named
+from creaseline.operators.joins import lookup, narrowed, rows_for
+from creaseline.sources.tables import Commit, StoredTable
 
 COMPACT_AFTER_COMMITS = 32
 
 
-class KeyedTable(StoredTable):
-    """A table whose rows are updated by ``keys``."""
+class KeyedTable(StoredTable, ABC):
+    """A table whose rows are updated by ``keys``. Readers fold the appended parts together.
+
+    ``partition`` is an integer expression of the first key, by which the files are divided.
+    """
 
     def __init__(
         self,
@@ -24,35 +26,119 @@ class KeyedTable(StoredTable):
         schema: str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER_COMMITS,
+        partition: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        layout = (f"{schema}, part BIGINT", ["part"]) if partition else (schema, [])
+        super().__init__(spark, path, *layout, sort_by=keys, looked_up_by=keys[:1])
         self._keys = keys
         self._compact_after = compact_after
+        self._partition = partition
+
+    def read(self) -> DataFrame:
+        return self._fold(self.commits())
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The rows whose first key is in ``batch``, read from only the files that can hold them."""
+        return self._fold(self.commits(), batch)
 
     def update(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Store a batch's rows, once per ``label``, and return them as stored."""
-        if len(self.commits()) >= self._compact_after:
-            self.compact()
-        return self.read_commits([self.append(rows, label)]).drop("commit")
+        if len(commits := self.commits()) >= self._compact_after:
+            self._merge_latest(commits)
+        return self.read_commits([self.append(rows, label)]).drop("commit", "part")
+
+    @abstractmethod
+    def _folded(self, parts: DataFrame, first_commit: int) -> DataFrame:
+        """What parts from several commits amount to."""
+
+    def _fold(self, commits: Sequence[Commit], batch: DataFrame | None = None) -> DataFrame:
+        parts = self.read_commits([commit.number for commit in commits])
+        if batch is not None and commits:
+            if self._partition:
+                parts = narrowed(parts, batch.select(*named(part=self._partition)), "part")
+            parts = rows_for(parts, batch, self._keys[0])
+        return self._folded(parts.drop("part"), commits[0].number if commits else 0)
+
+    def _merge_latest(self, commits: list[Commit]) -> None:
+        """Fold the latest commits into one, stopping at any that holds far more batches than they.
+
+        A row is thus rewritten only a logarithmic number of times.
+        """
+        newest, merged = commits[-1].number, [commits.pop(-2), commits.pop()]
+        while commits and commits[-1].number - commits[-1].since <= 2 * (newest - merged[0].since):
+            merged.insert(0, commits.pop())
+        self._write(self._fold(merged), f"since{merged[0].since}", merged[-1].label)
+
+    def _write(self, rows: DataFrame, mode: str, label: str) -> int:
+        if self._partition:
+            rows = rows.withColumn("part", F.expr(self._partition)).hint("rebalance", "part")
+        return super()._write(rows, mode, label)
+
+
+class LogTable(KeyedTable):
+    """A batch's rows stand beside the earlier rows of their keys."""
+
+    def _folded(self, parts: DataFrame, first_commit: int) -> DataFrame:
+        return parts.drop("commit")
 
 
 class UpsertTable(KeyedTable):
     """A batch's rows replace all earlier rows of their keys."""
 
-    def read(self) -> DataFrame:
-        numbers = [commit.number for commit in self.commits()]
-        rows = self.read_commits(numbers)
-        if len(numbers) > 1:
-            # The first commit holds nearly all rows. It is not shuffled while the updates are few.
-            updates = self.read_commits(numbers[1:])
+    def _folded(self, parts: DataFrame, first_commit: int) -> DataFrame:
+        # The first commit holds nearly all rows. It is not shuffled while the updates are few.
+        if len(self.commits()) > 1:
+            updates = parts.where(f"commit > {first_commit}")
             updated = updates.groupBy(*self._keys).agg(*named(last_update="max(commit)"))
-            rows = lookup(rows, updated, self._keys).where("commit >= coalesce(last_update, 0)")
-        return rows.drop("commit", "last_update")
+            parts = lookup(parts, updated, self._keys).where("commit >= coalesce(last_update, 0)")
+        return parts.drop("commit", "last_update")
 
 
 class SummedTable(KeyedTable):
-    """A batch's rows add to the earlier rows of their keys."""
+    """A batch's rows add to the earlier rows of their keys.
+
+    ``combine`` names another aggregate, such as ``max``, for columns that are not sums.
+    """
+
+    def __init__(self, *arguments, combine: dict[str, str] | None = None, **options):
+        super().__init__(*arguments, **options)
+        self._combine = combine or {}
+
+    def _folded(self, parts: DataFrame, first_commit: int) -> DataFrame:
+        measures = parts.drop("commit", *self._keys).columns
+        totals = {name: f"{self._combine.get(name, 'sum')}({name})" for name in measures}
+        return parts.groupBy(*self._keys).agg(*named(**totals))
+
+
+class RestatableTable(StoredTable):
+    """A table that grows by appends, and in which one commit can replace some matches' rows.
+
+    Readers leave out what was replaced, until a compaction drops it for good.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *arguments, **options):
+        super().__init__(spark, path, *arguments, **options)
+        self._withdrawals = StoredTable(spark, f"{path}/withdrawn", "match_id BIGINT")
+
+    def restate(self, matches: DataFrame, rows: DataFrame) -> None:
+        """Withdraw all stored rows of ``matches`` and add ``rows``."""
+        listed_in = self._withdrawals.append(matches.select("match_id").distinct())
+        self._write(rows, "restate", str(listed_in))
 
     def read(self) -> DataFrame:
-        measures = [name for name in self.schema.names if name not in self._keys]
-        return super().read().groupBy(*self._keys).agg(*sums(*measures))
+        return self.added_by(self.commits())
+
+    def added_by(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that some commits brought, less those that they withdrew again."""
+        rows = self.read_commits([commit.number for commit in commits])
+        if any(commit.mode == "restate" for commit in commits[1:]):
+            rows = lookup(rows, self.withdrawn_by(commits), ["match_id"])
+            rows = rows.where("commit >= coalesce(restated_in, 0)")
+        return rows.drop("commit", "restated_in")
+
+    def withdrawn_by(self, commits: Sequence[Commit]) -> DataFrame:
+        """Each ``match_id`` that some commits restated, with the last as ``restated_in``."""
+        lists = {int(commit.label): commit.number for commit in commits if commit.mode == "restate"}
+        listed = self._withdrawals.read_commits(lists)
+        listed = listed.replace(lists, subset=["commit"]) if lists else listed
+        return listed.groupBy("match_id").agg(*named(restated_in="max(commit)"))

@@ -16,6 +16,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from creaseline.sources.folders import Folder
 
 WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
+# Smaller than Parquet's default, so that a lookup reads less around what it finds.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+VALUES_PER_ROW_GROUP = 100_000
 
 
 @dataclass(frozen=True, order=True)
@@ -26,9 +29,19 @@ class Commit:
     mode: str
     label: str
 
+    @property
+    def since(self) -> int:
+        """The first write whose place this one takes, which for an append is itself."""
+        if self.mode.startswith("since"):
+            return int(self.mode.removeprefix("since"))
+        return 0 if self.mode == "replace" else self.number
+
 
 class StoredTable:
-    """A typed table in a folder. One that was never written reads as empty."""
+    """A typed table in a folder. One that was never written reads as empty.
+
+    Each file is ordered by ``sort_by`` and has Bloom filters for the ``looked_up_by`` columns.
+    """
 
     def __init__(
         self,
@@ -37,12 +50,16 @@ class StoredTable:
         schema: str | StructType,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        sort_by: Sequence[str] = (),
+        looked_up_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._partition_by = partition_by
         self._file_format = file_format
+        self._sort_by = sort_by
+        self._looked_up_by = looked_up_by
 
     @cached_property
     def schema(self) -> StructType:
@@ -54,10 +71,12 @@ class StoredTable:
         self._markers.create()
 
     def commits(self) -> list[Commit]:
-        """The writes that make up the table: the latest replacement and the appends after it."""
-        history = self._history()
-        start = max((commit.number for commit in history if commit.mode == "replace"), default=0)
-        return [commit for commit in history if commit.number >= start]
+        """The writes that make up the table: those whose place no later one has taken."""
+        live: list[Commit] = []
+        for commit in reversed(self._history()):
+            if not live or commit.number < live[-1].since:
+                live.append(commit)
+        return live[::-1]
 
     def read(self) -> DataFrame:
         """The table's rows as they are now. Later writes do not change the result."""
@@ -90,6 +109,12 @@ class StoredTable:
         if len(commits) > 1:
             self.replace(self.read().hint("rebalance", *self._partition_by), commits[-1].label)
 
+    def files(self) -> DataFrame:
+        """The partition, ``file_path`` and ``file_size`` of each file of a written table."""
+        rows = self.read_commits([commit.number for commit in self.commits()])
+        files = rows.select(*self._partition_by, "_metadata.file_path", "_metadata.file_size")
+        return files.distinct()
+
     def folder_of(self, number: int) -> str:
         """Where the files of a commit are."""
         return f"{self.path}/commit={number}"
@@ -111,15 +136,24 @@ class StoredTable:
         return sorted(Commit(int(number), mode, label) for number, mode, label in markers)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
+        number = self._save(rows)
+        self._markers.mark(f"{number}-{mode}-{label}")
+        return number
+
+    def _save(self, rows: DataFrame) -> int:
         number = max((commit.number for commit in self._history()), default=0) + 1
         # The folder of a write that never finished keeps its number and is passed over.
         while Folder(self.spark, self.path).holds(f"commit={number}"):
             number += 1
-        rows.to(self.schema).write.save(
-            self.folder_of(number),
-            self._file_format,
-            partitionBy=list(self._partition_by) or None,
-            **WRITE_OPTIONS[self._file_format],
-        )
-        self._markers.mark(f"{number}-{mode}-{label}")
+        rows, options = rows.to(self.schema), dict(WRITE_OPTIONS[self._file_format])
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        for column in self._looked_up_by:
+            options |= {
+                f"parquet.bloom.filter.enabled#{column}": "true",
+                f"parquet.bloom.filter.expected.ndv#{column}": VALUES_PER_ROW_GROUP,
+                "parquet.block.size": ROW_GROUP_BYTES,
+            }
+        writer = rows.write.format(self._file_format).options(**options)
+        writer.save(self.folder_of(number), partitionBy=list(self._partition_by) or None)
         return number

@@ -1,15 +1,18 @@
 """Fetching results and comparing them."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creaseline.catalog import Query, definition_of, over_cleaned_feeds
+from creaseline.session import changed_settings
 from tests.made_up import LAYOUTS
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
@@ -38,6 +41,31 @@ def assert_as_defined(result: DataFrame, query: Query, data_dir: str, name: str
     assert_same_rows(result, expected)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans hand on when ``rows`` is computed without adaptive execution."""
+    with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (rows := rows.select("*")).collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+    )
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank out some files for the length of a block, so that opening any of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def select(data_dir: str, statement: str) -> list[tuple]:
     """Ask DuckDB about the feeds or their cleaned forms."""
     return rows_of(_run(data_dir, over_cleaned_feeds(statement)))

@@ -83,6 +83,17 @@ def test_keyed_tables_fold_their_batches(spark, tmp_path, frame, kind, expected,
     assert_same_rows(table.read(), expected)
 
 
+def test_folding_leaves_a_large_old_commit_alone(spark, tmp_path, frame):
+    table, batch = SummedTable(spark, str(tmp_path), SCHEMA, ["name"], 3), frame(("Ash", 1))
+    oldest, batch = set(), session.written(batch.coalesce(1))
+    for _ in range(16):
+        table.update(batch)
+        oldest.add(table.commits()[0])
+        assert len(table.commits()) <= 3
+    assert len(oldest) <= 6
+    assert_same_rows(table.read(), [("Ash", 16)])
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     def make() -> Path:
         return Path(urlparse(session.scratch_folder(spark, "test")).path)
