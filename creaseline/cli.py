@@ -11,10 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.catalog import all_queries
-from creaseline.functions.parsing import ISO_DATE
+from creaseline.functions.parsing import ISO_DATES
 from creaseline.plans.reports import batting, bowling, form, matches, teams, venues, views
 from creaseline.plans.reports.dashboard import PANELS, DashboardExport
-from creaseline.plans.warehouse import audit, load, merges, rollup
+from creaseline.plans.warehouse import amendments, audit, export, load, merges, rollup
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import build_session
 from creaseline.sources.database import Database
@@ -64,9 +64,8 @@ CREDENTIALS = {"user": "CREASELINE_DB_USER", "password": "CREASELINE_DB_PASSWORD
 
 def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load match and ball-by-ball CSV files, and show the row counts."""
-    return load.load_csv(
-        spark, args.matches, args.deliveries, args.warehouse, args.as_of, args.date_format
-    )
+    formats = args.date_format or ISO_DATES
+    return load.load_csv(spark, args.matches, args.deliveries, args.warehouse, args.as_of, formats)
 
 
 def load_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -83,6 +82,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     rollup.update_innings(warehouse)
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Apply the last row of each stored match in a folder of feeds, and let its balls follow."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    amendments.restate_matches(warehouse, Feeds(spark, args.feeds).matches, args.as_of)
+
+
 def merge_registries(spark: SparkSession, args: Namespace) -> None:
     """Merge the player, club and ground registries into the dimensions."""
     feeds, warehouse = Feeds(spark, args.feeds), Warehouse(spark, args.warehouse)
@@ -141,12 +146,16 @@ def export_dashboard(spark: SparkSession, args: Namespace) -> None:
         print(export.folder(panel.name))
 
 
-def export_database(spark: SparkSession, args: Namespace) -> None:
-    """Copy the four report views to tables of the same names in a JDBC database."""
-    views.publish_views(Warehouse.existing(spark, args.warehouse))
+def export_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the star schema and the four report views to a JDBC database, and verify the star."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
     login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+    database = Database(spark, args.url, login)
+    export.export_star(warehouse, database)
+    views.publish_views(warehouse)
     for view in views.CONTROL_COLUMNS:
-        Database(spark, args.url, login).replace_table(view, spark.table(view))
+        database.replace_table(view, spark.table(view))
+    return export.verify_export(database)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -180,9 +189,14 @@ def build_parser() -> ArgumentParser:
         return added
 
     files = command(load_csv, "warehouse matches deliveries", dated, rows)
-    files.add_argument("--date-format", default=ISO_DATE, help="default: %(default)s")
+    files.add_argument(
+        "--date-format",
+        action="append",
+        help=f"may be repeated, and the first that fits a date is used (default: {ISO_DATES[0]})",
+    )
     command(load_feeds, "warehouse feeds", dated, rows)
     command(ingest, "warehouse landing progress", dated)
+    command(restate, "warehouse feeds", dated)
     command(merge_registries, "warehouse feeds", dated)
     command(refresh_innings, "warehouse")
     command(check, "warehouse", rows)
@@ -194,7 +208,7 @@ def build_parser() -> ArgumentParser:
     reports.add_argument("--match-id", type=int)
     command(sql, "warehouse query", rows)
     command(export_dashboard, "warehouse folder")
-    command(export_database, "warehouse url")
+    command(export_database, "warehouse url", rows)
     jobs = command(run, "feeds", rows)
     jobs.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser

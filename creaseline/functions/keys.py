@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HASH = "xxhash64({})"
+
 
 def surrogate_key(name: str, *qualifiers: str, known: str = "true") -> Column:
     """A member's key: the 64-bit hash of its natural key, null if unnamed or not ``known``.
 
     A hash needs no sequence or global sort and is the same in every load, so a fact can work out
-    its keys without a join. The warehouse's integrity check would report a collision.
+    its keys without a join. Two dates or two ids never share a hash, though two names may.
     """
-    natural_key = ", ".join([name, *qualifiers])
-    return F.expr(f"CASE WHEN {name} IS NOT NULL AND {known} THEN xxhash64({natural_key}) END")
+    hashed = HASH.format(", ".join([name, *qualifiers]))
+    return F.expr(f"CASE WHEN {name} IS NOT NULL AND {known} THEN {hashed} END")

@@ -1,9 +1,11 @@
 """Text to typed values. Unreadable text gives null and never fails a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = "yyyy-MM-dd"
+ISO_DATES = ("yyyy-MM-dd",)
 
 
 def season_year(text: str) -> Column:
@@ -17,6 +19,17 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike("^[+-]?[0-9]+([.]0+)?$"), digits.try_cast("bigint"))
 
 
-def calendar_date(text: str, pattern: str = ISO_DATE) -> Column:
-    """A date written exactly as one of Spark's datetime patterns says."""
-    return F.try_to_date(text, pattern)
+def calendar_date(text: str, patterns: str | Sequence[str] = ISO_DATES) -> Column:
+    """A date as read by the first of some Spark datetime patterns that fits it exactly."""
+    return F.coalesce(*_readings(text, patterns))
+
+
+def is_ambiguous_date(text: str, patterns: str | Sequence[str]) -> Column:
+    """Whether two of the patterns read the text as different dates."""
+    readings = F.array(*_readings(text, patterns))
+    return ~F.array_min(readings).eqNullSafe(F.array_max(readings))
+
+
+def _readings(text: str, patterns: str | Sequence[str]) -> list[Column]:
+    patterns = [patterns] if isinstance(patterns, str) else patterns
+    return [F.try_to_date(text, pattern) for pattern in patterns]

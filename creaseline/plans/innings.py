@@ -24,9 +24,10 @@ INNINGS_MEASURES = {
 }
 
 
-def combine_innings(parts: DataFrame) -> DataFrame:
-    """Add up the parts of each innings, and work out its overs and run rate."""
+def combine_innings(parts: DataFrame, **more: str) -> DataFrame:
+    """Add up the parts of each innings, and work out its overs, run rate and ``more``."""
     return parts.groupBy(*MATCH_ATTRIBUTES, *INNINGS_KEY).agg(
         *sums(*INNINGS_MEASURES),
         *named(total_overs=overs("sum(balls)"), run_rate=run_rate("sum(total_runs)", "sum(balls)")),
+        *named(**more),
     )

@@ -5,9 +5,9 @@ was sent, repeats included. Jobs that follow the course of play take the *latest
 ball, so that a correction replaces what it corrects.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
@@ -21,6 +21,13 @@ POSITION = ("match_id", "inning", "over_num", "ball_num")
 PLAYER_ROLES = ("batter", "bowler", "non_striker")
 HAS_POSITION = " AND ".join(f"{column} IS NOT NULL" for column in POSITION)
 IS_COMPLETE = f"{HAS_POSITION} AND batter != '' AND bowler != ''"
+FLAGS = {
+    "wides": "is_wide",
+    "noballs": "is_no_ball",
+    "byes": "is_bye",
+    "legbyes": "is_leg_bye",
+    "is_wicket": "is_wicket",
+}
 
 # A match has about 250 entries. An id with far more is a stand-in or a feed stuck in a loop.
 CROWDED_MATCH_ROWS = 10_000
@@ -50,11 +57,14 @@ def stage_matches(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def stage_deliveries(raw_deliveries: DataFrame, never_blank: Collection[str] = ()) -> DataFrame:
+def stage_deliveries(
+    raw_deliveries: DataFrame, never_blank: Collection[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
     """Every entry, with empty text null, missing runs 0, and its flags and phase worked out.
 
     Some scorers never fill ``is_wicket``, so naming a dismissed player also makes a wicket.
-    ``total_runs`` is kept as entered, even where it is not the sum of its parts.
+    ``total_runs`` is kept as entered, even where it is not the sum of its parts. Columns from
+    outside the feed are dropped unless ``carried``.
     """
     return blanks_to_null(raw_deliveries, never_blank).select(
         "entry_no",
@@ -76,9 +86,15 @@ def stage_deliveries(raw_deliveries: DataFrame, never_blank: Collection[str] = (
             phase=phase("over_num"),
         ),
         "dismissal_kind", "player_dismissed", "fielder", "bowled_at", "load_date",
+        *carried,
     )
 
 
+def flags_as_entered() -> dict[str, Column]:
+    """The feed's columns for rows that have only the flags; staging gives those back."""
+    return {column: F.col(flag).cast("bigint") for column, flag in FLAGS.items()}
+
+
 def complete_balls(raw_deliveries: DataFrame) -> DataFrame:
     """The staged entries that have a position, a batter and a bowler, repeats included."""
     return stage_deliveries(raw_deliveries.where(IS_COMPLETE), never_blank=("batter", "bowler"))

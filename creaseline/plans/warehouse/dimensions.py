@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import named
 from creaseline.functions.dates import calendar_parts
 from creaseline.functions.keys import surrogate_key
-from creaseline.operators.joins import absent_from, flag_known, lookup
+from creaseline.operators.joins import absent_from, flag_known, lookup, narrowed
+from creaseline.operators.reshape import distinct_values
 from creaseline.plans import staging
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import concurrently
@@ -25,13 +26,14 @@ MATCH_ROW = ("match_id", "row_no")
 
 def insert_unseen(table: StoredTable, rows: DataFrame, natural_key: Sequence[str]) -> None:
     """Append the rows whose natural key the table does not hold yet."""
-    table.append(absent_from(rows, table.read(), natural_key) if table.commits() else rows)
+    if table.commits():
+        rows = absent_from(rows, narrowed(table.read(), rows, natural_key[0]), natural_key)
+    table.append(rows)
 
 
 def current_members(names: DataFrame, kind: str, as_of: date) -> DataFrame:
     """Team or player names as new dimension rows, current from ``as_of``."""
     return names.select(
-        surrogate_key(f"{kind}_name").alias(f"{kind}_key"),
         f"{kind}_name",
         *named(valid_from=F.lit(as_of), valid_to="CAST(NULL AS DATE)", is_current="true"),
     )
@@ -39,11 +41,7 @@ def current_members(names: DataFrame, kind: str, as_of: date) -> DataFrame:
 
 def venue_members(pairs: DataFrame) -> DataFrame:
     """Pairs of venue and city as new dimension rows."""
-    return pairs.select(
-        "venue_name",
-        "city",
-        *named(venue_key=surrogate_key("venue_name", "city"), country=F.lit(DEFAULT_COUNTRY)),
-    )
+    return pairs.select("venue_name", "city", F.lit(DEFAULT_COUNTRY).alias("country"))
 
 
 def load_dates(warehouse: Warehouse, raw_matches: DataFrame) -> None:
@@ -57,44 +55,56 @@ def load_dates(warehouse: Warehouse, raw_matches: DataFrame) -> None:
 def load_venues(warehouse: Warehouse, raw_matches: DataFrame) -> None:
     """Store the unseen pairs of venue and city."""
     members = venue_members(staging.venue_pairs(raw_matches))
-    insert_unseen(warehouse.dim_venue, members, ["venue_name", "city"])
+    warehouse.dim_venue.append(warehouse.dim_venue.unseen(members))
 
 
 def load_teams(warehouse: Warehouse, raw_matches: DataFrame, as_of: date) -> None:
     """Store the unseen teams, current from ``as_of``."""
     members = current_members(staging.team_names(raw_matches), "team", as_of)
-    insert_unseen(warehouse.dim_team, members, ["team_name"])
+    warehouse.dim_team.append(warehouse.dim_team.unseen(members))
 
 
 def load_players(warehouse: Warehouse, raw_deliveries: DataFrame, as_of: date) -> None:
     """Store the unseen players, current from ``as_of``."""
     members = current_members(staging.player_names(raw_deliveries), "player", as_of)
-    insert_unseen(warehouse.dim_player, members, ["player_name"])
+    warehouse.dim_player.append(warehouse.dim_player.unseen(members))
 
 
 def load_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
     """Store the first row of each unseen match id. The other dimensions must be loaded."""
-    matches = staging.first_match_rows(raw_matches).drop("city")
-    matches = lookup(matches, warehouse.venues(), ["venue_name"])
-    teams = warehouse.dim_team.read().select("team_name")
-    matches = flag_known(matches, teams, "toss_winner", "winner")
-    matches = flag_known(matches, warehouse.players(), "player_of_match")
-    members = matches.select(
+    members = keyed_matches(warehouse, staging.first_match_rows(raw_matches))
+    insert_unseen(warehouse.dim_match, members, ["match_id"])
+
+
+def keyed_matches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Staged match rows, one per id, as rows of the match dimension."""
+    dim_team, dim_player = warehouse.dim_team, warehouse.dim_player
+    venues, teams, players = warehouse.venues(), dim_team.read(), dim_player.read()
+    if warehouse.dim_match.commits():
+        venues, teams, players = concurrently(
+            warehouse.spark,
+            lambda: narrowed(warehouse.venues(), staged, "venue_name"),
+            lambda: dim_team.near(distinct_values(staged, ["toss_winner", "winner"], "team_name")),
+            lambda: dim_player.near(staged.selectExpr("player_of_match AS player_name")),
+        )
+    matches = lookup(staged.drop("city"), venues, ["venue_name"])
+    matches = flag_known(matches, teams.select("team_name"), "toss_winner", "winner")
+    matches = flag_known(matches, players.select("player_name"), "player_of_match")
+    return matches.select(
         "*",
         *named(
             match_key=surrogate_key("match_id"),
             date_key=surrogate_key("match_date"),
-            venue_key=surrogate_key("venue_name", "city"),
-            team1_key=surrogate_key("team1"),
-            team2_key=surrogate_key("team2"),
-            toss_winner_key=surrogate_key("toss_winner", known="toss_winner_known"),
-            winner_key=surrogate_key("winner", known="winner_known"),
-            player_of_match_key=surrogate_key("player_of_match", known="player_of_match_known"),
+            venue_key=warehouse.dim_venue.key_of("venue_name", "city"),
+            team1_key=dim_team.key_of("team1"),
+            team2_key=dim_team.key_of("team2"),
+            toss_winner_key=dim_team.key_of("toss_winner", known="toss_winner_known"),
+            winner_key=dim_team.key_of("winner", known="winner_known"),
+            player_of_match_key=dim_player.key_of("player_of_match", known="player_of_match_known"),
             match_type=F.lit(DEFAULT_MATCH_TYPE),
             dl_applied="false",
         ),
     )
-    insert_unseen(warehouse.dim_match, members, ["match_id"])
 
 
 def refused_matches(raw_matches: DataFrame, matches: DataFrame) -> DataFrame:
@@ -112,10 +122,18 @@ def reject_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
 def load_dimensions(
     warehouse: Warehouse, raw_matches: DataFrame, raw_deliveries: DataFrame | None, as_of: date
 ) -> None:
-    """Load the independent dimensions side by side, then the matches that point to them.
+    """Load the independent dimensions, then the matches that point to them.
 
     Without ``raw_deliveries``, the players are left for the ball stream to bring.
     """
+    load_members(warehouse, raw_matches, raw_deliveries, as_of)
+    load_matches(warehouse, raw_matches)
+
+
+def load_members(
+    warehouse: Warehouse, raw_matches: DataFrame, raw_deliveries: DataFrame | None, as_of: date
+) -> None:
+    """Load the dates, venues, teams and, given ``raw_deliveries``, players side by side."""
     loads = [
         lambda: load_dates(warehouse, raw_matches),
         lambda: load_venues(warehouse, raw_matches),
@@ -124,4 +142,3 @@ def load_dimensions(
     if raw_deliveries is not None:
         loads.append(lambda: load_players(warehouse, raw_deliveries, as_of))
     concurrently(warehouse.spark, *loads)
-    load_matches(warehouse, raw_matches)

@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.columns import named
-from creaseline.functions.keys import surrogate_key
-from creaseline.operators.joins import absent_from, flag_known, found_in, lookup
+from creaseline.operators.joins import (
+    absent_from,
+    flag_known,
+    found_in,
+    lookup,
+    narrowed,
+    rows_for,
+    unseen_copies,
+)
 from creaseline.operators.partitioning import fits_broadcast
+from creaseline.operators.reshape import distinct_values
 from creaseline.plans import staging
 from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.warehouse.star import Warehouse
-from creaseline.session import written
+from creaseline.session import concurrently, written
 from creaseline.sources.feeds import as_deliveries
 
-# All copies of an entry arrive together and are stored together, so this tells what is loaded.
+# Rows that agree in these are copies of one entry.
 ENTRY = ("match_id", "entry_no")
 
 # What a ball takes over from its match.
@@ -26,16 +33,13 @@ VOUCHED_FOR_BY = {
     "player_dismissed": "batter, non_striker",
     "fielder": "bowler",
 }
+TEAMS, OPEN_PLAYERS = ("batting_team", "bowling_team"), ("player_dismissed", "fielder")
 
-MATCH_FAULT = """
+REASON = f"""
     CASE
         WHEN match_id IS NULL THEN 'no_match_id'
         WHEN is_dated IS NULL THEN 'unknown_match'
         WHEN NOT is_dated THEN 'undated_match'
-    END
-"""
-ENTRY_FAULT = f"""
-    CASE
         WHEN NOT ({staging.HAS_POSITION}) THEN 'no_position'
         WHEN coalesce(batter, '') = '' THEN 'no_batter'
         WHEN coalesce(bowler, '') = '' THEN 'no_bowler'
@@ -43,77 +47,128 @@ ENTRY_FAULT = f"""
 """
 
 
-def pending_entries(warehouse: Warehouse, raw_deliveries: DataFrame) -> DataFrame:
-    """A batch together with the earlier rejects, which load once their match has arrived.
+class BallBatch:
+    """A batch of entries on its way into the facts and the rejects. Its matches must be loaded.
 
-    Rejects that the batch sends again are taken from the batch only.
+    The warehouse ends with as many copies of an entry as the load that brought the most. A stream,
+    which may bring them one at a time, gives its ``stream_id`` and skips only what others stored.
+    Balls that were waiting for one of ``raw_matches`` come along. Of all that is stored, only the
+    rows of the batch's own matches are read.
     """
-    entries = as_deliveries(raw_deliveries)
-    if not warehouse.rejected_deliveries.commits():
-        return entries
-    rejects = warehouse.rejected_deliveries.read().drop("reason")
-    resent = found_in(entries, rejects, ENTRY)
-    return entries.union(written(absent_from(rejects, resent, ENTRY)))
-
-
-def load_deliveries(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Append the loadable entries that are not stored yet."""
-    matches = warehouse.dim_match.read()
-    if warehouse.fact_deliveries.commits():
-        matches = matches_of(warehouse, entries.where(staging.IS_COMPLETE))
-        entries = lookup(entries, _stored_entries(warehouse, matches), ENTRY, "anti")
-    warehouse.fact_deliveries.append(fact_rows(warehouse, entries, matches))
 
-
-def reject_deliveries(warehouse: Warehouse, pending: DataFrame) -> None:
-    """Make the rejects table hold those of the ``pending_entries`` that cannot be loaded.
-
-    Run it after ``load_deliveries``, so that stopping in between loses nothing.
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        raw_deliveries: DataFrame,
+        raw_matches: DataFrame | None = None,
+        stream_id: str | None = None,
+    ):
+        self._warehouse = warehouse
+        self._from_others = F.lit(stream_id is None) | ~F.col("stream_id").eqNullSafe(stream_id)
+        self._matches = warehouse.dim_match.read().select(*FROM_MATCH)
+        self._rejects, self._freed = warehouse.rejected_deliveries.read(), None
+        tables = (warehouse.fact_deliveries, warehouse.rejected_deliveries)
+        self._is_first = raw_matches is not None and not any(table.commits() for table in tables)
+
+        entries = as_deliveries(raw_deliveries)
+        entries = entries.withColumn("stream_id", F.lit(stream_id).cast("string"))
+        if not self._is_first:
+            self._narrow(entries, raw_matches)
+            if raw_matches is not None:
+                entries = self._with_waiting(entries)
+        self._judged = judged_once(entries, self._matches)
+
+    def store_facts(self, label: str = "") -> None:
+        """Append the loadable entries that are not stored yet."""
+        table, balls = self._warehouse.fact_deliveries, self._judged.where("reason IS NULL")
+        if table.commits():
+            stored = facts_of(self._warehouse, self._matches).where(self._from_others)
+            balls = unseen_copies(balls, stored, ENTRY)
+        table.append(fact_rows(self._warehouse, balls, narrow=not self._is_first), label)
+
+    def store_rejects(self, label: str = "") -> None:
+        """Append the new rejects and withdraw those that have stopped waiting.
+
+        Run it after ``store_facts``, so that stopping in between loses nothing.
+        """
+        table = self._warehouse.rejected_deliveries
+        refused = self._judged.where("reason IS NOT NULL").select(table.schema.names)
+        if table.commits():
+            refused = unseen_copies(refused, self._rejects.where(self._from_others), ENTRY)
+        if self._freed is None:
+            table.append(refused, label)
+        else:
+            table.restate(self._freed, refused)
+
+    def _narrow(self, entries: DataFrame, raw_matches: DataFrame | None) -> None:
+        ids = entries.select("match_id")
+        ids = ids if raw_matches is None else ids.union(raw_matches.select("match_id"))
+        ids = written(ids.distinct())
+        self._matches, self._rejects = concurrently(
+            ids.sparkSession,
+            lambda: written(rows_for(self._matches, ids, "match_id")),
+            lambda: written(rows_for(self._rejects, ids, "match_id")),
+        )
+
+    def _with_waiting(self, entries: DataFrame) -> DataFrame:
+        waiting = self._rejects.where("reason = 'unknown_match'").drop("reason")
+        freed = found_in(waiting, self._matches, ["match_id"])
+        if freed.isEmpty():
+            return entries
+        self._rejects, self._freed = absent_from(self._rejects, freed, ["match_id"]), freed
+        return unseen_copies(entries, freed, ENTRY).unionByName(freed)
+
+
+def facts_of(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
+    """The stored balls of some stored matches, read from their own seasons and days only."""
+    dated = matches.where("match_date IS NOT NULL")
+    facts = narrowed(warehouse.fact_deliveries.read(), dated, "season", "match_date", "match_id")
+    return found_in(facts, dated, ["match_id"])
+
+
+def judged(entries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each entry with its match's columns and the first ``reason``, if any, not to load it."""
+    known = matches.withColumn("is_dated", F.isnotnull("match_date"))
+    return lookup(entries, known, ["match_id"]).withColumn("reason", F.expr(REASON))
+
+
+def judged_once(entries: DataFrame, matches: DataFrame) -> DataFrame:
+    """As ``judged``, for reading twice: the entries are shuffled once, or not at all."""
+    if fits_broadcast(matches):
+        return judged(entries, F.broadcast(matches))
+    remark = F.expr("CASE WHEN reason IS NOT NULL THEN remark END")
+    return written(judged(entries, matches).withColumn("remark", remark))
+
+
+def fact_rows(warehouse: Warehouse, loadable: DataFrame, narrow: bool = True) -> DataFrame:
+    """Judged entries as rows of the ball fact table.
+
+    ``narrow`` spends a pass over their names on reading less of the dimensions.
     """
-    warehouse.rejected_deliveries.replace(refused_deliveries(pending, warehouse.dim_match.read()))
-
-
-def matches_of(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """The stored matches that a batch names.
-
-    They are written out, so the planner sees their true size. A day's matches then fit in a
-    broadcast however large the warehouse has grown, and the day's balls are not shuffled.
-    """
-    return written(found_in(warehouse.dim_match.read().select(*FROM_MATCH), entries, ["match_id"]))
-
-
-def refused_deliveries(raw_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The entries that cannot become facts, whole, each with the first ``reason`` that applies.
-
-    The wide rows meet only the few ids that have no dated match, not the whole match table.
-    """
-    ids = raw_deliveries.select("match_id").distinct()
-    dated = matches.selectExpr("match_id", "match_date IS NOT NULL AS is_dated")
-    faults = ids.join(dated, "match_id", "left").select("match_id", *named(fault=MATCH_FAULT))
-    judged = lookup(raw_deliveries, written(faults.where("fault IS NOT NULL")), ["match_id"])
-    reason = F.coalesce("fault", F.expr(ENTRY_FAULT))
-    return judged.withColumn("reason", reason).where("reason IS NOT NULL").drop("fault")
-
-
-def fact_rows(warehouse: Warehouse, raw_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The entries that are not refused, as rows of the ball fact table."""
-    dated = matches.where("match_date IS NOT NULL").select(*FROM_MATCH)
-    balls = lookup(staging.complete_balls(raw_deliveries), dated, ["match_id"], "inner")
-    teams = warehouse.dim_team.read().select("team_name")
-    players = warehouse.dim_player.read().select("player_name")
+    carried = [name for name in loadable.columns if name in ("stream_id", "delivery_key")]
+    balls = staging.stage_deliveries(loadable, ("batter", "bowler"), [*FROM_MATCH[1:], *carried])
+    dim_team, dim_player = warehouse.dim_team, warehouse.dim_player
+    teams, players = dim_team.read(), dim_player.read()
+    if narrow:
+        teams, players = concurrently(
+            warehouse.spark,
+            lambda: dim_team.near(distinct_values(balls, TEAMS, "team_name")),
+            lambda: dim_player.near(distinct_values(balls, OPEN_PLAYERS, "player_name")),
+        )
+    teams, players = teams.select("team_name"), players.select("player_name")
     if fits_broadcast(teams.union(players)):
         balls = _look_up_names(balls, F.broadcast(teams), F.broadcast(players))
     else:
         balls = _look_up_open_names(balls, teams, players)
 
-    keys = {f"{name}_key": surrogate_key(name) for name in staging.PLAYER_ROLES}
-    keys |= {f"{name}_key": surrogate_key(name, known=f"{name}_known") for name in VOUCHED_FOR_BY}
+    keys = {f"{name}_key": dim_player.key_of(name) for name in staging.PLAYER_ROLES}
+    for dimension, names in ((dim_team, TEAMS), (dim_player, OPEN_PLAYERS)):
+        keys |= {f"{name}_key": dimension.key_of(name, known=f"{name}_known") for name in names}
     return balls.withColumns(keys)
 
 
 def _look_up_names(balls: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
-    balls = flag_known(balls, teams, "batting_team", "bowling_team")
-    return flag_known(balls, players, "player_dismissed", "fielder")
+    return flag_known(flag_known(balls, teams, *TEAMS), players, *OPEN_PLAYERS)
 
 
 def _look_up_open_names(balls: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
@@ -122,20 +177,10 @@ def _look_up_open_names(balls: DataFrame, teams: DataFrame, players: DataFrame)
     On nearly all balls the teams are the match's own and no one else is named. Only the few
     others, chiefly catches, go through the four shuffles.
     """
-    # A count, unlike a conjunction, is not pushed below the join, so both parts share its shuffle.
-    open_names = " + ".join(
-        f"CASE WHEN {name} IS NULL OR {name} IN ({known}) THEN 0 ELSE 1 END"
-        for name, known in VOUCHED_FOR_BY.items()
+    is_settled = " AND ".join(
+        f"({name} IS NULL OR {name} IN ({known})) IS TRUE" for name, known in VOUCHED_FOR_BY.items()
     )
-    settled = balls.where(f"{open_names} = 0").selectExpr(
+    settled = balls.where(is_settled).selectExpr(
         "*", *(f"true AS {name}_known" for name in VOUCHED_FOR_BY)
     )
-    return settled.unionByName(_look_up_names(balls.where(f"{open_names} > 0"), teams, players))
-
-
-def _stored_entries(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
-    """Which entries of some matches are stored, from the partitions of their seasons only."""
-    first, last = matches.selectExpr("min(season)", "max(season)").first()
-    in_their_seasons = F.col("season").between(first, last) | F.isnull("season")
-    facts = warehouse.fact_deliveries.read().where(in_their_seasons).select(*ENTRY)
-    return written(lookup(facts, matches.select("match_id"), ["match_id"], "semi").distinct())
+    return settled.unionByName(_look_up_names(balls.where(f"NOT ({is_settled})"), teams, players))

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.keys import surrogate_key
-from creaseline.operators.joins import absent_from, lookup
+from creaseline.operators.joins import lookup
 from creaseline.plans import registries
 from creaseline.plans.warehouse.dimensions import current_members, venue_members
 from creaseline.plans.warehouse.star import Warehouse
+from creaseline.plans.warehouse.storage import NamedDimension
 from creaseline.session import checkpointed
 
 
@@ -21,10 +21,7 @@ def merge_team_profiles(warehouse: Warehouse, team_updates: DataFrame, as_of: da
     """
     profiles = registries.latest_profiles(team_updates, "team_name")
     teams = _paired(
-        warehouse.dim_team.read(),
-        current_members(profiles, "team", as_of),
-        profiles,
-        ["team_name"],
+        warehouse.dim_team, current_members(profiles, "team", as_of), profiles, ["team_name"]
     )
     closed = registries.given_up_names(team_updates).withColumnRenamed("valid_to", "given_up")
     valid_to = "coalesce(given_up, CASE WHEN profile IS NULL THEN valid_to END)"
@@ -44,7 +41,7 @@ def merge_venue_profiles(warehouse: Warehouse, venue_updates: DataFrame) -> Data
     """
     profiles = registries.venue_profiles(venue_updates)
     grounds = _paired(
-        warehouse.dim_venue.read(), venue_members(profiles), profiles, ["venue_name", "city"]
+        warehouse.dim_venue, venue_members(profiles), profiles, ["venue_name", "city"]
     )
     merged = grounds.withColumns(
         {name: F.coalesce(f"profile.{name}", name) for name in registries.VENUE_ATTRIBUTES}
@@ -64,10 +61,7 @@ def merge_player_profiles(
     """
     profiles = registries.latest_player_profiles(player_updates)
     players = _paired(
-        warehouse.dim_player.read(),
-        current_members(profiles, "player", as_of),
-        profiles,
-        ["player_name"],
+        warehouse.dim_player, current_members(profiles, "player", as_of), profiles, ["player_name"]
     )
     valid_to = "if(profile IS NULL, valid_to, if(profile.retired, profile.valid_from, NULL))"
     merged = players.withColumns(
@@ -83,16 +77,16 @@ def store_player_history(warehouse: Warehouse, player_updates: DataFrame) -> Non
     """Rebuild the versioned player dimension from the registry's whole feed."""
     versions = registries.player_versions(player_updates)
     warehouse.dim_player_history.replace(
-        versions.withColumn("player_key", surrogate_key("player_name"))
+        versions.withColumn("player_key", warehouse.dim_player.key_of("player_name"))
     )
 
 
 def _paired(
-    stored: DataFrame, candidates: DataFrame, profiles: DataFrame, keys: Sequence[str]
+    table: NamedDimension, candidates: DataFrame, profiles: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """The stored and the unseen members, each with its ``profile``, if any, and its ``action``."""
-    unseen = absent_from(candidates, stored, keys).withColumn("action", F.lit("inserted"))
-    members = stored.unionByName(unseen, allowMissingColumns=True)
+    unseen = table.unseen(candidates).withColumn("action", F.lit("inserted"))
+    members = table.read().unionByName(unseen, allowMissingColumns=True)
     action = "coalesce(action, CASE WHEN profile IS NULL THEN 'unchanged' ELSE 'updated' END)"
     with_profile = lookup(members, profiles.selectExpr(*keys, "struct(*) AS profile"), keys)
     return with_profile.withColumn("action", F.expr(action))

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named, plain_numbers, sums
@@ -11,11 +11,14 @@ from creaseline.functions.dates import period_number, periods
 from creaseline.operators.joins import lookup
 from creaseline.plans import staging
 from creaseline.plans.registries import PLAYER_ATTRIBUTES, TEAM_ATTRIBUTES, VENUE_ATTRIBUTES
-from creaseline.plans.warehouse import audit, dimensions, facts, merges, rollup, weekdays
+from creaseline.plans.warehouse import audit, dimensions, export, facts, merges, rollup, weekdays
+from creaseline.plans.warehouse.amendments import restate_matches
 from creaseline.plans.warehouse.corrections import CorrectedBalls
-from creaseline.plans.warehouse.load import load_batch, load_csv, load_feeds
+from creaseline.plans.warehouse.load import load_batch, load_csv, load_feeds, load_scratch
 from creaseline.plans.warehouse.star import Warehouse, resolved
+from creaseline.plans.warehouse.storage import FILE_BYTES
 from creaseline.session import concurrently, scratch_folder
+from creaseline.sources.database import Database, embedded_database
 from creaseline.sources.feeds import Feeds
 from creaseline.sources.inbox import unpack
 
@@ -25,15 +28,15 @@ AS_OF = date(2025, 7, 1)
 # The days on which the second and the third batch of arrivals begin.
 BATCH_CUTS = (date(2023, 7, 1), date(2024, 7, 1))
 
+FIRST_LOAD = "CASE WHEN key_after_first_load IS NULL THEN 2L ELSE 1L END AS first_load"
+
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
-    load_batch(warehouse, feeds.matches, feeds.deliveries, AS_OF)
-    return warehouse
+    return load_scratch(Feeds(spark, data_dir), AS_OF)
 
 
 def stage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +109,7 @@ def load_dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def _warehouse_with_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
     dimensions.load_dimensions(warehouse, feeds.matches, feeds.deliveries, AS_OF)
-    facts.load_deliveries(warehouse, feeds.deliveries)
+    facts.BallBatch(warehouse, feeds.deliveries, feeds.matches).store_facts()
     return warehouse
 
 
@@ -136,7 +139,8 @@ def refresh_match_innings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the balls that a load would refuse, and say why for each."""
     warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
-    refused = facts.refused_deliveries(feeds.deliveries, staging.first_match_rows(feeds.matches))
+    matches = staging.first_match_rows(feeds.matches).select("match_id", "match_date")
+    refused = facts.judged(feeds.deliveries, matches).where("reason IS NOT NULL")
     warehouse.rejected_deliveries.replace(refused)
     stored = warehouse.rejected_deliveries.read()
     return stored.select("entry_no", *staging.POSITION, "load_date", "reason")
@@ -208,6 +212,81 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the early balls and then all, and show each stored ball with its row keys."""
+    warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
+    states = []
+    for entries in (feeds.deliveries.where(periods("load_date", BATCH_CUTS)[0]), feeds.deliveries):
+        load_batch(warehouse, feeds.matches, entries, AS_OF)
+        audit.check_integrity(warehouse)
+        states.append(warehouse.fact_deliveries.read())
+    copy_no = F.row_number().over(Window.partitionBy("entry_no").orderBy("delivery_key"))
+    first, second = (balls.withColumn("copy_no", copy_no.cast("bigint")) for balls in states)
+    first = first.selectExpr("entry_no", "copy_no", "delivery_key AS key_after_first_load")
+    balls = resolved(second, *facts.TEAMS).join(first, ["entry_no", "copy_no"], "left")
+    innings = ["match_id", "inning", *facts.TEAMS]
+    return lookup(balls, warehouse.innings().select(*innings, "innings_key"), innings).selectExpr(
+        "entry_no", "copy_no", *innings, FIRST_LOAD,
+        "delivery_key", "key_after_first_load", "innings_key",
+    )
+
+
+def restate_amended_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load, apply each match's last row, and show what became of its balls."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    shown = "struct(match_date AS full_date, season, venue_name, winner)"
+    before = warehouse.matches().selectExpr("match_id", f"{shown} AS before")
+    balls_before = warehouse.fact_deliveries.read().groupBy("match_id").count()
+    restate_matches(warehouse, Feeds(spark, data_dir).matches, AS_OF)
+
+    balls = warehouse.fact_deliveries.read().groupBy("match_id", "date_key", "venue_key")
+    dates = warehouse.dim_date.read().selectExpr("date_key", "full_date AS ball_date")
+    venues = warehouse.dim_venue.read().selectExpr("venue_key", "venue_name AS ball_venue")
+    balls = lookup(balls.agg(*named(balls="count(*)")), dates, ["date_key"])
+    runs = warehouse.innings().groupBy("match_id").agg(*named(runs="sum(total_runs)"))
+    matches = warehouse.matches().selectExpr("match_id", f"{shown} AS after")
+    for figures in (before, balls_before, lookup(balls, venues, ["venue_key"]), runs):
+        matches = matches.join(figures, "match_id", "left")
+    return matches.selectExpr(
+        "match_id", "after.*", "after != before AS changed",
+        "coalesce(count, 0) AS balls_before", "coalesce(balls, 0) AS balls",
+        "ball_date", "ball_venue", "coalesce(runs, 0) AS innings_runs",
+    )
+
+
+def compact_fact_table(
+    spark: SparkSession, data_dir: str, batches: int = 8, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Append the balls in batches, compact them, and show each season's rows and files."""
+    warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
+    dimensions.load_dimensions(warehouse, feeds.matches, feeds.deliveries, AS_OF)
+    table, matches = warehouse.fact_deliveries, warehouse.dim_match.read().select(*facts.FROM_MATCH)
+    loadable = facts.judged_once(feeds.deliveries, matches).where("reason IS NULL")
+    balls = facts.fact_rows(warehouse, loadable, narrow=False)
+    for batch in range(batches):
+        table.append(balls.where(f"pmod(unix_date(load_date), {batches:d}) = {batch}"))
+    before = table.files().groupBy("season").agg(*named(files_before="count(*)"))
+    table.compact(file_bytes)
+
+    sizes = named(files_after="count(*)", bytes_after="sum(file_size)")
+    totals = warehouse.match_totals(balls="count(*)", total_runs="sum(total_runs)")
+    seasons = totals.groupBy("season").agg(*named(matches="count(*)"), *sums("balls", "total_runs"))
+    after = table.files().groupBy("season").agg(*sizes)
+    return lookup(lookup(seasons, before, ["season"]), after, ["season"])
+
+
+def export_warehouse_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Run the whole load, copy the seven tables to a database, and check them as held there.
+
+    Without a ``database``, the embedded one is used, which only a local session can reach.
+    """
+    database = database or embedded_database(spark)
+    export.export_star(_loaded_warehouse(spark, data_dir), database)
+    return export.verify_export(database)
+
+
 def dim_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load players, teams and venues from early arrivals, then from all, and compare the keys."""
     warehouse, feeds = _scratch_warehouse(spark), Feeds(spark, data_dir)
@@ -216,8 +295,7 @@ def dim_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     second = _load_members(warehouse, feeds.matches, feeds.deliveries)
     member = ["dimension", "member_name", "city"]
     both = lookup(second, first.withColumnRenamed("member_key", "key_after_first_load"), member)
-    first_load = "CASE WHEN key_after_first_load IS NULL THEN 2L ELSE 1L END AS first_load"
-    return both.selectExpr(*member, first_load, "member_key", "key_after_first_load")
+    return both.selectExpr(*member, FIRST_LOAD, "member_key", "key_after_first_load")
 
 
 def _load_members(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:

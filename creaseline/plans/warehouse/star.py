@@ -2,7 +2,8 @@
 
 Wherever a table has a key, it also keeps the name as it was entered. Dictionary encoding makes
 that nearly free, a report never has to shuffle the balls to reach a dimension, and a name whose
-lookup failed, leaving the key null, is not lost.
+lookup failed, leaving the key null, is not lost: once a later load brings that member, reading
+fills in the key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from creaseline.operators.joins import lookup
 from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.scorebook import Scorebook
 from creaseline.plans.staging import one_city_each
+from creaseline.plans.warehouse.storage import BallTable, InningsTable, NamedDimension
 from creaseline.sources import feeds
 from creaseline.sources.folders import Folder
-from creaseline.sources.keyed_tables import UpsertTable
+from creaseline.sources.keyed_tables import RestatableTable
 from creaseline.sources.tables import StoredTable
 
 DIM_DATE = """
@@ -43,7 +45,7 @@ DIM_MATCH = """
     win_by_wickets BIGINT, dl_applied BOOLEAN, row_no BIGINT, load_date DATE
 """
 FACT_DELIVERIES = """
-    match_key BIGINT, date_key BIGINT, venue_key BIGINT,
+    delivery_key BIGINT, match_key BIGINT, date_key BIGINT, venue_key BIGINT,
     batting_team_key BIGINT, bowling_team_key BIGINT, batter_key BIGINT, bowler_key BIGINT,
     non_striker_key BIGINT, player_dismissed_key BIGINT, fielder_key BIGINT,
     match_id BIGINT, match_date DATE, venue_name STRING,
@@ -53,9 +55,10 @@ FACT_DELIVERIES = """
     batsman_runs BIGINT, extra_runs BIGINT, total_runs BIGINT,
     is_wide BOOLEAN, is_no_ball BOOLEAN, is_bye BOOLEAN, is_leg_bye BOOLEAN, is_legal BOOLEAN,
     is_boundary_four BOOLEAN, is_boundary_six BOOLEAN, is_wicket BOOLEAN, dismissal_kind STRING,
-    entry_no BIGINT, load_date DATE, season BIGINT
+    entry_no BIGINT, load_date DATE, stream_id STRING, season BIGINT
 """
 FACT_MATCH_INNINGS = """
+    innings_key BIGINT,
     match_key BIGINT, date_key BIGINT, batting_team_key BIGINT, bowling_team_key BIGINT,
     match_id BIGINT, match_date DATE, season BIGINT, venue_name STRING,
     inning BIGINT, batting_team STRING, bowling_team STRING,
@@ -64,30 +67,44 @@ FACT_MATCH_INNINGS = """
     total_overs DECIMAL(18, 1), run_rate DECIMAL(18, 2)
 """
 REJECTED_MATCHES = f"{feeds.MATCHES}, reason STRING"
-REJECTED_DELIVERIES = f"{feeds.DELIVERIES}, reason STRING"
-REJECTED_LINES = "file_name STRING, line STRING, reason STRING"
+REJECTED_DELIVERIES = f"{feeds.DELIVERIES}, stream_id STRING, reason STRING"
+REJECTED_LINES = "entry_no BIGINT, file_name STRING, line STRING, reason STRING"
+
+# For each table, the teams and the players whose key may have been unknown when a row was stored.
+OPEN_ROLES = {
+    "dim_match": (("toss_winner", "winner"), ("player_of_match",)),
+    "fact_deliveries": (("batting_team", "bowling_team"), ("player_dismissed", "fielder")),
+}
 
 
 class Warehouse(Scorebook):
     """The tables under one root folder. Reports can run on it directly."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, schema: str, *partition_by: str) -> StoredTable:
-            return StoredTable(spark, f"{root}/{name}", schema, partition_by)
+        def table(name: str, schema: str) -> StoredTable:
+            return StoredTable(spark, f"{root}/{name}", schema)
+
+        def by_name(kind: str, schema: str, *qualifiers: str) -> NamedDimension:
+            natural_key = [f"{kind}_name", *qualifiers]
+            return NamedDimension(spark, f"{root}/dim_{kind}", schema, f"{kind}_key", natural_key)
+
+        def by_match(name: str, schema: str) -> RestatableTable:
+            key = ["match_id"]
+            return RestatableTable(spark, f"{root}/{name}", schema, sort_by=key, looked_up_by=key)
 
         self.spark = spark
         self.dim_date = table("dim_date", DIM_DATE)
-        self.dim_venue = table("dim_venue", DIM_VENUE)
-        self.dim_team = table("dim_team", DIM_TEAM)
-        self.dim_player = table("dim_player", DIM_PLAYER)
-        self.dim_match = table("dim_match", DIM_MATCH)
-        self.fact_deliveries = table("fact_deliveries", FACT_DELIVERIES, "season")
-        self.fact_match_innings = UpsertTable(
-            spark, f"{root}/fact_match_innings", FACT_MATCH_INNINGS, ["match_id"]
+        self.dim_venue = by_name("venue", DIM_VENUE, "city")
+        self.dim_team = by_name("team", DIM_TEAM)
+        self.dim_player = by_name("player", DIM_PLAYER)
+        self.dim_match = by_match("dim_match", DIM_MATCH)
+        self.fact_deliveries = BallTable(spark, f"{root}/fact_deliveries", FACT_DELIVERIES)
+        self.fact_match_innings = InningsTable(
+            spark, f"{root}/fact_match_innings", FACT_MATCH_INNINGS
         )
         self.dim_player_history = table("dim_player_history", DIM_PLAYER)
-        self.rejected_matches = table("rejected_matches", REJECTED_MATCHES)
-        self.rejected_deliveries = table("rejected_deliveries", REJECTED_DELIVERIES)
+        self.rejected_matches = by_match("rejected_matches", REJECTED_MATCHES)
+        self.rejected_deliveries = by_match("rejected_deliveries", REJECTED_DELIVERIES)
         self.rejected_lines = table("rejected_lines", REJECTED_LINES)
 
     @classmethod
@@ -113,10 +130,16 @@ class Warehouse(Scorebook):
         """All tables, by name."""
         return {name: held for name, held in vars(self).items() if isinstance(held, StoredTable)}
 
+    def read(self, name: str) -> DataFrame:
+        """A table with its keys as they would be had everything come in one load."""
+        teams, players = OPEN_ROLES.get(name, ((), ()))
+        rows = self.dim_team.completed(self.tables()[name].read(), *teams)
+        return self.dim_player.completed(rows, *players)
+
     def publish_tables(self) -> None:
         """Make every table, as it is now, a view of the session for ad-hoc SQL."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(name)
 
     def create(self) -> None:
         """Create whichever of the seven tables are absent."""
@@ -124,10 +147,10 @@ class Warehouse(Scorebook):
             table.create()
 
     def matches(self) -> DataFrame:
-        return resolved(self.dim_match.read(), "winner")
+        return resolved(self.dim_team.completed(self.dim_match.read(), "winner"), "winner")
 
     def match_details(self) -> DataFrame:
-        matches = resolved(self.matches(), "toss_winner", "player_of_match")
+        matches = resolved(self.read("dim_match"), "winner", "toss_winner", "player_of_match")
         return lookup(matches, self.venues(), ["venue_name"])
 
     def venues(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
-from creaseline.functions.parsing import ISO_DATE, calendar_date, season_year
+from creaseline.functions.parsing import ISO_DATES, calendar_date, season_year
 from creaseline.sources.csv_files import ORIGIN, CsvFiles, Number, Text
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ REJECT_REASON = """
 """
 
 
-def read_matches(files: CsvFiles, date_format: str = ISO_DATE) -> DataFrame:
+def read_matches(files: CsvFiles, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """One typed row per data line, with its origin. A row without a readable id is ``rejected``."""
     _warn_of_absent_columns(files, MATCH_LAYOUT)
     return files.read(MATCH_LAYOUT).select(
@@ -76,7 +76,7 @@ def read_matches(files: CsvFiles, date_format: str = ISO_DATE) -> DataFrame:
             file_no=FILE_NO,
             match_id="id",
             season=season_year("season"),
-            match_date=calendar_date("date", date_format),
+            match_date=calendar_date("date", date_formats),
         ),
         "venue", "city", "team1", "team2", "toss_winner", "toss_decision", "winner",
         *named(

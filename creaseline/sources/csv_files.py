@@ -5,17 +5,21 @@ senders differ. Here files are read as text, and cells are picked by each file's
 No cell may hold a line break.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
 from creaseline.functions.parsing import whole_number
-from creaseline.operators.joins import lookup
-from creaseline.session import checkpointed
+from creaseline.operators.joins import lookup, narrowed
+from creaseline.session import written
 from creaseline.sources.folders import Folder
 
 # What spreadsheets and data frame libraries write for a missing value.
@@ -27,9 +31,11 @@ MISSING_VALUES = (
 # A quoted or a plain cell, with the comma after it. Possessive, so long cells need no stack.
 CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-COMPRESSED = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# The endings of files that are compressed in a framing which only Hadoop reads.
+HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
+HEAD_BYTES = 4096
+# Where a file has its columns takes some 200 bytes, and is broadcast for up to this many files.
+BROADCAST_FILES = 250_000
 
 # Where a row came from: its file, a value that orders the file's lines, and the line as written.
 ORIGIN = ("file_path", "line_no", "line")
@@ -75,27 +81,19 @@ def split_cells(line: str) -> Column:
 class CsvFiles:
     """A CSV file, or a folder of them.
 
-    Files up to ``whole_file_bytes`` are read whole, so their lines meet their header without a
-    join. Larger or compressed files are read line by line, by several tasks where the format
-    allows, and their lines are joined to their headers.
+    Lines end in LF, CRLF or CR. Files may be compressed, and large ones are read by several tasks
+    where the format allows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, path: str):
         if not Folder(spark, path).exists():
             raise FileNotFoundError(f"No CSV input at {path}")
         self._spark = spark
         self._path = str(path)
-        self._is_small = F.expr(
-            f"_metadata.file_size <= {whole_file_bytes:d} "
-            f"AND substring_index(_metadata.file_name, '.', -1) NOT IN {COMPRESSED}"
-        )
 
     def headers(self) -> DataFrame:
         """One row per file: its ``file_path`` and the array of names in its ``header``."""
-        headers = self._small_files.select("file_path", "header")
-        if self._has_large_files:
-            return headers.union(self._large_headers.select("file_path", "header"))
-        return headers
+        return self._first_lines[0].select("file_path", split_cells("line").alias("header"))
 
     def read(self, columns: Sequence[Text]) -> DataFrame:
         """One row per non-empty data line, with its ``ORIGIN`` and a value for each column."""
@@ -112,53 +110,63 @@ class CsvFiles:
 
     def _lines(self, **of_header: Column) -> DataFrame:
         """The data lines, each with columns that are worked out once from its file's header."""
-        lines = (
-            self._small_files.withColumns(of_header)
-            .selectExpr("file_path", *of_header, r"posexplode(split(value, '\n')) AS (pos, value)")
-            .where("pos > 0")
-            .select("file_path", *of_header, "value", _line_number("0", "pos"))
+        layouts = self.headers().select(*named(file="xxhash64(file_path)", **of_header))
+        layouts = F.broadcast(layouts) if self._first_lines[1] <= BROADCAST_FILES else layouts
+        lines = self._all_lines().where("NOT is_first AND line != ''")
+        return lookup(lines.withColumn("file", F.xxhash64("file_path")), layouts, ["file"])
+
+    def _all_lines(self, only: DataFrame | None = None) -> DataFrame:
+        """Each line with its ``ORIGIN`` and whether it ``is_first`` in its file.
+
+        Files that are not listed in ``only`` may be left out.
+        """
+
+        @F.arrow_udf("boolean")
+        def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            previous = None
+            for values in map(np.asarray, batches):
+                yield pa.array(np.r_[values[0] != previous, values[1:] != values[:-1]])
+                previous = values[-1]
+
+        path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        begins_block = differs_from_previous.asNondeterministic()(F.xxhash64(path, block))
+        line_no = F.struct(*named(block=block, place="monotonically_increasing_id()"))
+        lines = self._spark.read.text(self._path).withColumn("file_path", path)
+        return (lines if only is None else narrowed(lines, only, "file_path")).select(
+            path, *named(line_no=line_no, line="value", is_first=begins_block & (block == 0))
         )
-        if self._has_large_files:
-            headers = self._large_headers.withColumns(of_header).drop("header")
-            large = lookup(self._large_lines, headers, ["file_path"]).where("line_no > header_no")
-            lines = lines.union(large.select(*lines.columns))
-        line = F.expr(r"trim(TRAILING '\r' FROM value)")
-        return lines.where(r"value NOT IN ('', '\r')").withColumn("line", line)
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(self._path)
-
-    @cached_property
-    def _small_files(self) -> DataFrame:
-        files = self._files.where(self._is_small)
-        texts = files.selectExpr("_metadata.file_path", "STRING(content) AS value")
-        first_line = rf"trim(BOTH '{BYTE_ORDER_MARK}\r' FROM substring_index(value, '\n', 1))"
-        return texts.withColumn("header", split_cells(first_line))
-
-    @cached_property
-    def _large_lines(self) -> DataFrame:
-        lines = self._spark.read.text(self._path).where(~self._is_small)
-        line_no = _line_number("_metadata.file_block_start", "monotonically_increasing_id()")
-        return lines.select("_metadata.file_path", "value", line_no)
 
     @cached_property
-    def _has_large_files(self) -> bool:
-        return not self._files.where(~self._is_small).isEmpty()
-
-    @cached_property
-    def _large_headers(self) -> DataFrame:
-        first = self._large_lines.groupBy("file_path").agg(
-            *named(header_no="min(line_no)", value="min_by(value, line_no)")
-        )
-        return checkpointed(
-            first.select("file_path", "header_no", split_cells("value").alias("header"))
-        )
-
-
-def _line_number(block: str, place: str) -> Column:
-    """Orders a file's lines by the block in which they were read, then by their place in it."""
-    return F.expr(f"named_struct('block', BIGINT({block}), 'place', BIGINT({place})) AS line_no")
+    def _first_lines(self) -> tuple[DataFrame, int]:
+        """Each file's first ``line``, taken from its first few bytes, and the number of files.
+
+        Only a file whose store or codec is unknown to Arrow is scanned for it.
+        """
+
+        def first_line(uri: str) -> str | None:
+            if uri.endswith(HADOOP_CODECS):
+                return None
+            try:
+                files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                with files.open_input_stream(path) as file:
+                    head = more = file.read(HEAD_BYTES)
+                    while more and not re.search(b"[\r\n]", more):
+                        head += (more := file.read(len(head)))
+            except (OSError, pa.ArrowException):
+                return None
+            return re.match(b"[^\r\n]*", head)[0].decode("utf-8-sig", "replace")
+
+        @F.arrow_udf("string")
+        def first_lines(uris: pa.Array) -> pa.Array:
+            return pa.array(map(first_line, uris.to_pylist()), pa.string())
+
+        files = self._spark.read.format("binaryFile").load(self._path).select("_metadata.file_path")
+        heads = written(files.withColumn("line", first_lines("file_path")))
+        count, read = heads.selectExpr("count(*)", "count(line)").first()
+        if read < count:
+            scanned = self._all_lines(only=heads.where("line IS NULL")).where("is_first")
+            heads = written(heads.dropna().union(scanned.select(*heads.columns)).distinct())
+        return heads, count
 
 
 def _places(columns: Sequence[Text]) -> Column:

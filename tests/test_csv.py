@@ -3,7 +3,9 @@
 import csv
 import gzip
 import io
+import random
 import re
+import zlib
 from datetime import date
 from itertools import zip_longest
 
@@ -11,11 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from creaseline.plans.exchange import queries
+from creaseline.plans.warehouse.load import load_csv
 from creaseline.plans.warehouse.queries import csv_warehouse_load
+from creaseline.plans.warehouse.star import Warehouse
 from creaseline.sources import csv_feeds
 from creaseline.sources.csv_files import MISSING_VALUES, ORIGIN, CsvFiles
 from creaseline.sources.inbox import unpack
 from tests.compare import assert_same_rows, rows_of, select
+from tests.made_up import DAY
 
 RUNS = {"batsman_runs": ["batter_runs"], "extra_runs": ["extras"], "total_runs": []}
 EXTRAS = {"is_wide": "wide", "is_no_ball": "noball", "is_bye": "bye", "is_leg_bye": "legbye"}
@@ -112,20 +117,61 @@ def test_delivery_files(spark, data_dir):
 def test_large_files_are_split_among_tasks(spark, awkward, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "3000"})
     folder = unpack(awkward.delivery_files, str(tmp_path / "sent files"))
-    balls = csv_feeds.read_deliveries(CsvFiles(spark, folder, whole_file_bytes=6000))
+    balls = csv_feeds.read_deliveries(CsvFiles(spark, folder))
     assert_read_as(balls.drop(*ORIGIN), plain_deliveries(awkward.folder))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
-def test_one_file_with_a_byte_order_mark(spark, tmp_path, caplog, whole_file_bytes):
+def test_one_file_with_a_byte_order_mark(spark, tmp_path, caplog):
     path = tmp_path / "matches.csv"
     path.write_text('id,venue\n0,"The ""Old"" Oval, East"\n', encoding="utf-8-sig")
-    matches = csv_feeds.read_matches(CsvFiles(spark, str(path), whole_file_bytes))
+    matches = csv_feeds.read_matches(CsvFiles(spark, str(path)))
     assert rows_of(matches.select("match_id", "venue")) == [(0, 'The "Old" Oval, East')]
     assert "Column win_by_runs is defaulted in 1 file(s)" in caplog.text
     assert "Column team1 is missing in 1 file(s)" in caplog.text
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_the_same_bytes_give_the_same_rows(spark, tmp_path, configure, ending, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    lines = ["venue,id", *(f"Oval,{number}" for number in range(200)), "", "venue,id"]
+    content = ending.join(lines).encode("utf-8-sig")
+    (tmp_path / "1.csv").write_bytes(content)
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "3.csv.deflate").write_bytes(zlib.compress(content))
+    matches = csv_feeds.read_matches(CsvFiles(spark, str(tmp_path)))
+    expected = [(file, number) for file in (1, 2, 3) for number in [*range(200), None]]
+    assert_same_rows(matches.select("file_no", "match_id"), expected)
+
+
+def test_only_the_head_of_a_file_is_read_for_its_header(spark, tmp_path):
+    # The end of the archive is cut off on purpose, so reading all of it would fail.
+    names, filler = ["id", "x" * 10_000], random.Random(0).randbytes(2_000_000).hex()
+    archive = gzip.compress(f"{','.join(names)}\n{filler}".encode())
+    (tmp_path / "new file.csv.gz").write_bytes(archive[:-1000])
+    assert CsvFiles(spark, str(tmp_path)).headers().first().header == names
+
+
+def test_a_file_that_grew_and_gained_a_column_reloads_like_a_fresh_one(spark, tmp_path):
+    def load(root: str, extra: str, *runs: str) -> dict[str, list]:
+        matches = ["id,date,venue,city,team1,team2", "1,2020-04-18,Oval,Northam,Reds,Blues"]
+        balls = ["id,batter,non_striker,bowler,total_runs", *(f"1,Ash,Bo,Cy,{n}" for n in runs)]
+        for name, lines in (("matches.csv", matches), ("balls.csv", balls)):
+            (tmp_path / name).write_text("".join(f"{extra}{line}\n" for line in lines))
+        load_csv(spark, *(f"{tmp_path}/{name}" for name in ("matches.csv", "balls.csv", root)), DAY)
+        tables = Warehouse(spark, f"{tmp_path}/{root}").tables()
+        return {
+            name: sorted(rows_of(table.read().drop("delivery_key", "innings_key", "line")))
+            for name, table in tables.items()
+        }
+
+    load("reloaded", "", "4", "6", "four")
+    grown = ("ignored,", "4", "6", "four", "6", "four")
+    reloaded = load("reloaded", *grown)
+    assert reloaded == load("fresh", *grown)
+    assert (len(reloaded["fact_deliveries"]), len(reloaded["rejected_lines"])) == (3, 2)
+
+
 def test_a_compressed_file_beside_a_plain_and_an_empty_one(spark, tmp_path):
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"venue,id\r\nOval,7\r\n"))
     (tmp_path / "2.csv").write_text("id,venue\n8,Park")

@@ -60,6 +60,20 @@ def test_dates_can_have_another_pattern(check):
     check(parsing.calendar_date("x", "d/M/yyyy"), "STRING", expected)
 
 
+def test_the_first_pattern_that_fits_wins_and_a_second_reading_is_flagged(check):
+    patterns = ["MM/dd/yyyy", "dd/MM/yyyy", "d MMM yyyy"]
+    expected = {
+        "03/04/2019": date(2019, 3, 4),
+        "13/04/2019": date(2019, 4, 13),
+        "04/04/2019": date(2019, 4, 4),
+        "7 Sep 2019": date(2019, 9, 7),
+        "TBC": None,
+    }
+    check(parsing.calendar_date("x", patterns), "STRING", expected)
+    ambiguous = {text: text == "03/04/2019" for text in expected}
+    check(parsing.is_ambiguous_date("x", patterns), "STRING", ambiguous)
+
+
 def test_phases_change_at_overs_6_and_15(check):
     expected = {0: "Powerplay", 5: "Powerplay", 6: "Middle", 14: "Middle", 15: "Death", None: None}
     check(cricket.phase("x"), "INT", expected)

@@ -67,7 +67,7 @@ def test_a_second_load_changes_no_table(loaded, awkward):
 
 def test_a_sound_warehouse_breaks_no_key_rule(spark, awkward_dir):
     rules = rows_of(queries.warehouse_integrity(spark, awkward_dir).select("rule", "violations"))
-    assert Counter(rules) == {("unique", 0): 5, ("foreign_key", 0): 21}
+    assert Counter(rules) == {("unique", 0): 7, ("foreign_key", 0): 21}
 
 
 def test_repeated_and_dangling_keys_are_reported(warehouse, feeds_of):
