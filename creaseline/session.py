@@ -1,5 +1,7 @@
 """The Spark session, its shared working folder, and ways to cut lineage there."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,10 +24,6 @@ SETTINGS = {
     # Scorers send thousands of small files; a lower cost per file packs them into fewer tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load has more generated classes than the default cache holds, so each batch would compile
     # all of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -63,7 +61,7 @@ def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it gets a new folder, which goes at exit.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -72,6 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="creaseline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

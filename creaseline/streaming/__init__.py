@@ -1,6 +1,5 @@
 """Structured Streaming jobs over the live feeds.
 
-Scorers send some balls months late, and those must count, so by default no job puts a watermark
-on the time of play. Every job resumes from its saved progress, and a micro-batch that runs twice
-changes nothing.
+Scorers send some balls months late, and those must count, so no job has a watermark. Every job
+resumes from its saved progress, and a micro-batch that runs twice changes nothing.
 """

@@ -2,23 +2,34 @@
 
 Their state lives in stored tables, not in the state store. A batch is then first reduced by an
 ordinary aggregate, so a hot key is no burden, and the batch reports' own code does the rest.
+The tables are divided by season or by a bucket of their key, and a batch reads only its own parts.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creaseline.functions.columns import named, sums
-from creaseline.operators.joins import found_in
+from creaseline.operators.joins import lookup, narrowed
 from creaseline.operators.ranking import top_ranked
-from creaseline.plans.reports.form import batter_scores, form_of
+from creaseline.plans.reports.form import form_of
 from creaseline.plans.reports.players import LEADERS
-from creaseline.plans.scorebook import FeedScorebook
-from creaseline.plans.staging import latest_entries, stage_deliveries
+from creaseline.plans.staging import (
+    HAS_POSITION,
+    complete_balls,
+    first_match_rows,
+    latest_entries,
+    stage_deliveries,
+)
+from creaseline.session import written
 from creaseline.sources.feeds import as_deliveries
-from creaseline.sources.keyed_tables import SummedTable, UpsertTable
+from creaseline.sources.keyed_tables import LogTable, SummedTable, UpsertTable
 from creaseline.sources.tables import StoredTable
-from creaseline.streaming.job import TableJob
+from creaseline.streaming.job import StreamJob
 
+BUCKETS = 32
+DATED_MATCHES = "match_id BIGINT, match_date DATE, season BIGINT"
 INNINGS = ("match_id", "inning")
 SCORED_BALLS = """
     entry_no BIGINT, match_id BIGINT, inning BIGINT, over_num BIGINT, ball_num BIGINT,
@@ -26,7 +37,7 @@ SCORED_BALLS = """
 """
 SCOREBOARD = """
     match_id BIGINT, inning BIGINT, score BIGINT, wickets BIGINT, legal_balls BIGINT,
-    last_over BIGINT, last_ball BIGINT, batter STRING, bowler STRING, stored_in BIGINT
+    last_over BIGINT, last_ball BIGINT, batter STRING, bowler STRING
 """
 SEASON_TOTALS = "player_name STRING, season BIGINT, runs BIGINT, balls BIGINT"
 LEADERBOARD = f"{SEASON_TOTALS}, season_rank BIGINT"
@@ -37,48 +48,70 @@ FORM = """
 """
 
 
-class LiveInnings(TableJob):
+class LiveInnings(StreamJob):
     """A scoreboard of every innings, on which a corrected ball replaces its earlier entry.
 
-    A batch stores afresh the balls of the innings that it touches, and each scoreboard row notes
-    in which commit. So a late correction reads that one commit, not the whole history of balls.
+    All entries are logged, and a batch works out the matches that it touches afresh from the log.
+    ``buckets`` must stay the same for the life of the job's folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self._balls = StoredTable(spark, f"{folder}/balls", SCORED_BALLS)
+        part = _bucket("match_id", buckets)
+        self._balls = LogTable(spark, f"{folder}/balls", SCORED_BALLS, INNINGS, partition=part)
         self._board = UpsertTable(spark, f"{folder}/scoreboard", SCOREBOARD, INNINGS)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return stage_deliveries(as_deliveries(deliveries)).select(self._balls.schema.names)
+        entries = as_deliveries(deliveries).where(HAS_POSITION)
+        return stage_deliveries(entries).select(StructType.fromDDL(SCORED_BALLS).names)
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        touched = found_in(self._board.read(), rows, INNINGS)
-        commits = [row.stored_in for row in touched.select("stored_in").distinct().collect()]
-        earlier = found_in(self._balls.read_commits(commits).drop("commit"), rows, INNINGS)
-        commit = self._balls.append(latest_entries(earlier.unionByName(rows)), label)
-        innings = _scoreboard(self._balls.read_commits([commit]))
-        self._board.update(innings.withColumn("stored_in", F.lit(commit)), label)
+        entries = self._balls.rows_of(self._balls.update(rows, label))
+        self._board.update(_scoreboard(latest_entries(entries)), label)
 
     def result(self) -> DataFrame:
-        return self._board.read().drop("stored_in")
+        return self._board.read()
 
 
-class TopBatters(TableJob):
-    """A stored leaderboard of each season's run scorers. A batch re-ranks only its own seasons."""
+class BattingJob(StreamJob):
+    """A job on batters' scores in matches that are at rest, and are staged when it first runs."""
 
-    def __init__(self, raw_matches: DataFrame, folder: str, top: int = LEADERS):
+    def __init__(self, raw_matches: DataFrame, folder: str):
         super().__init__(raw_matches.sparkSession, folder)
         self._raw_matches = raw_matches
+
+    @cached_property
+    def _matches(self) -> DataFrame:
+        key = ["match_id"]
+        path = f"{self.folder}/matches"
+        table = StoredTable(self.spark, path, DATED_MATCHES, sort_by=key, looked_up_by=key)
+        table.replace(first_match_rows(self._raw_matches).where("match_date IS NOT NULL"))
+        return table.read()
+
+    def _scores(self, entries: DataFrame) -> DataFrame:
+        """Each batter's ``runs`` and ``balls`` in each dated match of a batch."""
+        balls = complete_balls(as_deliveries(entries))
+        scores = balls.groupBy("match_id", *named(player_name="batter"))
+        scores = written(scores.agg(*named(runs="sum(batsman_runs)", balls="count(*)")))
+        return lookup(scores, narrowed(self._matches, scores, "match_id"), ["match_id"], "inner")
+
+
+class TopBatters(BattingJob):
+    """A stored leaderboard of each season's run scorers. A batch re-ranks only its own seasons."""
+
+    def __init__(self, raw_matches: DataFrame, folder: str, top: int = LEADERS):
+        super().__init__(raw_matches, folder)
         self._top = top
-        keys = ["player_name", "season"]
-        self._totals = SummedTable(self.spark, f"{folder}/totals", SEASON_TOTALS, keys)
+        keys = ["season", "player_name"]
+        self._totals = SummedTable(
+            self.spark, f"{folder}/totals", SEASON_TOTALS, keys, partition="season"
+        )
         self._leaders = UpsertTable(self.spark, f"{folder}/leaders", LEADERBOARD, ["season"])
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        scores = _scores(self._raw_matches, rows).groupBy("player_name", "season")
+        scores = self._scores(rows).groupBy("player_name", "season")
         gains = self._totals.update(scores.agg(*sums("runs", "balls")), label)
-        totals = found_in(self._totals.read(), gains, ["season"])
+        totals = self._totals.rows_of(gains)
         leaders = top_ranked(totals, ["season"], "runs", self._top, "season_rank")
         self._leaders.update(leaders, label)
 
@@ -86,29 +119,31 @@ class TopBatters(TableJob):
         return self._leaders.read()
 
 
-class PlayerForm(TableJob):
-    """Every batter's recent and career mean. A batch republishes only those who batted in it."""
+class PlayerForm(BattingJob):
+    """Every batter's recent and career mean. A batch republishes only those who batted in it.
 
-    def __init__(self, raw_matches: DataFrame, folder: str):
-        super().__init__(raw_matches.sparkSession, folder)
-        self._raw_matches = raw_matches
-        keys = ["player_name", "match_id", "match_date"]
-        self._scores = SummedTable(self.spark, f"{folder}/scores", MATCH_SCORES, keys)
+    ``buckets`` must stay the same for the life of the job's folder.
+    """
+
+    def __init__(self, raw_matches: DataFrame, folder: str, buckets: int = BUCKETS):
+        super().__init__(raw_matches, folder)
+        keys, part = ["player_name", "match_id", "match_date"], _bucket("player_name", buckets)
+        self._runs = SummedTable(self.spark, f"{folder}/scores", MATCH_SCORES, keys, partition=part)
         self._form = UpsertTable(self.spark, f"{folder}/form", FORM, ["player_name"])
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        gains = self._scores.update(_scores(self._raw_matches, rows), label)
-        form = form_of(
-            found_in(self._scores.read(), gains, ["player_name"]),
-            matches="count_if(NOT is_recent)",
-            last_match_date="max(match_date)",
-        )
-        self._form.update(form, label)
+        careers = self._runs.rows_of(self._runs.update(self._scores(rows), label))
+        more = {"matches": "count_if(NOT is_recent)", "last_match_date": "max(match_date)"}
+        self._form.update(form_of(careers, **more), label)
 
     def result(self) -> DataFrame:
         return self._form.read()
 
 
+def _bucket(key: str, buckets: int) -> str:
+    return f"pmod(xxhash64({key}), {buckets:d})"
+
+
 def _scoreboard(balls: DataFrame) -> DataFrame:
     innings = balls.groupBy(*INNINGS).agg(
         *named(
@@ -119,7 +154,3 @@ def _scoreboard(balls: DataFrame) -> DataFrame:
         )
     )
     return innings.select("*", "latest.*")
-
-
-def _scores(raw_matches: DataFrame, entries: DataFrame) -> DataFrame:
-    return batter_scores(FeedScorebook(raw_matches, as_deliveries(entries)))

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import sums
 from creaseline.operators.ranking import first_rows
 from creaseline.plans.warehouse.dimensions import load_players
-from creaseline.plans.warehouse.facts import fact_rows, matches_of, refused_deliveries
+from creaseline.plans.warehouse.facts import BallBatch
 from creaseline.plans.warehouse.star import Warehouse
-from creaseline.session import concurrently, scratch_scope
+from creaseline.session import concurrently
 from creaseline.sources import feeds
 from creaseline.sources.tables import StoredTable
-from creaseline.streaming.job import TableJob
+from creaseline.streaming.job import StreamJob
 
 
-class FactIngest(TableJob):
+class FactIngest(StreamJob):
     """Loads each ball into a warehouse's facts or its rejects, exactly once.
 
-    The matches must be loaded already. The next batch load retries the rejects and brings the
-    innings table up to date.
+    The matches must be loaded already; balls of others wait for the load that brings theirs.
+    Entries that a load or another stream has stored are skipped, but its own repeats count.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, as_of: date):
@@ -29,22 +29,15 @@ class FactIngest(TableJob):
         self._as_of = as_of
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        # Every stream counts its batches from 0, so the label must also say which stream this is.
-        with scratch_scope(self.spark):
-            self._load(rows, f"{self.query_id()}.{label}")
-
-    def _load(self, rows: DataFrame, label: str) -> None:
-        warehouse = self._warehouse
-        _, matches = concurrently(
+        stream_id = self.query_id()
+        _, balls = concurrently(
             self.spark,
-            lambda: load_players(warehouse, rows, self._as_of),
-            lambda: matches_of(warehouse, rows),
-        )
-        concurrently(
-            self.spark,
-            lambda: warehouse.fact_deliveries.append(fact_rows(warehouse, rows, matches), label),
-            lambda: warehouse.rejected_deliveries.append(refused_deliveries(rows, matches), label),
+            lambda: load_players(self._warehouse, rows, self._as_of),
+            lambda: BallBatch(self._warehouse, rows, stream_id=stream_id),
         )
+        # Every stream counts its batches from 0, so the label must also say which stream this is.
+        own = f"{stream_id}.{label}"
+        concurrently(self.spark, lambda: balls.store_facts(own), lambda: balls.store_rejects(own))
 
     def result(self) -> DataFrame:
         """For each match id, how many balls were loaded and rejected, and the runs loaded."""
@@ -59,7 +52,7 @@ class FactIngest(TableJob):
         return dates.join(totals, "match_id", "right")
 
 
-class Deduplicate(TableJob):
+class Deduplicate(StreamJob):
     """Appends each entry once, however often and however late the feed delivers it.
 
     Spark's streaming deduplication must either remember every entry or drop late ones. Here the

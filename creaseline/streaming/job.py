@@ -5,32 +5,31 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.functions.dates import periods
-from creaseline.session import changed_settings
+from creaseline.session import scratch_scope
 from creaseline.sources.folders import Folder
 
-ROWS_PER_PARTITION = 2_000_000
-
-
-class LateRowsError(RuntimeError):
-    """Rows came after their watermark had passed, so the job's result lacks them."""
-
 
 class StreamJob(ABC):
-    """A streaming query that keeps its progress and its tables in one folder on shared storage."""
+    """A streaming query that keeps its progress and its tables in one folder on shared storage.
 
-    # Whether the user has chosen to let a watermark drop rows.
-    may_drop_late_rows = False
+    Each micro-batch is published to stored tables, which are the job's only memory. So there is
+    no watermark to drop a late row, and no state store that grows for want of one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder).uri
 
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        """The row-by-row part of the job, whose output ``publish`` receives."""
+        return deliveries
+
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query over the given streams, with its sink."""
+    def publish(self, rows: DataFrame, label: str) -> None:
+        """Write one micro-batch. A retry gets the same ``label``, so a table can skip it."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -38,7 +37,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
+
+        def publish_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.publish(rows, f"batch{number}")
+
+        writer = self.prepare(*streams).writeStream.foreachBatch(publish_batch)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def query_id(self) -> str:
@@ -48,12 +53,7 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived, then stop, as a scheduled run does."""
-        query = self.start(*streams, availableNow=True)
-        query.awaitTermination()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-        if dropped and not self.may_drop_late_rows:
-            raise LateRowsError(f"The job in {self.folder} got rows too far out of order")
+        self.start(*streams, availableNow=True).awaitTermination()
 
     def deliver(self, *batches: DataFrame) -> None:
         """Put a batch of each feed into the job's landing folders, and catch up on those."""
@@ -66,34 +66,6 @@ class StreamJob(ABC):
 
     def replay(self, cuts: Sequence[date], *feeds: DataFrame) -> DataFrame:
         """Backfill from stored feeds in order of arrival, with a batch and a restart per period."""
-        settings = {
-            "spark.sql.shuffle.partitions": str(self._partitions_for(feeds)),
-            # The next period's batch clears out old state, so no batch need run just for that.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with changed_settings(self.spark, settings):
-            for arrived in periods("load_date", cuts):
-                self.deliver(*(feed.where(arrived) for feed in feeds))
+        for arrived in periods("load_date", cuts):
+            self.deliver(*(feed.where(arrived) for feed in feeds))
         return self.result()
-
-    def _partitions_for(self, feeds: Sequence[DataFrame]) -> int:
-        """No more than the feeds need: each partition of state writes files in every batch."""
-        needed = sum(feed.count() for feed in feeds) // ROWS_PER_PARTITION
-        cores = self.spark.sparkContext.defaultParallelism
-        return min(max(needed, cores), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-class TableJob(StreamJob):
-    """A job on the ball stream that publishes each micro-batch to stored tables."""
-
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output ``publish`` receives."""
-        return deliveries
-
-    @abstractmethod
-    def publish(self, rows: DataFrame, label: str) -> None:
-        """Write one micro-batch. A retry gets the same ``label``, so a table can skip it."""
-
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        changes = self.prepare(deliveries).writeStream.outputMode("update")
-        return changes.foreachBatch(lambda rows, number: self.publish(rows, f"batch{number}"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named, sums
-from creaseline.sources.keyed_tables import UpsertTable
-from creaseline.streaming.job import TableJob
+from creaseline.sources.keyed_tables import SummedTable
+from creaseline.streaming.job import StreamJob
 
 WINDOWS = """
     match_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP,
@@ -16,87 +16,55 @@ SLOTS = """
     balls BIGINT, runs BIGINT
 """
 TALLIES = {"balls": "count(*)", "runs": "coalesce(sum(total_runs), 0)"}
+SLOT_ENDS = {"first_ball_at": "min", "last_ball_at": "max"}
+WINDOW = ("match_id", "window_start")
 
 
-class WindowJob(TableJob):
-    """Aggregates each match in windows of event time, and publishes the windows that change.
+class ScoringWindows(StreamJob):
+    """Each match's scoring in half-hour windows that start every quarter of an hour.
 
-    State is kept for good, a few rows per match, unless ``forget_after`` limits lateness.
+    A batch appends its own tallies and reads nothing; the tallies of a window add up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, forget_after: str | None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.may_drop_late_rows = forget_after is not None
-        self._forget_after = forget_after
-        keys = ["match_id", "window_start"]
-        self._windows = UpsertTable(spark, f"{folder}/windows", schema, keys)
+        self._windows = SummedTable(spark, f"{folder}/windows", WINDOWS, [*WINDOW, "window_end"])
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        # Spark saves the state only if the batch is computed, so a retry must not be skipped.
-        # Upserting the same windows again is harmless.
-        self._windows.update(rows)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
-    def _tally(self, deliveries: DataFrame, length: str, slide: str, **more: str) -> DataFrame:
-        entries = deliveries.where("match_id IS NOT NULL AND bowled_at IS NOT NULL")
-        if self._forget_after:
-            entries = entries.withWatermark("bowled_at", self._forget_after)
-        return (
-            entries.groupBy("match_id", F.window("bowled_at", length, slide))
-            .agg(*named(**TALLIES, **more))
-            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-        )
-
-
-class ScoringWindows(WindowJob):
-    """Each match's scoring in half-hour windows that start every quarter of an hour."""
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
-        super().__init__(spark, folder, WINDOWS, forget_after)
-
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return self._tally(
-            deliveries,
+        tallies = _tallies(
+            rows,
             length="30 minutes",
             slide="15 minutes",
             wickets="count_if(is_wicket != 0 OR player_dismissed != '')",
             boundaries="count_if(batsman_runs IN (4, 6))",
         )
+        self._windows.update(tallies, label)
 
+    def result(self) -> DataFrame:
+        return self._windows.read()
 
-class PlaySessions(WindowJob):
+
+class PlaySessions(StreamJob):
     """Each match's spells of play, which end when no ball is bowled for over ``gap_minutes``.
 
     Spark's session windows either drop late rows or republish everything in each batch. So the
-    stream keeps fixed slots as long as the gap, within which play cannot have stopped, and reading
+    job tallies fixed slots as long as the gap, within which play cannot have stopped, and reading
     joins them up. A late over that bridges two spells then needs nothing taken back.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        gap_minutes: int = 10,
-        forget_after: str | None = None,
-    ):
-        super().__init__(spark, folder, SLOTS, forget_after)
+    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 10):
+        super().__init__(spark, folder)
         self._gap = f"{gap_minutes:d} minutes"
+        self._slots = SummedTable(spark, f"{folder}/slots", SLOTS, WINDOW, combine=SLOT_ENDS)
 
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return self._tally(
-            deliveries,
-            length=self._gap,
-            slide=self._gap,
-            first_ball_at="min(bowled_at)",
-            last_ball_at="max(bowled_at)",
-        )
+    def publish(self, rows: DataFrame, label: str) -> None:
+        ends = {name: f"{aggregate}(bowled_at)" for name, aggregate in SLOT_ENDS.items()}
+        self._slots.update(_tallies(rows, self._gap, self._gap, **ends), label)
 
     def result(self) -> DataFrame:
         # Slots are joined within each day, and then only the spells that come near midnight are
         # joined across days. So no task holds all the slots of an id that is in use for years.
-        days = self._joined(self._windows.read(), within="DATE(first_ball_at)")
+        days = self._joined(self._slots.read(), within="DATE(first_ball_at)")
         # A day's last slot can reach a gap into the next day, and the next ball a gap beyond.
         reach = f"2 * INTERVAL {self._gap}"
         is_settled = f"DATE(first_ball_at - {reach}) = DATE(last_ball_at + {reach})"
@@ -117,3 +85,12 @@ class PlaySessions(WindowJob):
             )
             .drop("part", "session")
         )
+
+
+def _tallies(deliveries: DataFrame, length: str, slide: str, **more: str) -> DataFrame:
+    return (
+        deliveries.where("match_id IS NOT NULL AND bowled_at IS NOT NULL")
+        .groupBy("match_id", F.window("bowled_at", length, slide))
+        .agg(*named(**TALLIES, **more))
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+    )

@@ -1,56 +1,59 @@
 """Joining the ball stream to the match stream, when either may be first."""
 
-import pyarrow as pa
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from creaseline.functions.columns import named
+from creaseline.operators.joins import lookup, narrowed
+from creaseline.session import concurrently
+from creaseline.sources.tables import StoredTable
 from creaseline.streaming.job import StreamJob
 
-# How far out of order the days of arrival may reach the job. The time of play may be any.
-ARRIVAL_SLACK = "7 days"
-
-BUNDLES = "match_id BIGINT, load_date DATE, entry_no ARRAY<BIGINT>, total_runs ARRAY<BIGINT>"
+MATCH_ROWS = "match_id BIGINT, load_date DATE, row_no BIGINT, venue STRING"
+BALLS = "match_id BIGINT, load_date DATE, entry_no BIGINT, total_runs BIGINT"
+PAIRS = """
+    row_no BIGINT, match_id BIGINT, venue STRING, match_arrived DATE,
+    entry_no BIGINT, total_runs BIGINT, ball_arrived DATE
+"""
 
 
 class MatchBallJoin(StreamJob):
     """Pairs each ball with the rows of its match that arrive within ``wait_days`` either side.
 
-    Both streams have a watermark on the day of arrival, so a row is forgotten after its wait. A
-    stream join cannot split a hot key by itself: balls are dealt into ``lanes``, and the far fewer
-    match rows are copied to each.
+    Both streams are logged, and a pair is made by the batch that brings the later of its two rows.
+    So rows may reach the job in any order, and a batch opens only the earlier ones whose days of
+    arrival are within the wait of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, wait_days: int = 30, lanes: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, wait_days: int = 30):
         super().__init__(spark, folder)
         self._wait_days = wait_days
-        self._lanes = lanes
-
-    def writer(self, matches: DataFrame, deliveries: DataFrame) -> DataStreamWriter:
-        matches = _with_arrival_watermark(matches, "match_arrived").selectExpr(
-            "row_no", "match_id", "venue", "match_arrived",
-            f"explode(sequence(0L, {self._lanes - 1:d})) AS lane",
-        )
-        balls = _with_arrival_watermark(_bundled(deliveries), "ball_arrived").selectExpr(
-            "match_id AS ball_match_id", "ball_arrived", "entry_no", "total_runs",
-            f"pmod(xxhash64(entry_no), {self._lanes:d}) AS ball_lane",
+        self._matches = StoredTable(spark, f"{folder}/matches", MATCH_ROWS, sort_by=["load_date"])
+        self._balls = StoredTable(spark, f"{folder}/balls", BALLS, sort_by=["load_date"])
+        self._pairs = StoredTable(spark, f"{folder}/pairs", PAIRS)
+
+    def prepare(self, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+        matches = matches.selectExpr(*self._matches.schema.names, "false AS is_ball")
+        balls = deliveries.selectExpr(*self._balls.schema.names, "true AS is_ball")
+        both = matches.unionByName(balls, allowMissingColumns=True)
+        return both.where("match_id IS NOT NULL AND load_date IS NOT NULL")
+
+    def publish(self, rows: DataFrame, label: str) -> None:
+        (matches, match_days), (balls, ball_days) = concurrently(
+            self.spark,
+            lambda: _logged(self._matches, rows.where("NOT is_ball"), label),
+            lambda: _logged(self._balls, rows.where("is_ball"), label),
         )
-        wait = f"INTERVAL {self._wait_days:d} DAYS"
-        belong_together = F.expr(
-            f"""match_id = ball_match_id AND lane = ball_lane
-            AND ball_arrived >= match_arrived - {wait} AND ball_arrived <= match_arrived + {wait}"""
-        )
-        pairs = matches.join(balls, belong_together).selectExpr(
-            "row_no", "match_id", "venue", "match_arrived", "ball_arrived",
-            "inline(arrays_zip(entry_no, total_runs)) AS (entry_no, total_runs)",
-        )
-        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+        known_matches = self._within_wait(self._matches, balls, ball_days)
+        earlier_balls = self._within_wait(self._balls, matches, match_days, other_than=label)
+        pairs = self._paired(balls, known_matches).union(self._paired(earlier_balls, matches))
+        self._pairs.append(pairs, label)
 
     def result(self) -> DataFrame:
         """For each match row, its balls, how many of them came first, and their runs."""
-        pairs = self.spark.read.parquet(f"{self.folder}/pairs")
-        return pairs.groupBy("row_no", "match_id", "venue").agg(
+        return self._pairs.read().groupBy("row_no", "match_id", "venue").agg(
             *named(
                 balls="count(*)",
                 early_balls="count_if(ball_arrived < match_arrived)",
@@ -58,23 +61,31 @@ class MatchBallJoin(StreamJob):
             )
         )
 
-
-def _bundled(deliveries: DataFrame) -> DataFrame:
-    """Pack the balls of one match and day into a row, so the join's state holds far fewer rows.
-
-    Each Arrow batch is packed by itself, without a shuffle, which also bounds a bundle's size.
-    """
-    keys, values = ["match_id", "load_date"], ["entry_no", "total_runs"]
-
-    def pack(batches):
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
-            bundles = groups.aggregate([(name, "list") for name in values])
-            yield from bundles.rename_columns([*keys, *values]).to_batches()
-
-    balls = deliveries.where("match_id IS NOT NULL").select(*keys, *values)
-    return balls.withColumn("total_runs", F.expr("BIGINT(total_runs)")).mapInArrow(pack, BUNDLES)
-
-
-def _with_arrival_watermark(feed: DataFrame, name: str) -> DataFrame:
-    return feed.withColumn(name, F.expr("TIMESTAMP(load_date)")).withWatermark(name, ARRIVAL_SLACK)
+    def _within_wait(
+        self, log: StoredTable, batch: DataFrame, days: list[int], other_than: str = ""
+    ) -> DataFrame:
+        """At least the logged rows that can pair with a batch that arrived on these ``days``."""
+        numbers, wait = [], self._wait_days
+        for commit in log.commits():
+            label, first, last = commit.label.rsplit(".", 2)
+            is_near = bisect_left(days, int(first) - wait) < bisect_left(days, int(last) + wait + 1)
+            if is_near and label != other_than:
+                numbers.append(commit.number)
+        rows = log.read_commits(numbers).drop("commit")
+        if not numbers:
+            return rows
+        first, last = (F.date_from_unix_date(F.lit(n)) for n in (days[0] - wait, days[-1] + wait))
+        return narrowed(rows.where(F.col("load_date").between(first, last)), batch, "match_id")
+
+    def _paired(self, balls: DataFrame, matches: DataFrame) -> DataFrame:
+        balls = balls.withColumnRenamed("load_date", "ball_arrived")
+        matches = matches.withColumnRenamed("load_date", "match_arrived")
+        pairs = lookup(balls, matches, ["match_id"], "inner")
+        return pairs.where(f"abs(date_diff(ball_arrived, match_arrived)) <= {self._wait_days:d}")
+
+
+def _logged(log: StoredTable, rows: DataFrame, label: str) -> tuple[DataFrame, list[int]]:
+    """Store rows once, labelled with their first and last day; return them and all their days."""
+    days = sorted(day for (day,) in rows.select(F.unix_date("load_date")).distinct().collect())
+    numbers = [log.append(rows, f"{label}.{days[0]}.{days[-1]}")] if days else []
+    return log.read_commits(numbers).drop("commit"), days

@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from creaseline.plans.warehouse.dimensions import load_dimensions
+from creaseline.plans.warehouse.load import load_batch
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import written
 from creaseline.streaming import boards, ingest, pace, queries
-from creaseline.streaming.job import LateRowsError
 from creaseline.streaming.pairing import MatchBallJoin
-from tests.compare import assert_as_defined, assert_same_rows
+from tests.compare import assert_as_defined, assert_same_rows, unreadable
 from tests.made_up import DAY, ball, match
 
 NOON = datetime(2020, 4, 18, 12, tzinfo=timezone.utc)
@@ -32,15 +32,18 @@ JOBS = {
     "stream_live_innings": lambda feeds, folder: boards.LiveInnings(feeds.spark, folder),
     "stream_top_batters": lambda feeds, folder: boards.TopBatters(feeds.matches, folder),
     "stream_player_form": lambda feeds, folder: boards.PlayerForm(feeds.matches, folder),
+    "stream_match_ball_join": lambda feeds, folder: MatchBallJoin(feeds.spark, folder),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_random_batches_of_which_one_fails_after_its_writes(awkward, tmp_path, monkeypatch, name):
     """Rows are dealt at random, so copies part, corrections come first and arrivals go back."""
-    dealt = written(awkward.deliveries.withColumn("is_first", F.rand(1) < 0.5))
+    feeds = [awkward.matches] * (name == "stream_match_ball_join") + [awkward.deliveries]
+    dealt = [written(feed.withColumn("batch", F.floor(2 * F.rand(1)))) for feed in feeds]
+    batches = [[rows.where(f"batch = {n}").drop("batch") for rows in dealt] for n in range(3)]
     job = JOBS[name](awkward, str(tmp_path))
-    job.deliver(dealt.where("is_first").drop("is_first"))
+    job.deliver(*batches[0])
     publish = job.publish
 
     def publish_and_die(rows, label):
@@ -49,8 +52,9 @@ def test_random_batches_of_which_one_fails_after_its_writes(awkward, tmp_path, m
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(job, "publish", publish_and_die)
-        job.deliver(dealt.where("NOT is_first").drop("is_first"))
-    job.deliver(awkward.deliveries.limit(0))
+        job.deliver(*batches[1])
+    job.deliver(*batches[2])
+    assert not (tmp_path / "progress" / "state").exists()
 
     result = job.result()
     if name == "stream_dedup_balls":
@@ -69,12 +73,41 @@ def test_a_new_stream_in_an_old_ones_place_loses_no_batch(spark, feeds_of, tmp_p
     assert_same_rows(job.result(), [(1, DAY, 2, 0, 10)])
 
 
-def test_a_small_backfill_keeps_few_state_partitions(spark, awkward, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2000"})
-    pace.ScoringWindows(spark, str(tmp_path)).replay([], awkward.deliveries)
-    partitions = list(tmp_path.glob("progress/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+@pytest.mark.parametrize("order", [1, -1], ids=["load first", "stream first"])
+def test_a_load_and_a_stream_of_the_same_rows_store_them_once(spark, feeds_of, tmp_path, order):
+    balls = [ball(1, 4, entry_no=1), ball(1, 4, entry_no=1), ball(1, 6), ball(2), ball(None)]
+    feeds = feeds_of(raw_matches=[match()], raw_deliveries=balls)
+    job, warehouse = fact_ingest(feeds, str(tmp_path)), Warehouse(spark, f"{tmp_path}/warehouse")
+    steps = [
+        lambda: load_batch(warehouse, feeds.matches, feeds.deliveries, DAY),
+        lambda: job.deliver(feeds.deliveries),
+    ]
+    for step in steps[::order]:
+        step()
+    assert_same_rows(job.result(), [(1, DAY, 3, 0, 14), (2, None, 0, 1, 0), (None, None, 0, 1, 0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_fact_ingest", "warehouse/fact_deliveries"),
+        ("stream_live_innings", "balls"),
+        ("stream_top_batters", "totals"),
+        ("stream_player_form", "scores"),
+    ],
+)
+def test_a_one_match_batch_opens_only_its_own_partition(feeds_of, tmp_path, name, table):
+    matches = [match(number, season=str(2015 + number)) for number in range(6)]
+    balls = [ball(number, 4, batter=f"Batter {number}") for number in (*range(6), 0)]
+    feeds = feeds_of(raw_matches=matches, raw_deliveries=balls)
+    job = JOBS[name](feeds, str(tmp_path))
+    job.deliver(feeds.deliveries.where("entry_no = 1"))
+    (own,) = {file.parent.name for file in tmp_path.glob(f"{table}/*/*/*.parquet")}
+    job.deliver(feeds.deliveries.where("match_id > 0"))
+    files = tmp_path.glob(f"{table}/*/*/*.parquet")
+    with unreadable(file for file in files if file.parent.name != own):
+        job.deliver(feeds.deliveries.where("entry_no = 7"))
+    assert_as_defined(job.result(), getattr(queries, name), feeds.folder)
 
 
 def test_a_late_ball_joins_two_sessions(spark, feeds_of, tmp_path):
@@ -97,7 +130,7 @@ def test_sessions_run_on_through_midnight_wherever_the_slots_fall(spark, feeds_o
     assert_same_rows(job.result().select("balls"), [(3,), (1,)] * 7)
 
 
-def test_one_joined_stream_may_run_far_ahead_but_not_go_back(spark, feeds_of, tmp_path):
+def test_one_joined_stream_may_run_far_ahead_and_go_back(spark, feeds_of, tmp_path):
     job = MatchBallJoin(spark, str(tmp_path))
 
     def deliver(matches, balls):
@@ -110,5 +143,5 @@ def test_one_joined_stream_may_run_far_ahead_but_not_go_back(spark, feeds_of, tm
     deliver([], [ball(1, 1, load_date=after(days)) for days in (-31, -30, 30, 31, 900)])
     deliver([match(1), match(2, load_date=after(900))], [ball(3, load_date=after(900))])
     assert_same_rows(job.result(), [(1, 1, "Oval", 2, 1, 2)])
-    with pytest.raises(LateRowsError):
-        deliver([], [ball(1)])
+    deliver([], [ball(1, 4)])
+    assert_same_rows(job.result(), [(1, 1, "Oval", 3, 1, 6)])
