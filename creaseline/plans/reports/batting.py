@@ -63,7 +63,7 @@ def batting_leaderboard(book: Scorebook, lazy: bool = False) -> DataFrame:
 
 def top_batters(book: Scorebook, season: int | None = None, top: int = LEADERS) -> DataFrame:
     """The head of the batting leaderboard in one season or in each, with ties kept."""
-    seasons = in_season(batting_seasons(book), season).select(*LEADERBOARD)
+    seasons = in_season(batting_seasons(book.for_season(season)), season).select(*LEADERBOARD)
     leaders = top_ranked(seasons, ["season"], "runs", top, "season_rank")
     return plain_numbers(leaders).orderBy(*leaderboard_order())
 

@@ -59,7 +59,7 @@ def bowling_leaderboard(book: Scorebook, lazy: bool = False) -> DataFrame:
 
 def top_bowlers(book: Scorebook, season: int | None = None, top: int = LEADERS) -> DataFrame:
     """The head of the bowling leaderboard in one season or in each, with ties kept."""
-    seasons = in_season(bowling_seasons(book), season).selectExpr(*LEADERBOARD)
+    seasons = in_season(bowling_seasons(book.for_season(season)), season).selectExpr(*LEADERBOARD)
     leaders = top_ranked(seasons, ["season"], "wickets", top, "season_rank")
     return plain_numbers(leaders).orderBy(*leaderboard_order())
 

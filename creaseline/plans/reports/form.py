@@ -100,5 +100,6 @@ def season_player_form(
     limit: int = FORM_ROWS,
 ) -> DataFrame:
     """The batters most in form within a season, whose mean then stands in for the career's."""
-    form = established_form(book, in_season(batter_scores(book), season), (), last_n, min_avg)
+    scores = in_season(batter_scores(book.for_season(season)), season)
+    form = established_form(book, scores, (), last_n, min_avg)
     return form.orderBy(*form_order()).limit(limit)

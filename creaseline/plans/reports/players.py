@@ -16,11 +16,11 @@ def leaderboard_order() -> list[Column]:
 def find_player(book: Scorebook, pattern: str) -> DataFrame:
     """At most one row: the lowest current ``player_name`` that matches the whole pattern.
 
-    Case is ignored; ``%`` stands for any text and ``_`` for one character.
+    Case is ignored; ``%`` stands for any text and ``_`` for one character. Nothing else is special.
     """
     # As a plain filter, the pattern would be pushed down and tried on every ball, not every name.
     current = book.players().where("is_current")
-    names = current.withColumn("fits", F.col("player_name").ilike(pattern))
+    names = current.withColumn("fits", F.col("player_name").ilike(pattern.replace("\\", "\\\\")))
     return names.orderBy(F.desc("fits"), "player_name").limit(1).where("fits").select("player_name")
 
 

@@ -1,11 +1,14 @@
 """The standard reports, run on a folder of feeds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.plans.registries import latest_player_profiles
 from creaseline.plans.reports import batting, bowling, form, matches, players, teams, venues, views
 from creaseline.plans.reports.dashboard import DashboardExport
 from creaseline.plans.scorebook import read_scorebook
+from creaseline.plans.warehouse.load import load_scratch
 from creaseline.session import scratch_folder
 from creaseline.sources.feeds import Feeds
 
@@ -74,8 +77,7 @@ def player_scorecard(
     spark: SparkSession, data_dir: str, pattern: str = DEFAULT_BOWLER, season: int | None = None
 ) -> DataFrame:
     """Publish the SQL table functions, and call two for a player's batting beside their bowling."""
-    views.publish_functions(read_scorebook(spark, data_dir))
-    return views.player_scorecard(spark, pattern, season)
+    return views.player_scorecard(read_scorebook(spark, data_dir), pattern, season)
 
 
 def player_form_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +149,8 @@ def match_innings_summary(
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four SQL views, and return a row count and control total read from each."""
-    views.publish_views(read_scorebook(spark, data_dir))
+    """Load a warehouse, publish the four SQL views on it, and read a count and total from each."""
+    views.publish_views(load_scratch(Feeds(spark, data_dir), date.today()))
     return views.view_totals(spark)
 
 

@@ -84,7 +84,8 @@ def venue_scoring(
     limit: int = SCORING_ROWS,
 ) -> DataFrame:
     """The highest-scoring venues of one season or of all."""
-    grounds = scoring_by_venue(book, in_season(book.innings(), season), (), min_matches)
+    innings = in_season(book.for_season(season).innings(), season)
+    grounds = scoring_by_venue(book, innings, (), min_matches)
     return grounds.orderBy(*scoring_order()).limit(limit)
 
 

@@ -6,6 +6,7 @@ All belong to the session, and show the scorebook as it was when they were publi
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.plans.reports import batting, bowling, matches, teams
+from creaseline.plans.reports.players import find_player
 from creaseline.plans.scorebook import Scorebook
 
 # The column of each view whose sum serves as its control total.
@@ -16,15 +17,23 @@ CONTROL_COLUMNS = {
     "vw_head_to_head": "total_matches",
 }
 
-PLAYER_FUNCTION = """
+PLAYER_FUNCTION = r"""
     CREATE OR REPLACE TEMPORARY FUNCTION {name}(pattern STRING, in_season BIGINT DEFAULT NULL)
     RETURNS TABLE RETURN
     SELECT * EXCEPT (player_name)
     FROM vw_{name} SEMI JOIN (
-        SELECT min(player_name) AS found FROM vw_current_players WHERE player_name ILIKE pattern
+        SELECT min(player_name) AS found FROM vw_current_players
+        WHERE player_name ILIKE replace(pattern, '\\', '\\\\')
     ) ON player_name = found
     WHERE in_season IS NULL OR season = in_season
 """
+# Unlike a pattern, an exact name reaches the scan of the balls.
+NAMED_PLAYER_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}_of(player STRING, in_season BIGINT DEFAULT NULL)
+    RETURNS TABLE RETURN
+    SELECT * EXCEPT (player_name) FROM vw_{name}
+    WHERE player_name = player AND (in_season IS NULL OR season = in_season)
+"""
 MATCH_FUNCTION = """
     CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT)
     RETURNS TABLE RETURN SELECT * FROM vw_{name} WHERE match_id = id
@@ -34,8 +43,8 @@ PLAYER_SCORECARD = """
     SELECT
         coalesce(batting.season, bowling.season) AS season,
         innings, total_runs, batting.strike_rate, balls_bowled, wickets, economy
-    FROM player_batting_card(:pattern, :season) AS batting
-    FULL JOIN player_bowling_card(:pattern, :season) AS bowling ON batting.season <=> bowling.season
+    FROM player_batting_card_of(:name, :season) AS batting
+    FULL JOIN player_bowling_card_of(:name, :season) AS bowling ON batting.season <=> bowling.season
     ORDER BY season NULLS LAST
 """
 
@@ -51,19 +60,24 @@ def publish_views(book: Scorebook) -> None:
 def publish_functions(book: Scorebook) -> None:
     """Create or replace the reports on one player or match, as in ``FROM match_header(7)``."""
     book.players().where("is_current").createOrReplaceTempView("vw_current_players")
-    for name, statement, rows in (
-        ("player_batting_card", PLAYER_FUNCTION, batting.batting_cards(book)),
-        ("player_bowling_card", PLAYER_FUNCTION, bowling.bowling_cards(book)),
-        ("match_header", MATCH_FUNCTION, matches.match_header(book)),
-        ("match_innings_summary", MATCH_FUNCTION, matches.innings_lines(book)),
+    by_player = [PLAYER_FUNCTION, NAMED_PLAYER_FUNCTION]
+    for name, statements, rows in (
+        ("player_batting_card", by_player, batting.batting_cards(book)),
+        ("player_bowling_card", by_player, bowling.bowling_cards(book)),
+        ("match_header", [MATCH_FUNCTION], matches.match_header(book)),
+        ("match_innings_summary", [MATCH_FUNCTION], matches.innings_lines(book)),
     ):
         rows.createOrReplaceTempView(f"vw_{name}")
-        rows.sparkSession.sql(statement.format(name=name))
+        for statement in statements:
+            rows.sparkSession.sql(statement.format(name=name))
 
 
-def player_scorecard(spark: SparkSession, pattern: str, season: int | None = None) -> DataFrame:
-    """A player's batting and bowling side by side, from the published table functions."""
-    return spark.sql(PLAYER_SCORECARD, {"pattern": pattern, "season": season})
+def player_scorecard(book: Scorebook, pattern: str, season: int | None = None) -> DataFrame:
+    """A player's batting and bowling side by side, from the table functions that it publishes."""
+    publish_functions(book)
+    found = find_player(book, pattern)
+    (name,) = found.first() or [None]
+    return found.sparkSession.sql(PLAYER_SCORECARD, {"name": name, "season": season})
 
 
 def view_totals(spark: SparkSession) -> DataFrame:

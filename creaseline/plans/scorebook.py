@@ -5,12 +5,13 @@ them from its tables. Every report gives the same rows on either.
 """
 
 from abc import ABC, abstractmethod
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.columns import named
-from creaseline.operators.joins import absent_from, keep_known, lookup
+from creaseline.operators.joins import absent_from, keep_known, lookup, narrowed
 from creaseline.plans import staging
 from creaseline.plans.innings import (
     INNINGS_KEY,
@@ -20,6 +21,9 @@ from creaseline.plans.innings import (
 )
 from creaseline.sources.feeds import Feeds
 
+# A season of up to this many matches is picked out of the ball feed as it is scanned.
+LISTED_MATCHES = 50_000
+
 
 class Scorebook(ABC):
     """The loaded record of play. Nothing is computed until a report's rows are asked for."""
@@ -52,6 +56,10 @@ class Scorebook(ABC):
         from these totals turns a count of distinct matches into a plain count of rows.
         """
 
+    def for_season(self, season: int | None) -> "Scorebook":
+        """A scorebook for reports on one season, which may lack the balls of the others."""
+        return self
+
     def only_current(self, rows: DataFrame) -> DataFrame:
         """Leave out the rows whose ``player_name`` has retired."""
         return absent_from(rows, self.players().where("NOT is_current"), ["player_name"])
@@ -100,6 +108,13 @@ class FeedScorebook(Scorebook):
         dated = self._first_rows.where("match_date IS NOT NULL").select(*MATCH_ATTRIBUTES)
         return lookup(totals, dated, ["match_id"], "inner")
 
+    def for_season(self, season: int | None) -> Scorebook:
+        if season is None:
+            return self
+        book, played = copy(self), in_season(staging.stage_matches(self._raw_matches), season)
+        book._balls = narrowed(self._balls, played, "match_id", limit=LISTED_MATCHES)
+        return book
+
     def only_current(self, rows: DataFrame) -> DataFrame:
         return rows
 

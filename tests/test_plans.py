@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from creaseline.catalog import all_queries
 from creaseline.cli import REPORTS
@@ -12,6 +12,7 @@ from creaseline.operators.joins import found_in, lookup
 from creaseline.plans import staging
 from creaseline.plans.reports import batting
 from creaseline.plans.warehouse import facts
+from creaseline.plans.warehouse.dimensions import load_dimensions
 from creaseline.plans.warehouse.load import load_batch
 from creaseline.plans.warehouse.star import Warehouse
 from tests.compare import assert_as_defined, assert_same_rows
@@ -76,13 +77,44 @@ def test_a_season_report_reads_one_partition(warehouse):
     assert re.search(r"PartitionFilters: [^\]]*season#\d+L = 2023", plan)
 
 
-def test_large_dimensions_give_the_same_facts_in_one_shuffle(warehouse, awkward, monkeypatch):
+def test_large_dimensions_give_the_same_tables_after_one_wide_shuffle(
+    spark, warehouse, awkward, tmp_path, monkeypatch
+):
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
-    stored = warehouse.fact_deliveries.read()
-    rows = facts.fact_rows(warehouse, awkward.deliveries, warehouse.matches()).to(stored.schema)
-    assert_same_rows(rows.collect(), stored)
-    final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
-    assert final_plan.count("raw_deliveries") == 1
+    large, plans = Warehouse(spark, str(tmp_path)), []
+    load_dimensions(large, awkward.matches, awkward.deliveries, DAY)
+
+    def note_plan(writer, rows, start=DataFrameWriter.__init__):
+        plans.append(plan_of(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    balls = facts.BallBatch(large, awkward.deliveries, awkward.matches)
+    balls.store_facts()
+    balls.store_rejects()
+    (reading,) = [plan for plan in plans if "raw_deliveries" in plan]
+    assert (reading.count("raw_deliveries"), reading.count("Join")) == (1, 1)
+    for name in ("fact_deliveries", "rejected_deliveries"):
+        assert_same_rows(*(book.read(name).drop("delivery_key") for book in (large, warehouse)))
+
+
+def test_a_season_reaches_the_scan_of_the_balls(spark, awkward_dir):
+    for name in ("season_player_form", "top_batters", "top_bowlers", "venue_scoring"):
+        plan = plan_of(QUERIES[name](spark, awkward_dir, 2023))
+        assert all("In(match_id" in line for line in plan.splitlines() if "raw_deliveries" in line)
+
+
+def test_the_scorecard_picks_its_player_before_it_aggregates(spark, awkward_dir):
+    plan = plan_of(QUERIES["player_scorecard"](spark, awkward_dir, "bo"))
+    scans = [line for line in plan.splitlines() if "raw_deliveries" in line]
+    assert [re.search(r"EqualTo\((\w+),Bo\)", scan)[1] for scan in scans] == ["batter", "bowler"]
+
+
+def test_a_backslash_in_a_name_pattern_is_plain_text(spark, awkward_dir):
+    found = QUERIES["find_player"](spark, awkward_dir, "%neil \\ j_")
+    assert_same_rows(found, [("O'Neil \\ Jr",)])
+    assert not QUERIES["player_scorecard"](spark, awkward_dir, "%neil \\ j_").isEmpty()
+    assert QUERIES["player_scorecard"](spark, awkward_dir, "bo\\").isEmpty()
 
 
 @pytest.mark.parametrize("name", WITHIN_A_MATCH)
