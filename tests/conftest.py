@@ -14,6 +14,12 @@ from tests.made_up import AwkwardFeeds, write_feeds
 pytest.register_assert_rewrite("tests.compare")
 
 
+def samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -34,13 +40,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic feeds of about 80,000 balls."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Realistic feeds of about 800,000 balls, enough to assess a model or an estimate."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
