@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import GOLDEN, covered, mix, ranges
-from creaseline.llm.tasks import SLICE_BYTES, spare_name, utf8, with_computed
+from creaseline.llm.frames import spare_name, utf8
+from creaseline.llm.tasks import SLICE_BYTES, with_computed
 from creaseline.llm.words import PUNCTUATION, Words
 from creaseline.operators.joins import lookup
 from creaseline.operators.running import running_totals

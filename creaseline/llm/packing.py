@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.llm.tasks import spare_name
+from creaseline.llm.frames import spare_name
 from creaseline.operators.running import running_totals
 from creaseline.session import checkpointed, written
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.columns import sums
 from creaseline.llm.arrays import sigmoid
+from creaseline.llm.frames import utf8
 from creaseline.llm.pii_labelers import CONTEXT_CHARACTERS, KINDS, LABELERS, LETTERS
-from creaseline.llm.tasks import utf8, with_computed
+from creaseline.llm.tasks import with_computed
 from creaseline.llm.training import Adagrad
 from creaseline.session import written
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creaseline.llm.arrays import row_sums, sigmoid, window_hashes
-from creaseline.llm.tasks import SLICE_BYTES, slices, utf8, with_computed
+from creaseline.llm.frames import utf8
+from creaseline.llm.tasks import SLICE_BYTES, slices, with_computed
 from creaseline.llm.training import (
     Adagrad,
     SampleBounds,

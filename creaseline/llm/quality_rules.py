@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
-from creaseline.llm.tasks import spare_name, with_fields
-from creaseline.llm.training import binary_labels
+from creaseline.llm.frames import binary_labels, spare_name, with_fields
 from creaseline.operators.joins import lookup
 from creaseline.operators.partitioning import fits_broadcast
 from creaseline.session import written

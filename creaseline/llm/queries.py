@@ -8,12 +8,12 @@ from creaseline.llm import pii, quality_model, quality_rules, toxicity
 from creaseline.llm.corpus import END_OF_DOCUMENT, SEQUENCE_TOKENS, Corpus, tokenizer_file
 from creaseline.llm.decontamination import find_benchmark_passages
 from creaseline.llm.extraction import extract_main_text
+from creaseline.llm.frames import utf8
 from creaseline.llm.packing import best_fit
 from creaseline.llm.pii_labelers import KINDS
 from creaseline.llm.sharding import assign_shards
 from creaseline.llm.simhash import near_duplicate_groups
 from creaseline.llm.substrings import remove_repeated_passages
-from creaseline.llm.tasks import utf8
 from creaseline.llm.tokens import token_pieces
 from creaseline.session import written
 

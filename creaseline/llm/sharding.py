@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
 from creaseline.llm.arrays import GOLDEN, mix
-from creaseline.llm.tasks import spare_name
+from creaseline.llm.frames import spare_name
 from creaseline.operators.running import running_totals
 from creaseline.session import written
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from creaseline.llm.arrays import ranges
+from creaseline.llm.frames import spare_name, utf8
 from creaseline.llm.hamming import hamming_links
-from creaseline.llm.tasks import spare_name, utf8, with_computed
+from creaseline.llm.tasks import with_computed
 from creaseline.llm.words import Words
 from creaseline.operators.graphs import connected_components
 from creaseline.operators.joins import lookup

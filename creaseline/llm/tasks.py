@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 import creaseline
+from creaseline.llm.frames import with_fields
 
 SLICE_BYTES = 1 << 20
 
@@ -27,35 +28,6 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
 
 
-def utf8(column: str = "text") -> Column:
-    """The bytes of a text column, of which a null has none."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that ``rows`` does not have."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def quoted(name: str) -> Column:
-    """The column of this exact name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names.
-
-    The struct passes through a generator, so that no later filter gets a copy of its expression.
-    """
-    name = spare_name(rows, "record")
-    rows = rows.select("*", F.explode(F.array(record)).alias(name))
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut texts into runs that exceed ``limit`` bytes by less than their last text."""
     # A row costs memory too, which keeps a run of empty texts bounded.

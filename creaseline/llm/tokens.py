@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creaseline.llm.arrays import bounds_of
-from creaseline.llm.tasks import SLICE_BYTES, utf8, with_computed
+from creaseline.llm.frames import utf8
+from creaseline.llm.tasks import SLICE_BYTES, with_computed
 from creaseline.llm.words import byte_strings
 
 # The memory in which a worker keeps words and their ids.

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creaseline.llm.arrays import GOLDEN, bounds_of, mix, ranges
-from creaseline.llm.tasks import SLICE_BYTES, slices, utf8, with_computed
+from creaseline.llm.frames import utf8
+from creaseline.llm.tasks import SLICE_BYTES, slices, with_computed
 from creaseline.llm.training import (
     Adagrad,
     SampleBounds,

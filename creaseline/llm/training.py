@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import bounds_of, ranges, row_sums
-from creaseline.llm.tasks import utf8
+from creaseline.llm.frames import binary_labels, utf8
 
 
 @dataclass(frozen=True)
@@ -20,18 +20,6 @@ class SampleBounds:
     bytes: int = 24 << 20
 
 
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` per ``doc_id``, leaving out null ids, other values and contradictions."""
-    return (
-        labels.select("doc_id", F.col(column).cast("int").alias("label"))
-        .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .drop("highest")
-    )
-
-
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, column: str, bounds: SampleBounds, *extras: Column
 ) -> pa.Table:

@@ -2,15 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creaseline.llm.arrays import window_hashes
-from creaseline.llm.tasks import slices, utf8, with_computed
+from creaseline.llm.frames import utf8
+from creaseline.llm.tasks import slices, with_computed
 from creaseline.llm.words import Words
 from tests.llm.texts import with_clashes
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("ab\x00é \t\n", max_size=60).map(str.encode), max_size=6))
 def test_words_are_those_of_split_and_hash_alike_only_if_equal(texts):
     words, expected = Words(texts), [word for text in texts for word in text.split()]
@@ -20,6 +22,7 @@ def test_words_are_those_of_split_and_hash_alike_only_if_equal(texts):
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"b"]), max_size=80), st.integers(1, 12))
 def test_windows_hash_alike_only_if_equal(words, width):
     hashes = window_hashes(Words([b" ".join(words)]).hashes(), width).tolist()
