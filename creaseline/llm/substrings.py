@@ -6,9 +6,8 @@ the block at every position. Each hit is then extended word by word to both side
 extensions that also match elsewhere merge into the maximal repeats.
 
 Occurrences are never paired, so a passage in a million texts costs a million steps. Texts travel
-in bundles of bounded size. A bundle settles its own repeats, sends each distinct fingerprint once,
-packed with the others for the same bucket of the index, and gets one bit back for each. Probes
-are 32 bits, as a chance hit costs only its extension; extensions are matched on 128 bits.
+in compressed bundles of bounded size. Probes are compared on 32 bits within their bucket, since a
+chance hit costs only its extension; extensions are compared on 128.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import bounds_of, covered, ranges, window_hashes
-from creaseline.llm.tasks import share_package, slices, utf8
-from creaseline.llm.words import Words, byte_strings
+from creaseline.llm.arrays import covered, window_hashes
+from creaseline.llm.frames import utf8
+from creaseline.llm.matching import QUESTIONS, Fingerprints, Index
+from creaseline.llm.tasks import share_package, slices
+from creaseline.llm.words import Words
 from creaseline.session import checkpointed
 
-QUESTIONS = "bundle BIGINT, bucket BIGINT, prints BINARY, anchors BINARY"
-ANSWERS = "bundle BIGINT, bucket BIGINT, matched BINARY"
 RESULT = """
     doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT,
     repeats ARRAY<STRUCT<start BIGINT, end BIGINT>>
@@ -40,8 +39,8 @@ def remove_repeated_passages(
 
     All occurrences go, the first and those within one text included. Returns ``doc_id``, the
     ``text`` that is left with single spaces, ``n_words``, ``n_removed``, and the ``repeats`` as
-    word positions, end exclusive. A task holds ``bundle_bytes`` of text or the fingerprints of
-    ``bucket_bytes``; the larger both are, the more fingerprints share a row of the shuffle.
+    word positions, end exclusive. A task holds ``bundle_bytes`` of text at a time, or the
+    fingerprints of ``bucket_bytes``.
 
     A null text has no words. Every row is a document of its own, whatever its id, so repeated
     rows remove each other's windows. Other columns are ignored; an empty table stays empty.
@@ -52,21 +51,23 @@ def remove_repeated_passages(
     bundles = checkpointed(bundles.withColumn("bundle", F.monotonically_increasing_id()))
     total = bundles.selectExpr("coalesce(sum(bytes), 0)").first()[0]
     buckets = max(total // bucket_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    blocks, windows = Index.sized(1, 32, buckets), Index.sized(2, 64, buckets)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield from Bundle(batch.slice(row, 1), window, buckets).probe().to_batches()
+                yield from Bundle(batch.slice(row, 1), window, blocks, windows).probe().to_batches()
 
     def answered(answers: DataFrame, step: Callable, schema: str) -> DataFrame:
-        together = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        together = bundles.groupBy("bundle").cogroup(answers.groupBy("sender"))
         return together.applyInArrow(
-            lambda packed, replies: step(Bundle(packed, window, buckets), replies), schema
+            lambda packed, replies: step(Bundle(packed, window, blocks, windows), replies), schema
         )
 
-    hits = checkpointed(_answers(bundles.mapInArrow(probe, QUESTIONS), "hits", np.uint32, 1))
-    matches = _answers(answered(hits, Bundle.extend, QUESTIONS), "matches", np.uint64, 2)
-    return answered(hits.union(matches), Bundle.cut, RESULT)
+    hits = blocks.answers(bundles.mapInArrow(probe, QUESTIONS))
+    hits = checkpointed(hits.withColumn("on_blocks", F.lit(True)))
+    matches = windows.answers(answered(hits, Bundle.extend, QUESTIONS))
+    return answered(hits.union(matches.withColumn("on_blocks", F.lit(False))), Bundle.cut, RESULT)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -80,46 +81,31 @@ def _pack(batches: Iterator[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.R
             yield pa.record_batch({"bytes": [size], "rows": [packed.getvalue().to_pybytes()]})
 
 
-def _answers(questions: DataFrame, topic: str, lane: type, lanes: int) -> DataFrame:
-    """Tell each bundle which of its fingerprints another has too, one of them as an anchor."""
-
-    def answer(asked: pa.Table) -> pa.Table:
-        prints = np.frombuffer(_joined(asked["prints"]), lane).reshape(-1, lanes)
-        sizes = pc.binary_length(asked["prints"]).to_numpy() // (lanes * prints.itemsize)
-        _, group = _distinct(prints)
-        anchors = _unpacked(asked["anchors"], sizes)
-        matched = (np.bincount(group) > 1) & (np.bincount(group, anchors) > 0)
-        replies = _packed(matched[group], sizes)
-        return asked.select(["bundle", "bucket"]).append_column("matched", replies)
-
-    answers = questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
-    return answers.withColumn("topic", F.lit(topic))
-
-
 class Bundle:
     """Some documents, and the three steps that they go through.
 
     Each step works out again what the one before it asked, which is cheaper than storing it.
     """
 
-    def __init__(self, packed: pa.Table | pa.RecordBatch, window: int, buckets: int):
-        self._number, self._buckets = packed["bundle"][0].as_py(), buckets
+    def __init__(self, packed: pa.Table, window: int, blocks: Index, windows: Index):
+        self._number = packed["bundle"][0].as_py()
         self._window, self._block = window, (window + 1) // 2
+        self._block_index, self._window_index = blocks, windows
         self._rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_all()
         self._words = Words(self._rows["text"].to_pylist())
 
     def probe(self) -> pa.Table:
         """Ask about the block at every position, and offer the aligned ones as anchors."""
-        return self._blocks().questions(self._number, np.uint32)
+        return self._blocks()[1].questions(self._number)
 
     def extend(self, answers: pa.Table) -> pa.Table:
         """Ask about every window that holds a block which was hit."""
-        return self._extensions(answers).questions(self._number, np.uint64)
+        return self._extensions(answers)[1].questions(self._number)
 
     def cut(self, answers: pa.Table) -> pa.Table:
         """The documents without the windows that matched."""
-        words = self._words
-        matched = self._extensions(answers).confirmed(answers, "matches")
+        words, (starts, prints) = self._words, self._extensions(answers)
+        matched = starts[prints.matched(answers.filter(pc.invert(answers["on_blocks"])))]
         removed = covered(matched, self._window, len(words))
         goes_on = removed[1:] & removed[:-1] & (words.text_of[1:] == words.text_of[:-1])
         starts = np.flatnonzero(removed & ~np.r_[False, goes_on])
@@ -140,73 +126,19 @@ class Bundle:
     def _hashes(self) -> np.ndarray:
         return self._words.hashes()
 
-    def _blocks(self) -> "Fingerprints":
+    def _blocks(self) -> tuple[np.ndarray, Fingerprints]:
         words = self._words
         starts = words.window_starts(self._block)
         aligned = (starts - words.bounds[words.text_of[starts]]) % self._block == 0
         prints = window_hashes(self._hashes, self._block)[starts, None]
-        return Fingerprints(starts, prints, aligned, self._buckets)
+        return starts, Fingerprints(self._block_index, prints, aligned)
 
-    def _extensions(self, answers: pa.Table) -> "Fingerprints":
+    def _extensions(self, answers: pa.Table) -> tuple[np.ndarray, Fingerprints]:
         words, reach = self._words, self._window - self._block
-        hits = self._blocks().confirmed(answers, "hits")
+        probed, blocks = self._blocks()
+        hits = probed[blocks.matched(answers.filter(answers["on_blocks"]))]
         starts = words.window_starts(self._window)
         starts = starts[covered(hits, reach + 1, len(words))[starts + reach]]
         halves = (self._hashes, words.hashes(seed=1))
-        lanes = [window_hashes(half, self._window)[starts] for half in halves]
-        return Fingerprints(starts, np.stack(lanes, 1), np.ones(len(starts), bool), self._buckets)
-
-
-class Fingerprints:
-    """The fingerprints at ``starts``, each distinct one listed once, in order of bucket."""
-
-    def __init__(self, starts: np.ndarray, prints: np.ndarray, anchors: np.ndarray, buckets: int):
-        self._starts, self._anchors = starts, anchors
-        self._prints, self._group = _distinct(prints)
-        bucket = (self._prints[:, 0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        self._buckets, self._sizes = np.unique(bucket.astype(np.int64), return_counts=True)
-
-    def questions(self, bundle: int, lane: type) -> pa.Table:
-        """A row of ``QUESTIONS`` per bucket, with the fingerprints cut to the width of ``lane``."""
-        prints = self._prints.astype(lane)
-        bounds = bounds_of(self._sizes * prints.shape[1] * prints.itemsize)
-        return pa.table(
-            {
-                "bundle": np.full(len(self._buckets), bundle),
-                "bucket": self._buckets,
-                "prints": byte_strings(prints.tobytes(), bounds).cast("binary"),
-                "anchors": _packed(np.bincount(self._group, self._anchors) > 0, self._sizes),
-            }
-        )
-
-    def confirmed(self, answers: pa.Table, topic: str) -> np.ndarray:
-        """The starts whose fingerprint was matched, or is repeated within the bundle."""
-        answers = answers.filter(pc.equal(answers["topic"], topic)).sort_by("bucket")
-        matched = _unpacked(answers["matched"], self._sizes)
-        return self._starts[(matched | (np.bincount(self._group) > 1))[self._group]]
-
-
-def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows in order, and which of them each row is."""
-    order = np.argsort(rows[:, 0]) if rows.shape[1] == 1 else np.lexsort(rows.T[::-1])
-    rows, is_new, group = rows[order], np.ones(len(rows), bool), np.empty(len(rows), np.int64)
-    is_new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
-    group[order] = np.cumsum(is_new) - 1
-    return rows[is_new], group
-
-
-def _joined(lots: pa.ChunkedArray) -> bytes:
-    return b"".join(lots.to_numpy())
-
-
-def _packed(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """A bitmap for each of consecutive lots of flags."""
-    bounds = bounds_of((sizes + 7) // 8)
-    padded = np.zeros(8 * bounds[-1], bool)
-    padded[ranges(8 * bounds[:-1], sizes)] = flags
-    return byte_strings(np.packbits(padded).tobytes(), bounds).cast("binary")
-
-
-def _unpacked(bitmaps: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
-    padded = np.unpackbits(np.frombuffer(_joined(bitmaps), np.uint8)).view(bool)
-    return padded[ranges(8 * bounds_of((sizes + 7) // 8)[:-1], sizes)]
+        prints = np.stack([window_hashes(half, self._window)[starts] for half in halves], axis=1)
+        return starts, Fingerprints(self._window_index, prints, np.ones(len(starts), bool))

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from creaseline.llm import queries
+from creaseline.llm import matching, queries
 from creaseline.llm.substrings import remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, prose, sha256, with_clashes, words_of
@@ -42,7 +42,9 @@ def test_the_sample_corpus(spark, sample_dir, sample_rows):
     assert_same_rows(queries.repeated_passages(spark, sample_dir), wanted)
 
 
-def test_a_passage_of_just_one_window_is_found_at_every_alignment(docs_of):
+@pytest.mark.parametrize("direct", [1000, 3], ids=["direct", "through relays"])
+def test_a_passage_of_just_one_window_is_found_at_every_alignment(docs_of, monkeypatch, direct):
+    monkeypatch.setattr(matching, "DIRECT_BUCKETS", direct)
     texts = [
         f"{prose((a, b, length, side), lead)} {prose((a, b, length), length)} end{side}"
         for a in range(19)
@@ -51,7 +53,8 @@ def test_a_passage_of_just_one_window_is_found_at_every_alignment(docs_of):
         for side, lead in enumerate((a, b))
     ]
     random.Random(0).shuffle(texts)
-    assert_as_plain(docs_of(texts), list(enumerate(texts)), 35, bundle_bytes=20_000)
+    rows = list(enumerate(texts))
+    assert_as_plain(docs_of(rows), rows, 35, bundle_bytes=9999, bucket_bytes=9999)
 
 
 @pytest.mark.parametrize("window", [1, 2, 11, 12])
