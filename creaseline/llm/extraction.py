@@ -2,12 +2,14 @@
 
 The word streams of a host's pages are concatenated and a suffix array is built over them. Long
 substrings that several distinct pages share are the host's boilerplate: the blocks that they cover
-are removed, and the unique runs are kept. Where a host keeps its articles, a shared passage is a
-quotation or a reprint, and goes only if nearly every page has it. Markup settles what repetition
-cannot, such as reader comments or the menu of a host with one page.
+are removed, and the unique runs are kept. How much is covered at each place in the host's layout
+refines that. Where it keeps its articles, a shared passage is a quotation or a reprint, and goes
+only if nearly every page has it; where it rotates adverts, even one that was seen once goes. Markup
+settles what repetition cannot, such as reader comments or the menu of a host with one page.
 """
 
-from itertools import compress
+from functools import cached_property
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import GOLDEN, bounds_of, covered, mix, row_sums
+from creaseline.llm.frames import utf8
 from creaseline.llm.markup import Role, text_blocks
-from creaseline.llm.tasks import utf8, with_computed
+from creaseline.llm.tasks import with_computed
 from creaseline.llm.words import Words
 from creaseline.operators.joins import lookup
 from creaseline.operators.partitioning import fits_broadcast
@@ -26,6 +29,8 @@ from creaseline.session import written
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # Text is part of the template even inside an article if this share of so many pages has it.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
+# A place holds rotating boilerplate if this much more of it is shared than of the articles' place.
+ROTATING_SHARE = 0.2
 
 
 def extract_main_text(
@@ -53,7 +58,7 @@ def extract_main_text(
     group = f"IF(host IS NULL, {own}, xxhash64(host, pmod({own}, coalesce(groups, 1))))"
 
     def extract(table: pa.Table) -> pa.Table:
-        texts = main_texts(table["blocks"].combine_chunks(), min_words)
+        texts = Host(table["blocks"].combine_chunks(), min_words).main_texts()
         return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     result = rows.select("page_id", "url", F.lit("").alias("text")).schema
@@ -65,43 +70,72 @@ def _parse(pages: list[bytes]) -> list[list]:
     return [[text_blocks(page.decode(errors="replace")) for page in pages]]
 
 
-def main_texts(pages: pa.ListArray, min_words: int) -> list[str]:
-    """The main text of each of one host's pages, given as lists of blocks."""
-    texts, roles, places = pages.flatten().flatten()
-    roles, places = roles.to_numpy(), np.unique(places.to_numpy(), return_inverse=True)[1]
-    page_bounds = bounds_of(pc.list_value_length(pages).to_numpy())
-    page_of = np.repeat(np.arange(len(pages)), np.diff(page_bounds))
-    words = Words(texts.cast("binary").to_pylist())
-    hashes, sizes, is_text = words.hashes(), words.counts, roles != Role.FURNITURE
-
-    def page_words(blocks: np.ndarray) -> np.ndarray:
-        return row_sums(sizes * blocks, page_bounds)[page_of]
-
-    contents = row_sums(mix(row_sums(hashes, words.bounds)) * is_text, page_bounds)
-    _, originals, distinct = np.unique(contents, return_index=True, return_inverse=True)
-    # Each block is framed by a mark of its place, so that a short one can match as a whole.
-    marks = mix((places + 1).astype(np.uint64) * GOLDEN).repeat(2)
-    stream = np.insert(hashes, np.c_[words.bounds[:-1], words.bounds[1:]].ravel(), marks)
-    sharing = pages_sharing(stream, page_of.repeat(sizes + 2), distinct, min_words)
-
-    def covered_on(least_pages: float) -> np.ndarray:
-        cover = covered(np.flatnonzero(sharing >= least_pages), min_words, len(stream))
-        return row_sums(cover.astype(np.int64), bounds_of(sizes + 2)) - 2 > sizes / 2
-
-    is_shared = covered_on(2)
-    is_template = covered_on(max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(originals)))
-    # Markup that singles out an article is believed unless nearly all unique text is elsewhere.
-    is_main = is_text
-    for role in (Role.MAIN, Role.ARTICLE):
-        outside = page_words(is_main & ~is_shared & (roles < role))
-        is_main = is_main & ((roles >= role) | (4 * page_words(roles >= role) <= outside))
-    weights = sizes * np.isin(page_of, originals) * is_main
-    is_mostly_unique = np.bincount(places, weights * ~is_shared) > np.bincount(places, weights) / 2
-    in_article = is_main & ((roles >= Role.MAIN) | is_mostly_unique[places])
-    is_reprint = page_words(in_article & is_template) > 4 * page_words(in_article & ~is_template)
-    kept = np.where(in_article, ~is_template | is_reprint, is_main & ~is_shared)
-    lines, ends = list(compress(texts.to_pylist(), kept)), bounds_of(kept)[page_bounds].tolist()
-    return ["\n".join(lines[start:end]) for start, end in zip(ends, ends[1:])]
+class Host:
+    """Some pages of one host, given as lists of blocks. Arrays have an element per block."""
+
+    def __init__(self, pages: pa.ListArray, min_words: int):
+        self._texts, roles, places = pages.flatten().flatten()
+        self._roles = roles.to_numpy()
+        self._places = np.unique(places.to_numpy(), return_inverse=True)[1]
+        self._page_bounds = bounds_of(pc.list_value_length(pages).to_numpy())
+        self._page_of = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
+        self._words, self._min_words = Words(self._texts.cast("binary").to_pylist()), min_words
+        self._hashes = self._words.hashes()
+
+        blocks = mix(row_sums(self._hashes, self._words.bounds)) * (self._roles != Role.FURNITURE)
+        _, self._originals, self._distinct = np.unique(
+            row_sums(blocks, self._page_bounds), return_index=True, return_inverse=True
+        )
+
+    def main_texts(self) -> list[str]:
+        """Each page's unique runs and quotations, less what its markup rules out."""
+        is_shared = self._covered_on(2)
+        is_template = self._covered_on(max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(self._originals)))
+        allowed = self._allowed_by_markup(is_shared)
+        in_article, is_rotating = self._kinds_of_place(allowed, is_shared)
+        # An article that is nearly all template is really one that the host has many copies of.
+        own, usual = (self._page_words(in_article & kind) for kind in (~is_template, is_template))
+        is_quotation = in_article & (~is_template | (usual > 4 * own))
+        kept = (~is_shared & ~is_rotating | is_quotation) & allowed
+        lines = list(compress(self._texts.to_pylist(), kept))
+        return ["\n".join(lines[a:b]) for a, b in pairwise(bounds_of(kept)[self._page_bounds])]
+
+    @cached_property
+    def _sharing(self) -> np.ndarray:
+        # Each block is framed by a mark of its place, so that a short one can match as a whole.
+        bounds, marks = self._words.bounds, mix((self._places + 1).astype(np.uint64) * GOLDEN)
+        stream = np.insert(self._hashes, np.c_[bounds[:-1], bounds[1:]].ravel(), marks.repeat(2))
+        page_of = self._page_of.repeat(self._words.counts + 2)
+        return pages_sharing(stream, page_of, self._distinct, self._min_words)
+
+    def _covered_on(self, least_pages: float) -> np.ndarray:
+        """Whether substrings that so many pages share cover most of the block."""
+        starts, sizes = np.flatnonzero(self._sharing >= least_pages), self._words.counts
+        cover = covered(starts, self._min_words, len(self._sharing)).astype(np.int64)
+        return row_sums(cover, bounds_of(sizes + 2)) - 2 > sizes / 2
+
+    def _allowed_by_markup(self, is_shared: np.ndarray) -> np.ndarray:
+        """Markup that singles out an article is believed unless most unique text is elsewhere."""
+        allowed = self._roles != Role.FURNITURE
+        for role in (Role.MAIN, Role.ARTICLE):
+            is_inside = self._roles >= role
+            outside = self._page_words(allowed & ~is_shared & ~is_inside)
+            allowed &= is_inside | (4 * self._page_words(is_inside) <= outside)
+        return allowed
+
+    def _kinds_of_place(self, allowed: np.ndarray, is_shared: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether the block is where the host keeps articles, and whether where it rotates text."""
+        sizes = self._words.counts * allowed * np.isin(self._page_of, self._originals)
+        unique, total = (np.bincount(self._places, part, 1) for part in (sizes * ~is_shared, sizes))
+        shared = 1 - unique / np.maximum(total, 1)
+        is_rotating = (shared > shared[unique.argmax()] + ROTATING_SHARE)[self._places]
+        is_mostly_unique = (shared < 0.5)[self._places] & ~is_rotating
+        in_article = allowed & ((self._roles >= Role.MAIN) | is_mostly_unique)
+        return in_article, is_rotating & (self._page_words(in_article) > 0)
+
+    def _page_words(self, blocks: np.ndarray) -> np.ndarray:
+        """The words in these ``blocks`` of the block's page."""
+        return row_sums(self._words.counts * blocks, self._page_bounds)[self._page_of]
 
 
 def pages_sharing(

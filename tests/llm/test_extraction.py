@@ -1,15 +1,19 @@
-"""Articles are recovered from pages whose text is known. All pages are made up for the tests."""
+"""Articles are recovered from pages whose text is known. The pages written here are made up."""
 
 import html
 import re
 import time
+from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from creaseline.llm import queries
+from creaseline.llm.corpus import Corpus
 from creaseline.llm.extraction import extract_main_text, pages_sharing, suffix_array
 from creaseline.llm.markup import text_blocks
 from tests.compare import assert_same_rows
@@ -29,12 +33,14 @@ def paragraphs(lines: list[str]) -> str:
     return "".join(f"<p>{line}</p>" for line in lines)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=60))
 def test_suffixes_are_sorted(codes):
     wanted = sorted(range(len(codes)), key=lambda start: codes[start:])
     assert suffix_array(np.array(codes, np.int64)).tolist() == wanted
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("01", max_size=12), min_size=1, max_size=5))
 def test_substrings_are_counted_once_per_page(pages):
     stream = np.array([int(digit) for page in pages for digit in page], np.uint64)
@@ -45,17 +51,30 @@ def test_substrings_are_counted_once_per_page(pages):
     assert np.maximum(found, 1).tolist() == [max(count, 1) for count in wanted]
 
 
-def test_the_sample_pages(spark, large_dir):
-    def article(page):
-        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inner))
-        return "\n".join(filter(None, blocks))
+def article(page: str) -> str:
+    inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inner))
+    return "\n".join(filter(None, blocks))
+
 
-    pages = spark.read.parquet(f"{large_dir}/pages.parquet").collect()
+def test_the_sample_pages(spark, large_dir):
+    pages = Corpus(spark, large_dir).pages.collect()
     wanted = [(n, url, article(page), len(article(page))) for n, url, page in pages]
     assert_same_rows(queries.page_texts(spark, large_dir), wanted)
 
 
+def test_repetition_alone_cleans_the_sample_pages(spark, large_dir):
+    pages = Corpus(spark, large_dir).pages
+    disguised = F.regexp_replace("html", r"""(</?|")(a|ad|article|footer|nav)\b""", "$1x$2x")
+    found = extract_main_text(pages.withColumn("html", disguised)).join(pages, "page_id").collect()
+    assert all(article(row.html) in row.text for row in found)
+    # Menus and adverts are drawn from a pool, so a small host has not yet shown any of them twice.
+    sizes = Counter(urlparse(row.url).hostname for row in found)
+    on_large_hosts = [row for row in found if sizes[urlparse(row.url).hostname] >= 50]
+    assert len(on_large_hosts) > 500
+    assert all(row.text == article(row.html) for row in on_large_hosts)
+
+
 @pytest.mark.parametrize("group_pages", [256, 40], ids=["whole host", "host in groups"])
 def test_a_template_without_telling_markup_is_learnt_from_the_host(spark, group_pages):
     def page(n, lines):
