@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from creaseline.llm import pii, quality_rules, simhash
 from creaseline.llm.corpus import END_OF_DOCUMENT, SEQUENCE_TOKENS, Corpus, tokenizer_file
 from creaseline.llm.decontamination import find_benchmark_passages
+from creaseline.llm.frames import quoted
 from creaseline.llm.packing import best_fit
-from creaseline.llm.tasks import quoted
 from creaseline.llm.tokens import token_pieces
 from creaseline.session import written
 
