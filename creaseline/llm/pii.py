@@ -95,9 +95,9 @@ def fit_span_model(docs: DataFrame, max_examples: int = 100_000) -> SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``spans``: each ``kind``, ``start``, ``end`` and ``is_base``, by kind and then start.
 
-    Positions are code points, end exclusive, and spans of different kinds may overlap. A null text
-    has none. Every row is searched by itself, repeated rows and null ids included. A column named
-    ``spans`` is replaced, and an empty table stays empty.
+    Positions are code points, end exclusive, and spans may overlap unless they are of one base
+    kind. A null text has none. Every row is searched by itself, repeated rows and null ids
+    included. A column named ``spans`` is replaced, and an empty table stays empty.
     """
     schema = "spans ARRAY<STRUCT<kind STRING, start INT, end INT, is_base BOOLEAN>>"
 
