@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from creaseline.llm.arrays import GOLDEN, bounds_of, mix, ranges
 from creaseline.llm.frames import utf8
-from creaseline.llm.tasks import SLICE_BYTES, slices, with_computed
+from creaseline.llm.tasks import slices, with_computed
 from creaseline.llm.training import (
     Adagrad,
     SampleBounds,
@@ -28,6 +28,10 @@ GRAM_SIZES = (3, 4, 5, 6)
 CHANCE_DEVIANCE = 15
 # No word weighs more in a text's mean, or repeating a faint lookalike would pass for abuse.
 MAX_WORD_SHARE = 0.02
+# The n-grams of a word are worked out once for this much text.
+SLICE_BYTES = 4 << 20
+
+WordBags = tuple[SparseRows, pa.Array]
 
 
 @dataclass(frozen=True)
@@ -59,8 +63,9 @@ def fit_toxicity_model(
         np.zeros((1, 2), np.float32),
     )
     if examples.num_rows:
-        texts, vocabulary = _sample_bags(examples["text"])
-        _train(model, texts, subwords(vocabulary, buckets), examples["label"].to_numpy(), steps)
+        texts = examples["text"]
+        parts = [word_bags(texts[part].to_pylist()) for part in slices(texts, SLICE_BYTES)]
+        _train(model, parts, examples["label"].to_numpy(), steps)
     return model
 
 
@@ -80,10 +85,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         words = subwords(vocabulary, len(projected.value))
         return [_softmax(bags.times(words.times(projected.value)) + bias)[:, 1]]
 
-    return with_computed(docs, "score DOUBLE", score, utf8(), slice_bytes=4 * SLICE_BYTES)
+    return with_computed(docs, "score DOUBLE", score, utf8(), slice_bytes=SLICE_BYTES)
 
 
-def word_bags(texts: list[bytes]) -> tuple[SparseRows, pa.Array]:
+def word_bags(texts: list[bytes]) -> WordBags:
     """The weight of each lower-cased word in the mean of each text, and those words."""
     words = Words([text.decode(errors="replace").lower().encode() for text in texts], PUNCTUATION)
     coded = words.spellings().dictionary_encode()
@@ -110,17 +115,16 @@ def subwords(vocabulary: pa.Array, buckets: int) -> SparseRows:
     return SparseRows(bounds, columns, np.repeat((1 / totals).astype(np.float32), totals))
 
 
-def _sample_bags(texts: pa.ChunkedArray) -> tuple[SparseRows, pa.Array]:
-    """``word_bags`` for more text than should be cut into words at once."""
-    parts = [word_bags(texts[part].to_pylist()) for part in slices(texts, 4 * SLICE_BYTES)]
-    coded = pa.chunked_array([vocabulary for _, vocabulary in parts]).combine_chunks()
-    coded = coded.dictionary_encode()
-    codes = np.split(coded.indices.to_numpy(), np.cumsum([len(words) for _, words in parts]))
-    bags = [
-        SparseRows(bag.bounds, code[bag.columns], bag.values)
-        for (bag, _), code in zip(parts, codes)
-    ]
-    return SparseRows.stacked(bags), coded.dictionary
+def _pruned(parts: list[WordBags], wanted: np.ndarray) -> tuple[SparseRows, SparseRows]:
+    """Texts by words and words by n-grams, with only the ``wanted`` n-grams and their words."""
+    texts, words, count = [], [], 0
+    for bags, vocabulary in parts:
+        grams = subwords(vocabulary, len(wanted)).only(wanted)
+        used, bags = bags.only(grams.lengths > 0).compacted()
+        texts.append(replace(bags, columns=bags.columns + count))
+        words.append(grams.take(used))
+        count += len(used)
+    return SparseRows.stacked(texts), SparseRows.stacked(words)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -128,13 +132,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _train(
-    model: ToxicityModel, texts: SparseRows, words: SparseRows, labels: np.ndarray, steps: int
-) -> None:
-    relevance = _relevance(texts, words, labels, len(model.embeddings))
-    learning, words = words.only(relevance > 0).compacted()
-    telling, texts = texts.only(words.lengths > 0).compacted()
-    words, table = words.take(telling), model.embeddings[learning]
+def _train(model: ToxicityModel, parts: list[WordBags], labels: np.ndarray, steps: int) -> None:
+    relevance = _relevance(parts, labels, len(model.embeddings))
+    texts, words = _pruned(parts, relevance > 0)
+    learning, words = words.compacted()
+    table = model.embeddings[learning]
     embeddings = Adagrad(table, 10 * relevance[learning])
     weights, bias = Adagrad(model.weights, 0.3), Adagrad(model.bias, 0.3)
     for batch in balanced_batches(labels, steps, size=128):
@@ -150,24 +152,23 @@ def _train(
     model.embeddings[learning] = table
 
 
-def _relevance(
-    texts: SparseRows, words: SparseRows, labels: np.ndarray, buckets: int
-) -> np.ndarray:
+def _relevance(parts: list[WordBags], labels: np.ndarray, buckets: int) -> np.ndarray:
     """From 0 to 1, how surely each n-gram turns up in more toxic texts than chance would have it.
 
     Abuse is a few words in a long text. Scaling each embedding's pace by this keeps the countless
     other n-grams from fitting the sample first; those with next to no evidence stay at zero.
     """
-    seen = np.zeros((2, buckets), np.float32)
-    for row, label in enumerate(labels):
-        own_words = texts.columns[texts.bounds[row] : texts.bounds[row + 1]]
-        seen[label][words.take(own_words).columns] += 1
-    present = np.flatnonzero(seen[1])
-    sizes = np.bincount(labels, minlength=2)[:, None]
-    found = np.stack([seen[:, present], sizes - seen[:, present]]) + 1e-9
-    expected = found.sum(axis=1, keepdims=True) * sizes / len(labels) + 1e-9
-    deviance = 2 * (found * np.log(found / expected)).sum(axis=(0, 1))
-    evidence = np.where(found[0, 1] > expected[0, 1], deviance / CHANCE_DEVIANCE, 0) ** 4
-    relevance = np.zeros(buckets, np.float32)
-    relevance[present] = np.where(evidence > 0.02, evidence / (evidence + 1), 0)
+    seen, next_labels = np.zeros((2, buckets), np.float32), iter(labels)
+    for bags, vocabulary in parts:
+        grams = subwords(vocabulary, buckets)
+        for own_words, label in zip(np.split(bags.columns, bags.bounds[1:-1]), next_labels):
+            seen[label][grams.take(own_words).columns] += 1
+    sizes = np.bincount(labels, minlength=2).astype(np.float32)
+    suspect = np.flatnonzero(seen[1] * sizes[0] > seen[0] * sizes[1])
+    deviance = np.zeros(len(suspect))
+    for found in (seen[:, suspect] + 1e-9, sizes[:, None] - seen[:, suspect] + 1e-9):
+        expected = np.outer(sizes / len(labels), found.sum(axis=0))
+        deviance += 2 * (found * np.log(found / expected)).sum(axis=0)
+    evidence, relevance = (deviance / CHANCE_DEVIANCE) ** 4, np.zeros(buckets, np.float32)
+    relevance[suspect] = np.where(evidence > 0.02, evidence / (evidence + 1), 0)
     return relevance

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import bounds_of, ranges, row_sums
 from creaseline.llm.frames import binary_labels, utf8
+from creaseline.operators.ranking import first_rows
+from creaseline.session import written
 
 
 @dataclass(frozen=True)
@@ -25,27 +27,22 @@ def labelled_sample(
 ) -> pa.Table:
     """Fetch ``label``, the whole ``text`` as bytes, and ``extras`` for a sample within ``bounds``.
 
-    A hash of the id decides, so every run draws the same rows in the same order. A text that
-    would take over a tenth of its label's bytes is passed over.
+    A hash of the id decides, so every run draws the same rows in the same order. An id gives at
+    most one text, and a text that would take over a tenth of its label's bytes is passed over.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = binary_labels(labels, column).join(docs.select("doc_id"), "doc_id", "semi")
-    zeros, ones = (known.where(f"label = {n}").orderBy(*order).limit(bounds.texts) for n in (0, 1))
-    so_far = (
-        Window.partitionBy("label")
-        .orderBy(*order, "text")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    fits = (F.count("*").over(so_far) <= bounds.texts) & (
-        F.sum(F.length("text")).over(so_far) <= bounds.bytes
-    )
-    sample = (
-        docs.select("doc_id", utf8().alias("text"), *extras)
-        .join(F.broadcast(zeros.union(ones)), "doc_id")
-        .where(F.length("text") <= bounds.bytes // 10)
-        .withColumn("fits", fits)
-        .where("fits")
-    )
+    known = known.withColumn("draw", F.xxhash64("doc_id"))
+    zeros, ones = (known.where(f"label = {n}").orderBy("draw").limit(bounds.texts) for n in (0, 1))
+    texts = docs.select("doc_id", utf8().alias("text"), *extras)
+    drawn = texts.join(F.broadcast(zeros.union(ones)), "doc_id")
+    drawn = drawn.where(F.length("text") <= bounds.bytes // 10)
+    drawn = written(first_rows(drawn, ["doc_id"], ["text"]))
+    taken, last_draws = [0, 0], [0, 0]
+    for draw, label, size in sorted(drawn.select("draw", "label", F.length("text")).collect()):
+        taken[label] += size
+        if taken[label] <= bounds.bytes:
+            last_draws[label] = draw
+    sample = drawn.where("draw <= IF(label = 0, {}, {})".format(*last_draws))
     return sample.toArrow().sort_by("doc_id")
 
 
