@@ -67,16 +67,14 @@ def rows_for(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def unseen_copies(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The copies that ``rows`` has more than ``stored``, where rows with equal keys are copies."""
     held = written(stored.groupBy(*keys).agg(F.count("*").alias("_held")))
-    if held.isEmpty():
-        return rows
-    surplus = (
-        lookup(rows, held, keys, "inner")
-        .groupBy(*rows.columns)
-        .agg((F.count("*") - F.max("_held")).alias("_missing"))
-        .where("_missing > 0")
-        .withColumn("_missing", F.explode(F.sequence(F.lit(1), "_missing")))
-    )
-    return lookup(rows, held, keys, "anti").union(surplus.drop("_missing"))
+    again, missing = lookup(rows, held, keys, "inner"), F.expr("count(*) - max(_held) AS _missing")
+    (most,) = again.groupBy(*keys).agg(missing).agg(F.max("_missing")).first()
+    fresh = rows if most is None else lookup(rows, held, keys, "anti")
+    if most is None or most <= 0:
+        return fresh
+    surplus = again.groupBy(*rows.columns).agg(missing).where("_missing > 0")
+    copies = surplus.withColumn("_missing", F.expr("explode(sequence(1, _missing))"))
+    return fresh.union(copies.drop("_missing"))
 
 
 def flag_known(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:

@@ -22,7 +22,7 @@ from creaseline.plans.innings import (
 from creaseline.sources.feeds import Feeds
 
 # A season of up to this many matches is picked out of the ball feed as it is scanned.
-LISTED_MATCHES = 50_000
+LISTED_MATCHES = 10_000
 
 
 class Scorebook(ABC):

@@ -27,7 +27,8 @@ MATCH_ROW = ("match_id", "row_no")
 def insert_unseen(table: StoredTable, rows: DataFrame, natural_key: Sequence[str]) -> None:
     """Append the rows whose natural key the table does not hold yet."""
     if table.commits():
-        rows = absent_from(rows, narrowed(table.read(), rows, natural_key[0]), natural_key)
+        stored = table.read() if table.is_small() else narrowed(table.read(), rows, natural_key[0])
+        rows = absent_from(rows, stored, natural_key)
     table.append(rows)
 
 
@@ -79,14 +80,11 @@ def load_matches(warehouse: Warehouse, raw_matches: DataFrame) -> None:
 def keyed_matches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Staged match rows, one per id, as rows of the match dimension."""
     dim_team, dim_player = warehouse.dim_team, warehouse.dim_player
-    venues, teams, players = warehouse.venues(), dim_team.read(), dim_player.read()
-    if warehouse.dim_match.commits():
-        venues, teams, players = concurrently(
-            warehouse.spark,
-            lambda: narrowed(warehouse.venues(), staged, "venue_name"),
-            lambda: dim_team.near(distinct_values(staged, ["toss_winner", "winner"], "team_name")),
-            lambda: dim_player.near(staged.selectExpr("player_of_match AS player_name")),
-        )
+    teams = dim_team.near(distinct_values(staged, ["toss_winner", "winner"], "team_name"))
+    players = dim_player.near(staged.selectExpr("player_of_match AS player_name"))
+    venues = warehouse.venues()
+    if not warehouse.dim_venue.is_small():
+        venues = narrowed(venues, staged, "venue_name")
     matches = lookup(staged.drop("city"), venues, ["venue_name"])
     matches = flag_known(matches, teams.select("team_name"), "toss_winner", "winner")
     matches = flag_known(matches, players.select("player_name"), "player_of_match")

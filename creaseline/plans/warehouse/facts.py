@@ -1,5 +1,7 @@
 """Loading the ball facts, and setting aside the entries that cannot be loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,23 +70,32 @@ class BallBatch:
         self._matches = warehouse.dim_match.read().select(*FROM_MATCH)
         self._rejects, self._freed = warehouse.rejected_deliveries.read(), None
         tables = (warehouse.fact_deliveries, warehouse.rejected_deliveries)
-        self._is_first = raw_matches is not None and not any(table.commits() for table in tables)
+        is_first = raw_matches is not None and not any(table.commits() for table in tables)
 
         entries = as_deliveries(raw_deliveries)
         entries = entries.withColumn("stream_id", F.lit(stream_id).cast("string"))
-        if not self._is_first:
+        if not is_first:
             self._narrow(entries, raw_matches)
             if raw_matches is not None:
                 entries = self._with_waiting(entries)
         self._judged = judged_once(entries, self._matches)
 
+    def store(self, label: str = "") -> None:
+        """Store both the facts and the rejects, side by side unless balls move between them."""
+        if self._freed is None:
+            steps = (partial(step, label) for step in (self.store_facts, self.store_rejects))
+            concurrently(self._warehouse.spark, *steps)
+        else:
+            self.store_facts(label)
+            self.store_rejects(label)
+
     def store_facts(self, label: str = "") -> None:
         """Append the loadable entries that are not stored yet."""
         table, balls = self._warehouse.fact_deliveries, self._judged.where("reason IS NULL")
         if table.commits():
             stored = facts_of(self._warehouse, self._matches).where(self._from_others)
             balls = unseen_copies(balls, stored, ENTRY)
-        table.append(fact_rows(self._warehouse, balls, narrow=not self._is_first), label)
+        table.append(fact_rows(self._warehouse, balls), label)
 
     def store_rejects(self, label: str = "") -> None:
         """Append the new rejects and withdraw those that have stopped waiting.
@@ -101,13 +112,19 @@ class BallBatch:
             table.restate(self._freed, refused)
 
     def _narrow(self, entries: DataFrame, raw_matches: DataFrame | None) -> None:
-        ids = entries.select("match_id")
-        ids = ids if raw_matches is None else ids.union(raw_matches.select("match_id"))
-        ids = written(ids.distinct())
+        arrivals = entries.select("match_id", "load_date")
+        if raw_matches is not None:
+            arrivals = arrivals.union(raw_matches.select(arrivals.columns))
+        ids = written(arrivals.distinct())
+
+        def own_rejects() -> DataFrame:
+            # An entry without a match id can be a copy only of one that arrived on the same day.
+            nameless = (rows.where("match_id IS NULL") for rows in (self._rejects, ids))
+            of_matches = rows_for(self._rejects, ids.where("match_id IS NOT NULL"), "match_id")
+            return written(of_matches.union(rows_for(*nameless, "load_date")))
+
         self._matches, self._rejects = concurrently(
-            ids.sparkSession,
-            lambda: written(rows_for(self._matches, ids, "match_id")),
-            lambda: written(rows_for(self._rejects, ids, "match_id")),
+            ids.sparkSession, lambda: written(rows_for(self._matches, ids, "match_id")), own_rejects
         )
 
     def _with_waiting(self, entries: DataFrame) -> DataFrame:
@@ -140,21 +157,13 @@ def judged_once(entries: DataFrame, matches: DataFrame) -> DataFrame:
     return written(judged(entries, matches).withColumn("remark", remark))
 
 
-def fact_rows(warehouse: Warehouse, loadable: DataFrame, narrow: bool = True) -> DataFrame:
-    """Judged entries as rows of the ball fact table.
-
-    ``narrow`` spends a pass over their names on reading less of the dimensions.
-    """
+def fact_rows(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
+    """Judged entries as rows of the ball fact table."""
     carried = [name for name in loadable.columns if name in ("stream_id", "delivery_key")]
     balls = staging.stage_deliveries(loadable, ("batter", "bowler"), [*FROM_MATCH[1:], *carried])
     dim_team, dim_player = warehouse.dim_team, warehouse.dim_player
-    teams, players = dim_team.read(), dim_player.read()
-    if narrow:
-        teams, players = concurrently(
-            warehouse.spark,
-            lambda: dim_team.near(distinct_values(balls, TEAMS, "team_name")),
-            lambda: dim_player.near(distinct_values(balls, OPEN_PLAYERS, "player_name")),
-        )
+    teams = dim_team.near(distinct_values(balls, TEAMS, "team_name"))
+    players = dim_player.near(distinct_values(balls, OPEN_PLAYERS, "player_name"))
     teams, players = teams.select("team_name"), players.select("player_name")
     if fits_broadcast(teams.union(players)):
         balls = _look_up_names(balls, F.broadcast(teams), F.broadcast(players))

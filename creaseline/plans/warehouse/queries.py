@@ -262,7 +262,7 @@ def compact_fact_table(
     dimensions.load_dimensions(warehouse, feeds.matches, feeds.deliveries, AS_OF)
     table, matches = warehouse.fact_deliveries, warehouse.dim_match.read().select(*facts.FROM_MATCH)
     loadable = facts.judged_once(feeds.deliveries, matches).where("reason IS NULL")
-    balls = facts.fact_rows(warehouse, loadable, narrow=False)
+    balls = facts.fact_rows(warehouse, loadable)
     for batch in range(batches):
         table.append(balls.where(f"pmod(unix_date(load_date), {batches:d}) = {batch}"))
     before = table.files().groupBy("season").agg(*named(files_before="count(*)"))

@@ -7,6 +7,7 @@ fills in the key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
 from creaseline.operators.joins import lookup
@@ -131,10 +132,18 @@ class Warehouse(Scorebook):
         return {name: held for name, held in vars(self).items() if isinstance(held, StoredTable)}
 
     def read(self, name: str) -> DataFrame:
-        """A table with its keys as they would be had everything come in one load."""
-        teams, players = OPEN_ROLES.get(name, ((), ()))
-        rows = self.dim_team.completed(self.tables()[name].read(), *teams)
-        return self.dim_player.completed(rows, *players)
+        """A table with its keys as they would be had everything come in one load.
+
+        Only the few rows that have a name without a key are looked up again.
+        """
+        rows = self.tables()[name].read()
+        if name not in OPEN_ROLES:
+            return rows
+        teams, players = OPEN_ROLES[name]
+        lacking = (f"{role} IS NOT NULL AND {role}_key IS NULL" for role in teams + players)
+        is_open = F.expr(" OR ".join(lacking))
+        opened = self.dim_team.completed(rows.where(is_open), *teams)
+        return rows.where(~is_open).unionByName(self.dim_player.completed(opened, *players))
 
     def publish_tables(self) -> None:
         """Make every table, as it is now, a view of the session for ad-hoc SQL."""

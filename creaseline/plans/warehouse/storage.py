@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
 from creaseline.functions.keys import surrogate_key
-from creaseline.operators.joins import absent_from, narrowed
+from creaseline.operators.joins import lookup, narrowed
 from creaseline.plans.staging import POSITION
 from creaseline.session import written
 from creaseline.sources.folders import Folder
@@ -45,7 +45,7 @@ class NamedDimension(StoredTable):
 
     def near(self, names: DataFrame) -> DataFrame:
         """At least the members in ``names``. For a small batch, most of the table is not read."""
-        if not self.commits():
+        if self.is_small():
             return self.read()
         keys = names.select(self.key_of(*self._natural_key).alias(self._key))
         return narrowed(self.read(), keys, self._key)
@@ -56,7 +56,7 @@ class NamedDimension(StoredTable):
         in_line = Window.partitionBy(self._key).orderBy("is_new", *self._natural_key)
         while True:
             stored = self.near(members)
-            unseen = absent_from(members, stored, self._natural_key)
+            unseen = lookup(members, stored.select(*self._natural_key), self._natural_key, "anti")
             unseen = unseen.withColumn(self._key, self.key_of(*self._natural_key))
             claims = stored.selectExpr(self._key, *self._natural_key, "false AS is_new").union(
                 unseen.selectExpr(self._key, *self._natural_key, "true")
@@ -67,15 +67,10 @@ class NamedDimension(StoredTable):
             self._salted.update(beaten.withColumn(self._key, F.xxhash64(*claims.columns)))
 
     def completed(self, rows: DataFrame, *roles: str) -> DataFrame:
-        """Give ``<role>_key`` also where the name became known only after the row was stored.
-
-        The planner drops the lookup of any role whose key a query does not use.
-        """
-        (name,) = self._natural_key
+        """Give ``<role>_key`` also where the name became known only after the row was stored."""
         for role in roles:
-            keys = self.read().groupBy(*named(_name=name)).agg(*named(_key=f"max({self._key})"))
-            rows = rows.join(keys, F.expr(f"{role} = _name"), "left")
-            rows = rows.withColumn(f"{role}_key", F.col("_key")).drop("_name", "_key")
+            keys = self.read().select(*self._natural_key, self._key).toDF(role, f"{role}_key")
+            rows = lookup(rows.drop(f"{role}_key"), keys, [role])
         return rows
 
 

@@ -36,6 +36,10 @@ class Folder:
         lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return [line.rpartition("/")[2] for line in lines.splitlines()]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)

@@ -9,6 +9,7 @@ before the latest replacement are simply no longer read. A table has one writer
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -19,6 +20,7 @@ WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 # Smaller than Parquet's default, so that a lookup reads less around what it finds.
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 VALUES_PER_ROW_GROUP = 100_000
+SMALL_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True, order=True)
@@ -109,6 +111,11 @@ class StoredTable:
         if len(commits) > 1:
             self.replace(self.read().hint("rebalance", *self._partition_by), commits[-1].label)
 
+    def is_small(self) -> bool:
+        """Whether reading it all costs less than working out which part to read."""
+        folders = (Folder(self.spark, self.folder_of(commit.number)) for commit in self.commits())
+        return all(size <= SMALL_BYTES for size in accumulate(map(Folder.size, folders)))
+
     def files(self) -> DataFrame:
         """The partition, ``file_path`` and ``file_size`` of each file of a written table."""
         rows = self.read_commits([commit.number for commit in self.commits()])

@@ -36,8 +36,7 @@ class FactIngest(StreamJob):
             lambda: BallBatch(self._warehouse, rows, stream_id=stream_id),
         )
         # Every stream counts its batches from 0, so the label must also say which stream this is.
-        own = f"{stream_id}.{label}"
-        concurrently(self.spark, lambda: balls.store_facts(own), lambda: balls.store_rejects(own))
+        balls.store(f"{stream_id}.{label}")
 
     def result(self) -> DataFrame:
         """For each match id, how many balls were loaded and rejected, and the runs loaded."""

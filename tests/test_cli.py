@@ -141,9 +141,17 @@ def test_dashboard_files_keep_null_fields(spark, root, tmp_path):
     assert (line["player_name"], line["average"], line["position"]) == ("Di", None, 1)
 
 
-def test_views_are_copied_to_a_database(spark, root):
+def test_an_amended_match_moves_to_its_new_season(output, feeds_of, tmp_path):
+    feeds = feeds_of(raw_matches=[match(), match(season="2021")], raw_deliveries=[ball(runs=4)])
+    for command in ("load-feeds", "restate"):
+        main([command, str(tmp_path), feeds.folder])
+    assert output("check", str(tmp_path)) == [(2021, 1, 1, 4, 1, 4)]
+
+
+def test_the_star_and_the_views_are_copied_to_a_database(spark, output, root):
     database = embedded_database(spark)
-    main(["export-database", root, database.url])
+    tables = output("export-database", root, database.url)
+    assert [(rows - keys, broken) for _, rows, keys, broken, _ in tables] == [(0, 0)] * 7
     assert_same_rows(database.read_table("vw_head_to_head", "no_result"), REPORTS["head_to_head"])
 
 

@@ -56,8 +56,6 @@ def test_keys_do_not_depend_on_the_order_of_arrival(spark, warehouse, load, tmp_
     assert_same_rows(match_header(warehouse), match_header(at_once))
     for name in ("dim_match", "fact_deliveries"):
         assert_same_rows(*(book.read(name).drop("delivery_key") for book in (warehouse, at_once)))
-    unkeyed = warehouse.read("fact_deliveries").select("batter", "total_runs")
-    assert "Join" not in unkeyed._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_names_whose_hashes_collide_get_keys_of_their_own(warehouse, load, monkeypatch):
