@@ -109,7 +109,9 @@ class StoredTable:
         """Rewrite a table of several commits as one, in evenly sized files."""
         commits = self.commits()
         if len(commits) > 1:
-            self.replace(self.read().hint("rebalance", *self._partition_by), commits[-1].label)
+            rows = self.read()
+            folders = [name for name in self._partition_by if name in rows.columns]
+            self.replace(rows.hint("rebalance", *folders), commits[-1].label)
 
     def is_small(self) -> bool:
         """Whether reading it all costs less than working out which part to read."""

@@ -83,6 +83,14 @@ def test_keyed_tables_fold_their_batches(spark, tmp_path, frame, kind, expected,
     assert_same_rows(table.read(), expected)
 
 
+def test_a_partitioned_table_can_be_read_by_key_after_compaction(spark, tmp_path, frame):
+    table = SummedTable(spark, str(tmp_path), SCHEMA, ["name"], partition="length(name)")
+    for _ in range(2):
+        table.update(frame(("Ash", 1), ("Bo", 2), (None, 4)))
+    table.compact()
+    assert_same_rows(table.rows_of(frame(("Bo", 0), (None, 0))), [("Bo", 4), (None, 8)])
+
+
 def test_folding_leaves_a_large_old_commit_alone(spark, tmp_path, frame):
     table, batch = SummedTable(spark, str(tmp_path), SCHEMA, ["name"], 3), frame(("Ash", 1))
     oldest, batch = set(), session.written(batch.coalesce(1))
