@@ -56,7 +56,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     first = F.min_by("identity", F.struct(F.isnull("doc_id"), "identity"))
     keepers = groups.groupBy("component").agg(first.alias(key)).select(key)
     number = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    once = docs.withColumn(key, identity).withColumn(copy, number).where(f"{copy} = 1")
+    # With keys of the very same type, the window and the join share one shuffle.
+    keyed = docs.withColumn(key, identity.cast(keepers.schema[key].dataType))
+    once = keyed.withColumn(copy, number).where(f"{copy} = 1")
     return once.join(keepers, key, "semi").drop(key, copy)
 
 

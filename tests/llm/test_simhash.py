@@ -87,3 +87,9 @@ def test_one_row_of_each_group_stays(docs_of):
     dropped = [(3, text), (None, text), (7, text + " more"), (8, ""), (None, prose(3, 40))]
     docs = with_clashes(docs_of(dropped + kept), "identity", "copy")
     assert_same_rows(drop_near_duplicates(docs), [(*row, "mine", "mine") for row in kept])
+
+
+def test_texts_are_shuffled_only_once(sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = drop_near_duplicates(sample.documents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("documents.parquet")[0].count("Exchange") == 1
