@@ -6,6 +6,9 @@ are removed, and the unique runs are kept. How much is covered at each place in
 refines that. Where it keeps its articles, a shared passage is a quotation or a reprint, and goes
 only if nearly every page has it; where it rotates adverts, even one that was seen once goes. Markup
 settles what repetition cannot, such as reader comments or the menu of a host with one page.
+
+A host that is too large for a task has a suffix array for each group of its pages. The groups then
+compare the substrings that markup leaves open, so two pages need not be in one group to match.
 """
 
 from functools import cached_property
@@ -17,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import GOLDEN, bounds_of, covered, mix, row_sums
+from creaseline.functions.columns import named
+from creaseline.llm.arrays import GOLDEN, bounds_of, covered, mix, row_sums, window_hashes
 from creaseline.llm.frames import utf8
 from creaseline.llm.markup import Role, text_blocks
 from creaseline.llm.tasks import with_computed
@@ -31,6 +35,8 @@ HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
 # A place holds rotating boilerplate if this much more of it is shared than of the articles' place.
 ROTATING_SHARE = 0.2
+# A group's report of a substring, with the lowest and the highest digest of the pages that have it.
+SIGHTINGS = "lot BIGINT, substring BIGINT, lowest BIGINT, highest BIGINT"
 
 
 def extract_main_text(
@@ -39,8 +45,8 @@ def extract_main_text(
     """Each page's ``page_id``, ``url`` and main ``text``, with a line per block of its ``html``.
 
     A shared substring counts from ``min_words`` on, the ends of blocks counting as words. A large
-    host is dealt into groups of about ``group_pages`` pages or ``group_bytes`` of HTML, and each
-    group learns the host's template from its own suffix array.
+    host is dealt at random into groups of about ``group_pages`` pages or ``group_bytes`` of HTML.
+    Whether unmarked text is repeated is decided over the whole host; shares are those of the group.
 
     Null or textless HTML gives an empty text. A page without a host is compared with no other.
     Every row is returned, and pages with the same text count as one, so copies do not erase each
@@ -57,13 +63,37 @@ def extract_main_text(
     own = "xxhash64(page_id, url, blocks)"
     group = f"IF(host IS NULL, {own}, xxhash64(host, pmod({own}, coalesce(groups, 1))))"
 
-    def extract(table: pa.Table) -> pa.Table:
-        texts = Host(table["blocks"].combine_chunks(), min_words).main_texts()
+    def report(table: pa.Table) -> pa.Table:
+        lot = table["lot"][0].as_py()
+        substring, lowest, highest = Host(_with_open_text(table), min_words).sightings()
+        lots = np.full(len(substring), lot)
+        return pa.table({"lot": lots, "substring": substring, "lowest": lowest, "highest": highest})
+
+    def extract(table: pa.Table, shared: pa.Table) -> pa.Table:
+        texts = Host(table, min_words).main_texts(shared["substring"].to_numpy())
         return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    keys = named(lot=group, split_host="IF(groups > 1, xxhash64(host), 0)")
+    # Both steps read the same columns of the same groups, and so share one shuffle.
+    grouped = parsed.select("page_id", "url", "blocks", *keys).groupBy("lot")
+    shared = _shared_between_groups(grouped.applyInArrow(report, SIGHTINGS))
     result = rows.select("page_id", "url", F.lit("").alias("text")).schema
-    grouped = parsed.selectExpr("page_id", "url", "blocks", f"{group} AS lot").groupBy("lot")
-    return grouped.applyInArrow(extract, result)
+    return grouped.cogroup(shared.groupBy("lot")).applyInArrow(extract, result)
+
+
+def _with_open_text(group: pa.Table) -> pa.Table:
+    """The pages of a split host that have unmarked blocks."""
+    blocks = group["blocks"].combine_chunks()
+    is_open = pc.equal(blocks.flatten().field("role"), int(Role.UNMARKED))
+    pages = group.take(pc.list_parent_indices(blocks).filter(is_open).unique())
+    return pages.filter(pc.not_equal(pages["split_host"], 0))
+
+
+def _shared_between_groups(sightings: DataFrame) -> DataFrame:
+    """Each ``substring`` that is on one page of a ``lot``, and on a distinct page of another."""
+    pages = sightings.groupBy("substring").agg(*named(several="min(lowest) < max(highest)"))
+    lone = sightings.where("lowest = highest").select("lot", "substring")
+    return lookup(lone, pages.where("several"), ["substring"], "semi")
 
 
 def _parse(pages: list[bytes]) -> list[list]:
@@ -71,11 +101,14 @@ def _parse(pages: list[bytes]) -> list[list]:
 
 
 class Host:
-    """Some pages of one host, given as lists of blocks. Arrays have an element per block."""
+    """Some pages of one host, each a list of ``blocks``. Arrays have an element per block."""
 
-    def __init__(self, pages: pa.ListArray, min_words: int):
+    def __init__(self, group: pa.Table, min_words: int):
+        pages = group["blocks"].combine_chunks()
+        self._salts = group["split_host"].to_numpy().view(np.uint64)
         self._texts, roles, places = pages.flatten().flatten()
         self._roles = roles.to_numpy()
+        self._marks = mix((places.to_numpy() + 1).astype(np.uint64) * GOLDEN)
         self._places = np.unique(places.to_numpy(), return_inverse=True)[1]
         self._page_bounds = bounds_of(pc.list_value_length(pages).to_numpy())
         self._page_of = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
@@ -83,14 +116,28 @@ class Host:
         self._hashes = self._words.hashes()
 
         blocks = mix(row_sums(self._hashes, self._words.bounds)) * (self._roles != Role.FURNITURE)
+        self._digests = row_sums(blocks, self._page_bounds).view(np.int64)
         _, self._originals, self._distinct = np.unique(
-            row_sums(blocks, self._page_bounds), return_index=True, return_inverse=True
+            self._digests, return_index=True, return_inverse=True
         )
 
-    def main_texts(self) -> list[str]:
+    def sightings(self) -> tuple[np.ndarray, ...]:
+        """The distinct substrings of unmarked text, each with the range of its pages' digests."""
+        starts, substrings = self._open_substrings()
+        digests = self._digests[self._page_at[starts]]
+        order = np.lexsort([digests, substrings])
+        distinct, first, count = np.unique(substrings[order], return_index=True, return_counts=True)
+        return distinct, digests[order[first]], digests[order[first + count - 1]]
+
+    def main_texts(self, shared_elsewhere: np.ndarray) -> list[str]:
         """Each page's unique runs and quotations, less what its markup rules out."""
-        is_shared = self._covered_on(2)
-        is_template = self._covered_on(max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(self._originals)))
+        sharing = pages_sharing(self._stream, self._page_at, self._distinct, self._min_words)
+        is_repeat = sharing > 1
+        if len(shared_elsewhere):
+            starts, substrings = self._open_substrings()
+            is_repeat[starts[np.isin(substrings, shared_elsewhere)]] = True
+        nearly_all = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(self._originals))
+        is_shared, is_template = map(self._covered_from, (is_repeat, sharing >= nearly_all))
         allowed = self._allowed_by_markup(is_shared)
         in_article, is_rotating = self._kinds_of_place(allowed, is_shared)
         # An article that is nearly all template is really one that the host has many copies of.
@@ -101,17 +148,29 @@ class Host:
         return ["\n".join(lines[a:b]) for a, b in pairwise(bounds_of(kept)[self._page_bounds])]
 
     @cached_property
-    def _sharing(self) -> np.ndarray:
-        # Each block is framed by a mark of its place, so that a short one can match as a whole.
-        bounds, marks = self._words.bounds, mix((self._places + 1).astype(np.uint64) * GOLDEN)
-        stream = np.insert(self._hashes, np.c_[bounds[:-1], bounds[1:]].ravel(), marks.repeat(2))
-        page_of = self._page_of.repeat(self._words.counts + 2)
-        return pages_sharing(stream, page_of, self._distinct, self._min_words)
-
-    def _covered_on(self, least_pages: float) -> np.ndarray:
-        """Whether substrings that so many pages share cover most of the block."""
-        starts, sizes = np.flatnonzero(self._sharing >= least_pages), self._words.counts
-        cover = covered(starts, self._min_words, len(self._sharing)).astype(np.int64)
+    def _stream(self) -> np.ndarray:
+        """All words. A mark of its place frames each block, so a short one can match as a whole."""
+        edges = np.c_[self._words.bounds[:-1], self._words.bounds[1:]].ravel()
+        return np.insert(self._hashes, edges, self._marks.repeat(2))
+
+    @cached_property
+    def _page_at(self) -> np.ndarray:
+        """The page of each position in the stream."""
+        return self._page_of.repeat(self._words.counts + 2)
+
+    def _open_substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of each shortest substring that touches an unmarked block."""
+        length, page_at = self._min_words, self._page_at
+        so_far = bounds_of((self._roles == Role.UNMARKED).repeat(self._words.counts + 2))
+        starts = np.flatnonzero(so_far[length:] > so_far[:-length])
+        starts = starts[page_at[starts] == page_at[starts + length - 1]]
+        hashes = window_hashes(self._stream, length)[starts] + self._salts[page_at[starts]]
+        return starts, hashes.view(np.int64)
+
+    def _covered_from(self, is_start: np.ndarray) -> np.ndarray:
+        """Whether the substrings that start at these positions cover most of the block."""
+        starts, sizes = np.flatnonzero(is_start), self._words.counts
+        cover = covered(starts, self._min_words, len(is_start)).astype(np.int64)
         return row_sums(cover, bounds_of(sizes + 2)) - 2 > sizes / 2
 
     def _allowed_by_markup(self, is_shared: np.ndarray) -> np.ndarray:

@@ -94,6 +94,27 @@ def test_a_template_without_telling_markup_is_learnt_from_the_host(spark, group_
     assert_extracted(spark, [*cases, elsewhere], group_pages=group_pages)
 
 
+@pytest.mark.parametrize("group_pages", [1000, 10], ids=["whole host", "host in groups"])
+def test_text_that_only_two_pages_share_is_found_wherever_they_are_dealt(spark, group_pages):
+    def case(host, n):
+        teaser = f"{prose(('teaser', n // 2), 20)} seen {n} times"
+        page = f"<div class=left><p>{prose((host, n), 60)}</div><div class=right>{teaser}</div>"
+        return f"https://{host}.example/{n}", page, teaser
+
+    paired = [(*case("a", n)[:2], prose(("a", n), 60)) for n in range(200)]
+    # This host has each teaser on one article, of which it has several copies.
+    single = [
+        (*case("b", n)[:2], f"{prose(('b', n), 60)}\n{case('b', n)[2]}") for n in range(0, 100, 2)
+    ]
+    assert_extracted(spark, paired + 3 * single, group_pages=group_pages)
+
+
+def test_pages_are_parsed_and_shuffled_once(sample):
+    (texts := extract_main_text(sample.pages, group_pages=5)).collect()
+    plan = texts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_markup_settles_a_host_with_one_page(spark):
     page = """<!DOCTYPE html><title>Site</title><script>x = "<p>no</p>"</script>
         <body class="has-sidebar"><header>Site</header><nav><a href="/?a>b">Menu</a></nav>
