@@ -1,8 +1,12 @@
 """Numpy building blocks for ragged rows, which are held as flat values and their bounds."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# So many 64-bit values, and the temporaries made from them, stay in the processor's cache.
+CACHED_VALUES = 1 << 13
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -32,6 +36,30 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.maximum.accumulate(reach) > np.arange(size)
 
 
+def in_runs(count: int, compute: Callable[[int, int], np.ndarray]) -> np.ndarray:
+    """Join what ``compute`` makes of the start and end of each short run of ``count`` positions."""
+    starts = range(0, max(count, 1), CACHED_VALUES)
+    return np.concatenate([compute(start, start + CACHED_VALUES) for start in starts])
+
+
+def sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """The positions of unsigned hashes in sorted order, ties as they came.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the low
+    bits of its hash. A second sort then finds next to nothing left to do.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes.astype(np.uint64)
+    keys <<= np.uint64(64 - 8 * hashes.itemsize)
+    keys &= ~low
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    order = keys.view(np.int64)
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -43,12 +71,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes, made by doubling the reach of each."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
-        reach += step
-    return hashes
+
+    def doubled(start: int, end: int) -> np.ndarray:
+        run, reach = hashes[start : end + width - 1], 1
+        while reach < width:
+            step = min(reach, width - reach)
+            run = mix(run[:-step] * GOLDEN + run[step:])
+            reach += step
+        return run
+
+    return in_runs(len(hashes), doubled)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import bounds_of, ranges
+from creaseline.llm.arrays import bounds_of, sorting_order
 from creaseline.llm.words import byte_strings
 
 QUESTIONS = "sender BIGINT, bucket BIGINT, prints BINARY, anchors BINARY"
@@ -71,7 +71,7 @@ class Index:
     def _match(self, asked: pa.Table) -> pa.Table:
         prints, anchors = self._received(asked)
         _, group = _distinct(prints)
-        matched = (np.bincount(group) > 1) & (np.bincount(group, anchors) > 0)
+        matched = (np.bincount(group) > 1) & _any_in(group, anchors)
         return self._reply(asked, matched[group])
 
     def _sizes(self, asked: pa.Table) -> np.ndarray:
@@ -92,7 +92,8 @@ class Fingerprints:
     def __init__(self, index: Index, prints: np.ndarray, anchors: np.ndarray):
         distinct, self._group = _distinct(prints)
         bucket = (distinct[:, 0] >> np.uint64(32)) * np.uint64(index.buckets) >> np.uint64(32)
-        self._buckets, self._sizes = np.unique(bucket.astype(np.int64), return_counts=True)
+        sizes = np.diff(np.searchsorted(bucket.view(np.int64), np.arange(index.buckets + 1)))
+        self._buckets, self._sizes = np.flatnonzero(sizes), sizes[sizes > 0]
         self._prints, self._anchors = distinct.astype(index.sent_as), anchors
 
     def questions(self, sender: int) -> pa.Table:
@@ -103,7 +104,7 @@ class Fingerprints:
                 "sender": np.full(len(self._buckets), sender),
                 "bucket": self._buckets,
                 "prints": byte_strings(self._prints.tobytes(), bounds).cast("binary"),
-                "anchors": _packed(np.bincount(self._group, self._anchors) > 0, self._sizes),
+                "anchors": _packed(_any_in(self._group, self._anchors), self._sizes),
             }
         )
 
@@ -115,21 +116,37 @@ class Fingerprints:
 
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows in order, and which of them each row is."""
-    order = np.argsort(rows[:, 0]) if rows.shape[1] == 1 else np.lexsort(rows.T[::-1])
-    rows, is_new, group = rows[order], np.ones(len(rows), bool), np.empty(len(rows), np.int64)
-    is_new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    order = sorting_order(rows[:, 0])
+    in_order, differs = rows.take(order, axis=0), np.ones(rows.shape, bool)
+    differs[1:] = in_order[1:] != in_order[:-1]
+    is_new, group = differs[:, 0], np.empty(len(rows), np.int64)
+    if any((lane & ~is_new).any() for lane in differs.T[1:]):
+        # Two different rows begin alike, so the first word alone may not bring equal ones together.
+        return np.unique(rows, axis=0, return_inverse=True)
     group[order] = np.cumsum(is_new) - 1
-    return rows[is_new], group
+    return in_order.compress(is_new, axis=0), group
+
+
+def _any_in(group: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    """Whether each group has a flagged member."""
+    found = np.zeros(group.max(initial=-1) + 1, bool)
+    found[group[flags]] = True
+    return found
+
+
+def _in_use(sizes: np.ndarray) -> np.ndarray:
+    """Which bits hold a flag, when lots of these sizes are each padded to whole bytes."""
+    return np.tile([True, False], len(sizes)).repeat(np.c_[sizes, -sizes % 8].ravel())
 
 
 def _packed(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A bitmap for each of consecutive lots of flags."""
     bounds = bounds_of((sizes + 7) // 8)
     padded = np.zeros(8 * bounds[-1], bool)
-    padded[ranges(8 * bounds[:-1], sizes)] = flags
+    padded[_in_use(sizes)] = flags
     return byte_strings(np.packbits(padded).tobytes(), bounds).cast("binary")
 
 
 def _unpacked(bitmaps: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
     padded = np.unpackbits(np.frombuffer(b"".join(bitmaps.to_numpy()), np.uint8)).view(bool)
-    return padded[ranges(8 * bounds_of((sizes + 7) // 8)[:-1], sizes)]
+    return padded[_in_use(sizes)]

@@ -11,7 +11,6 @@ chance hit costs only its extension; extensions are compared on 128.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -122,15 +121,11 @@ class Bundle:
             }
         )
 
-    @cached_property
-    def _hashes(self) -> np.ndarray:
-        return self._words.hashes()
-
     def _blocks(self) -> tuple[np.ndarray, Fingerprints]:
         words = self._words
         starts = words.window_starts(self._block)
         aligned = (starts - words.bounds[words.text_of[starts]]) % self._block == 0
-        prints = window_hashes(self._hashes, self._block)[starts, None]
+        prints = window_hashes(words.hashes(), self._block)[starts][:, None]
         return starts, Fingerprints(self._block_index, prints, aligned)
 
     def _extensions(self, answers: pa.Table) -> tuple[np.ndarray, Fingerprints]:
@@ -139,6 +134,7 @@ class Bundle:
         hits = probed[blocks.matched(answers.filter(answers["on_blocks"]))]
         starts = words.window_starts(self._window)
         starts = starts[covered(hits, reach + 1, len(words))[starts + reach]]
-        halves = (self._hashes, words.hashes(seed=1))
-        prints = np.stack([window_hashes(half, self._window)[starts] for half in halves], axis=1)
+        inside = np.flatnonzero(covered(starts, self._window, len(words)))
+        halves = [window_hashes(words.hashes(seed, inside), self._window) for seed in (0, 1)]
+        prints = np.stack(halves, axis=1).take(np.searchsorted(inside, starts), axis=0)
         return starts, Fingerprints(self._window_index, prints, np.ones(len(starts), bool))

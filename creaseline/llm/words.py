@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from creaseline.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums
+from creaseline.llm.arrays import GOLDEN, bounds_of, in_runs, mix, ranges, row_sums
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # All of ASCII but its letters and digits.
@@ -55,15 +55,10 @@ class Words:
         letters = self.data.translate(None, self._separators)
         return byte_strings(letters, bounds_of(self.ends - self.starts))
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each word: the sum of its scrambled eight-byte pieces."""
-        pieces = (self.ends - self.starts + 7) >> 3
-        bounds = bounds_of(pieces)
-        at = np.repeat(self.starts - 8 * bounds[:-1], pieces) + 8 * np.arange(bounds[-1])
-        left = (np.repeat(self.ends, pieces) - at).astype(np.uint64)
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))[at]
-        eights <<= np.uint64(64) - np.uint64(8) * np.minimum(left, np.uint64(8))
-        return row_sums(mix(eights + mix(left + np.uint64(seed << 32)) * GOLDEN), bounds)
+    def hashes(self, seed: int = 0, only: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each word, or of ``only`` some: the sum of its scrambled pieces."""
+        starts, ends = self.starts[only], self.ends[only]
+        return in_runs(len(starts), lambda a, b: self._hashes(starts[a:b], ends[a:b], seed))
 
     def joined(self, keep: np.ndarray | None = None) -> pa.Array:
         """Each text's words, or those marked in ``keep``, with one space between them."""
@@ -72,3 +67,19 @@ class Words:
             spellings, bounds = spellings.filter(pa.array(keep)), bounds_of(keep)[bounds]
         space = pa.scalar(b" ", pa.large_binary())
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds, spellings), space)
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+        hashes, long = self._pieces(starts, ends, seed), np.flatnonzero(ends - starts > 8)
+        starts, ends = starts[long] + 8, ends[long]
+        pieces = (ends - starts + 7) >> 3
+        bounds = bounds_of(pieces)
+        at = np.repeat(starts - 8 * bounds[:-1], pieces) + 8 * np.arange(bounds[-1])
+        hashes[long] += row_sums(self._pieces(at, np.repeat(ends, pieces), seed), bounds)
+        return hashes
+
+    def _pieces(self, at: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+        """Up to eight bytes from each position, scrambled with how many its word has left."""
+        left = (ends - at).view(np.uint64)
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))[at]
+        eights <<= np.uint64(64) - np.uint64(8) * np.minimum(left, np.uint64(8))
+        return mix(eights + mix(left + np.uint64(seed << 32)) * GOLDEN)

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from creaseline.llm import matching, queries
@@ -64,6 +66,13 @@ def test_a_tiny_alphabet_with_overlaps_everywhere(docs_of, window):
     assert_as_plain(docs_of(texts), list(enumerate(texts)), window, bundle_bytes=600)
 
 
+def test_fingerprints_that_share_only_their_first_word_do_not_match():
+    prints = np.array([[5, 1], [5, 2], [5, 1], [4, 2]], np.uint64)
+    own = matching.Fingerprints(matching.Index.sized(2, 64, 1), prints, np.ones(4, bool))
+    nowhere_else = pa.table({"bucket": [0], "matched": [bytes(1)]})
+    assert own.matched(nowhere_else).tolist() == [True, False, True, False]
+
+
 def test_odd_rows(odd_docs):
     docs = with_clashes(odd_docs, "bundle", "n_words")
     assert_as_plain(docs, ODD_ROWS, 35, bundle_bytes=50_000)

@@ -2,14 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creaseline.llm.arrays import window_hashes
+from creaseline.llm import arrays
+from creaseline.llm.arrays import sorting_order, window_hashes
 from creaseline.llm.frames import utf8
 from creaseline.llm.tasks import slices, with_computed
 from creaseline.llm.words import Words
-from tests.llm.texts import with_clashes
+from tests.llm.texts import prose, with_clashes
 
 
 @settings(deadline=None)
@@ -30,6 +32,23 @@ def test_windows_hash_alike_only_if_equal(words, width):
     assert len(set(hashes)) == len(set(windows)) == len(set(zip(hashes, windows, strict=True)))
 
 
+@pytest.mark.parametrize("run", [1, 7, 100])
+def test_hashes_do_not_depend_on_where_runs_are_cut(monkeypatch, run):
+    words = Words([prose(1, 99).encode(), b"x" * 50])
+    hashes, some = words.hashes(seed=1), np.arange(3, 100, 4)
+    windows = window_hashes(hashes, 35)
+    monkeypatch.setattr(arrays, "CACHED_VALUES", run)
+    assert words.hashes(1, some).tolist() == hashes[some].tolist()
+    assert window_hashes(words.hashes(seed=1), 35).tolist() == windows.tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)), st.sampled_from(["u4", "u8"]))
+def test_the_sorting_order_is_exact_even_where_only_low_bits_differ(values, kind):
+    hashes = np.array(values, np.uint64).astype(kind)
+    assert sorting_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_slices_are_bounded_and_leave_nothing_out():
     sizes = np.array([0, 900, 5000, 10, 10, 0, 700, 700])
     parts = list(slices(pa.array([b"x" * size for size in sizes]), 1000))
