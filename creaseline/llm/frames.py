@@ -1,5 +1,7 @@
 """DataFrame helpers that are indifferent to what other columns a table has."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,6 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def quoted(name: str) -> Column:
-    """The column of this exact name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
@@ -33,6 +30,22 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame], *reads: str) -> DataFrame:
+    """The rows that ``keep`` returns, with just the columns that they came with.
+
+    All but ``doc_id``, ``text`` and those that it ``reads`` are renamed lest it replace them.
+    """
+    read, columns = {name.lower() for name in ("doc_id", "text", *reads)}, docs.columns
+    names = [name if name.lower() in read else f"carried_{n}" for n, name in enumerate(columns)]
+    return keep(docs.toDF(*names)).select(*names).toDF(*columns)
+
+
+def recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, if there is such a column, in line with a ``text`` that has changed."""
+    length = F.length("text").cast("bigint")
+    return docs.withColumn("n_chars", length) if "n_chars" in docs.columns else docs
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label`` per ``doc_id``, leaving out null ids, other values and contradictions."""
     return (
