@@ -5,15 +5,13 @@ the benchmark. All but the last return the columns that they were given, whateve
 Rows with a null id are treated like any other, and an empty table stays empty.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm import pii, quality_rules, simhash
 from creaseline.llm.corpus import END_OF_DOCUMENT, SEQUENCE_TOKENS, Corpus, tokenizer_file
 from creaseline.llm.decontamination import find_benchmark_passages
-from creaseline.llm.frames import quoted
+from creaseline.llm.frames import filtered, recounted
 from creaseline.llm.packing import best_fit
 from creaseline.llm.tokens import token_pieces
 from creaseline.session import written
@@ -22,7 +20,7 @@ from creaseline.session import written
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, as they do null and empty texts. Repeats are kept."""
     labels = Corpus(spark, sf_dir).labels
-    return _filtered(docs, lambda rows: quality_rules.passing_documents(rows, labels))
+    return filtered(docs, lambda rows: quality_rules.passing_documents(rows, labels), "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that quotes a benchmark item. Null and empty texts quote none."""
     benchmark = Corpus(spark, sf_dir).benchmark
-    return _filtered(
+    return filtered(
         docs, lambda rows: find_benchmark_passages(rows, benchmark).where("size(hit_words) = 0")
     )
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and count ``n_chars`` anew. Every row stays, and a null text is null."""
-    masked = pii.mask_personal_data(docs, pii.fit_span_model(docs))
-    recounted = masked.withColumn("n_chars", F.length("text").cast("bigint"))
-    return recounted.select(*map(quoted, docs.columns))
+    return recounted(pii.mask_personal_data(docs, pii.fit_span_model(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +62,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
-
-
-def _filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``keep`` with the columns that it does not read renamed, lest it replace them."""
-    read = ("doc_id", "text", "lang")
-    names = [name if name in read else f"carried_{n}" for n, name in enumerate(docs.columns)]
-    return keep(docs.toDF(*names)).select(*names).toDF(*docs.columns)
