@@ -7,25 +7,35 @@ refines that. Where it keeps its articles, a shared passage is a quotation or a
 only if nearly every page has it; where it rotates adverts, even one that was seen once goes. Markup
 settles what repetition cannot, such as reader comments or the menu of a host with one page.
 
-A host that is too large for a task has a suffix array for each group of its pages. The groups then
-compare the substrings that markup leaves open, so two pages need not be in one group to match.
+A host that is too large for a task has a suffix array for each group of its pages. The groups add
+up their distinct pages per substring and their words per place, and every block is judged on those
+totals. A page's text therefore does not depend on how its host was divided.
 """
 
+import zlib
 from functools import cached_property
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.columns import named
-from creaseline.llm.arrays import GOLDEN, bounds_of, covered, mix, row_sums, window_hashes
+from creaseline.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    covered,
+    mix,
+    row_sums,
+    sorting_order,
+    window_hashes,
+)
 from creaseline.llm.frames import utf8
 from creaseline.llm.markup import Role, text_blocks
 from creaseline.llm.tasks import with_computed
-from creaseline.llm.words import Words
+from creaseline.llm.words import Words, byte_strings
 from creaseline.operators.joins import lookup
 from creaseline.operators.partitioning import fits_broadcast
 from creaseline.session import written
@@ -35,8 +45,20 @@ HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
 # A place holds rotating boilerplate if this much more of it is shared than of the articles' place.
 ROTATING_SHARE = 0.2
-# A group's report of a substring, with the lowest and the highest digest of the pages that have it.
-SIGHTINGS = "lot BIGINT, substring BIGINT, lowest BIGINT, highest BIGINT"
+# The hash of the empty substring. Every page has it, so its count is that of the distinct pages.
+EMPTY = np.uint64(0)
+# A distinct page of a group, with the lowest hash of the blocks of its copies there.
+DIGESTS = "host BIGINT, lot BIGINT, digest BIGINT, variant BIGINT"
+# Packed arrays: hashed substrings, and on how many pages they are. A page that other groups have
+# copies of is counted apart, with its digest as the owner; all other counts have the owner 0.
+SIGHTINGS = "host BIGINT, lot BIGINT, bucket BIGINT, substrings BINARY, pages BINARY, owners BINARY"
+COUNTS = "lot BIGINT, substrings BINARY, pages BINARY"
+PACKED = {"substrings": np.uint64, "pages": np.uint32, "owners": np.int64}
+# The words at a place, and the numbers of the group's blocks there that are shared and template.
+PLACES = (
+    "host BIGINT, lot BIGINT, place BIGINT, unique_words BIGINT, words BIGINT, "
+    "shared ARRAY<BIGINT>, template ARRAY<BIGINT>"
+)
 
 
 def extract_main_text(
@@ -46,7 +68,7 @@ def extract_main_text(
 
     A shared substring counts from ``min_words`` on, the ends of blocks counting as words. A large
     host is dealt at random into groups of about ``group_pages`` pages or ``group_bytes`` of HTML.
-    Whether unmarked text is repeated is decided over the whole host; shares are those of the group.
+    That only bounds the work of a task: all counts and shares are those of the whole host.
 
     Null or textless HTML gives an empty text. A page without a host is compared with no other.
     Every row is returned, and pages with the same text count as one, so copies do not erase each
@@ -57,95 +79,238 @@ def extract_main_text(
     needed = f"ceil(greatest(count(*) / {group_pages:d}, sum(length(html)) / {group_bytes:d}))"
     large = rows.where("host IS NOT NULL").groupBy("host").agg(F.expr(needed).alias("groups"))
     large = written(large.where("groups > 1"))
-    schema = "blocks ARRAY<STRUCT<text STRING, role TINYINT, place BIGINT>>"
+    schema = "lines BINARY, blocks ARRAY<STRUCT<role TINYINT, place BIGINT>>"
     parsed = with_computed(rows, schema, _parse, F.col("html")).drop("html")
     parsed = lookup(parsed, F.broadcast(large) if fits_broadcast(large) else large, ["host"])
-    own = "xxhash64(page_id, url, blocks)"
+    own = "xxhash64(page_id, url, lines, blocks)"
     group = f"IF(host IS NULL, {own}, xxhash64(host, pmod({own}, coalesce(groups, 1))))"
 
-    def report(table: pa.Table) -> pa.Table:
-        lot = table["lot"][0].as_py()
-        substring, lowest, highest = Host(_with_open_text(table), min_words).sightings()
-        lots = np.full(len(substring), lot)
-        return pa.table({"lot": lots, "substring": substring, "lowest": lowest, "highest": highest})
+    def digests(table: pa.Table) -> pa.Table:
+        return Group(table, min_words).digests()
+
+    def sightings(table: pa.Table, copies: pa.Table) -> pa.Table:
+        return Group(table, min_words).sightings(_listed(copies, "spread"))
+
+    def places(table: pa.Table, totals: pa.Table) -> pa.Table:
+        counts = _unpacked(totals, "substrings", "pages")
+        return Group(table, min_words).places(*counts, _listed(totals, "counted_elsewhere"))
+
+    def extract(table: pa.Table, totals: pa.Table) -> pa.Table:
+        return Group(table, min_words).main_texts(totals)
+
+    keys = named(
+        lot=group,
+        host=f"IF(host IS NULL, {own}, xxhash64(host))",
+        groups="coalesce(groups, 1)",
+        variant="xxhash64(lines, blocks)",
+    )
+    # All steps read the same columns of the same groups, and so share one shuffle.
+    grouped = parsed.select("page_id", "url", "lines", "blocks", *keys).groupBy("lot")
+    copies = _copies_between_groups(grouped.applyInArrow(digests, DIGESTS))
+    seen = grouped.cogroup(copies.groupBy("lot")).applyInArrow(sightings, SIGHTINGS)
+    counts = seen.groupBy("host", "bucket").applyInArrow(_substring_totals, COUNTS)
+    counts = counts.unionByName(copies.drop("spread"), allowMissingColumns=True)
+    words = _place_totals(grouped.cogroup(counts.groupBy("lot")).applyInArrow(places, PLACES))
+    result = rows.select("page_id", "url", F.lit("").alias("text")).schema
+    return grouped.cogroup(words.groupBy("lot")).applyInArrow(extract, result)
+
+
+def _copies_between_groups(digests: DataFrame) -> DataFrame:
+    """Each ``lot``'s pages that are ``spread`` over several, and those ``counted_elsewhere``."""
+    copies = "OVER (PARTITION BY host, digest)"
+    lots = named(lots=f"count(*) {copies}", original=f"min(struct(variant, lot)) {copies}")
+    lists = named(
+        spread="collect_list(digest)",
+        counted_elsewhere="collect_list(IF(original.lot = lot, NULL, digest))",
+    )
+    return digests.select("*", *lots).where("lots > 1").groupBy("lot").agg(*lists)
+
+
+def _substring_totals(sightings: pa.Table) -> pa.Table:
+    """The distinct pages of each substring that was reported more than once, for its groups."""
+    substrings, pages, owners = _unpacked(sightings, "substrings", "pages", "owners")
+    sizes = pc.binary_length(sightings["substrings"]).to_numpy() // substrings.itemsize
+    lots = sightings["lot"].to_numpy().repeat(sizes)
+    order = sorting_order(substrings)
+    is_first = _starts_run(substrings[order])
+    again = order[~(is_first & np.r_[is_first[1:], True])]
+    again = again[np.lexsort([owners[again], substrings[again]])]
+    substrings, pages, owners, lots = (part[again] for part in (substrings, pages, owners, lots))
+    runs = np.cumsum(_starts_run(substrings)) - 1
+    totals = np.bincount(runs, pages * ((owners == 0) | _starts_run(substrings, owners)))[runs]
+    order = np.argsort(lots, kind="stable")
+    order = order[_starts_run(lots[order], substrings[order])]
+    return pa.table(_packed("lot", lots[order], substrings=substrings[order], pages=totals[order]))
+
+
+def _place_totals(places: DataFrame) -> DataFrame:
+    """Two rows per ``lot``: its ``places`` with the host's words, and the host's ``home``.
+
+    The home is the place with the most unique words, which the lot itself need not have.
+    """
+    same_place = Window.partitionBy("host", "place")
+    sums = {name: F.sum(name).over(same_place) for name in ("unique_words", "words")}
+    gathered = named(
+        places="collect_list(struct(place, unique_words, words, shared, template))",
+        home="max(struct(unique_words, -place AS precedence, words))",
+    )
+    lots = places.withColumns(sums).groupBy("host", "lot").agg(*gathered)
+    # Only the small row of each lot goes to the task that finds the home of a host.
+    halves = "stack(2, host, NULL, home, lot, places, NULL) AS (scope, places, home)"
+    home = "max(home) OVER (PARTITION BY scope) AS home"
+    return lots.selectExpr("lot", halves).selectExpr("lot", "places", home)
 
-    def extract(table: pa.Table, shared: pa.Table) -> pa.Table:
-        texts = Host(table, min_words).main_texts(shared["substring"].to_numpy())
-        return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    keys = named(lot=group, split_host="IF(groups > 1, xxhash64(host), 0)")
-    # Both steps read the same columns of the same groups, and so share one shuffle.
-    grouped = parsed.select("page_id", "url", "blocks", *keys).groupBy("lot")
-    shared = _shared_between_groups(grouped.applyInArrow(report, SIGHTINGS))
-    result = rows.select("page_id", "url", F.lit("").alias("text")).schema
-    return grouped.cogroup(shared.groupBy("lot")).applyInArrow(extract, result)
+def _starts_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs
+
+
+def _packed(key: str, keys: np.ndarray, **arrays: np.ndarray) -> dict:
+    """Columns with a row for each run of equal ``keys``, which holds its part of each array."""
+    bounds = np.r_[np.flatnonzero(_starts_run(keys)), len(keys)]
+    columns = {key: keys[bounds[:-1]].astype(np.int64)}
+    for name, values in arrays.items():
+        values = values.astype(PACKED[name], copy=False)
+        columns[name] = byte_strings(values.tobytes(), bounds * values.itemsize).cast("binary")
+    return columns
 
 
-def _with_open_text(group: pa.Table) -> pa.Table:
-    """The pages of a split host that have unmarked blocks."""
-    blocks = group["blocks"].combine_chunks()
-    is_open = pc.equal(blocks.flatten().field("role"), int(Role.UNMARKED))
-    pages = group.take(pc.list_parent_indices(blocks).filter(is_open).unique())
-    return pages.filter(pc.not_equal(pages["split_host"], 0))
+def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The packed arrays of all rows, joined for each of these columns."""
+    return [np.frombuffer(b"".join(table[n].drop_null().to_pylist()), PACKED[n]) for n in names]
 
 
-def _shared_between_groups(sightings: DataFrame) -> DataFrame:
-    """Each ``substring`` that is on one page of a ``lot``, and on a distinct page of another."""
-    pages = sightings.groupBy("substring").agg(*named(several="min(lowest) < max(highest)"))
-    lone = sightings.where("lowest = highest").select("lot", "substring")
-    return lookup(lone, pages.where("several"), ["substring"], "semi")
+def _listed(table: pa.Table, name: str) -> np.ndarray:
+    """The numbers in all lists of a column."""
+    return table[name].combine_chunks().flatten().to_numpy()
 
 
 def _parse(pages: list[bytes]) -> list[list]:
-    return [[text_blocks(page.decode(errors="replace")) for page in pages]]
+    """Each page's lines, compressed for the shuffle, and the role and the place of each line."""
+    parsed = [text_blocks(page.decode(errors="replace")) for page in pages]
+    return [
+        [zlib.compress("\n".join(block[0] for block in page).encode()) for page in parsed],
+        [[block[1:] for block in page] for page in parsed],
+    ]
 
 
-class Host:
+class Group:
     """Some pages of one host, each a list of ``blocks``. Arrays have an element per block."""
 
     def __init__(self, group: pa.Table, min_words: int):
-        pages = group["blocks"].combine_chunks()
-        self._salts = group["split_host"].to_numpy().view(np.uint64)
-        self._texts, roles, places = pages.flatten().flatten()
+        # In this order a block has the same number in every step, however the rows arrive.
+        self._rows = group.sort_by("variant")
+        self._groups = group["groups"][0].as_py()
+        pages = self._rows["blocks"].combine_chunks()
+        texts = map(zlib.decompress, self._rows["lines"].to_pylist())
+        self._texts = [line for text in texts for line in text.splitlines()]
+        roles, places = pages.flatten().flatten()
         self._roles = roles.to_numpy()
         self._marks = mix((places.to_numpy() + 1).astype(np.uint64) * GOLDEN)
-        self._places = np.unique(places.to_numpy(), return_inverse=True)[1]
+        self._place_hashes, self._places = np.unique(places.to_numpy(), return_inverse=True)
         self._page_bounds = bounds_of(pc.list_value_length(pages).to_numpy())
         self._page_of = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
-        self._words, self._min_words = Words(self._texts.cast("binary").to_pylist()), min_words
-        self._hashes = self._words.hashes()
-
-        blocks = mix(row_sums(self._hashes, self._words.bounds)) * (self._roles != Role.FURNITURE)
-        self._digests = row_sums(blocks, self._page_bounds).view(np.int64)
-        _, self._originals, self._distinct = np.unique(
-            self._digests, return_index=True, return_inverse=True
+        self._min_words = min_words
+
+    def digests(self) -> pa.Table:
+        """The distinct pages, if the host has other groups to compare them with."""
+        if self._groups == 1:
+            return self._report(digest=np.empty(0, np.int64), variant=np.empty(0, np.int64))
+        digests, first = np.unique(self._digests, return_index=True)
+        return self._report(digest=digests, variant=self._rows["variant"].take(first))
+
+    def sightings(self, spread: np.ndarray) -> pa.Table:
+        """The distinct pages of each substring, in as many buckets as the host has groups."""
+        if self._groups == 1:
+            nothing = np.empty(0, np.int64)
+            return self._report(**_packed("bucket", nothing, **dict.fromkeys(PACKED, nothing)))
+        starts, substrings = self._substrings()
+        digests, distinct = np.unique(self._digests, return_inverse=True)
+        substrings = np.r_[substrings, np.full(len(digests), EMPTY)]
+        pages = np.r_[distinct[self._page_at[starts]], np.arange(len(digests))]
+        is_spread = np.isin(digests, spread)
+        order = np.argsort(pages + len(digests) * is_spread[pages], kind="stable")
+        order = order[sorting_order(substrings[order])]
+        order = order[_starts_run(substrings[order], pages[order])]
+        substrings, owners = substrings[order], (digests * is_spread)[pages[order]]
+        first = np.flatnonzero(_starts_run(substrings, owners))
+        substrings, counts = substrings[first], np.diff(first, append=len(order))
+        buckets = (substrings >> 32) * self._groups >> 32
+        return self._report(
+            **_packed("bucket", buckets, substrings=substrings, pages=counts, owners=owners[first])
         )
 
-    def sightings(self) -> tuple[np.ndarray, ...]:
-        """The distinct substrings of unmarked text, each with the range of its pages' digests."""
-        starts, substrings = self._open_substrings()
-        digests = self._digests[self._page_at[starts]]
-        order = np.lexsort([digests, substrings])
-        distinct, first, count = np.unique(substrings[order], return_index=True, return_counts=True)
-        return distinct, digests[order[first]], digests[order[first + count - 1]]
+    def places(self, substrings: np.ndarray, pages: np.ndarray, elsewhere: np.ndarray) -> pa.Table:
+        """What is shared at each place, given on how many of the host's pages some substrings are.
+
+        The words of the pages whose digests are counted ``elsewhere`` are left out.
+        """
+        digests, first, distinct = np.unique(self._digests, return_index=True, return_inverse=True)
+        sharing = pages_sharing(self._stream, self._page_at, distinct, self._min_words)
+        if len(substrings):
+            starts, own = self._substrings()
+            found = pc.index_in(own, pa.array(substrings)).fill_null(-1).to_numpy()
+            sharing[starts[found >= 0]] = pages[found[found >= 0]]
+        host_pages = pages[substrings == EMPTY].max(initial=len(digests))
+        nearly_all = max(TEMPLATE_PAGES, TEMPLATE_SHARE * int(host_pages))
+        is_shared, is_template = map(self._covered_from, (sharing > 1, sharing >= nearly_all))
+        is_original = np.isin(self._page_of, first[~np.isin(digests, elsewhere)])
+        sizes = self._words.counts * self._allowed_by_markup(is_shared) * is_original
+        order = np.argsort(self._places, kind="stable")
+        bounds = bounds_of(np.bincount(self._places))
+
+        def numbers(blocks: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(bounds_of(blocks[order])[bounds], order[blocks[order]])
+
+        return self._report(
+            place=self._place_hashes,
+            unique_words=row_sums((sizes * ~is_shared)[order], bounds),
+            words=row_sums(sizes[order], bounds),
+            shared=numbers(is_shared),
+            template=numbers(is_template),
+        )
 
-    def main_texts(self, shared_elsewhere: np.ndarray) -> list[str]:
+    def main_texts(self, totals: pa.Table) -> pa.Table:
         """Each page's unique runs and quotations, less what its markup rules out."""
-        sharing = pages_sharing(self._stream, self._page_at, self._distinct, self._min_words)
-        is_repeat = sharing > 1
-        if len(shared_elsewhere):
-            starts, substrings = self._open_substrings()
-            is_repeat[starts[np.isin(substrings, shared_elsewhere)]] = True
-        nearly_all = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(self._originals))
-        is_shared, is_template = map(self._covered_from, (is_repeat, sharing >= nearly_all))
+        pages, blocks = self._rows.select(["page_id", "url"]), np.arange(len(self._roles))
+        if not len(blocks):
+            return pages.append_column("text", pa.repeat("", len(pages)))
+        places = pa.Table.from_struct_array(totals["places"].combine_chunks().flatten())
+        home = totals["home"].drop_null()[0].as_py()
+        is_shared = np.isin(blocks, _listed(places, "shared"))
+        is_template = np.isin(blocks, _listed(places, "template"))
         allowed = self._allowed_by_markup(is_shared)
-        in_article, is_rotating = self._kinds_of_place(allowed, is_shared)
+        in_article, is_rotating = self._kinds_of_place(allowed, places.sort_by("place"), home)
         # An article that is nearly all template is really one that the host has many copies of.
         own, usual = (self._page_words(in_article & kind) for kind in (~is_template, is_template))
         is_quotation = in_article & (~is_template | (usual > 4 * own))
         kept = (~is_shared & ~is_rotating | is_quotation) & allowed
-        lines = list(compress(self._texts.to_pylist(), kept))
-        return ["\n".join(lines[a:b]) for a, b in pairwise(bounds_of(kept)[self._page_bounds])]
+        lines = list(compress(self._texts, kept))
+        texts = [b"\n".join(lines[a:b]) for a, b in pairwise(bounds_of(kept)[self._page_bounds])]
+        return pages.append_column("text", pa.array(texts, pa.string()))
+
+    def _report(self, **columns) -> pa.Table:
+        """These columns, after the keys of the host and the group."""
+        size = len(next(iter(columns.values())))
+        keys = {key: pa.repeat(self._rows[key][0], size) for key in ("host", "lot")}
+        return pa.table(keys | columns)
+
+    @cached_property
+    def _words(self) -> Words:
+        return Words(self._texts)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return self._words.hashes()
+
+    @cached_property
+    def _digests(self) -> np.ndarray:
+        """A hash of each page's text without its furniture. Pages with the same one are copies."""
+        blocks = mix(row_sums(self._hashes, self._words.bounds)) * (self._roles != Role.FURNITURE)
+        return row_sums(blocks, self._page_bounds).view(np.int64)
 
     @cached_property
     def _stream(self) -> np.ndarray:
@@ -158,14 +323,11 @@ class Host:
         """The page of each position in the stream."""
         return self._page_of.repeat(self._words.counts + 2)
 
-    def _open_substrings(self) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the hash of each shortest substring that touches an unmarked block."""
-        length, page_at = self._min_words, self._page_at
-        so_far = bounds_of((self._roles == Role.UNMARKED).repeat(self._words.counts + 2))
-        starts = np.flatnonzero(so_far[length:] > so_far[:-length])
-        starts = starts[page_at[starts] == page_at[starts + length - 1]]
-        hashes = window_hashes(self._stream, length)[starts] + self._salts[page_at[starts]]
-        return starts, hashes.view(np.int64)
+    def _substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of each shortest substring that lies within a page."""
+        hashes, page_at = window_hashes(self._stream, self._min_words), self._page_at
+        starts = np.flatnonzero(page_at[: len(hashes)] == page_at[self._min_words - 1 :])
+        return starts, hashes[starts]
 
     def _covered_from(self, is_start: np.ndarray) -> np.ndarray:
         """Whether the substrings that start at these positions cover most of the block."""
@@ -182,12 +344,14 @@ class Host:
             allowed &= is_inside | (4 * self._page_words(is_inside) <= outside)
         return allowed
 
-    def _kinds_of_place(self, allowed: np.ndarray, is_shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _kinds_of_place(
+        self, allowed: np.ndarray, places: pa.Table, home: dict
+    ) -> tuple[np.ndarray, ...]:
         """Whether the block is where the host keeps articles, and whether where it rotates text."""
-        sizes = self._words.counts * allowed * np.isin(self._page_of, self._originals)
-        unique, total = (np.bincount(self._places, part, 1) for part in (sizes * ~is_shared, sizes))
-        shared = 1 - unique / np.maximum(total, 1)
-        is_rotating = (shared > shared[unique.argmax()] + ROTATING_SHARE)[self._places]
+        shared, shared_at_home = (
+            1 - np.asarray(at["unique_words"]) / np.maximum(at["words"], 1) for at in (places, home)
+        )
+        is_rotating = (shared > shared_at_home + ROTATING_SHARE)[self._places]
         is_mostly_unique = (shared < 0.5)[self._places] & ~is_rotating
         in_article = allowed & ((self._roles >= Role.MAIN) | is_mostly_unique)
         return in_article, is_rotating & (self._page_words(in_article) > 0)

@@ -1,6 +1,7 @@
 """Articles are recovered from pages whose text is known. The pages written here are made up."""
 
 import html
+import random
 import re
 import time
 from collections import Counter
@@ -109,6 +110,51 @@ def test_text_that_only_two_pages_share_is_found_wherever_they_are_dealt(spark,
     assert_extracted(spark, paired + 3 * single, group_pages=group_pages)
 
 
+def test_copies_of_one_page_do_not_hide_the_template(spark):
+    def case(n, visit=0):
+        story = paragraphs([prose(n, 60), prose("notice", 12)])
+        page = f"<article>{story}</article><footer>Visit {visit}</footer>"
+        return f"https://a.example/{n}", page, prose(n, 60)
+
+    cases = [case(n) for n in range(20)] + [case(0, visit) for visit in range(300)]
+    assert_extracted(spark, cases, group_pages=16)
+
+
+@pytest.mark.parametrize("group_pages", [256, 8], ids=["whole host", "host in groups"])
+def test_the_template_share_is_that_of_the_hosts_distinct_pages(spark, group_pages):
+    def case(noticed, n):
+        lines = [prose(n, 60), prose("notice", 12)][: 1 + (n < noticed)]
+        text = lines[0] if noticed == 40 else "\n".join(lines)
+        return f"https://{noticed}.example/{n}", f"<article>{paragraphs(lines)}</article>", text
+
+    numbers = [*range(50), *[0, 1, 49] * 10]
+    cases = [case(noticed, n) for noticed in (39, 40) for n in numbers]
+    assert_extracted(spark, cases, group_pages=group_pages)
+
+
+def test_texts_do_not_depend_on_how_hosts_are_divided(spark):
+    def page(host, n, visit):
+        chosen = random.Random(f"{host} {n}")
+        parts = [
+            f"<div class={name}>{prose((name, chosen.randrange(pool)), chosen.choice([2, 9, 30]))}"
+            for name, pool in [("one", 1), ("few", 3), ("some", 50), ("many", 90), ("own", 999)]
+            if chosen.random() < 0.85
+        ]
+        tag = ["div", "main", "article", "section"][(host + (visit % 7 == 0)) % 4]
+        menu = f"<nav>{prose(('many', visit), 9)}</nav>"
+        return f"{menu}<{tag}>{'</div>'.join(parts)}</{tag}>" if n else None
+
+    rows = [
+        (100 * host + visit, f"https://{host}.example/", page(host, visit % 40, visit))
+        for host in range(8)
+        for visit in range(60)
+    ]
+    pages = spark.createDataFrame(rows, PAGES)
+    whole = [tuple(row) for row in extract_main_text(pages).collect()]
+    assert_same_rows(extract_main_text(pages, group_pages=2), whole)
+    assert_same_rows(extract_main_text(pages, group_bytes=8000), whole)
+
+
 def test_pages_are_parsed_and_shuffled_once(sample):
     (texts := extract_main_text(sample.pages, group_pages=5)).collect()
     plan = texts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
