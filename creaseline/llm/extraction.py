@@ -283,10 +283,15 @@ class Group:
         is_shared = np.isin(blocks, _listed(places, "shared"))
         is_template = np.isin(blocks, _listed(places, "template"))
         allowed = self._allowed_by_markup(is_shared)
-        in_article, is_rotating = self._kinds_of_place(allowed, places.sort_by("place"), home)
+        kinds = self._kinds_of_place(allowed, places.sort_by("place"), home)
+        in_article, is_rotating, is_mostly_shared = kinds
         # An article that is nearly all template is really one that the host has many copies of.
         own, usual = (self._page_words(in_article & kind) for kind in (~is_template, is_template))
         is_quotation = in_article & (~is_template | (usual > 4 * own))
+        # Adverts rotate inside the markup of an article too. What dwarfs the rest is a reprint.
+        is_advert = in_article & is_rotating & is_mostly_shared & ~is_template
+        rest = self._page_words(is_quotation & ~is_advert)
+        is_quotation &= ~is_advert | (self._place_words(is_advert) > 4 * rest)
         kept = (~is_shared & ~is_rotating | is_quotation) & allowed
         lines = list(compress(self._texts, kept))
         texts = [b"\n".join(lines[a:b]) for a, b in pairwise(bounds_of(kept)[self._page_bounds])]
@@ -347,19 +352,24 @@ class Group:
     def _kinds_of_place(
         self, allowed: np.ndarray, places: pa.Table, home: dict
     ) -> tuple[np.ndarray, ...]:
-        """Whether the block is where the host keeps articles, and whether where it rotates text."""
+        """Whether the block's place holds articles, rotates text, and is mostly shared."""
         shared, shared_at_home = (
             1 - np.asarray(at["unique_words"]) / np.maximum(at["words"], 1) for at in (places, home)
         )
         is_rotating = (shared > shared_at_home + ROTATING_SHARE)[self._places]
-        is_mostly_unique = (shared < 0.5)[self._places] & ~is_rotating
-        in_article = allowed & ((self._roles >= Role.MAIN) | is_mostly_unique)
-        return in_article, is_rotating & (self._page_words(in_article) > 0)
+        is_mostly_shared = (shared >= 0.5)[self._places]
+        in_article = allowed & ((self._roles >= Role.MAIN) | ~is_mostly_shared & ~is_rotating)
+        return in_article, is_rotating & (self._page_words(in_article) > 0), is_mostly_shared
 
     def _page_words(self, blocks: np.ndarray) -> np.ndarray:
         """The words in these ``blocks`` of the block's page."""
         return row_sums(self._words.counts * blocks, self._page_bounds)[self._page_of]
 
+    def _place_words(self, blocks: np.ndarray) -> np.ndarray:
+        """The words in these ``blocks`` at the block's place on its page."""
+        spots = np.unique(self._page_of << 32 | self._places, return_inverse=True)[1]
+        return np.bincount(spots, self._words.counts * blocks)[spots]
+
 
 def pages_sharing(
     stream: np.ndarray, page_of: np.ndarray, distinct: np.ndarray, length: int

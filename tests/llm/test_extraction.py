@@ -155,6 +155,24 @@ def test_texts_do_not_depend_on_how_hosts_are_divided(spark):
     assert_same_rows(extract_main_text(pages, group_bytes=8000), whole)
 
 
+@pytest.mark.parametrize("group_pages", [256, 8], ids=["whole host", "host in groups"])
+def test_adverts_that_rotate_inside_the_main_content_are_removed(spark, group_pages):
+    def case(host, wrapper, n):
+        story = [prose(n, 80), prose("quotation", 12)][: 1 + (n < 3)]
+        box = prose(("fact", max(n, 11)), 10)
+        reprint = [prose("reprint", 500)] * (n in (5, 6))
+        advert = prose(("offer", n % 2 if n else "seen once"), 15)
+        page = (
+            f"<{wrapper}>{paragraphs(story)}<div class=facts>{box}</div>"
+            f"<div class=wire>{paragraphs(reprint)}</div><div class=slot>{advert}</div>"
+        )
+        return f"https://{host}.example/{n}", page, "\n".join([*story, box, *reprint])
+
+    wrappers = enumerate(["main", "article", "div id=main-column"])
+    cases = [case(host, wrapper, n) for host, wrapper in wrappers for n in range(30)]
+    assert_extracted(spark, cases, group_pages=group_pages)
+
+
 def test_pages_are_parsed_and_shuffled_once(sample):
     (texts := extract_main_text(sample.pages, group_pages=5)).collect()
     plan = texts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
