@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.llm.frames import spare_name
+from creaseline.operators.partitioning import tasks_for
 from creaseline.operators.running import running_totals
-from creaseline.session import checkpointed, written
+from creaseline.session import changed_settings, written
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -36,18 +37,25 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         f"bigint(IF({is_long}, {capacity} - length, length)) AS size",
     )
     placed = [numbered.where(is_long).selectExpr(row, f"2 * {row} AS sequence_id", "0L AS offset")]
-    opened = 0
+    spark, opened = pieces.sparkSession, 0
     while (counts := _counts_by_size(state, capacity))[0].any():
         waiting, gaps = counts
         gaps[capacity] += (new := _sequences_needed(waiting, gaps))
-        empty = pieces.sparkSession.range(opened, opened := opened + new).selectExpr(
+        empty = spark.range(opened, opened := opened + new).selectExpr(
             "bigint(NULL) AS row", "2 * id + 1 AS sequence_id", f"{capacity}L AS size"
         )
         usable = state.where(f"size >= {np.flatnonzero(waiting)[0]}").union(empty)
-        state = checkpointed(_settle(_sweep(usable, _places(waiting, gaps)), usable, capacity))
+        places = _places(waiting, gaps)
+        # The application samples rows for every range, so the ranges follow what is left to sort.
+        tasks = tasks_for(int(waiting.sum() + gaps @ np.maximum(places, 1)))
+        tasks = max(tasks, spark.sparkContext.defaultParallelism)
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            # A checkpoint would pass on the planner's size estimate, which each superstep squares.
+            state = written(_settle(_sweep(usable, places), usable, capacity))
         placed.append(state.where("offset IS NOT NULL").select("row", "sequence_id", "offset"))
         state = state.where("offset IS NULL").drop("offset")
-    return numbered.join(reduce(DataFrame.union, placed), row, "left").drop(row)
+    # There is a place for every piece, and they look far smaller in Parquet than a broadcast is.
+    return numbered.join(reduce(DataFrame.union, placed).hint("merge"), row, "left").drop(row)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

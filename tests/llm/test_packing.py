@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from creaseline.llm import queries, tokens
+from creaseline.llm import packing, queries, tokens
 from creaseline.llm.corpus import tokenizer_file
 from creaseline.llm.packing import best_fit, sequences
 from tests.compare import assert_same_rows
@@ -112,3 +112,19 @@ def test_nothing_to_pack(spark, docs_of):
     assert best_fit(tokens.token_pieces(docs_of([]), tokenizer_file(), 8, 2), 8).collect() == []
     misfits = spark.createDataFrame([(None,), (0,), (9,)], "length INT")
     assert_same_rows(best_fit(misfits, 8), [(length, None, None) for length in (None, 0, 9)])
+
+
+def test_supersteps_are_planned_by_the_rows_that_are_left(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "999"})
+    estimates, ranges = [], set()
+
+    def note(state, places, sweep=packing._sweep):
+        estimates.append(state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        ranges.add(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return sweep(state, places)
+
+    monkeypatch.setattr(packing, "_sweep", note)
+    best_fit(spark.createDataFrame([(length,) for length in MIXED_LENGTHS], "length INT"), 100)
+    assert len(estimates) > 2 and max(estimates[1:]) < 10_000_000
+    assert ranges == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "999"
