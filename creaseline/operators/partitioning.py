@@ -1,6 +1,7 @@
 """Measuring the data to save shuffles where it is safe to."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The most that a job asks to be sent whole to every executor.
 BROADCAST_BYTES = 10 * 1024 * 1024
@@ -8,11 +9,24 @@ BROADCAST_BYTES = 10 * 1024 * 1024
 ROWS_PER_TASK = 500_000
 
 
+def group_sizes(rows: DataFrame, key: str) -> tuple[int, int]:
+    """How many rows there are in all, and how many the most frequent key has."""
+    sizes = rows.groupBy(key).count()
+    return tuple(sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first())
+
+
 def tasks_for(row_count: int) -> int:
     """How many tasks it takes to sort so many rows in memory."""
     return max(1, -(-row_count // ROWS_PER_TASK))
 
 
+def dealt_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Partition ``row_count`` rows by ``key``, into more tasks as they grow and not larger ones."""
+    if (tasks := tasks_for(row_count)) == 1:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def colocated(rows: DataFrame, key: str, crowded_rows: int) -> DataFrame:
     """Bring each non-null key's rows together, unless some key has more than ``crowded_rows``.
 
@@ -29,3 +43,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure one side of a join, so that the other is not shuffled to meet a few rows."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

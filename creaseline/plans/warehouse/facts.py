@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.operators.joins import (
@@ -14,7 +14,13 @@ from creaseline.operators.joins import (
     rows_for,
     unseen_copies,
 )
-from creaseline.operators.partitioning import fits_broadcast
+from creaseline.operators.partitioning import (
+    broadcast_if_small,
+    dealt_by,
+    fits_broadcast,
+    group_sizes,
+    tasks_for,
+)
 from creaseline.operators.reshape import distinct_values
 from creaseline.plans import staging
 from creaseline.plans.innings import MATCH_ATTRIBUTES
@@ -28,6 +34,9 @@ ENTRY = ("match_id", "entry_no")
 # What a ball takes over from its match.
 FROM_MATCH = (*MATCH_ATTRIBUTES, "match_key", "date_key", "venue_key", "team1", "team2")
 
+# What an entry has and the facts do not keep.
+ONLY_IN_REJECTS = ("remark", "bowled_at")
+
 # The names on a ball that may be unknown, each with the columns that are always known.
 VOUCHED_FOR_BY = {
     "batting_team": "team1, team2",
@@ -37,11 +46,20 @@ VOUCHED_FOR_BY = {
 }
 TEAMS, OPEN_PLAYERS = ("batting_team", "bowling_team"), ("player_dismissed", "fielder")
 
-REASON = f"""
+# Up to so many entries can be sorted where they lie, even if one task reads them all.
+SMALL_LOAD_ROWS = 1_000_000
+
+# What is wrong with an entry's match counts before any ``fault`` of the entry itself.
+REASON = """
     CASE
         WHEN match_id IS NULL THEN 'no_match_id'
         WHEN is_dated IS NULL THEN 'unknown_match'
         WHEN NOT is_dated THEN 'undated_match'
+        ELSE fault
+    END
+"""
+FAULT = f"""
+    CASE
         WHEN NOT ({staging.HAS_POSITION}) THEN 'no_position'
         WHEN coalesce(batter, '') = '' THEN 'no_batter'
         WHEN coalesce(bowler, '') = '' THEN 'no_bowler'
@@ -78,7 +96,8 @@ class BallBatch:
             self._narrow(entries, raw_matches)
             if raw_matches is not None:
                 entries = self._with_waiting(entries)
-        self._judged = judged_once(entries, self._matches)
+        self._entries = entries
+        self._judge()
 
     def store(self, label: str = "") -> None:
         """Store both the facts and the rejects, side by side unless balls move between them."""
@@ -91,11 +110,10 @@ class BallBatch:
 
     def store_facts(self, label: str = "") -> None:
         """Append the loadable entries that are not stored yet."""
-        table, balls = self._warehouse.fact_deliveries, self._judged.where("reason IS NULL")
-        if table.commits():
-            stored = facts_of(self._warehouse, self._matches).where(self._from_others)
-            balls = unseen_copies(balls, stored, ENTRY)
-        table.append(fact_rows(self._warehouse, balls), label)
+        table = self._warehouse.fact_deliveries
+        if table.commits() != self._compared_with:
+            self._judge()
+        table.append(fact_rows(self._warehouse, self._judged.where("reason IS NULL")), label)
 
     def store_rejects(self, label: str = "") -> None:
         """Append the new rejects and withdraw those that have stopped waiting.
@@ -111,6 +129,12 @@ class BallBatch:
         else:
             table.restate(self._freed, refused)
 
+    def _judge(self) -> None:
+        self._compared_with, stored = self._warehouse.fact_deliveries.commits(), None
+        if self._compared_with:
+            stored = facts_of(self._warehouse, self._matches).where(self._from_others)
+        self._judged = judged_once(self._entries, self._matches, stored)
+
     def _narrow(self, entries: DataFrame, raw_matches: DataFrame | None) -> None:
         arrivals = entries.select("match_id", "load_date")
         if raw_matches is not None:
@@ -143,18 +167,56 @@ def facts_of(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     return found_in(facts, dated, ["match_id"])
 
 
-def judged(entries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each entry with its match's columns and the first ``reason``, if any, not to load it."""
+def judged(entries: DataFrame, matches: DataFrame, in_place: bool = False) -> DataFrame:
+    """Each entry with its match's columns and the first ``reason``, if any, not to load it.
+
+    Entries that are partitioned by match already can be judged ``in_place``.
+    """
     known = matches.withColumn("is_dated", F.isnotnull("match_date"))
-    return lookup(entries, known, ["match_id"]).withColumn("reason", F.expr(REASON))
+    rows, key = entries.withColumn("fault", F.expr(FAULT)), ["match_id"]
+    rows = rows.join(known, key, "left") if in_place else lookup(rows, known, key)
+    return rows.withColumn("reason", F.expr(REASON)).drop("fault")
+
 
+def judged_once(
+    entries: DataFrame, matches: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """As ``judged``, for reading twice, less the copies that are among the ``stored`` facts.
 
-def judged_once(entries: DataFrame, matches: DataFrame) -> DataFrame:
-    """As ``judged``, for reading twice: the entries are shuffled once, or not at all."""
-    if fits_broadcast(matches):
+    One shuffle by match brings an entry to both its match and its stored copies. A small first
+    load needs none. If one id has too many rows for a task, each step shuffles for itself.
+    """
+    rows = entries.withColumn("is_stored", F.lit(False))
+    if stored is not None:
+        copies = stored.selectExpr(*ENTRY, "true AS is_stored")
+        rows = rows.unionByName(copies, allowMissingColumns=True)
+    row_count, largest = group_sizes(rows, "match_id")
+    if stored is None and row_count <= SMALL_LOAD_ROWS and fits_broadcast(matches):
         return judged(entries, F.broadcast(matches))
-    remark = F.expr("CASE WHEN reason IS NOT NULL THEN remark END")
-    return written(judged(entries, matches).withColumn("remark", remark))
+    if tasks_for(largest) == 1:
+        rows = dealt_by(rows, "match_id", row_count)
+        rows = rows if stored is None else _beyond_stored(rows)
+        return _set_down(judged(rows.drop("is_stored"), matches, in_place=True))
+    rows = _set_down(judged(entries, broadcast_if_small(matches)))
+    if stored is None:
+        return rows
+    unseen = unseen_copies(rows.where("reason IS NULL"), stored, ENTRY)
+    return _set_down(unseen.union(rows.where("reason IS NOT NULL")))
+
+
+def _beyond_stored(rows: DataFrame) -> DataFrame:
+    """Leave out each row that ``is_stored``, and for each of those one sound copy of its entry."""
+    entry = Window.partitionBy(*ENTRY).orderBy(F.desc("is_stored"), F.xxhash64(*rows.columns))
+    held = F.count_if("is_stored").over(entry.rowsBetween(Window.unboundedPreceding, 0))
+    earlier_copies = F.row_number().over(entry) - F.rank().over(entry)
+    rows = rows.withColumn("is_new", earlier_copies >= held)
+    return rows.where(f"NOT is_stored AND (is_new OR {FAULT} IS NOT NULL)").drop("is_new")
+
+
+def _set_down(rows: DataFrame) -> DataFrame:
+    """Write judged entries to scratch. Only the rejects keep what the facts have no column for."""
+    unused = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ONLY_IN_REJECTS}
+    return written(rows.withColumns(unused), compression="zstd", maxRecordsPerFile=SMALL_LOAD_ROWS)
 
 
 def fact_rows(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:

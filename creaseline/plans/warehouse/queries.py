@@ -10,6 +10,7 @@ from creaseline.functions.columns import named, plain_numbers, sums
 from creaseline.functions.dates import period_number, periods
 from creaseline.operators.joins import lookup
 from creaseline.plans import staging
+from creaseline.plans.innings import INNINGS_KEY
 from creaseline.plans.registries import PLAYER_ATTRIBUTES, TEAM_ATTRIBUTES, VENUE_ATTRIBUTES
 from creaseline.plans.warehouse import audit, dimensions, export, facts, merges, rollup, weekdays
 from creaseline.plans.warehouse.amendments import restate_matches
@@ -220,17 +221,27 @@ def fact_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         load_batch(warehouse, feeds.matches, entries, AS_OF)
         audit.check_integrity(warehouse)
         states.append(warehouse.fact_deliveries.read())
-    copy_no = F.row_number().over(Window.partitionBy("entry_no").orderBy("delivery_key"))
-    first, second = (balls.withColumn("copy_no", copy_no.cast("bigint")) for balls in states)
-    first = first.selectExpr("entry_no", "copy_no", "delivery_key AS key_after_first_load")
-    balls = resolved(second, *facts.TEAMS).join(first, ["entry_no", "copy_no"], "left")
-    innings = ["match_id", "inning", *facts.TEAMS]
-    return lookup(balls, warehouse.innings().select(*innings, "innings_key"), innings).selectExpr(
-        "entry_no", "copy_no", *innings, FIRST_LOAD,
-        "delivery_key", "key_after_first_load", "innings_key",
+    innings = F.struct(*INNINGS_KEY)
+    keys = F.map_from_entries(F.collect_list(F.struct(innings, "innings_key"))).alias("keys")
+    matches = warehouse.innings().groupBy("match_id").agg(keys)
+    return _with_earlier_keys(*states).join(matches, "match_id", "left").select(
+        "entry_no", "copy_no", "match_id", *INNINGS_KEY, F.expr(FIRST_LOAD),
+        "delivery_key", "key_after_first_load", F.col("keys")[innings].alias("innings_key"),
     )
 
 
+def _with_earlier_keys(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Number the copies in two states of the facts and pair them, in one shuffle by match."""
+    keys = (*facts.ENTRY, "delivery_key")
+    second = resolved(second, *facts.TEAMS).selectExpr(*keys, *INNINGS_KEY, "2 AS state")
+    both = second.unionByName(first.selectExpr(*keys, "1 AS state"), allowMissingColumns=True)
+    copies = Window.partitionBy(*facts.ENTRY, "state").orderBy("delivery_key")
+    both = staging.by_match(both).withColumn("copy_no", F.row_number().over(copies).cast("bigint"))
+    same_copy = Window.partitionBy(*facts.ENTRY, "copy_no")
+    earlier = F.expr("max(IF(state = 1, delivery_key, NULL))").over(same_copy)
+    return both.withColumn("key_after_first_load", earlier).where("state = 2")
+
+
 def restate_amended_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load, apply each match's last row, and show what became of its balls."""
     warehouse = _loaded_warehouse(spark, data_dir)

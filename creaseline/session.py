@@ -99,15 +99,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch Parquet table.
+def written(rows: DataFrame, **options: str | int) -> DataFrame:
+    """Compute ``rows`` once, into a scratch Parquet table. ``options`` go to its writer.
 
     Unlike a checkpoint, the table is columnar and tells the planner its true size. That suits
     wide results, and those that may be small enough to broadcast.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
