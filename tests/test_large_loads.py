@@ -60,3 +60,20 @@ def test_an_overlapping_load_shuffles_its_entries_once(warehouse, batch_of, writ
     assert reading.count("raw_deliveries") == 1
     assert "Exchange hashpartitioning" not in writes[-1]
     assert_same_rows(warehouse.fact_deliveries.read().select("entry_no"), [(1,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 9], ids=["crowded", "dealt"])
+def test_a_resumed_load_sets_down_only_what_is_missing(
+    warehouse, batch_of, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", rows_per_task)
+    balls = [ball(entry_no=number) for number in (1, 2, 2, 2, 3)]
+    batch_of(balls[:2]).store_facts()
+    again = batch_of([*balls, ball(entry_no=1, batter=""), ball(None), ball(7)])
+    expected = [(2, None), (2, None), (3, None)]
+    expected += [(1, "no_batter"), (7, "no_match_id"), (8, "unknown_match")]
+    assert_same_rows(again._judged.select("entry_no", "reason"), expected)
+    for _ in range(2):
+        again.store_facts()
+        stored = warehouse.fact_deliveries.read().select("entry_no")
+        assert_same_rows(stored, [(row["entry_no"],) for row in balls])
