@@ -11,13 +11,15 @@ from creaseline.functions.columns import named
 from creaseline.functions.keys import surrogate_key
 from creaseline.operators.joins import lookup, narrowed
 from creaseline.plans.staging import POSITION
-from creaseline.session import written
+from creaseline.session import changed_settings, written
 from creaseline.sources.folders import Folder
 from creaseline.sources.keyed_tables import RestatableTable, UpsertTable
 from creaseline.sources.tables import StoredTable
 
 FILE_BYTES = 128 * 1024 * 1024
 ORDER_OF_PLAY = ("match_date", *POSITION)
+# A ball takes some ten bytes in Parquet and five hundred in a sort.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4m"}
 
 
 class NamedDimension(StoredTable):
@@ -105,7 +107,8 @@ class BallTable(RestatableTable):
         given_out = Folder(self.spark, f"{self.path}/_highest_key")
         before = max(map(int, given_out.names()), default=0)
         key = F.coalesce("delivery_key", F.monotonically_increasing_id() + (before + 1))
-        number = super()._save(rows.to(self.schema).withColumn("delivery_key", key))
+        with changed_settings(rows.sparkSession, SMALL_SPLITS):
+            number = super()._save(rows.to(self.schema).withColumn("delivery_key", key))
         (highest,) = self.read_commits([number]).agg(F.max("delivery_key")).first()
         if (highest or 0) > before:
             given_out.mark(str(highest))

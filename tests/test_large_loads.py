@@ -77,3 +77,10 @@ def test_a_resumed_load_sets_down_only_what_is_missing(
         again.store_facts()
         stored = warehouse.fact_deliveries.read().select("entry_no")
         assert_same_rows(stored, [(row["entry_no"],) for row in balls])
+
+
+def test_balls_are_sorted_a_small_split_at_a_time(spark, warehouse, configure):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    files = 3 * spark.sparkContext.defaultParallelism
+    warehouse.fact_deliveries.append(written(spark.range(0, files, 1, files).toDF("entry_no")))
+    assert warehouse.fact_deliveries.files().count() == files
