@@ -84,3 +84,11 @@ def test_balls_are_sorted_a_small_split_at_a_time(spark, warehouse, configure):
     files = 3 * spark.sparkContext.defaultParallelism
     warehouse.fact_deliveries.append(written(spark.range(0, files, 1, files).toDF("entry_no")))
     assert warehouse.fact_deliveries.files().count() == files
+
+
+def test_one_large_file_is_dealt_to_several_tasks(warehouse, batch_of, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(facts, "SMALL_LOAD_ROWS", 40)
+    judged = batch_of([ball(number) for number in range(200)])._judged
+    sizes = [size for _, size in rows_of(judged.groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == 200 and max(sizes) <= 40
