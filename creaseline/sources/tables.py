@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from creaseline.sources.folders import Folder
 
-WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
+WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "json": {"ignoreNullFields": "false"}}
 # Smaller than Parquet's default, so that a lookup reads less around what it finds.
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 VALUES_PER_ROW_GROUP = 100_000

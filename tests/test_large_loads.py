@@ -92,3 +92,9 @@ def test_one_large_file_is_dealt_to_several_tasks(warehouse, batch_of, monkeypat
     judged = batch_of([ball(number) for number in range(200)])._judged
     sizes = [size for _, size in rows_of(judged.groupBy("_metadata.file_path").count())]
     assert sum(sizes) == 200 and max(sizes) <= 40
+
+
+def test_stored_balls_take_few_bytes(spark, warehouse):
+    columns = ("id AS entry_no", "id DIV 250 AS match_id", "'Ash' AS batter", "'Cy' AS bowler")
+    warehouse.fact_deliveries.append(spark.range(0, 100_000, 1, 1).selectExpr(*columns))
+    assert warehouse.fact_deliveries.files().first().file_size < 400_000
