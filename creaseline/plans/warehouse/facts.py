@@ -230,7 +230,7 @@ def fact_rows(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
     if fits_broadcast(teams.union(players)):
         balls = _look_up_names(balls, F.broadcast(teams), F.broadcast(players))
     else:
-        balls = _look_up_open_names(balls, teams, players)
+        balls = _look_up_strangers(balls, teams, players)
 
     keys = {f"{name}_key": dim_player.key_of(name) for name in staging.PLAYER_ROLES}
     for dimension, names in ((dim_team, TEAMS), (dim_player, OPEN_PLAYERS)):
@@ -242,8 +242,20 @@ def _look_up_names(balls: DataFrame, teams: DataFrame, players: DataFrame) -> Da
     return flag_known(flag_known(balls, teams, *TEAMS), players, *OPEN_PLAYERS)
 
 
+def _look_up_strangers(balls: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """As ``_look_up_names``, for large dimensions: the names that they lack are usually few."""
+    strange_teams, strange_players = (
+        written(absent_from(distinct_values(balls, roles, *known.columns), known, known.columns))
+        for roles, known in ((TEAMS, teams), (OPEN_PLAYERS, players))
+    )
+    if not fits_broadcast(strange_teams.union(strange_players)):
+        return _look_up_open_names(balls, teams, players)
+    balls = _look_up_names(balls, F.broadcast(strange_teams), F.broadcast(strange_players))
+    return balls.withColumns({f"{name}_known": ~F.col(f"{name}_known") for name in VOUCHED_FOR_BY})
+
+
 def _look_up_open_names(balls: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
-    """As ``_look_up_names``, for dimensions so large that each lookup is a shuffle.
+    """As ``_look_up_names``, for so many names, known and unknown, that each lookup is a shuffle.
 
     On nearly all balls the teams are the match's own and no one else is named. Only the few
     others, chiefly catches, go through the four shuffles.

@@ -94,6 +94,16 @@ def test_one_large_file_is_dealt_to_several_tasks(warehouse, batch_of, monkeypat
     assert sum(sizes) == 200 and max(sizes) <= 40
 
 
+def test_catches_are_not_shuffled_to_meet_many_players(warehouse, batch_of, writes, monkeypatch):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 500)
+    balls = [ball(batter=f"Batter {number}") for number in range(50)]
+    batch_of([*balls, ball(fielder="Bo"), ball(fielder="Zo", batting_team="Greens")]).store_facts()
+    assert "Exchange hashpartitioning" not in writes[-1]
+    caught = warehouse.fact_deliveries.read().where("fielder IS NOT NULL")
+    keyed = caught.selectExpr("fielder", "fielder_key IS NOT NULL", "batting_team_key IS NOT NULL")
+    assert_same_rows(keyed, [("Bo", True, True), ("Zo", False, False)])
+
+
 def test_stored_balls_take_few_bytes(spark, warehouse):
     columns = ("id AS entry_no", "id DIV 250 AS match_id", "'Ash' AS batter", "'Cy' AS bowler")
     warehouse.fact_deliveries.append(spark.range(0, 100_000, 1, 1).selectExpr(*columns))
