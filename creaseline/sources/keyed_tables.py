@@ -132,8 +132,9 @@ class RestatableTable(StoredTable):
         """The rows that some commits brought, less those that they withdrew again."""
         rows = self.read_commits([commit.number for commit in commits])
         if any(commit.mode == "restate" for commit in commits[1:]):
-            rows = lookup(rows, self.withdrawn_by(commits), ["match_id"])
-            rows = rows.where("commit >= coalesce(restated_in, 0)")
+            withdrawn = self.withdrawn_by(commits)
+            withdrawn = F.broadcast(withdrawn) if self._withdrawals.is_small() else withdrawn
+            rows = lookup(rows, withdrawn, ["match_id"]).where("commit >= coalesce(restated_in, 0)")
         return rows.drop("commit", "restated_in")
 
     def withdrawn_by(self, commits: Sequence[Commit]) -> DataFrame:

@@ -108,3 +108,11 @@ def test_stored_balls_take_few_bytes(spark, warehouse):
     columns = ("id AS entry_no", "id DIV 250 AS match_id", "'Ash' AS batter", "'Cy' AS bowler")
     warehouse.fact_deliveries.append(spark.range(0, 100_000, 1, 1).selectExpr(*columns))
     assert warehouse.fact_deliveries.files().first().file_size < 400_000
+
+
+def test_reading_restated_balls_does_not_shuffle_them(spark, warehouse):
+    table, balls = warehouse.fact_deliveries, spark.range(4).toDF("match_id")
+    table.append(balls)
+    table.restate(balls.where("match_id < 2"), balls.where("match_id = 1"))
+    assert "SortMergeJoin" not in plan_of(table.read())
+    assert_same_rows(table.read().select("match_id"), [(1,), (2,), (3,)])
