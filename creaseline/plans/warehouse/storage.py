@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.columns import named
 from creaseline.functions.keys import surrogate_key
 from creaseline.operators.joins import lookup, narrowed
+from creaseline.operators.partitioning import tasks_for
 from creaseline.plans.staging import POSITION
 from creaseline.session import changed_settings, written
 from creaseline.sources.folders import Folder
@@ -20,6 +21,11 @@ FILE_BYTES = 128 * 1024 * 1024
 ORDER_OF_PLAY = ("match_date", *POSITION)
 # A ball takes some ten bytes in Parquet and five hundred in a sort.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4m"}
+# Sorted stretches go to their files as they come, and each season keeps its own tasks.
+WRITE_AS_SORTED = {
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 class NamedDimension(StoredTable):
@@ -90,25 +96,35 @@ class BallTable(RestatableTable):
         )
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite several commits as files of about ``file_bytes``, each a stretch of a season."""
+        """Rewrite several commits as files of about ``file_bytes``, a season to each.
+
+        A file has far more rows than a task can sort, so it is strung together from stretches of
+        play that are sorted one at a time.
+        """
         commits = self.commits()
         if len(commits) < 2:
             return
-        filled = named(files=f"sum(file_size) DIV {file_bytes:d}")
-        sizes = self.files().groupBy("season").agg(*filled)
+        filled = named(files=f"greatest(sum(file_size) DIV {file_bytes:d}, 1)")
         small, large = self.read(), []
-        for season, files in sizes.where("files > 1").collect():
-            is_own = F.col("season").eqNullSafe(season)
-            large.append(small.where(is_own).repartitionByRange(files, *ORDER_OF_PLAY, "entry_no"))
-            small = small.where(~is_own)
-        self.replace(reduce(DataFrame.union, large, small.repartition("season")), commits[-1].label)
-
-    def _save(self, rows: DataFrame) -> int:
+        sizes = self.files().groupBy("season").agg(*filled)
+        sizes = lookup(small.groupBy("season").count(), sizes, ["season"])
+        for season, balls, files in sizes.collect():
+            if (stretches := files * tasks_for(balls // files)) > 1:
+                is_own = F.col("season").eqNullSafe(season)
+                own = small.where(is_own).repartitionByRange(stretches, *ORDER_OF_PLAY, "entry_no")
+                large.append(own.sortWithinPartitions(*ORDER_OF_PLAY).coalesce(files))
+                small = small.where(~is_own)
+        small = small.repartition("season").sortWithinPartitions("season", *ORDER_OF_PLAY)
+        with changed_settings(self.spark, WRITE_AS_SORTED if large else {}):
+            number = super()._save(reduce(DataFrame.union, large, small), is_sorted=True)
+        self._commit(number, "replace", commits[-1].label)
+
+    def _save(self, rows: DataFrame, is_sorted: bool = False) -> int:
         given_out = Folder(self.spark, f"{self.path}/_highest_key")
         before = max(map(int, given_out.names()), default=0)
         key = F.coalesce("delivery_key", F.monotonically_increasing_id() + (before + 1))
         with changed_settings(rows.sparkSession, SMALL_SPLITS):
-            number = super()._save(rows.to(self.schema).withColumn("delivery_key", key))
+            number = super()._save(rows.to(self.schema).withColumn("delivery_key", key), is_sorted)
         (highest,) = self.read_commits([number]).agg(F.max("delivery_key")).first()
         if (highest or 0) > before:
             given_out.mark(str(highest))

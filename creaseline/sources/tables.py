@@ -145,17 +145,19 @@ class StoredTable:
         return sorted(Commit(int(number), mode, label) for number, mode, label in markers)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
-        number = self._save(rows)
+        return self._commit(self._save(rows), mode, label)
+
+    def _commit(self, number: int, mode: str, label: str) -> int:
         self._markers.mark(f"{number}-{mode}-{label}")
         return number
 
-    def _save(self, rows: DataFrame) -> int:
+    def _save(self, rows: DataFrame, is_sorted: bool = False) -> int:
         number = max((commit.number for commit in self._history()), default=0) + 1
         # The folder of a write that never finished keeps its number and is passed over.
         while Folder(self.spark, self.path).holds(f"commit={number}"):
             number += 1
         rows, options = rows.to(self.schema), dict(WRITE_OPTIONS[self._file_format])
-        if self._sort_by:
+        if self._sort_by and not is_sorted:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         for column in self._looked_up_by:
             options |= {

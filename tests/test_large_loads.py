@@ -116,3 +116,19 @@ def test_reading_restated_balls_does_not_shuffle_them(spark, warehouse):
     table.restate(balls.where("match_id < 2"), balls.where("match_id = 1"))
     assert "SortMergeJoin" not in plan_of(table.read())
     assert_same_rows(table.read().select("match_id"), [(1,), (2,), (3,)])
+
+
+def test_compaction_sorts_one_file_in_several_stretches(spark, warehouse, writes, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    table, season = warehouse.fact_deliveries, "IF(id < 400, 2020, IF(id < 800, NULL, 2021))"
+    balls = spark.range(810).selectExpr("hash(id) AS match_id", f"{season} AS season")
+    for half in (0, 1):
+        table.append(balls.where(f"pmod(match_id, 2) = {half}"))
+    before = table.read()
+    table.compact()
+    assert re.findall(r"rangepartitioning\(.*, (\d+)\)", writes[-1]) == ["4", "4"]
+    assert_same_rows(table.read(), before)
+    files = Path(table.folder_of(3)).glob("*/*.parquet")
+    stored = [pq.ParquetFile(file).read()["match_id"].to_pylist() for file in files]
+    assert sorted(map(len, stored)) == [10, 400, 400]
+    assert all(ids == sorted(ids) for ids in stored)
