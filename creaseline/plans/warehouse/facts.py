@@ -164,7 +164,7 @@ def facts_of(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     """The stored balls of some stored matches, read from their own seasons and days only."""
     dated = matches.where("match_date IS NOT NULL")
     facts = narrowed(warehouse.fact_deliveries.read(), dated, "season", "match_date", "match_id")
-    return found_in(facts, dated, ["match_id"])
+    return lookup(facts, broadcast_if_small(dated.select("match_id")), ["match_id"], "semi")
 
 
 def judged(entries: DataFrame, matches: DataFrame, in_place: bool = False) -> DataFrame:

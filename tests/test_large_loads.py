@@ -132,3 +132,9 @@ def test_compaction_sorts_one_file_in_several_stretches(spark, warehouse, writes
     stored = [pq.ParquetFile(file).read()["match_id"].to_pylist() for file in files]
     assert sorted(map(len, stored)) == [10, 400, 400]
     assert all(ids == sorted(ids) for ids in stored)
+
+
+def test_stored_balls_are_not_shuffled_to_find_a_batch(warehouse, batch_of):
+    batch_of([ball()]).store_facts()
+    found = facts.facts_of(warehouse, warehouse.dim_match.read())
+    assert "Exchange hashpartitioning" not in plan_of(found) and found.count() == 1
