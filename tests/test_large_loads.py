@@ -138,3 +138,11 @@ def test_stored_balls_are_not_shuffled_to_find_a_batch(warehouse, batch_of):
     batch_of([ball()]).store_facts()
     found = facts.facts_of(warehouse, warehouse.dim_match.read())
     assert "Exchange hashpartitioning" not in plan_of(found) and found.count() == 1
+
+
+def test_only_rejects_take_their_time_and_remark_to_scratch(batch_of, monkeypatch):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
+    noted = {"remark": "made up", "bowled_at": 0}
+    judged = batch_of([ball(**noted), ball(7, **noted)])._judged
+    kept = judged.selectExpr("match_id", "remark", "bowled_at IS NOT NULL")
+    assert_same_rows(kept, [(1, None, False), (7, "made up", True)])
