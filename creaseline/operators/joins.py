@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.operators.partitioning import fits_broadcast
 from creaseline.session import written
 
 # The most values of a column that are handed to a scan as a filter.
@@ -61,7 +62,9 @@ def _is_among(column: str, values: list) -> Column:
 
 def rows_for(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """As ``found_in``, for a stored table of which a small batch should read little."""
-    return found_in(narrowed(rows, batch, key), batch, [key])
+    near, wanted = narrowed(rows, batch, key), batch.select(key).distinct()
+    is_small = near is not rows or fits_broadcast(wanted)
+    return lookup(near, F.broadcast(wanted) if is_small else wanted, [key], "semi")
 
 
 def unseen_copies(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -146,3 +146,10 @@ def test_only_rejects_take_their_time_and_remark_to_scratch(batch_of, monkeypatc
     judged = batch_of([ball(**noted), ball(7, **noted)])._judged
     kept = judged.selectExpr("match_id", "remark", "bowled_at IS NOT NULL")
     assert_same_rows(kept, [(1, None, False), (7, "made up", True)])
+
+
+def test_a_log_is_not_shuffled_to_find_more_keys_than_a_filter_lists(spark, configure):
+    configure(NO_BROADCASTS)
+    found = rows_for(spark.range(5000), spark.range(1000), "id")
+    assert "SortMergeJoin" not in plan_of(found)
+    assert_same_rows(found, spark.range(1000))
