@@ -34,8 +34,8 @@ def colocated(rows: DataFrame, key: str, crowded_rows: int) -> DataFrame:
     scan of the key column finds a crowded key, the rows stay where they are, and each step
     shuffles on its own finer keys after reducing its input.
     """
-    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    return rows.repartition(key) if sizes.where(f"count > {crowded_rows:d}").isEmpty() else rows
+    row_count, largest = group_sizes(rows.where(f"{key} IS NOT NULL"), key)
+    return dealt_by(rows, key, row_count) if largest <= crowded_rows else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

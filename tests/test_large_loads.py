@@ -153,3 +153,11 @@ def test_a_log_is_not_shuffled_to_find_more_keys_than_a_filter_lists(spark, conf
     found = rows_for(spark.range(5000), spark.range(1000), "id")
     assert "SortMergeJoin" not in plan_of(found)
     assert_same_rows(found, spark.range(1000))
+
+
+def test_more_balls_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 6 * cores):
+        balls = staging.by_match(spark.range(100 * tasks).selectExpr("id DIV 5 AS match_id"))
+        assert balls.rdd.getNumPartitions() == tasks
