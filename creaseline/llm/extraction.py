@@ -10,9 +10,14 @@ settles what repetition cannot, such as reader comments or the menu of a host wi
 A host that is too large for a task has a suffix array for each group of its pages. The groups add
 up their distinct pages per substring and their words per place, and every block is judged on those
 totals. A page's text therefore does not depend on how its host was divided.
+
+Most substrings are in one group only, whose own count is then the host's. So the groups first
+compare short hashes, called cells, which take a byte or two to send. Equal substrings have equal
+cells, and only those in a cell that several groups have are sent in full and counted.
 """
 
 import zlib
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import compress, pairwise
 
@@ -35,7 +40,7 @@ from creaseline.llm.arrays import (
 from creaseline.llm.frames import utf8
 from creaseline.llm.markup import Role, text_blocks
 from creaseline.llm.tasks import with_computed
-from creaseline.llm.words import Words, byte_strings
+from creaseline.llm.words import Words
 from creaseline.operators.joins import lookup
 from creaseline.operators.partitioning import fits_broadcast
 from creaseline.session import written
@@ -49,11 +54,20 @@ ROTATING_SHARE = 0.2
 EMPTY = np.uint64(0)
 # A distinct page of a group, with the lowest hash of the blocks of its copies there.
 DIGESTS = "host BIGINT, lot BIGINT, digest BIGINT, variant BIGINT"
+# Packed arrays: the gaps between a group's sorted cells, and whether other groups have each cell.
+CELLS = "host BIGINT, lot BIGINT, bucket BIGINT, gaps BINARY"
+OVERLAPS = "lot BIGINT, bucket BIGINT, is_common BINARY"
 # Packed arrays: hashed substrings, and on how many pages they are. A page that other groups have
 # copies of is counted apart, with its digest as the owner; all other counts have the owner 0.
 SIGHTINGS = "host BIGINT, lot BIGINT, bucket BIGINT, substrings BINARY, pages BINARY, owners BINARY"
-COUNTS = "lot BIGINT, substrings BINARY, pages BINARY"
-PACKED = {"substrings": np.uint64, "pages": np.uint32, "owners": np.int64}
+# The host's pages for each distinct substring that a group sent, in the order of their hashes.
+COUNTS = "lot BIGINT, bucket BIGINT, pages BINARY"
+HASHES = {"substrings": np.uint64, "owners": np.int64}
+PACKED = HASHES | {"gaps": np.uint32, "is_common": np.bool_, "pages": np.uint32}
+# Cells per byte of a host's HTML. A few substrings in a hundred then share a cell by chance.
+CELLS_PER_BYTE = 4
+# Each group sends a row to each bucket, so beyond so many a host gets only those its bytes need.
+BUCKETS = 32
 # The words at a place, and the numbers of the group's blocks there that are shared and template.
 PLACES = (
     "host BIGINT, lot BIGINT, place BIGINT, unique_words BIGINT, words BIGINT, "
@@ -77,7 +91,12 @@ def extract_main_text(
     host = F.nullif(F.regexp_extract(F.lower(F.trim("url")), HOST, 1), F.lit(""))
     rows = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
     needed = f"ceil(greatest(count(*) / {group_pages:d}, sum(length(html)) / {group_bytes:d}))"
-    large = rows.where("host IS NOT NULL").groupBy("host").agg(F.expr(needed).alias("groups"))
+    sizes = named(
+        groups=needed,
+        buckets=f"greatest(ceil(sum(length(html)) / {group_bytes:d}), least({needed}, {BUCKETS}))",
+        host_bytes="sum(length(html))",
+    )
+    large = rows.where("host IS NOT NULL").groupBy("host").agg(*sizes)
     large = written(large.where("groups > 1"))
     schema = "lines BINARY, blocks ARRAY<STRUCT<role TINYINT, place BIGINT>>"
     parsed = with_computed(rows, schema, _parse, F.col("html")).drop("html")
@@ -88,11 +107,15 @@ def extract_main_text(
     def digests(table: pa.Table) -> pa.Table:
         return Group(table, min_words).digests()
 
-    def sightings(table: pa.Table, copies: pa.Table) -> pa.Table:
-        return Group(table, min_words).sightings(_listed(copies, "spread"))
+    def cells(table: pa.Table) -> pa.Table:
+        return Group(table, min_words).cells()
+
+    def sightings(table: pa.Table, overlaps: pa.Table) -> pa.Table:
+        (is_common,) = _unpacked(overlaps.sort_by("bucket"), "is_common")
+        return Group(table, min_words).sightings(is_common, _listed(overlaps, "spread"))
 
     def places(table: pa.Table, totals: pa.Table) -> pa.Table:
-        counts = _unpacked(totals, "substrings", "pages")
+        counts = _unpacked(totals.sort_by("bucket"), "is_common", "pages")
         return Group(table, min_words).places(*counts, _listed(totals, "counted_elsewhere"))
 
     def extract(table: pa.Table, totals: pa.Table) -> pa.Table:
@@ -105,11 +128,15 @@ def extract_main_text(
         variant="xxhash64(lines, blocks)",
     )
     # All steps read the same columns of the same groups, and so share one shuffle.
-    grouped = parsed.select("page_id", "url", "lines", "blocks", *keys).groupBy("lot")
+    content = ("page_id", "url", "lines", "blocks.role", "blocks.place")
+    grouped = parsed.select(*content, "buckets", "host_bytes", *keys).groupBy("lot")
     copies = _copies_between_groups(grouped.applyInArrow(digests, DIGESTS))
-    seen = grouped.cogroup(copies.groupBy("lot")).applyInArrow(sightings, SIGHTINGS)
+    taken = grouped.applyInArrow(cells, CELLS).groupBy("host", "bucket")
+    overlaps = taken.applyInArrow(_common_cells, OVERLAPS)
+    overlaps = overlaps.unionByName(copies, allowMissingColumns=True)
+    seen = grouped.cogroup(overlaps.groupBy("lot")).applyInArrow(sightings, SIGHTINGS)
     counts = seen.groupBy("host", "bucket").applyInArrow(_substring_totals, COUNTS)
-    counts = counts.unionByName(copies.drop("spread"), allowMissingColumns=True)
+    counts = counts.unionByName(overlaps.drop("spread"), allowMissingColumns=True)
     words = _place_totals(grouped.cogroup(counts.groupBy("lot")).applyInArrow(places, PLACES))
     result = rows.select("page_id", "url", F.lit("").alias("text")).schema
     return grouped.cogroup(words.groupBy("lot")).applyInArrow(extract, result)
@@ -126,21 +153,28 @@ def _copies_between_groups(digests: DataFrame) -> DataFrame:
     return digests.select("*", *lots).where("lots > 1").groupBy("lot").agg(*lists)
 
 
+def _common_cells(taken: pa.Table) -> pa.Table:
+    """For each group's cells in one bucket, whether another group has them too."""
+    cells = [np.cumsum(gaps, dtype=np.uint32) for gaps in _arrays(taken, "gaps")]
+    bounds, cells = bounds_of([len(own) for own in cells]), np.concatenate(cells)
+    order, is_common = sorting_order(cells), np.empty(len(cells), bool)
+    is_first = _starts_run(cells[order])
+    is_common[order] = ~(is_first & np.r_[is_first[1:], True])
+    answers = _deflated("is_common", is_common, bounds)
+    return taken.select(["lot", "bucket"]).append_column("is_common", answers)
+
+
 def _substring_totals(sightings: pa.Table) -> pa.Table:
-    """The distinct pages of each substring that was reported more than once, for its groups."""
+    """For each group's substrings in one bucket, the distinct pages of the host that have them."""
+    sizes = [len(own) for own in _arrays(sightings, "pages")]
     substrings, pages, owners = _unpacked(sightings, "substrings", "pages", "owners")
-    sizes = pc.binary_length(sightings["substrings"]).to_numpy() // substrings.itemsize
-    lots = sightings["lot"].to_numpy().repeat(sizes)
-    order = sorting_order(substrings)
-    is_first = _starts_run(substrings[order])
-    again = order[~(is_first & np.r_[is_first[1:], True])]
-    again = again[np.lexsort([owners[again], substrings[again]])]
-    substrings, pages, owners, lots = (part[again] for part in (substrings, pages, owners, lots))
-    runs = np.cumsum(_starts_run(substrings)) - 1
-    totals = np.bincount(runs, pages * ((owners == 0) | _starts_run(substrings, owners)))[runs]
-    order = np.argsort(lots, kind="stable")
-    order = order[_starts_run(lots[order], substrings[order])]
-    return pa.table(_packed("lot", lots[order], substrings=substrings[order], pages=totals[order]))
+    order, totals = np.lexsort([owners, substrings]), np.empty_like(pages)
+    runs = np.cumsum(_starts_run(substrings[order])) - 1
+    is_counted = (owners[order] == 0) | _starts_run(substrings[order], owners[order])
+    totals[order] = np.bincount(runs, pages[order] * is_counted)[runs]
+    is_asked = _starts_run(np.arange(len(sizes)).repeat(sizes), substrings)
+    answers = _deflated("pages", totals[is_asked], bounds_of(is_asked)[bounds_of(sizes)])
+    return sightings.select(["lot", "bucket"]).append_column("pages", answers)
 
 
 def _place_totals(places: DataFrame) -> DataFrame:
@@ -168,19 +202,36 @@ def _starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def _packed(key: str, keys: np.ndarray, **arrays: np.ndarray) -> dict:
-    """Columns with a row for each run of equal ``keys``, which holds its part of each array."""
-    bounds = np.r_[np.flatnonzero(_starts_run(keys)), len(keys)]
-    columns = {key: keys[bounds[:-1]].astype(np.int64)}
-    for name, values in arrays.items():
-        values = values.astype(PACKED[name], copy=False)
-        columns[name] = byte_strings(values.tobytes(), bounds * values.itemsize).cast("binary")
-    return columns
+def _packed(buckets: np.ndarray, **arrays: np.ndarray) -> dict:
+    """Columns with a row for each run of equal ``buckets``, which holds its part of each array."""
+    bounds = np.r_[np.flatnonzero(_starts_run(buckets)), len(buckets)]
+    columns = {name: _deflated(name, values, bounds) for name, values in arrays.items()}
+    return {"bucket": buckets[bounds[:-1]].astype(np.int64)} | columns
+
+
+def _deflated(name: str, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A packed column. Small numbers shrink most if all their lowest bytes come first."""
+    values = values.astype(PACKED[name])
+    digits = values.view(np.uint8).reshape(-1, values.itemsize)
+    order, strategy = ("C", zlib.Z_DEFAULT_STRATEGY) if name in HASHES else ("F", zlib.Z_RLE)
+    rows = []
+    for start, end in pairwise(bounds):
+        packer = zlib.compressobj(strategy=strategy)
+        rows.append(packer.compress(digits[start:end].tobytes(order)) + packer.flush())
+    return pa.array(rows, pa.binary())
+
+
+def _arrays(table: pa.Table, name: str) -> Iterator[np.ndarray]:
+    """The array in each row of a packed column, passing over nulls."""
+    kind, order = np.dtype(PACKED[name]), "C" if name in HASHES else "F"
+    for row in table[name].drop_null().to_pylist():
+        digits = np.frombuffer(zlib.decompress(row), np.uint8)
+        yield digits.reshape(-1, kind.itemsize, order=order).ravel().view(kind)
 
 
 def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The packed arrays of all rows, joined for each of these columns."""
-    return [np.frombuffer(b"".join(table[n].drop_null().to_pylist()), PACKED[n]) for n in names]
+    return [np.concatenate([np.empty(0, PACKED[name]), *_arrays(table, name)]) for name in names]
 
 
 def _listed(table: pa.Table, name: str) -> np.ndarray:
@@ -198,19 +249,18 @@ def _parse(pages: list[bytes]) -> list[list]:
 
 
 class Group:
-    """Some pages of one host, each a list of ``blocks``. Arrays have an element per block."""
+    """Some pages of one host, each a list of blocks. Arrays have an element per block."""
 
     def __init__(self, group: pa.Table, min_words: int):
         # In this order a block has the same number in every step, however the rows arrive.
         self._rows = group.sort_by("variant")
         self._groups = group["groups"][0].as_py()
-        pages = self._rows["blocks"].combine_chunks()
+        pages, places = self._rows["role"].combine_chunks(), _listed(self._rows, "place")
         texts = map(zlib.decompress, self._rows["lines"].to_pylist())
         self._texts = [line for text in texts for line in text.splitlines()]
-        roles, places = pages.flatten().flatten()
-        self._roles = roles.to_numpy()
-        self._marks = mix((places.to_numpy() + 1).astype(np.uint64) * GOLDEN)
-        self._place_hashes, self._places = np.unique(places.to_numpy(), return_inverse=True)
+        self._roles = pages.flatten().to_numpy()
+        self._marks = mix((places + 1).astype(np.uint64) * GOLDEN)
+        self._place_hashes, self._places = np.unique(places, return_inverse=True)
         self._page_bounds = bounds_of(pc.list_value_length(pages).to_numpy())
         self._page_of = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
         self._min_words = min_words
@@ -222,12 +272,22 @@ class Group:
         digests, first = np.unique(self._digests, return_index=True)
         return self._report(digest=digests, variant=self._rows["variant"].take(first))
 
-    def sightings(self, spread: np.ndarray) -> pa.Table:
-        """The distinct pages of each substring, in as many buckets as the host has groups."""
+    def cells(self) -> pa.Table:
+        """The cells of all substrings, if the host has other groups to compare them with."""
         if self._groups == 1:
-            nothing = np.empty(0, np.int64)
-            return self._report(**_packed("bucket", nothing, **dict.fromkeys(PACKED, nothing)))
-        starts, substrings = self._substrings()
+            return self._report(**_packed(np.empty(0), gaps=np.empty(0)))
+        cells = np.sort(self._cells_of(self._substrings()[1]))
+        cells = cells[_starts_run(cells)]
+        buckets, cells = cells >> 32, cells.astype(np.uint32)
+        gaps = np.where(_starts_run(buckets), cells, cells - np.roll(cells, 1))
+        return self._report(**_packed(buckets, gaps=gaps))
+
+    def sightings(self, is_common: np.ndarray, spread: np.ndarray) -> pa.Table:
+        """The distinct pages of each substring whose cell ``is_common`` to several groups."""
+        if self._groups == 1:
+            none = np.empty(0)
+            return self._report(**_packed(none, substrings=none, pages=none, owners=none))
+        starts, substrings = self._substrings_in(is_common)
         digests, distinct = np.unique(self._digests, return_inverse=True)
         substrings = np.r_[substrings, np.full(len(digests), EMPTY)]
         pages = np.r_[distinct[self._page_at[starts]], np.arange(len(digests))]
@@ -238,23 +298,23 @@ class Group:
         substrings, owners = substrings[order], (digests * is_spread)[pages[order]]
         first = np.flatnonzero(_starts_run(substrings, owners))
         substrings, counts = substrings[first], np.diff(first, append=len(order))
-        buckets = (substrings >> 32) * self._groups >> 32
+        buckets = self._buckets_of(substrings)
         return self._report(
-            **_packed("bucket", buckets, substrings=substrings, pages=counts, owners=owners[first])
+            **_packed(buckets, substrings=substrings, pages=counts, owners=owners[first])
         )
 
-    def places(self, substrings: np.ndarray, pages: np.ndarray, elsewhere: np.ndarray) -> pa.Table:
-        """What is shared at each place, given on how many of the host's pages some substrings are.
+    def places(self, is_common: np.ndarray, pages: np.ndarray, elsewhere: np.ndarray) -> pa.Table:
+        """What is shared at each place, given on how many of the host's pages the sightings are.
 
         The words of the pages whose digests are counted ``elsewhere`` are left out.
         """
         digests, first, distinct = np.unique(self._digests, return_index=True, return_inverse=True)
         sharing = pages_sharing(self._stream, self._page_at, distinct, self._min_words)
-        if len(substrings):
-            starts, own = self._substrings()
-            found = pc.index_in(own, pa.array(substrings)).fill_null(-1).to_numpy()
-            sharing[starts[found >= 0]] = pages[found[found >= 0]]
-        host_pages = pages[substrings == EMPTY].max(initial=len(digests))
+        host_pages = len(digests)
+        if self._groups > 1:
+            starts, own = self._substrings_in(is_common)
+            totals = pages[np.unique(np.r_[own, EMPTY], return_inverse=True)[1]]
+            sharing[starts], host_pages = totals[:-1], totals[-1]
         nearly_all = max(TEMPLATE_PAGES, TEMPLATE_SHARE * int(host_pages))
         is_shared, is_template = map(self._covered_from, (sharing > 1, sharing >= nearly_all))
         is_original = np.isin(self._page_of, first[~np.isin(digests, elsewhere)])
@@ -334,6 +394,22 @@ class Group:
         starts = np.flatnonzero(page_at[: len(hashes)] == page_at[self._min_words - 1 :])
         return starts, hashes[starts]
 
+    def _substrings_in(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_substrings``, given which of the group's distinct cells, in order, are wanted."""
+        starts, hashes = self._substrings()
+        is_wanted = is_wanted[np.unique(self._cells_of(hashes), return_inverse=True)[1]]
+        return starts[is_wanted], hashes[is_wanted]
+
+    def _buckets_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket of each substring. A bucket has no more of them than a group may have."""
+        return (hashes >> 32) * self._rows["buckets"][0].as_py() >> 32
+
+    def _cells_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket of each substring in the high 32 bits, and its cell there in the low ones."""
+        size, buckets = (self._rows[name][0].as_py() for name in ("host_bytes", "buckets"))
+        width = min(CELLS_PER_BYTE * size // buckets, 1 << 32)
+        return self._buckets_of(hashes) << 32 | (hashes & 0xFFFFFFFF) * width >> 32
+
     def _covered_from(self, is_start: np.ndarray) -> np.ndarray:
         """Whether the substrings that start at these positions cover most of the block."""
         starts, sizes = np.flatnonzero(is_start), self._words.counts

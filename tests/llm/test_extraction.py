@@ -179,6 +179,27 @@ def test_pages_are_parsed_and_shuffled_once(sample):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def shuffled_bytes(plan) -> int:
+    """What the shuffles of a physical plan that has run wrote, each counted once."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    below = sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+    if kind != "ShuffleExchangeExec":
+        return below
+    return below + plan.metrics().apply("shuffleBytesWritten").value()
+
+
+def test_groups_do_not_send_their_unique_substrings_in_full(spark):
+    rows = [(n, f"https://a.example/{n}", prose(n, 2000)) for n in range(100)]
+    texts = extract_main_text(spark.createDataFrame(rows, PAGES), group_pages=10)
+    assert sorted(map(tuple, texts.collect())) == rows
+    # A full hash alone takes eight bytes a word.
+    assert 1 < shuffled_bytes(texts._jdf.queryExecution().executedPlan()) / 200_000 < 8
+
+
 def test_markup_settles_a_host_with_one_page(spark):
     page = """<!DOCTYPE html><title>Site</title><script>x = "<p>no</p>"</script>
         <body class="has-sidebar"><header>Site</header><nav><a href="/?a>b">Menu</a></nav>
