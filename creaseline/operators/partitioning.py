@@ -1,5 +1,7 @@
 """Measuring the data to save shuffles where it is safe to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,28 @@ def dealt_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
 
 
+def dealt_packed(rows: DataFrame, key: str, row_count: int, small: Sequence[str]) -> DataFrame:
+    """As ``dealt_by``, with some BIGINT columns that are usually ``small`` sharing one word.
+
+    A shuffle spends a word on every field. A row with a number that is negative or too large for
+    its part of the word sends its numbers as they are.
+    """
+    bits = 62 // len(small)
+    mask, shifts = (1 << bits) - 1, {name: bits * place for place, name in enumerate(small)}
+    fits = " AND ".join(f"coalesce({name} >= 0 AND {name} < {mask}, true)" for name in small)
+    word = " | ".join(f"shiftleft(coalesce({name} + 1, 0), {by})" for name, by in shifts.items())
+    packed = rows.selectExpr(
+        "*",
+        f"IF({fits}, {word}, NULL) AS _packed",
+        f"IF({fits}, NULL, struct({', '.join(small)})) AS _loose",
+    )
+    numbers = {
+        name: F.expr(f"coalesce(_loose.{name}, nullif(shiftright(_packed, {by}) & {mask}, 0) - 1)")
+        for name, by in shifts.items()
+    }
+    return dealt_by(packed.drop(*small), key, row_count).withColumns(numbers).select(rows.columns)
+
+
 def colocated(rows: DataFrame, key: str, crowded_rows: int) -> DataFrame:
     """Bring each non-null key's rows together, unless some key has more than ``crowded_rows``.
 

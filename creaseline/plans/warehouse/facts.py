@@ -17,6 +17,7 @@ from creaseline.operators.joins import (
 from creaseline.operators.partitioning import (
     broadcast_if_small,
     dealt_by,
+    dealt_packed,
     fits_broadcast,
     group_sizes,
     tasks_for,
@@ -37,6 +38,9 @@ FROM_MATCH = (*MATCH_ATTRIBUTES, "match_key", "date_key", "venue_key", "team1",
 # What an entry has and the facts do not keep.
 ONLY_IN_REJECTS = ("remark", "bowled_at")
 
+# The numbers on a ball that seldom pass thirty.
+SMALL_NUMBERS = (*staging.POSITION[1:], "batsman_runs", "extra_runs", "total_runs", *staging.FLAGS)
+
 # The names on a ball that may be unknown, each with the columns that are always known.
 VOUCHED_FOR_BY = {
     "batting_team": "team1, team2",
@@ -194,7 +198,7 @@ def judged_once(
     if stored is None and row_count <= SMALL_LOAD_ROWS and fits_broadcast(matches):
         return judged(entries, F.broadcast(matches))
     if tasks_for(largest) == 1:
-        rows = dealt_by(rows, "match_id", row_count)
+        rows = _by_match(rows, row_count)
         rows = rows if stored is None else _beyond_stored(rows)
         return _set_down(judged(rows.drop("is_stored"), matches, in_place=True))
     rows = _set_down(judged(entries, broadcast_if_small(matches)))
@@ -204,6 +208,13 @@ def judged_once(
     return _set_down(unseen.union(rows.where("reason IS NOT NULL")))
 
 
+def _by_match(rows: DataFrame, row_count: int) -> DataFrame:
+    """Partition entries by match. If they are many, they travel as narrow as they can."""
+    if tasks_for(row_count) == 1:
+        return dealt_by(rows, "match_id", row_count)
+    return dealt_packed(rows, "match_id", row_count, SMALL_NUMBERS)
+
+
 def _beyond_stored(rows: DataFrame) -> DataFrame:
     """Leave out each row that ``is_stored``, and for each of those one sound copy of its entry."""
     entry = Window.partitionBy(*ENTRY).orderBy(F.desc("is_stored"), F.xxhash64(*rows.columns))

@@ -161,3 +161,14 @@ def test_more_balls_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     for tasks in (2 * cores, 6 * cores):
         balls = staging.by_match(spark.range(100 * tasks).selectExpr("id DIV 5 AS match_id"))
         assert balls.rdd.getNumPartitions() == tasks
+
+
+def test_small_numbers_share_a_word_and_odd_ones_survive(batch_of, writes, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(facts, "SMALL_LOAD_ROWS", 40)
+    names, values = facts.SMALL_NUMBERS, (None, 0, 30, 31, -1, 2**63 - 1, -(2**63))
+    changes = [{name: value} for name in names for value in values] + [dict.fromkeys(names, 30)]
+    balls = [ball(number, **change) for number, change in enumerate(changes)]
+    judged = batch_of(balls)._judged.select("match_id", *names)
+    assert_same_rows(judged, [tuple(map(row.get, judged.columns)) for row in balls])
+    assert re.search(r"Exchange hashpartitioning\(match_id.*\n.* AS _packed", writes[-1])
