@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that a job asks to be sent whole to every executor.
@@ -22,6 +22,14 @@ def tasks_for(row_count: int) -> int:
     return max(1, -(-row_count // ROWS_PER_TASK))
 
 
+def has_crowded_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key, null included, is one of the few with too many rows for a task."""
+    crowded = rows.groupBy(key).count().where(f"count > {ROWS_PER_TASK}")
+    values = [value for value, _ in crowded.collect()]
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.isnull(key), None in values).otherwise(is_listed)
+
+
 def dealt_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Partition ``row_count`` rows by ``key``, into more tasks as they grow and not larger ones."""
     if (tasks := tasks_for(row_count)) == 1:

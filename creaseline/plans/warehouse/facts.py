@@ -20,6 +20,7 @@ from creaseline.operators.partitioning import (
     dealt_packed,
     fits_broadcast,
     group_sizes,
+    has_crowded_key,
     tasks_for,
 )
 from creaseline.operators.reshape import distinct_values
@@ -188,7 +189,8 @@ def judged_once(
     """As ``judged``, for reading twice, less the copies that are among the ``stored`` facts.
 
     One shuffle by match brings an entry to both its match and its stored copies. A small first
-    load needs none. If one id has too many rows for a task, each step shuffles for itself.
+    load needs none. Where an id, or the lack of one, has too many rows for a task, only those rows
+    go another way: their matches are sent to them, and they meet their copies entry by entry.
     """
     rows = entries.withColumn("is_stored", F.lit(False))
     if stored is not None:
@@ -197,15 +199,21 @@ def judged_once(
     row_count, largest = group_sizes(rows, "match_id")
     if stored is None and row_count <= SMALL_LOAD_ROWS and fits_broadcast(matches):
         return judged(entries, F.broadcast(matches))
-    if tasks_for(largest) == 1:
+
+    def judged_by_match(rows: DataFrame) -> DataFrame:
         rows = _by_match(rows, row_count)
         rows = rows if stored is None else _beyond_stored(rows)
-        return _set_down(judged(rows.drop("is_stored"), matches, in_place=True))
-    rows = _set_down(judged(entries, broadcast_if_small(matches)))
-    if stored is None:
-        return rows
-    unseen = unseen_copies(rows.where("reason IS NULL"), stored, ENTRY)
-    return _set_down(unseen.union(rows.where("reason IS NOT NULL")))
+        return judged(rows.drop("is_stored"), matches, in_place=True)
+
+    if tasks_for(largest) == 1:
+        return _set_down(judged_by_match(rows))
+    is_crowded = has_crowded_key(rows, "match_id")
+    crowds = judged(entries.where(is_crowded), F.broadcast(matches.where(is_crowded)))
+    if stored is not None:
+        crowds = _set_down(crowds)
+        unseen = unseen_copies(crowds.where("reason IS NULL"), stored.where(is_crowded), ENTRY)
+        crowds = unseen.union(crowds.where("reason IS NOT NULL"))
+    return _set_down(crowds.unionByName(judged_by_match(rows.where(~is_crowded))))
 
 
 def _by_match(rows: DataFrame, row_count: int) -> DataFrame:

@@ -172,3 +172,16 @@ def test_small_numbers_share_a_word_and_odd_ones_survive(batch_of, writes, monke
     judged = batch_of(balls)._judged.select("match_id", *names)
     assert_same_rows(judged, [tuple(map(row.get, judged.columns)) for row in balls])
     assert re.search(r"Exchange hashpartitioning\(match_id.*\n.* AS _packed", writes[-1])
+
+
+@pytest.mark.parametrize(("crowded", "reason"), [(None, "no_match_id"), (1, None)])
+def test_a_crowded_id_leaves_the_others_in_bounded_tasks(
+    batch_of, writes, monkeypatch, crowded, reason
+):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
+    others = range(2, 52)
+    judged = batch_of([ball(crowded)] * 21 + [ball(number) for number in others])._judged
+    assert re.search(r"hashpartitioning\(match_id.*REPARTITION_BY_NUM", writes[-1])
+    expected = [(crowded, reason)] * 21 + [(number, "unknown_match") for number in others]
+    assert_same_rows(judged.select("match_id", "reason"), expected)
