@@ -27,7 +27,8 @@ from creaseline.operators.reshape import distinct_values
 from creaseline.plans import staging
 from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.warehouse.star import Warehouse
-from creaseline.session import concurrently, written
+from creaseline.plans.warehouse.storage import SMALL_SPLITS
+from creaseline.session import changed_settings, concurrently, written
 from creaseline.sources.feeds import as_deliveries
 
 # Rows that agree in these are copies of one entry.
@@ -108,7 +109,9 @@ class BallBatch:
         """Store both the facts and the rejects, side by side unless balls move between them."""
         if self._freed is None:
             steps = (partial(step, label) for step in (self.store_facts, self.store_rejects))
-            concurrently(self._warehouse.spark, *steps)
+            # Both steps change this setting, and neither may put it back under the other.
+            with changed_settings(self._judged.sparkSession, SMALL_SPLITS):
+                concurrently(self._warehouse.spark, *steps)
         else:
             self.store_facts(label)
             self.store_rejects(label)
@@ -129,10 +132,11 @@ class BallBatch:
         refused = self._judged.where("reason IS NOT NULL").select(table.schema.names)
         if table.commits():
             refused = unseen_copies(refused, self._rejects.where(self._from_others), ENTRY)
-        if self._freed is None:
-            table.append(refused, label)
-        else:
-            table.restate(self._freed, refused)
+        with changed_settings(refused.sparkSession, SMALL_SPLITS):
+            if self._freed is None:
+                table.append(refused, label)
+            else:
+                table.restate(self._freed, refused)
 
     def _judge(self) -> None:
         self._compared_with, stored = self._warehouse.fact_deliveries.commits(), None

@@ -185,3 +185,17 @@ def test_a_crowded_id_leaves_the_others_in_bounded_tasks(
     assert re.search(r"hashpartitioning\(match_id.*REPARTITION_BY_NUM", writes[-1])
     expected = [(crowded, reason)] * 21 + [(number, "unknown_match") for number in others]
     assert_same_rows(judged.select("match_id", "reason"), expected)
+
+
+def test_rejects_are_sorted_a_small_split_at_a_time(
+    spark, warehouse, batch_of, configure, monkeypatch
+):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    monkeypatch.setattr(facts, "SMALL_LOAD_ROWS", 1)
+    files = 3 * spark.sparkContext.defaultParallelism
+    batch = batch_of([ball(7)] * files)
+    batch.store_rejects()
+    assert warehouse.rejected_deliveries.files().count() == files
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    batch.store()
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
