@@ -205,7 +205,7 @@ def judged_once(
         return judged(entries, F.broadcast(matches))
 
     def judged_by_match(rows: DataFrame) -> DataFrame:
-        rows = _by_match(rows, row_count)
+        rows = _by_match(rows, matches, row_count)
         rows = rows if stored is None else _beyond_stored(rows)
         return judged(rows.drop("is_stored"), matches, in_place=True)
 
@@ -220,10 +220,15 @@ def judged_once(
     return _set_down(crowds.unionByName(judged_by_match(rows.where(~is_crowded))))
 
 
-def _by_match(rows: DataFrame, row_count: int) -> DataFrame:
+def _by_match(rows: DataFrame, matches: DataFrame, row_count: int) -> DataFrame:
     """Partition entries by match. If they are many, they travel as narrow as they can."""
     if tasks_for(row_count) == 1:
         return dealt_by(rows, "match_id", row_count)
+    dated, key = matches.where("match_date IS NOT NULL"), ["match_id"]
+    refused = written(absent_from(rows.select(key).distinct(), dated, key))
+    if fits_broadcast(refused):
+        rows = lookup(rows, F.broadcast(refused.withColumn("is_refused", F.lit(True))), key)
+        rows = _trimmed(rows, f"is_refused OR {FAULT} IS NOT NULL").drop("is_refused")
     return dealt_packed(rows, "match_id", row_count, SMALL_NUMBERS)
 
 
@@ -236,10 +241,16 @@ def _beyond_stored(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT is_stored AND (is_new OR {FAULT} IS NOT NULL)").drop("is_new")
 
 
+def _trimmed(rows: DataFrame, is_reject: str) -> DataFrame:
+    """Only the rejects keep what the facts have no column for."""
+    unused = {name: F.when(F.expr(is_reject), F.col(name)) for name in ONLY_IN_REJECTS}
+    return rows.withColumns(unused)
+
+
 def _set_down(rows: DataFrame) -> DataFrame:
-    """Write judged entries to scratch. Only the rejects keep what the facts have no column for."""
-    unused = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ONLY_IN_REJECTS}
-    return written(rows.withColumns(unused), compression="zstd", maxRecordsPerFile=SMALL_LOAD_ROWS)
+    """Write judged entries to scratch."""
+    rows = _trimmed(rows, "reason IS NOT NULL")
+    return written(rows, compression="zstd", maxRecordsPerFile=SMALL_LOAD_ROWS)
 
 
 def fact_rows(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:

@@ -199,3 +199,13 @@ def test_rejects_are_sorted_a_small_split_at_a_time(
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     batch.store()
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_only_rejects_take_their_time_and_remark_through_the_shuffle(batch_of, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 2)
+    noted = {"remark": "made up", "bowled_at": 0}
+    balls = [ball(**noted), ball(batter="", **noted), ball(7, **noted), ball(None, **noted)]
+    batch = batch_of(balls)
+    dealt = facts._by_match(batch._entries, batch._matches, len(balls))
+    kept = dealt.selectExpr("entry_no", "remark", "bowled_at IS NOT NULL")
+    assert_same_rows(kept, [(1, None, False), *((number, "made up", True) for number in (2, 3, 4))])
