@@ -28,7 +28,7 @@ from creaseline.plans import staging
 from creaseline.plans.innings import MATCH_ATTRIBUTES
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.plans.warehouse.storage import SMALL_SPLITS
-from creaseline.session import changed_settings, concurrently, written
+from creaseline.session import DENSE_PARQUET, changed_settings, concurrently, written
 from creaseline.sources.feeds import as_deliveries
 
 # Rows that agree in these are copies of one entry.
@@ -250,7 +250,7 @@ def _trimmed(rows: DataFrame, is_reject: str) -> DataFrame:
 def _set_down(rows: DataFrame) -> DataFrame:
     """Write judged entries to scratch."""
     rows = _trimmed(rows, "reason IS NOT NULL")
-    return written(rows, compression="zstd", maxRecordsPerFile=SMALL_LOAD_ROWS)
+    return written(rows, **DENSE_PARQUET, maxRecordsPerFile=SMALL_LOAD_ROWS)
 
 
 def fact_rows(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:

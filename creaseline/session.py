@@ -31,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For large working files that only Spark reads. Serial numbers are stored as their differences.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 

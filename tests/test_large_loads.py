@@ -14,6 +14,7 @@ from creaseline.plans.warehouse import facts
 from creaseline.plans.warehouse.dimensions import load_dimensions
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import written
+from creaseline.sources.feeds import as_deliveries
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import DAY, ball, match
 from tests.test_plans import NO_BROADCASTS, plan_of
@@ -209,3 +210,9 @@ def test_only_rejects_take_their_time_and_remark_through_the_shuffle(batch_of, m
     dealt = facts._by_match(batch._entries, batch._matches, len(balls))
     kept = dealt.selectExpr("entry_no", "remark", "bowled_at IS NOT NULL")
     assert_same_rows(kept, [(1, None, False), *((number, "made up", True) for number in (2, 3, 4))])
+
+
+def test_entry_numbers_take_next_to_no_room_in_scratch(spark):
+    entries = spark.range(0, 200_000, 1, 1).selectExpr("id AS entry_no")
+    judged = as_deliveries(entries).selectExpr("*", "STRING(NULL) AS reason")
+    assert facts._set_down(judged).select("_metadata.file_size").first().file_size < 50_000
