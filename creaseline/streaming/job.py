@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.functions.dates import periods
-from creaseline.session import scratch_scope
+from creaseline.session import DENSE_PARQUET, scratch_scope
 from creaseline.sources.folders import Folder
 
 
@@ -60,7 +60,7 @@ class StreamJob(ABC):
         streams = []
         for number, rows in enumerate(batches):
             landing = f"{self.folder}/landing/{number}"
-            rows.write.mode("append").parquet(landing)
+            rows.write.mode("append").options(**DENSE_PARQUET).parquet(landing)
             streams.append(self.spark.readStream.schema(rows.schema).parquet(landing))
         self.catch_up(*streams)
 

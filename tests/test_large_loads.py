@@ -15,6 +15,7 @@ from creaseline.plans.warehouse.dimensions import load_dimensions
 from creaseline.plans.warehouse.star import Warehouse
 from creaseline.session import written
 from creaseline.sources.feeds import as_deliveries
+from creaseline.streaming.ingest import Deduplicate
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import DAY, ball, match
 from tests.test_plans import NO_BROADCASTS, plan_of
@@ -216,3 +217,12 @@ def test_entry_numbers_take_next_to_no_room_in_scratch(spark):
     entries = spark.range(0, 200_000, 1, 1).selectExpr("id AS entry_no")
     judged = as_deliveries(entries).selectExpr("*", "STRING(NULL) AS reason")
     assert facts._set_down(judged).select("_metadata.file_size").first().file_size < 50_000
+
+
+def test_delivered_balls_take_few_bytes(spark, tmp_path):
+    columns = ("id AS entry_no", f"DATE'{DAY}' AS load_date")
+    entries = spark.range(0, 100_000, 1, 1).selectExpr(*columns)
+    job = Deduplicate(spark, str(tmp_path), "entry_no BIGINT, load_date DATE")
+    job.deliver(entries)
+    assert job.result().count() == 100_000
+    assert sum(file.stat().st_size for file in tmp_path.glob("landing/0/*.parquet")) < 50_000
